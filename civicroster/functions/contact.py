@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicroster.functions.text import folded, is_filled
+from civicroster.functions.text import folded, is_blank
 
-_SPACES = r" \t\n\r "
+# Space, tab, line breaks and the no-break space.
+_SPACES = r" \t\n\r\xa0"
 _ADDRESS = rf"^[^@{_SPACES}]++@[^@.{_SPACES}]++(?:\.[^@.{_SPACES}]++)++\z"
 
 
@@ -20,8 +21,8 @@ def normalized_phone(phone: Column) -> Column:
 
 
 def is_reachable(emails: Column, phone: Column) -> Column:
-    """True if the normalised emails or the normalised phone holds anything."""
-    return is_filled(emails) | is_filled(phone)
+    """True if normalising leaves anything of the emails or of the phone. Never null."""
+    return ~is_blank(emails) | (phone.isNotNull() & phone.rlike("[0-9+]"))
 
 
 def is_well_formed_address(address: Column) -> Column:

@@ -13,12 +13,12 @@ _FIELD_AND_COMMA = r'(?s)\G("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+),'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, unquoted. Outer spaces stay, and a trailing comma adds an empty field."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
+    """The line's fields as written, with their quotes. A trailing comma adds an empty field."""
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def _unquoted(field: Column) -> Column:
-    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(enclosed, F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
+def unquoted(field: Column) -> Column:
+    """The text that a field stands for. Outer spaces stay."""
+    inner = F.regexp_replace(field, r'^"|"\z|\\(["\\])', "$1")
+    return F.when(field.like('"%"'), inner).otherwise(field)

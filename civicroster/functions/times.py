@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d{2}:\d{2}:\d{2}"
-_ISO_DATE = rf"{_YEAR}-\d{{2}}-\d{{2}}"
-_ISO_LOCAL = rf"{_ISO_DATE}[ T]{_CLOCK}(?:\.\d+)?"
-_ISO_ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
+_ISO = rf"^{_YEAR}-\d\d-\d\d(?:[ T]{_CLOCK}(?:\.\d++)?+(?:Z|[+-]\d\d:\d\d)?+)?+\z"
 
 _MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 _JAVASCRIPT = (
@@ -22,11 +20,11 @@ def to_instant(text: Column) -> Column:
     """A real ISO date with optional time, fraction and offset (UTC if none); otherwise null."""
     bare = F.trim(text)
     missing_part = (
-        F.when(bare.rlike(rf"^{_ISO_LOCAL}\z"), "Z")
-        .when(bare.rlike(rf"^{_ISO_LOCAL}{_ISO_ZONE}\z"), "")
-        .when(bare.rlike(rf"^{_ISO_DATE}\z"), "T00:00:00Z")
+        F.when(F.octet_length(bare) == len("YYYY-MM-DD"), "T00:00:00Z")
+        .when(bare.endswith("Z") | F.substring(bare, -len("+HH:MM"), 1).isin("+", "-"), "")
+        .otherwise("Z")
     )
-    return F.concat(bare, missing_part).try_cast("timestamp_ltz")
+    return F.when(bare.rlike(_ISO), F.concat(bare, missing_part).try_cast("timestamp_ltz"))
 
 
 def javascript_instant(text: Column) -> Column:

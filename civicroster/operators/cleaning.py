@@ -1,18 +1,43 @@
-"""Applies a table's declared rules to a feed. Cleaning is a projection and a filter: no shuffle.
+"""Applies a table's declared rules to a feed. Cleaning is a filter and a projection: no shuffle.
 
 Feeds drift, so a rule or filter is skipped unless the feed has all of its columns, matched
 case-sensitively. Nothing is deduplicated.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicroster.tables import DEFAULT_LOAD_TIME, TableSpec
+from civicroster.tables import DEFAULT_LOAD_TIME, Field, RowFilter, TableSpec
+
+ByName = Callable[[str], Column]
+
+
+def clean(feed: DataFrame, table: TableSpec, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The feed's rows as they are to be stored. Works on batch and streaming DataFrames."""
+    return rewrite(feed.where(is_kept(feed, table)), table, load_time)
+
+
+def is_kept(feed: DataFrame, table: TableSpec) -> Column:
+    """Whether the table's filter keeps a row of the feed, be it raw or rewritten. Never null."""
+    row_filter = table.row_filter
+    if row_filter is None or not set(row_filter.columns) <= set(feed.columns):
+        return F.lit(True)
+    return _verdict(row_filter)
+
+
+def rewrite(feed: DataFrame, table: TableSpec, load_time: datetime) -> DataFrame:
+    """Every row of the feed with its values cleaned. Columns outside the table pass through.
+
+    Audit columns that the feed lacks are added. Null cells of one that it supplies stay null.
+    """
+    absent = [f.name for f in table.fields if f.audit and f.name not in feed.columns]
+    rewritten = feed.withColumns(cleaned_values(feed, table))
+    return rewritten.select("*", *(F.lit(load_time).alias(name) for name in absent))
 
 
 def cleaned_values(feed: DataFrame, table: TableSpec) -> dict[str, Column]:
@@ -22,61 +47,37 @@ def cleaned_values(feed: DataFrame, table: TableSpec) -> dict[str, Column]:
     """
     delivered = {column.name: column.dataType for column in feed.schema}
     return {
-        field.name: field.rule(F.col(field.name).cast("string"))
+        field.name: _cleaned(field)
         for field in table.fields
         if field.name in delivered and (field.is_text or delivered[field.name] != field.data_type)
     }
 
 
-def with_audit_times(feed: DataFrame, table: TableSpec, load_time: datetime) -> DataFrame:
-    """Adds the audit columns that the feed lacks. Null cells of a supplied column stay null."""
-    absent = [f.name for f in table.fields if f.audit and f.name not in feed.columns]
-    return feed.select("*", *(F.lit(load_time).alias(name) for name in absent))
-
-
-def rewrite(feed: DataFrame, table: TableSpec, load_time: datetime) -> DataFrame:
-    """Every row of the feed with its values cleaned. Columns outside the table pass through."""
-    return with_audit_times(feed.withColumns(cleaned_values(feed, table)), table, load_time)
+def mixed_values(table: TableSpec, supplied: ByName, load_time: datetime) -> dict[str, Column]:
+    """Like :func:`cleaned_values`, for records of files that differ in the columns they supply.
 
-
-def is_kept(table: TableSpec, columns: Collection[str]) -> Column:
-    """Whether the table's filter keeps a rewritten row that has the given columns."""
-    row_filter = table.row_filter
-    if row_filter is None or not set(row_filter.columns) <= set(columns):
-        return F.lit(True)
-    return row_filter.keeps(*map(F.col, row_filter.columns))
+    The records have every column of the table as text, and ``supplied(name)`` tells row by row
+    whether the record's file had it.
+    """
+    values = {field.name: F.when(supplied(field.name), _cleaned(field)) for field in table.fields}
+    stamps = {f.name: values[f.name].otherwise(F.lit(load_time)) for f in table.fields if f.audit}
+    return values | stamps
 
 
-def would_be_kept(feed: DataFrame, table: TableSpec) -> Column:
-    """Whether cleaning would keep a raw row, for reports that show the delivered values."""
-    row_filter, values = table.row_filter, cleaned_values(feed, table)
-    if row_filter is None or not set(row_filter.columns) <= set(values):
+def is_kept_mixed(table: TableSpec, supplied: ByName, text: ByName) -> Column:
+    """Like :func:`is_kept`, for such records. ``text(name)`` is a record's delivered value."""
+    if table.row_filter is None:
         return F.lit(True)
-    return row_filter.keeps(*(values[name] for name in row_filter.columns))
-
+    names = table.row_filter.columns
+    return ~reduce(and_, map(supplied, names)) | table.row_filter.keeps(*map(text, names))
 
-def clean(feed: DataFrame, table: TableSpec, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """The feed's rows as they are to be stored. Works on batch and streaming DataFrames."""
-    return rewrite(feed, table, load_time).where(is_kept(table, feed.columns))
 
+# Building an expression takes many calls into the JVM, and these are the same for every feed.
+@cache
+def _cleaned(field: Field) -> Column:
+    return field.rule(F.col(field.name).cast("string"))
 
-def rewrite_mixed(
-    records: DataFrame,
-    table: TableSpec,
-    supplied: Callable[[str], Column],
-    load_time: datetime,
-) -> DataFrame:
-    """Like :func:`rewrite`, for records of files that differ in the columns they supply.
 
-    ``records`` has every column of the table as text, and ``supplied(name)`` tells row by row
-    whether the record's file had it. The filter's verdict is added as the column ``kept``.
-    """
-    values = {
-        field.name: F.when(supplied(field.name), field.rule(F.col(field.name))).otherwise(
-            F.lit(load_time if field.audit else None)
-        )
-        for field in table.fields
-    }
-    needed = table.row_filter.columns if table.row_filter else ()
-    filtered = reduce(and_, map(supplied, needed), F.lit(True))
-    return records.withColumns(values).withColumn("kept", ~filtered | is_kept(table, table.columns))
+@cache
+def _verdict(row_filter: RowFilter) -> Column:
+    return row_filter.keeps(*(F.col(name).cast("string") for name in row_filter.columns))

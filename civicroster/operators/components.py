@@ -5,7 +5,7 @@ pseudo-random order. The graph shrinks by a constant share per step whatever its
 long chain needs a logarithmic number of steps, and each step costs less than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroster.operators.joins import skew_join
@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = skew_join(merged, labels.toDF("into", "final"), "into", "left")
         labels = followed.select("node", F.coalesce("final", "into").alias("into"))
     labels = materialize(labels, "labels")
-    groups = labels.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    groups = labels.groupBy("into").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return skew_join(labels, groups, "into").drop("into")
 
 
@@ -43,6 +45,9 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    first = F.least(ranked("a"), ranked("b")).alias("first")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
     return offers.groupBy("node").agg(F.min("first")["node"].alias("into"))

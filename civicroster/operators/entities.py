@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroster.functions.text import contains_keyword, distinct_list, sorted_set
+from civicroster.operators.frames import count_rows, not_null
 
 
 def at_places(rows: DataFrame) -> DataFrame:
     """The rows that name a place."""
-    return rows.where(F.col("place_id").isNotNull())
+    return not_null(rows, "place_id")
 
 
 def place_ids(rows: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def populations(places: DataFrame) -> DataFrame:
 
 def technology_uses(techstacks: DataFrame) -> DataFrame:
     """The distinct pairs of ``place_id`` and ``technology``."""
-    return techstacks.select("place_id", F.col("name").alias("technology")).dropna().distinct()
+    return not_null(techstacks.select("place_id", F.col("name").alias("technology"))).distinct()
 
 
 def technology_stacks(techstacks: DataFrame) -> DataFrame:
@@ -53,12 +54,12 @@ def technology_lists(techstacks: DataFrame) -> DataFrame:
 
 def staff(contacts: DataFrame) -> DataFrame:
     """The distinct pairs of ``place_id`` and ``contact_id``, neither null."""
-    return contacts.select("place_id", "contact_id").dropna().distinct()
+    return not_null(contacts.select("place_id", "contact_id")).distinct()
 
 
 def staff_counts(contacts: DataFrame, name: str = "contacts") -> DataFrame:
     """Each place's number of distinct contact ids."""
-    return staff(contacts).groupBy("place_id").agg(F.count("*").alias(name))
+    return count_rows(staff(contacts), ["place_id"], name)
 
 
 def with_title(contacts: DataFrame, keyword: str) -> DataFrame:
@@ -68,7 +69,7 @@ def with_title(contacts: DataFrame, keyword: str) -> DataFrame:
 
 def customer_places(mappings: DataFrame) -> DataFrame:
     """The distinct pairs of ``place_id`` and ``customer_id``, neither null."""
-    return mappings.select("place_id", "customer_id").dropna().distinct()
+    return not_null(mappings.select("place_id", "customer_id")).distinct()
 
 
 def mappings_of(mappings: DataFrame, customer_id: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,6 +35,23 @@ def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def not_null(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with a value in each of these columns, or in all columns if none is named.
+
+    Unlike ``dropna``, this filter reaches the Parquet scan and is the one that joins add by
+    themselves, so branches of a plan stay equal and share their shuffle.
+    """
+    return rows.where(reduce(and_, map(F.isnotnull, names or rows.columns)))
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a column of its own, for an expression that is expensive and used many times.
+
+    Spark would copy the expression into every later filter on it, but stops at a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def count_rows(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """The number of rows in each group, as the column ``name``."""
     return rows.groupBy(*by).agg(F.count("*").alias(name))

@@ -73,7 +73,7 @@ class Hierarchy:
         )
 
     def ring_bound(self) -> DataFrame:
-        """Each ``node`` on or below a ring, with that ``ring``, which is named by its least node."""
+        """Each ``node`` on or below a ring, with that ``ring``, named by its least node."""
         paths = self._finished().where(F.col("end") == "ring")
         return paths.select("node", F.col("least").alias("ring"))
 
@@ -83,7 +83,7 @@ class Hierarchy:
         A path that has passed a ring's least node ends on that ring. Once paths are as long as the
         ring, those of its own members end at every one of them.
         """
-        ends = union_all(self._steps).select(F.col("top").alias("node"), F.col("least").alias("ring"))
+        ends = union_all(self._steps).select("top", "least").toDF("node", "ring")
         rings = self.ring_bound().select("ring").distinct()
         return skew_join(ends, rings, "ring", "left_semi").select("node", "ring").distinct()
 

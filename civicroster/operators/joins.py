@@ -73,10 +73,20 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
+def without_loners(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Drops the rows whose key no other row has, ahead of a search for pairs.
+
+    Only a hash of the key is counted. That is cheap, and at worst lets a few loners stay.
+    """
+    hashed = rows.withColumn("_group", F.xxhash64(*_key_list(on)))
+    shared = hashed.groupBy("_group").count().where(F.col("count") > 1)
+    return skew_join(hashed, shared, "_group", "left_semi").drop("_group")
+
+
 def star_links(rows: DataFrame, on: str | Sequence[str], member: str) -> DataFrame:
-    """Links each ``member`` to the least other one that shares its key, called the ``leader``.
+    """Adds to each row the least ``member`` that shares its key, as the column ``leader``.
 
-    A group of n members is connected by n - 1 links instead of by all its pairs.
+    The leaders' own rows are left out, so n members are connected by n - 1 links, not by all pairs.
     """
     keys = _key_list(on)
     leaders = (
@@ -85,5 +95,4 @@ def star_links(rows: DataFrame, on: str | Sequence[str], member: str) -> DataFra
         .where(F.col("leader") != F.col("_last"))
         .drop("_last")
     )
-    links = skew_join(rows, leaders, keys).where(F.col(member) != F.col("leader"))
-    return links.select("leader", member)
+    return skew_join(rows, leaders, keys).where(F.col(member) != F.col("leader"))

@@ -1,29 +1,31 @@
-"""Finds for each set a partner of high Jaccard similarity.
+"""Finds for each set a partner of high Jaccard similarity, with work linear in the number of sets.
 
 Three passes handle ever less similar partners, and a set takes part in a pass only if that pass
 could still improve on what it has:
 
 1. Equal sets are grouped, and one of them stands for the group from then on.
-2. Sets that become equal by dropping up to two items from each are found exactly. Such near copies
-   are what crowds a hash bucket, and they are linked to one leader instead of to each other.
-3. The remaining large sets are matched by MinHash banding, with bands that widen as the input
-   grows.
+2. Sets that become equal by dropping up to two items from each are found exactly. They are linked
+   to one leader instead of to each other.
+3. The remaining large sets are matched by MinHash banding. The bands widen as the input grows, so
+   that a bucket holds little but similar sets, and a set meets two of them in each of its buckets.
 
 Every reported similarity is exact. Only the third pass can miss a partner.
 """
 
 from math import ceil, log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicroster.operators.joins import salted_join, skew_join, spread, star_links
+from civicroster.operators.joins import skew_join, spread, star_links
 from civicroster.sources.scratch import materialize, materialize_counting
 
 # A partner within this distance of the best possible similarity is good enough.
 TOLERANCE = 0.1
-# The chance that banding misses a pair which only just reaches the minimum similarity.
+# The chance that two sets which only just reach the minimum similarity share no band.
 MISS_RATE = 0.005
+# The similarity assumed for two sets that have nothing to do with each other.
+CHANCE_SIMILARITY = 0.15
 # Larger sets have too many subsets for the second pass and go straight to the third.
 MAX_SIZE_FOR_SUBSETS = 64
 
@@ -43,73 +45,90 @@ def most_similar(sets: DataFrame, min_similarity: float) -> DataFrame:
         "id", other.alias("partner"), F.lit(1.0).alias("similarity")
     )
 
-    singles = distinct.where(~has_twin).select("id", "items")
-    near_copies = _best(_near_copies(distinct, min_similarity), singles, distinct)
-    near = materialize(near_copies.where(F.col("similarity") >= min_similarity), "near-copies")
+    near = materialize(_near_copies(distinct, min_similarity), "near-copies")
 
-    # Any partner that the second pass cannot see has three or more items of its own, or lacks them.
+    # A partner that the second pass cannot see has three or more items of its own, or lacks them.
     ceiling = F.when(size + 2 <= MAX_SIZE_FOR_SUBSETS, size / (size + 3)).otherwise(1.0)
     is_settled = F.coalesce(F.col("similarity") > ceiling - TOLERANCE, F.lit(False))
-    unsettled = singles.join(near, "id", "left").where((ceiling >= min_similarity) & ~is_settled)
-    bands = _bands(count, min_similarity)
-    probes = unsettled.select("id", F.explode(bands).alias("band"))
-    indexed = spread(distinct.where(ceiling >= min_similarity), "id").select(
-        F.col("id").alias("partner"), F.explode(bands).alias("band")
-    )
-    candidates = salted_join(probes, indexed, "band").where(F.col("id") != F.col("partner"))
-    far = _best(candidates.drop("band").union(near.drop("similarity")), singles, distinct)
-    return twins.union(far.where(F.col("similarity") >= min_similarity))
+    large = distinct.where(ceiling >= min_similarity)
+    unsettled = large.where(~has_twin).join(near, "id", "left").where(~is_settled)
+    far = _bucket_mates(unsettled.select("id"), _bands(large, count, min_similarity))
+
+    best = _best(far.union(near.drop("similarity")), distinct.where(~has_twin), distinct)
+    return twins.union(best.where(F.col("similarity") >= min_similarity))
 
 
 def _near_copies(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs each set with the smallest one that shares a subset, its best partner for that subset.
+    """Each set's best ``partner`` by a shared subset, and the least ``similarity`` this implies.
 
-    A subset is known by the XOR of its items' hashes, so dropping an item is one more XOR.
+    Among the sets that share a subset, the smallest is everyone's best partner.
     """
-    size, hashes, whole = F.size("items"), F.col("hashes"), F.col("whole")
-    without_one = F.transform(hashes, lambda item: whole.bitwiseXOR(item))
-    without_two = F.transform(
-        without_one,
-        lambda rest, i: F.transform(F.slice(hashes, 1, i), lambda item: rest.bitwiseXOR(item)),
-    )
-
-    def if_similar_enough(dropped: int, subsets: Column) -> Column:
-        return F.when((size - dropped) / size >= min_similarity, subsets).otherwise(F.array())
-
-    subsets = F.concat(
-        F.array(whole), if_similar_enough(1, without_one), if_similar_enough(2, F.flatten(without_two))
-    )
-    signed = (
-        spread(sets.where(size.between(1, MAX_SIZE_FOR_SUBSETS)), "id")
-        .withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item)))
-        .withColumn("whole", F.reduce(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
-        .select(F.explode(subsets).alias("subset"), F.struct(size, "id").alias("member"))
-    )
-    links = star_links(signed, "subset", "member")
+    links = star_links(_subsets(sets, min_similarity), ["subset", "shared"], "member")
+    union_size = F.col("leader.size") + F.col("member.size") - F.col("shared")
     both_ways = F.array(
         F.struct(F.col("leader.id"), F.col("member.id").alias("partner")),
         F.struct(F.col("member.id"), F.col("leader.id").alias("partner")),
     )
-    return links.select(F.inline(both_ways))
+    pairs = links.select(F.inline(both_ways), (F.col("shared") / union_size).alias("similarity"))
+    return _greatest_similarity(pairs.where(F.col("similarity") >= min_similarity))
 
 
-def _bands(set_count: int, min_similarity: float) -> Column:
-    """The band hashes of ``items``.
+def _subsets(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """A row for each set and each large enough subset that lacks up to two of its items.
 
-    Bands are wide enough that a set collides with about one unrelated set, taken to have a
-    similarity of 0.15, and numerous enough to keep the miss rate.
+    A subset is known by the XOR of its items' hashes, so dropping an item is one more XOR.
+    Position 0 of ``hashes`` holds zero and stands for dropping nothing.
     """
-    width = max(3, ceil(log(set_count + 1) / -log(0.15)))
-    hit_rate = min(min_similarity**width, 1 - MISS_RATE)
-    count = ceil(log(MISS_RATE) / log(1 - hit_rate))
+    size, hashes, i, j = map(F.col, ("size", "hashes", "i", "j"))
+    zero = F.lit(0).cast("long")
+    item_hashes = F.array_prepend(F.transform("items", lambda item: F.xxhash64(item)), zero)
+    return (
+        spread(sets.where(F.size("items").between(1, MAX_SIZE_FOR_SUBSETS)), "id")
+        .select("id", F.size("items").alias("size"), item_hashes.alias("hashes"))
+        .withColumn("whole", F.reduce(hashes, zero, lambda a, b: a.bitwiseXOR(b)))
+        .withColumn("i", F.explode(F.sequence(F.lit(0), size)))
+        .withColumn("j", F.explode(F.sequence(F.lit(0), F.greatest(i - 1, F.lit(0)))))
+        .withColumn("shared", size - (i > 0).cast("int") - (j > 0).cast("int"))
+        .where(F.col("shared") / size >= min_similarity)
+        .select(
+            F.col("whole").bitwiseXOR(hashes[i]).bitwiseXOR(hashes[j]).alias("subset"),
+            "shared",
+            F.struct("size", "id").alias("member"),
+        )
+    )
 
-    def least_hash(seed: Column) -> Column:
-        return F.array_min(F.transform("items", lambda item: F.xxhash64(seed, item)))
 
-    def band(number: Column) -> Column:
-        return F.xxhash64(*(least_hash(number * width + row) for row in range(width)))
+def _bands(sets: DataFrame, set_count: int, min_similarity: float) -> DataFrame:
+    """Each set's ``id`` with the hash of each ``band``.
 
-    return F.transform(F.sequence(F.lit(1), F.lit(count)), band)
+    Bands are wide enough that a set collides with less than one unrelated set, and numerous enough
+    to keep the miss rate.
+    """
+    width = max(3, ceil(log(set_count + 1) / -log(CHANCE_SIMILARITY)))
+    hit_rate = min(min_similarity**width, 1 - MISS_RATE)
+    count = ceil(log(MISS_RATE) / log(1 - hit_rate))
+    least_hashes = (F.min(F.xxhash64("item", "number", F.lit(row))) for row in range(width))
+    bands = (
+        spread(sets, "id")
+        .select("id", F.explode("items").alias("item"))
+        .select("id", F.xxhash64("item").alias("item"))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .groupBy("id", "number")
+        .agg(F.xxhash64(*least_hashes).alias("band"))
+    )
+    return materialize(bands.drop("number"), "bands")
+
+
+def _bucket_mates(ids: DataFrame, bands: DataFrame) -> DataFrame:
+    """Pairs the ids with the first and last set of their buckets, each shuffled its own way."""
+    member = F.struct(F.xxhash64("band", "id").alias("rank"), "id")
+    ends = bands.groupBy("band").agg(F.array(F.min(member).id, F.max(member).id).alias("ends"))
+    shared = ends.where(F.col("ends")[0] != F.col("ends")[1])
+    return (
+        skew_join(bands.join(ids, "id", "left_semi"), shared, "band")
+        .select("id", F.explode("ends").alias("partner"))
+        .where(F.col("id") != F.col("partner"))
+    )
 
 
 def _best(pairs: DataFrame, owners: DataFrame, sets: DataFrame) -> DataFrame:
@@ -118,5 +137,9 @@ def _best(pairs: DataFrame, owners: DataFrame, sets: DataFrame) -> DataFrame:
     compared = skew_join(skew_join(pairs.distinct(), owners, "id"), partners, "partner")
     shared = F.size(F.array_intersect("items", "partner_items"))
     similarity = shared / (F.size("items") + F.size("partner_items") - shared)
-    best = F.max(F.struct(similarity.alias("similarity"), "partner")).alias("best")
-    return compared.groupBy("id").agg(best).select("id", "best.partner", "best.similarity")
+    return _greatest_similarity(compared.withColumn("similarity", similarity))
+
+
+def _greatest_similarity(pairs: DataFrame) -> DataFrame:
+    best = F.max(F.struct("similarity", "partner")).alias("best")
+    return pairs.groupBy("id").agg(best).select("id", "best.partner", "best.similarity")

@@ -79,7 +79,8 @@ def nearest_site(
 
     edge_km = 2 * (radius_km + TIE_KM)
     probes = _with_position(points).select(*point, _cells_around(edge_km).alias("cell"))
-    visits = skew_join(probes, _extents(sites, edge_km), "cell").withColumn("bound", F.lit(radius_km))
+    probes = probes.withColumn("bound", F.lit(radius_km))
+    visits = skew_join(probes, _extents(sites, edge_km), "cell")
     compared = []
     while True:
         crowded = (F.col("sites") > sites_per_cell) & F.lit(edge_km > TIE_KM)

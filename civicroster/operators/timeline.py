@@ -8,7 +8,7 @@ part in the window that spans the key.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from civicroster.functions.times import period_no
@@ -41,9 +41,6 @@ def versions(observations: DataFrame, key: str, time: str, tracked: Sequence[str
     )
     forward = Window.partitionBy(key).orderBy("period")
     earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
-    later = (
-        Window.partitionBy(key).orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
-    )
     opens = F.col("first_changes")
     opened = F.col("inner_changes") + opens.cast("int")
     first_change = F.when(opens, F.col("first.valid_from")).otherwise(F.col("first_inner_change"))
@@ -53,7 +50,7 @@ def versions(observations: DataFrame, key: str, time: str, tracked: Sequence[str
         *period,
         opens,
         F.coalesce(F.sum(opened).over(earlier), F.lit(0)).alias("earlier_versions"),
-        F.min(first_change).over(later).alias("next_change"),
+        F.min(first_change).over(_later_periods(key)).alias("next_change"),
     )
 
     openings = marked.join(context, period).where(F.coalesce("changes", opens))
@@ -72,20 +69,18 @@ def next_event(moments: DataFrame, events: DataFrame, key: str, time: str, name:
     Both inputs have the columns ``key`` and ``time``, neither null. The event's time is returned
     as the column ``name``, null if no event follows.
     """
+    asked = moments.select(key, time, F.lit(True).alias("asked"), F.lit(None).alias("event"))
+    happened = events.select(key, time, F.lit(False).alias("asked"), F.col(time).alias("event"))
     timeline = (
-        moments.select(key, time, F.lit(True).alias("asked"), F.lit(None).alias("event"))
-        .unionByName(events.select(key, time).withColumns({"asked": F.lit(False), "event": events[time]}))
+        asked.unionByName(happened)
         .groupBy(key, time)
         .agg(F.bool_or("asked").alias("asked"), F.min("event").alias("event"))
         .withColumn("period", period_no(F.col(time), PERIOD))
     )
-    later = (
-        Window.partitionBy(key).orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
-    )
     context = (
         timeline.groupBy(key, "period")
         .agg(F.min("event").alias("event"))
-        .select(key, "period", F.min("event").over(later).alias("later_event"))
+        .select(key, "period", F.min("event").over(_later_periods(key)).alias("later_event"))
     )
     from_here_on = Window.partitionBy(key, "period").orderBy(F.desc(time))
     return (
@@ -94,3 +89,9 @@ def next_event(moments: DataFrame, events: DataFrame, key: str, time: str, name:
         .where("asked")
         .select(key, time, name)
     )
+
+
+def _later_periods(key: str) -> WindowSpec:
+    """Ordered backwards, since Spark extends a frame cheaply only at its end."""
+    latest_first = Window.partitionBy(key).orderBy(F.desc("period"))
+    return latest_first.rowsBetween(Window.unboundedPreceding, -1)

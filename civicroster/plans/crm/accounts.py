@@ -31,35 +31,32 @@ def conflicting_links(mappings: DataFrame) -> DataFrame:
 def owner_books(mappings: DataFrame, places: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each account owner's distinct entities, their population and their distinct contacts.
 
-    A contact listed at one entity cannot be counted twice, so those are counted per entity and
-    summed. Only the few listed at several entities are joined to the books and deduplicated.
+    Contacts are counted per entity and the counts are summed, so a large entity's staff is never
+    copied for each of its owners. Only the few contacts listed at several entities are joined to
+    the books, to take off those that a book has counted more than once.
     """
     # As a struct, a book whose owner is null still joins with itself.
-    book = F.struct("customer_id", "account_owner").alias("book")
-    owned = skew_join(mappings.select("place_id", book).distinct(), populations(places), "place_id")
+    accounts = mappings.select("place_id", F.struct("customer_id", "account_owner").alias("book"))
+    owned = skew_join(accounts.distinct(), populations(places), "place_id")
 
     posts = staff(contacts)
-    people = posts.groupBy("contact_id").agg(
-        F.count("*").alias("places"), F.min("place_id").alias("place_id")
-    )
-    settled = count_rows(people.where(F.col("places") == 1), ["place_id"], "settled")
-    roamers = people.where(F.col("places") > 1).select("contact_id")
-    roaming = (
+    roamers = count_rows(posts, ["contact_id"], "places").where(F.col("places") > 1)
+    recounted = (
         skew_join(skew_join(posts, roamers, "contact_id", "left_semi"), owned, "place_id")
         .groupBy("book")
-        .agg(F.count_distinct("contact_id").alias("roaming"))
+        .agg((F.count("*") - F.count_distinct("contact_id")).alias("recounted"))
     )
     return (
-        skew_join(owned, settled, "place_id", "left")
+        skew_join(owned, count_rows(posts, ["place_id"], "posts"), "place_id", "left")
         .groupBy("book")
         .agg(
             F.count("*").alias("entities"),
             F.sum("population").alias("population"),
-            F.sum("settled").alias("settled"),
+            F.sum("posts").alias("posts"),
         )
-        .join(roaming, "book", "left")
-        .fillna(0, ["settled", "roaming"])
-        .withColumn("contacts", F.col("settled") + F.col("roaming"))
+        .join(recounted, "book", "left")
+        .fillna(0, ["posts", "recounted"])
+        .withColumn("contacts", F.col("posts") - F.col("recounted"))
         .select("book.*", "entities", "population", "contacts")
     )
 

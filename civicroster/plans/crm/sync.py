@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicroster.functions.contact import is_failure
 from civicroster.functions.text import folded
-from civicroster.operators.cleaning import would_be_kept
+from civicroster.operators.cleaning import is_kept
 from civicroster.operators.entities import customer_places, staff
 from civicroster.operators.frames import count_rows
 from civicroster.operators.joins import skew_join
@@ -48,12 +48,14 @@ def health(sync_status: DataFrame, stale_before: datetime = STALE_BEFORE) -> Dat
     )
 
 
-def unfounded_syncs(sync_status: DataFrame, raw_contacts: DataFrame, mappings: DataFrame) -> DataFrame:
+def unfounded_syncs(
+    sync_status: DataFrame, raw_contacts: DataFrame, mappings: DataFrame
+) -> DataFrame:
     """The synced pairs that rest on no reachable contact at an entity mapped by the customer.
 
     It takes the raw contacts, to tell an unknown contact from one that cleaning drops.
     """
-    reachable = would_be_kept(raw_contacts, CONTACTS)
+    reachable = is_kept(raw_contacts, CONTACTS)
     pairs = count_rows(sync_status, _PAIR, "sync_rows")
     posts = skew_join(staff(raw_contacts.where(reachable)), pairs.select(_PAIR), "contact_id")
     founded = skew_join(posts, customer_places(mappings), ["place_id", "customer_id"], "left_semi")

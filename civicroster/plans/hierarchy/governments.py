@@ -97,7 +97,7 @@ def place_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolls contacts and technologies up the hierarchy, so a county shows all that is beneath it."""
+    """Rolls contacts and technologies up the hierarchy, so a county shows all beneath it."""
     feeds = Feeds(spark, data_dir)
     return family_totals(feeds.places, feeds.contacts, feeds.techstacks)
 

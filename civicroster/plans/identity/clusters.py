@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from civicroster.functions.text import folded, is_blank
 from civicroster.operators.components import connected_components
+from civicroster.operators.frames import not_null
 from civicroster.operators.joins import skew_join, star_links
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.warehouse import Warehouse
@@ -13,14 +14,13 @@ MIN_PHONE_LENGTH = 7
 MERGED_COLUMNS = ("place_id", "first_name", "last_name", "emails", "phone", "title")
 
 
-def identity_clusters(contacts: DataFrame) -> DataFrame:
-    """Each contact id with the least id (``cluster_id``) and the ``cluster_size`` of its person.
+def linked_ids(contacts: DataFrame) -> DataFrame:
+    """The ids that are linked to another: ``contact_id``, ``cluster_id`` and ``cluster_size``.
 
     Two ids are linked by equal emails and first name, or by equal phone and last name; the name
-    keeps shared inboxes and switchboards from linking colleagues. Links chain without limit. Only
-    linked ids enter the graph, and each shared value contributes a star of links, not all pairs.
+    keeps shared inboxes and switchboards from linking colleagues. Links chain without limit. Each
+    shared value contributes a star of links, not all pairs.
     """
-    contacts = contacts.dropna(subset="contact_id")
     emails, phone = F.col("emails"), F.col("phone")
     evidence = [
         (emails, emails.contains("@"), folded(F.col("first_name"))),
@@ -32,20 +32,26 @@ def identity_clusters(contacts: DataFrame) -> DataFrame:
             for channel, usable, name in evidence
         )
     )
-    keyed = contacts.select("contact_id", F.inline(clues)).dropna().where(F.col("name") != "")
-    linked = connected_components(star_links(keyed, ["channel", "name"], "contact_id"))
-    return (
-        contacts.select("contact_id")
-        .distinct()
-        .join(linked.withColumnRenamed("node", "contact_id"), "contact_id", "left")
-        .select(
-            "contact_id",
-            F.coalesce("component", "contact_id").alias("cluster_id"),
-            F.coalesce("size", F.lit(1)).alias("cluster_size"),
-        )
+    keyed = not_null(contacts.select("contact_id", F.inline(clues))).where(F.col("name") != "")
+    links = star_links(keyed, ["channel", "name"], "contact_id").select("leader", "contact_id")
+    return connected_components(links).toDF("contact_id", "cluster_id", "cluster_size")
+
+
+def with_cluster(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    """Adds the cluster of each row's ``contact_id``. An id without links is its own cluster."""
+    return skew_join(rows, linked, "contact_id", "left").withColumns(
+        {
+            "cluster_id": F.coalesce("cluster_id", "contact_id"),
+            "cluster_size": F.coalesce("cluster_size", F.lit(1)),
+        }
     )
 
 
+def identity_clusters(contacts: DataFrame) -> DataFrame:
+    """Each contact id with the least id (``cluster_id``) and the ``cluster_size`` of its person."""
+    return with_cluster(not_null(contacts.select("contact_id")).distinct(), linked_ids(contacts))
+
+
 def merged_people(contacts: DataFrame, clusters: DataFrame) -> DataFrame:
     """One row per cluster, with the newest value that is not blank chosen for each column."""
     newest = (
@@ -53,7 +59,7 @@ def merged_people(contacts: DataFrame, clusters: DataFrame) -> DataFrame:
         for name in MERGED_COLUMNS
     )
     return (
-        skew_join(contacts, clusters, "contact_id")
+        with_cluster(not_null(contacts, "contact_id"), clusters.where(F.col("cluster_size") > 1))
         .groupBy("cluster_id", "cluster_size")
         .agg(*newest, F.min("created_at").alias("first_created_at"))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from civicroster.functions.geo import is_located
 from civicroster.functions.numbers import to_number
 from civicroster.functions.text import folded, null_if_empty
-from civicroster.operators.joins import salted_join, skew_join
+from civicroster.operators.frames import count_rows, not_null
+from civicroster.operators.joins import salted_join, skew_join, without_loners
 from civicroster.operators.spatial import pairs_within
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.scratch import materialize
@@ -29,7 +30,7 @@ def twin_entities(raw_places: DataFrame, radius_km: float = 2.0) -> DataFrame:
         .where(is_located(F.col("lat"), F.col("long")))
         .distinct()
     )
-    namesakes = materialize(_in_mixed_groups(points, ["name", "state"], "id"), "namesakes")
+    namesakes = materialize(without_loners(points, ["name", "state"]), "namesakes")
     return (
         pairs_within(namesakes, ["name", "state"], radius_km)
         .groupBy(F.col("id").alias("place_id_a"), F.col("other_id").alias("place_id_b"))
@@ -40,8 +41,8 @@ def twin_entities(raw_places: DataFrame, radius_km: float = 2.0) -> DataFrame:
 def near_namesakes(contacts: DataFrame) -> DataFrame:
     """Pairs of ids at one place with equal first names and last names at most one edit apart.
 
-    Spellings are compared once, however many contacts bear them, and only where they share a
-    wildcard pattern. The work follows the number of matches, not the size of the place.
+    Spellings are compared once, however many contacts bear them, and only if dropping a letter
+    makes them equal. The work follows the number of matches, not the size of the place.
     """
     group = ["place_id", "first"]
     named = contacts.select(
@@ -50,19 +51,12 @@ def near_namesakes(contacts: DataFrame) -> DataFrame:
         _spelling("last_name").alias("last"),
         "contact_id",
     )
-    people = materialize(_in_mixed_groups(named.dropna().distinct(), group, "contact_id"), "people")
-
-    spellings = people.groupBy(*group, "last").agg(F.count("*").alias("bearers"))
-    patterns = spellings.select(*group, "last", F.explode(_one_edit_patterns("last")).alias("pattern"))
-    shared = materialize(_in_mixed_groups(patterns, [*group, "pattern"], "last"), "patterns")
-    typos = (
-        salted_join(shared, shared.withColumnRenamed("last", "other"), [*group, "pattern"])
-        .where((F.col("last") < F.col("other")) & (F.levenshtein("last", "other", 1) == 1))
-        .select(*group, "last", "other")
-        .distinct()
-    )
-    equals = spellings.where(F.col("bearers") > 1).select(*group, "last", F.col("last").alias("other"))
-    close = materialize(skew_join(people, typos.union(equals), [*group, "last"]), "close-names")
+    people = materialize(without_loners(not_null(named).distinct(), group), "people")
+
+    spellings = count_rows(people, [*group, "last"], "bearers")
+    shared = spellings.where(F.col("bearers") > 1).withColumn("other", F.col("last"))
+    alike = _one_edit_apart(spellings, group).unionByName(shared.drop("bearers"))
+    close = materialize(skew_join(people, alike, [*group, "last"]), "close-names")
 
     others = people.withColumnsRenamed({"last": "other", "contact_id": "other_id"})
     return (
@@ -81,23 +75,24 @@ def _spelling(name: str) -> Column:
     return null_if_empty(folded(F.col(name)))
 
 
-def _one_edit_patterns(name: str) -> Column:
-    """Hashes of the name with a wildcard in place of one character, or inserted between two.
+def _one_edit_apart(spellings: DataFrame, group: list[str]) -> DataFrame:
+    """Within each group, the pairs of spellings ``last < other`` that are one edit apart.
 
-    Two different names share a pattern exactly when they are one edit apart.
+    Such spellings become equal when at most one letter is dropped from each.
     """
-
-    def around(kept: Column) -> Column:
-        before = F.substring(name, 1, kept)
-        return F.array(*(F.xxhash64(before, kept, F.substr(name, kept + skip)) for skip in (1, 2)))
-
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), around)))
-
-
-def _in_mixed_groups(rows: DataFrame, group: list[str], member: str) -> DataFrame:
-    """The rows of groups that have at least two different members; no other can form a pair."""
-    mixed = rows.groupBy(*group).agg((F.min(member) != F.max(member)).alias("mixed")).where("mixed")
-    return skew_join(rows, mixed, group, "left_semi")
+    last, cut = F.col("last"), F.col("cut")
+    shortened = F.concat(F.left(last, cut), F.substr(last, cut + 2))
+    variants = spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(last)))).select(
+        *group, last, F.xxhash64(shortened).alias("variant")
+    )
+    key = [*group, "variant"]
+    common = materialize(without_loners(variants, key).distinct(), "variants")
+    return (
+        skew_join(common, common.withColumnRenamed("last", "other"), key)
+        .where((last < F.col("other")) & (F.levenshtein(last, "other", 1) == 1))
+        .select(*group, last, "other")
+        .distinct()
+    )
 
 
 def duplicate_entities(spark: SparkSession, data_dir: str, radius_km: float = 2.0) -> DataFrame:

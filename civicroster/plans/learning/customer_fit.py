@@ -67,7 +67,9 @@ def _trait(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value.cast("string"))
 
 
-def score_customer_fit(spark: SparkSession, data_dir: str, customer_id: str = CUSTOMER) -> DataFrame:
+def score_customer_fit(
+    spark: SparkSession, data_dir: str, customer_id: str = CUSTOMER
+) -> DataFrame:
     """Scores how much each entity resembles those in a customer's CRM, to rank prospects."""
     feeds = Feeds(spark, data_dir)
     return fit_scores(feeds.places, feeds.techstacks, feeds.mappings, customer_id)

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +15,8 @@ from civicroster.sources.scratch import materialize_counting
 # A title's own record outweighs its words once this many rows agree on a department.
 TRUSTED_VOTES = 3
 WORD_BUCKETS = 2**15
+# Bounds the word model. Rarer departments are still proposed for the titles that attest them.
+MODELLED_DEPARTMENTS = 200
 
 
 def departments_by_title(titles: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -38,14 +40,16 @@ def departments_by_title(titles: DataFrame, labelled: DataFrame) -> DataFrame:
         .agg(commonest.alias("attested"))
     )
 
-    title_words = words(F.col("title_key"))
-    indexer = StringIndexer(inputCol="department", outputCol="label").fit(votes)
+    sizes = votes.groupBy("department").agg(F.sum("votes").alias("rows"))
+    largest = sizes.orderBy(F.desc("rows"), "department").take(MODELLED_DEPARTMENTS)
+    labels = [row.department for row in largest]
+    indexer = StringIndexerModel.from_labels(labels, "department", "label", handleInvalid="skip")
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
     bayes = NaiveBayes(weightCol="votes", smoothing=0.01)
-    model = Pipeline(stages=[hashing, bayes]).fit(
-        indexer.transform(votes).withColumn("words", title_words)
-    )
-    naming = IndexToString(inputCol="prediction", outputCol="guessed", labels=indexer.labels)
+    title_words = words(F.col("title_key"))
+    examples = indexer.transform(votes).withColumn("words", title_words)
+    model = Pipeline(stages=[hashing, bayes]).fit(examples)
+    naming = IndexToString(inputCol="prediction", outputCol="guessed", labels=labels)
     guessed = naming.transform(model.transform(titles.withColumn("words", title_words)))
     return guessed.join(attested, "title_key", "left").select(
         "title_key", F.coalesce("attested", "guessed").alias("predicted_department")
@@ -65,9 +69,9 @@ def department_proposals(raw_contacts: DataFrame) -> DataFrame:
     )
     trains = F.col("department").isNotNull() & ~F.col("contact_id").endswith("0")
     asked = rows.where(~trains)
-    return skew_join(asked, departments_by_title(asked, rows.where(trains)), "title_key").select(
-        "contact_id", "title", F.col("department").alias("actual_department"), "predicted_department"
-    )
+    proposed = skew_join(asked, departments_by_title(asked, rows.where(trains)), "title_key")
+    actual = F.col("department").alias("actual_department")
+    return proposed.select("contact_id", "title", actual, "predicted_department")
 
 
 def predict_department(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,14 @@ pairs count as different people; the few true matches among them look like the p
 and so still come out with a high probability.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.functions.text import letters_and_digits, null_if_empty, words
-from civicroster.operators.frames import count_rows, union_all
+from civicroster.operators.frames import count_rows, not_null
 from civicroster.operators.joins import skew_join, star_links
-from civicroster.plans.identity.clusters import MIN_PHONE_LENGTH, identity_clusters
+from civicroster.plans.identity.clusters import MIN_PHONE_LENGTH, linked_ids, with_cluster
 from civicroster.plans.learning.models import with_probability
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.scratch import materialize
@@ -28,7 +26,6 @@ PENALTY = 0.002
 # another kind of change, and is narrow enough that its members are mostly one person.
 BLOCKS = (
     ("email", "initial"),
-    ("email", "last"),
     ("phone", "first"),
     ("phone", "last"),
     ("place_id", "last", "first"),
@@ -38,6 +35,8 @@ BLOCKS = (
     ("first", "last", "title"),
     ("first", "last", "mailbox"),
 )
+# These only supply examples: versions of an id, and colleagues with one first name.
+EXAMPLE_BLOCKS = (("contact_id",), ("place_id", "first"))
 
 
 def match_probabilities(contacts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -47,19 +46,11 @@ def match_probabilities(contacts: DataFrame, updates: DataFrame) -> DataFrame:
     linear in the number of records. Take the connected components of the probable pairs to get
     whole persons.
     """
-    versions = contacts.unionByName(updates).dropna(subset="contact_id")
-    described = skew_join(_profiles(versions), identity_clusters(versions), "contact_id")
-    records = materialize(described.withColumn("record", F.monotonically_increasing_id()), "records")
-
-    pairs = union_all(
-        [
-            _links(records, BLOCKS).withColumn("is_candidate", F.lit(True)),
-            # Examples only: versions of an id, and colleagues with one first name.
-            _links(records, [("contact_id",), ("place_id", "first")]),
-        ],
-        fill_missing=True,
-    )
-    pairs = pairs.groupBy("leader", "record").agg(F.bool_or("is_candidate").alias("is_candidate"))
+    versions = not_null(contacts.unionByName(updates), "contact_id")
+    described = with_cluster(_profiles(versions), linked_ids(versions))
+    records = materialize(described.withColumn("record", F.monotonically_increasing_id()), "people")
+
+    pairs = _block_pairs(records)
     for side, key in (("a", "leader"), ("b", "record")):
         whole = records.select(F.col("record").alias(key), F.struct("*").alias(side))
         pairs = skew_join(pairs, whole, key)
@@ -114,21 +105,25 @@ def _profiles(contacts: DataFrame) -> DataFrame:
     )
 
 
-def _links(records: DataFrame, blocks: Sequence[tuple[str, ...]]) -> DataFrame:
-    def block_hash(number: int, columns: tuple[str, ...]) -> Column:
-        complete = F.concat(*columns).isNotNull()
-        return F.when(complete, F.xxhash64(F.lit(number), *columns))
+def _block_pairs(records: DataFrame) -> DataFrame:
+    """Each ``record`` with the ``leader`` of each of its blocks, flagged ``is_candidate``."""
+
+    def block(number: int, columns: tuple[str, ...]) -> Column:
+        key = F.when(F.concat(*columns).isNotNull(), F.xxhash64(F.lit(number), *columns))
+        return F.struct(key.alias("block"), F.lit(columns in BLOCKS).alias("is_candidate"))
 
-    hashes = F.array(*(block_hash(number, columns) for number, columns in enumerate(blocks)))
-    members = records.select("record", F.explode(hashes).alias("block")).dropna()
-    return star_links(members, "block", "record")
+    blocks = F.array(*(block(*numbered) for numbered in enumerate(BLOCKS + EXAMPLE_BLOCKS)))
+    members = not_null(records.select("record", F.inline(blocks)), "block")
+    links = star_links(members, ["block", "is_candidate"], "record")
+    return links.groupBy("leader", "record").agg(F.bool_or("is_candidate").alias("is_candidate"))
 
 
 def _comparisons(a: Column, b: Column) -> dict[str, Column]:
     """How two records compare, as one category per column."""
 
     def exact(name: str) -> Column:
-        return F.when(a[name].isNull() | b[name].isNull(), "missing").when(a[name] == b[name], "equal")
+        equal = a[name] == b[name]
+        return F.when(equal.isNull(), "missing").when(equal, "equal")
 
     def spelling(name: str) -> Column:
         shortened = a[name].startswith(b[name]) | b[name].startswith(a[name])

@@ -29,5 +29,5 @@ def with_probability(
         learner.setTol(1e-4).fit(training).save(path)
     # A fresh model holds the session through its training summary, and Spark 4.1 cannot send a
     # session that has observed metrics to the executors. A loaded model has no summary.
-    model = LogisticRegressionModel.load(path)
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    scored = LogisticRegressionModel.load(path).transform(rows)
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))

@@ -6,10 +6,9 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicroster.functions.text import sorted_set
 from civicroster.operators.cooccurrence import shared_places
 from civicroster.operators.entities import at_places, technology_stacks
-from civicroster.operators.frames import count_rows, top_rows, top_rows_per_group
+from civicroster.operators.frames import count_rows, top_rows, top_rows_per_group, union_all
 from civicroster.operators.joins import skew_join, spread
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.scratch import materialize, materialize_counting
@@ -19,15 +18,18 @@ MIN_CONFIDENCE = 0.04
 # Imagined further users of A without B, which discount the rules of rare technologies.
 PRIOR_USERS = 10
 
+_NO_CUE = {"technology": "", "rank": 0}
+
 
 def association_rules(uses: DataFrame) -> DataFrame:
     """Rules from a ``technology`` to a ``suggestion``, with the ``confidence`` that they hold."""
 
     def rule(given: str, suggested: str) -> Column:
+        confidence = F.col("entities_both") / (F.col(f"entities_{given}") + PRIOR_USERS)
         return F.struct(
             F.col(f"item_{given}").alias("technology"),
             F.col(f"item_{suggested}").alias("suggestion"),
-            (F.col("entities_both") / (F.col(f"entities_{given}") + PRIOR_USERS)).alias("confidence"),
+            confidence.alias("confidence"),
         )
 
     pairs = shared_places(uses, "technology", at_least=2)
@@ -43,30 +45,40 @@ def recommendations(uses: DataFrame, picks: int = 5) -> DataFrame:
     k + ``picks``, which always leaves enough.
     """
     uses = materialize(uses, "uses")
-    stacks = uses.groupBy("place_id").agg(sorted_set("technology").alias("stack"))
-    own = stacks.select("*", F.explode("stack").alias("technology"))
-    # Whole millionths add up to the same score in any order, so ties break the same on every run.
-    by_rule = skew_join(spread(own, "place_id"), association_rules(uses), "technology").select(
-        "place_id", "stack", "suggestion", (F.col("confidence") * 1e6).cast("long").alias("score")
-    )
-
-    longest = stacks.agg(F.max(F.size("stack"))).first()[0] or 0
-    users = count_rows(uses, ["technology"], "users").withColumnRenamed("technology", "suggestion")
-    popular = top_rows(users, [F.desc("users"), "suggestion"], longest + picks, "rank")
-    ranks = F.explode(F.sequence(F.lit(1), F.size("stack") + picks))
-    by_popularity = skew_join(stacks.withColumn("rank", ranks), popular.drop("users"), "rank")
+    sizes = count_rows(uses, ["place_id"], "size")
+    longest = sizes.agg(F.max("size")).first()[0] or 0
+    ranks = sizes.select("place_id", F.explode(F.sequence(F.lit(1), F.col("size") + picks)))
+    cues = union_all([uses, ranks.toDF("place_id", "rank")], fill_missing=True).fillna(_NO_CUE)
 
+    # While the offers are small enough for Spark to broadcast, no candidate is ever shuffled.
+    offers = materialize(_offers(uses, longest + picks), "offers")
     candidates = (
-        by_rule.unionByName(by_popularity, allowMissingColumns=True)
-        .where(~F.array_contains("stack", F.col("suggestion")))
+        skew_join(spread(cues, "place_id"), offers, list(_NO_CUE))
         .groupBy("place_id", F.col("suggestion").alias("technology"))
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"))
+        .agg(F.sum("score").alias("score"), F.max("rank").alias("rank"), F.max("own").alias("own"))
+        .where(F.col("own").isNull())
     )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "technology"]
+    order = [F.desc_nulls_last("score"), "rank", "technology"]
     best = top_rows_per_group(candidates, "place_id", order, picks, "pick_no")
     return best.select("place_id", "pick_no", "technology")
 
 
+def _offers(uses: DataFrame, ranks: int) -> DataFrame:
+    """Each ``suggestion`` with its cue: a ``technology`` in use, or a popularity ``rank``.
+
+    A technology also suggests itself, marked as ``own``, which takes it out of the candidates.
+    """
+    users = count_rows(uses, ["technology"], "users").withColumn("suggestion", F.col("technology"))
+    # Whole millionths add up to the same score in any order, so ties break the same on every run.
+    score = (F.col("confidence") * 1e6).cast("long").alias("score")
+    kinds = [
+        association_rules(uses).select("technology", "suggestion", score),
+        users.select("technology", "suggestion", F.lit(True).alias("own")),
+        top_rows(users, [F.desc("users"), "suggestion"], ranks, "rank").drop("technology", "users"),
+    ]
+    return union_all(kinds, fill_missing=True).fillna(_NO_CUE)
+
+
 def segments(
     techstacks: DataFrame, count: int = 6, min_size: int = 3, seeds: tuple[int, ...] = (1, 2)
 ) -> DataFrame:
@@ -90,7 +102,8 @@ def segments(
     learner = KMeans(k=count, weightCol="entities", predictionCol="segment", maxIter=12, tol=0.005)
     fits = (learner.setSeed(seed).fit(encoder.transform(stacks)) for seed in seeds)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return model.transform(encoder.transform(sized)).select("place_id", "technology_count", "segment")
+    assigned = model.transform(encoder.transform(sized))
+    return assigned.select("place_id", "technology_count", "segment")
 
 
 def recommend_technologies(

@@ -59,7 +59,8 @@ def failure_risks(
     records = raw_contacts.groupBy("contact_id").agg(
         *(F.bool_or(flag).alias(name) for name, flag in flags.items())
     )
-    described = materialize(skew_join(attempts, records, "contact_id", "left").fillna(False), "syncs")
+    flagged = skew_join(attempts, records, "contact_id", "left").fillna(False)
+    described = materialize(flagged, "attempts")
 
     features = ["customer_id", *flags]
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=FEATURE_BUCKETS)

@@ -36,8 +36,8 @@ def write_extracts(
     rows = mapped_entities(places, mappings, techstacks).withColumn("folder", folder)
     rows = rows.drop("customer_id")
     # Rebalancing gives a small customer one file and spreads a large one over many tasks.
-    writer = rows.hint("rebalance", "folder").write.partitionBy("folder")
-    writer.options(**EXTRACT_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{staging.path}/extracts")
+    writer = rows.hint("rebalance", "folder").write.partitionBy("folder").options(**EXTRACT_DIALECT)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(f"{staging.path}/extracts")
 
     reader = spark.read.schema(rows.schema).options(**EXTRACT_DIALECT)
     counts = (

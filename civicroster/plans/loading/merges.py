@@ -123,6 +123,13 @@ def upsert_contacts(spark: SparkSession, data_dir: str, target: str | None = Non
     return contacts.read()
 
 
+def upsert_sync_status(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merges a delivery of sync reports into one current row per contact and customer."""
+    table = current_sync_table(Warehouse(spark, target))
+    table.merge(Feeds(spark, data_dir).sync_status)
+    return table.read()
+
+
 def merge_place_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merges the entity updates into a history of names, populations and parents."""
     feeds, history = Feeds(spark, data_dir), PlaceHistory(Warehouse(spark, target))

@@ -50,13 +50,13 @@ def load_feed(
 ) -> LoadCounts:
     """Cleans a feed, given as a DataFrame or as CSV files, and stores it by column name.
 
-    The table is created if it is absent. The counts are observed during the write, except over JDBC,
-    whose writer reports no metrics. They are all zero if the mode is ``ignore`` and the table exists.
+    The table is created if it is absent. The counts are observed during the write, except over
+    JDBC, whose writer reports no metrics. They are zero if the mode ``ignore`` skips the write.
     """
     if isinstance(feed, CsvFiles):
         records = feed.judged_records(table, load_time).drop("file_path")
     else:
-        flags = {"well_formed": F.lit(True), "kept": is_kept(table, feed.columns)}
+        flags = {"well_formed": F.lit(True), "kept": is_kept(feed, table)}
         records = rewrite(feed, table, load_time).withColumns(flags)
 
     metrics = [
@@ -82,41 +82,60 @@ def load_feed(
     return counts
 
 
-def _load_and_read(
-    spark: SparkSession, data_dir: str, table: TableSpec, target: str | None
-) -> DataFrame:
-    warehouse = Warehouse(spark, target)
-    load_feed(Feeds(spark, data_dir).delivered(table), table, warehouse)
+def _load_and_read(feeds: Feeds, table: TableSpec, target: str | None) -> DataFrame:
+    warehouse = Warehouse(feeds.spark, target)
+    load_feed(feeds.delivered(table), table, warehouse, load_time=feeds.load_time)
     return warehouse.read(table)
 
 
-def load_places(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_places(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
     """Converts the entity feed's numbers, names the nameless, and appends it to ``places``."""
-    return _load_and_read(spark, data_dir, PLACES, target)
+    return _load_and_read(Feeds(spark, data_dir, load_time), PLACES, target)
 
 
-def load_techstacks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_techstacks(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
     """Trims technology names, drops nameless rows and appends the rest to ``techstacks``."""
-    return _load_and_read(spark, data_dir, TECHSTACKS, target)
+    return _load_and_read(Feeds(spark, data_dir, load_time), TECHSTACKS, target)
 
 
 def load_customer_mappings(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
     """Drops mappings that lack a customer or CRM id and appends the rest to their table."""
-    return _load_and_read(spark, data_dir, CUSTOMER_MAPPINGS, target)
+    return _load_and_read(Feeds(spark, data_dir, load_time), CUSTOMER_MAPPINGS, target)
 
 
-def load_contacts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_contacts(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
     """Normalises emails and phones, drops the unreachable and appends the rest to ``contacts``."""
-    return _load_and_read(spark, data_dir, CONTACTS, target)
+    return _load_and_read(Feeds(spark, data_dir, load_time), CONTACTS, target)
 
 
 def load_contact_sync_status(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
     """Appends the sync reports that have both ids, also those of unknown contacts."""
-    return _load_and_read(spark, data_dir, CONTACT_SYNC_STATUS, target)
+    return _load_and_read(Feeds(spark, data_dir, load_time), CONTACT_SYNC_STATUS, target)
 
 
 def typed_table_load(
@@ -125,9 +144,10 @@ def typed_table_load(
     table: str = "contacts",
     feeds: str = "contacts,contact_updates",
     target: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
     """Appends several comma-separated feeds, whose columns may differ, to one typed table."""
     spec, warehouse = table_named(table), Warehouse(spark, target)
     for feed in feeds.split(","):
-        load_feed(Feeds(spark, data_dir).raw(feed), spec, warehouse)
+        load_feed(Feeds(spark, data_dir).raw(feed), spec, warehouse, load_time=load_time)
     return warehouse.read(spec)

@@ -21,7 +21,11 @@ def coverage(
 
     An entity listed under several states or levels counts once in each and once in their total.
     """
-    children = {"with_contacts": contacts, "with_technologies": techstacks, "with_mappings": mappings}
+    children = {
+        "with_contacts": contacts,
+        "with_technologies": techstacks,
+        "with_mappings": mappings,
+    }
     mentions = union_all(
         at_places(rows).select("place_id", F.lit(name).alias("child"))
         for name, rows in children.items()

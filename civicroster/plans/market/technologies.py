@@ -11,7 +11,7 @@ from civicroster.operators.entities import (
     technology_stacks,
     technology_uses,
 )
-from civicroster.operators.frames import count_rows
+from civicroster.operators.frames import count_rows, not_null
 from civicroster.operators.joins import skew_join
 from civicroster.operators.set_similarity import most_similar
 from civicroster.sources.feeds import Feeds
@@ -21,7 +21,7 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def spellings(techstacks: DataFrame) -> DataFrame:
     """Each name with the most used name that differs from it only in case and punctuation."""
-    names = count_rows(techstacks.dropna(subset="name"), ["name"], "row_count").withColumn(
+    names = count_rows(not_null(techstacks, "name"), ["name"], "row_count").withColumn(
         "match_key", letters_and_digits(F.col("name"))
     )
     most_used = F.min(F.struct(-F.col("row_count"), "name"))["name"]
@@ -31,18 +31,17 @@ def spellings(techstacks: DataFrame) -> DataFrame:
 
 def state_shares(places: DataFrame, techstacks: DataFrame) -> DataFrame:
     """Each technology's share and rank among the entities of each state. Null is a state too."""
-    members = at_places(places).select("place_id", "state_abbr").distinct()
-    stacks = skew_join(members, technology_stacks(techstacks), "place_id", "left")
-    # Every entity is also counted under a null technology, which gives the state's total.
-    with_total = F.array_append(F.coalesce("stack", F.array()), F.lit(None).cast("string"))
-    uses = stacks.select("state_abbr", F.explode(with_total).alias("technology"))
-
-    in_state = Window.partitionBy("state_abbr")
-    return (
-        count_rows(uses, ["state_abbr", "technology"], "entities")
-        .withColumn("share", F.col("entities") / F.max("entities").over(in_state))
-        .dropna(subset="technology")
-        .withColumn("state_rank", F.rank().over(in_state.orderBy(F.desc("entities"))))
+    # As a struct, a null state still joins with itself.
+    members = at_places(places).select("place_id", F.struct("state_abbr").alias("state")).distinct()
+    uses = skew_join(technology_uses(techstacks), members, "place_id")
+    users = count_rows(uses, ["state", "technology"], "entities")
+    most_used_first = Window.partitionBy("state").orderBy(F.desc("entities"))
+    return users.join(count_rows(members, ["state"], "members"), "state").select(
+        "state.state_abbr",
+        "technology",
+        "entities",
+        (F.col("entities") / F.col("members")).alias("share"),
+        F.rank().over(most_used_first).alias("state_rank"),
     )
 
 
@@ -60,15 +59,11 @@ def pair_lifts(techstacks: DataFrame, at_least: int = 2) -> DataFrame:
 
 def population_quantiles(places: DataFrame, techstacks: DataFrame) -> DataFrame:
     """Approximate quantiles of the populations of each technology's users, to 0.01 % in rank."""
-    users = populations(places).dropna().join(technology_stacks(techstacks), "place_id")
+    users = skew_join(technology_uses(techstacks), not_null(populations(places)), "place_id")
     quantiles = F.percentile_approx("population", list(QUANTILES.values()), 10_000)
-    return (
-        users.select(F.explode("stack").alias("technology"), "population")
-        .groupBy("technology")
-        .agg(
-            F.count("*").alias("entities"),
-            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+    return users.groupBy("technology").agg(
+        F.count("*").alias("entities"),
+        *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
     )
 
 

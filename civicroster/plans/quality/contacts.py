@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civicroster.functions.contact import is_well_formed_address
 from civicroster.functions.text import folded, is_blank, row_digest
 from civicroster.functions.times import javascript_instant, to_instant
-from civicroster.operators.cleaning import would_be_kept
+from civicroster.operators.cleaning import is_kept
 from civicroster.operators.joins import skew_join
 from civicroster.sources.feeds import Feeds
 from civicroster.tables import CONTACTS
@@ -17,7 +17,7 @@ COMPARED_COLUMNS = [field.name for field in CONTACTS.text_fields if field.name !
 def creation_dates(raw_contacts: DataFrame) -> DataFrame:
     """Each reachable raw contact's creation instant, read as an ISO or a JavaScript date."""
     text = F.col("created_at")
-    parsed = raw_contacts.where(would_be_kept(raw_contacts, CONTACTS)).withColumns(
+    parsed = raw_contacts.where(is_kept(raw_contacts, CONTACTS)).withColumns(
         {"iso": to_instant(text), "javascript": javascript_instant(text)}
     )
     form = (
@@ -58,7 +58,8 @@ def update_changes(contacts: DataFrame, updates: DataFrame) -> DataFrame:
 
     versions = updates.dropna(subset="contact_id").withColumn("version", row_digest(*looked_up))
     offered = versions.select("version", "contact_id", cells.alias("position", "value"))
-    touched = skew_join(contacts, versions.select("contact_id").distinct(), "contact_id", "left_semi")
+    updated_ids = versions.select("contact_id").distinct()
+    touched = skew_join(contacts, updated_ids, "contact_id", "left_semi")
     stored = touched.select("contact_id", cells.alias("position", "value")).distinct()
     differences = (
         skew_join(offered, stored, cell, "left_anti")
@@ -67,7 +68,7 @@ def update_changes(contacts: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
     positions = F.col("positions")
-    kind = F.when(positions.isNull(), "unchanged").when(positions[0] == 0, "new").otherwise("changed")
+    kind = F.when(positions[0] == 0, "new").when(positions[0] > 0, "changed").otherwise("unchanged")
     names = F.transform(positions, lambda position: F.lit(looked_up)[position])
     return skew_join(versions, differences, "version", "left").select(
         "contact_id",
@@ -88,6 +89,6 @@ def split_contact_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_update_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows before a merge whether each delivered contact is new, unchanged or changed, and where."""
+    """Shows whether each delivered contact is new, unchanged or changed, and in which fields."""
     feeds = Feeds(spark, data_dir)
     return update_changes(feeds.contacts, feeds.contact_updates)

@@ -10,7 +10,7 @@ from civicroster.functions.contact import normalized_email, normalized_phone
 from civicroster.functions.numbers import to_int, to_number
 from civicroster.functions.text import empty_if_null, trimmed
 from civicroster.functions.times import to_instant
-from civicroster.operators.cleaning import cleaned_values, rewrite, would_be_kept
+from civicroster.operators.cleaning import cleaned_values, is_kept, rewrite
 from civicroster.operators.frames import union_all
 from civicroster.sources.feeds import Feeds
 from civicroster.tables import (
@@ -56,7 +56,7 @@ def _effects(
 
 def _kept_rows(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     feed = Feeds(spark, data_dir).raw(table.name)
-    return feed.where(would_be_kept(feed, table))
+    return feed.where(is_kept(feed, table))
 
 
 def coerce_float(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.functions.text import row_digest
-from civicroster.operators.cleaning import would_be_kept
+from civicroster.operators.cleaning import is_kept
 from civicroster.operators.constraints import (
     has_overlong_text,
     key_violations,
@@ -29,7 +29,7 @@ def bad_keys(feed: DataFrame, table: TableSpec) -> DataFrame:
     ``variants`` counts the different rows of a key, so 1 means plain copies.
     """
     return (
-        feed.where(would_be_kept(feed, table))
+        feed.where(is_kept(feed, table))
         .groupBy(table.record_id.alias("key_value"))
         .agg(
             F.count("*").alias("row_count"),

@@ -15,7 +15,7 @@ def directory_rows(
 ) -> DataFrame:
     """Each entity with its number of contacts and its lists of technologies and customers.
 
-    Of an entity listed several times, the row with the greatest population is shown. All four inputs
+    Of an entity listed several times, the row with the greatest population is shown. All inputs
     are reduced to one row per place, so the joins share one partitioning and have no hot key.
     """
     entities = greatest_per_key(
@@ -64,5 +64,6 @@ def build_entity_directory(
 ) -> DataFrame:
     """Stores one row per entity with its contacts, technologies and customers, filed by state."""
     feeds, directory = Feeds(spark, data_dir), EntityDirectory(Warehouse(spark, target))
-    directory.rebuild(directory_rows(feeds.places, feeds.contacts, feeds.techstacks, feeds.mappings))
+    rows = directory_rows(feeds.places, feeds.contacts, feeds.techstacks, feeds.mappings)
+    directory.rebuild(rows)
     return directory.read()

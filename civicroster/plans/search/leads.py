@@ -8,12 +8,14 @@ from civicroster.operators.entities import (
     place_ids,
     populations,
     staff_counts,
-    technology_stacks,
+    technology_uses,
     with_title,
 )
-from civicroster.operators.frames import count_rows, top_rows_per_group
+from civicroster.operators.frames import count_rows, not_null, top_rows_per_group, union_all
+from civicroster.operators.joins import skew_join
 from civicroster.plans.defaults import CUSTOMER, POPULATION_ABOVE, TECHNOLOGY, TITLE_KEYWORD
 from civicroster.sources.feeds import Feeds
+from civicroster.sources.scratch import materialize
 
 
 def facet_counts(
@@ -24,22 +26,24 @@ def facet_counts(
     large_above: float = POPULATION_ABOVE,
 ) -> DataFrame:
     """The title search's distinct entities per state, technology and size. Null is a value."""
-    entities = places.groupBy("place_id").agg(
-        F.collect_set(F.struct("state_abbr")).alias("states"),
-        F.max("pop_estimate_2022").alias("population"),
-    )
-    hits = entities.join(place_ids(with_title(contacts, keyword)), "place_id").join(
-        technology_stacks(techstacks), "place_id", "left"
-    )
+    employers = place_ids(with_title(contacts, keyword))
+    described = places.select("place_id", "state_abbr", "pop_estimate_2022")
+    listings = materialize(skew_join(described, employers, "place_id", "left_semi"), "hits")
+    hits = populations(listings)
+    states = listings.select("place_id", "state_abbr").distinct()
+    uses = technology_uses(techstacks)
+    unequipped = hits.join(place_ids(uses), "place_id", "left_anti")
+
     is_large = F.col("population") > large_above
-    no_technology = F.array(F.lit(None).cast("string"))
-    facets = F.create_map(
-        *(F.lit("state"), F.col("states.state_abbr")),
-        *(F.lit("technology"), F.when(F.size("stack") > 0, F.col("stack")).otherwise(no_technology)),
-        *(F.lit("size"), F.array(F.when(is_large, "large").when(~is_large, "small"))),
-    )
-    values = hits.select(F.explode(facets).alias("facet", "values")).select(
-        "facet", F.explode("values").alias("facet_value")
+    facets = [
+        ("state", states, F.col("state_abbr")),
+        ("technology", skew_join(uses, hits, "place_id", "left_semi"), F.col("technology")),
+        ("technology", unequipped, F.lit(None)),
+        ("size", hits, F.when(is_large, "large").when(~is_large, "small")),
+    ]
+    values = union_all(
+        rows.select(F.lit(facet).alias("facet"), value.alias("facet_value"))
+        for facet, rows, value in facets
     )
     return count_rows(values, ["facet", "facet_value"], "entities")
 
@@ -79,8 +83,7 @@ def call_list(
 ) -> DataFrame:
     """Each entity's newest contacts whose title matches, and how many ``candidates`` it has."""
     candidates = (
-        with_title(contacts, keyword)
-        .dropna(subset=["place_id", "contact_id"])
+        not_null(with_title(contacts, keyword), "place_id", "contact_id")
         .groupBy("place_id", "contact_id")
         .agg(F.max("created_at").alias("created_at"))
     )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.functions.text import contains_keyword
-from civicroster.operators.entities import place_ids, staff
-from civicroster.operators.frames import cached
+from civicroster.operators.entities import at_places, place_ids
+from civicroster.operators.frames import cached, not_null
 from civicroster.operators.joins import skew_join
 from civicroster.operators.merging import sum_per_key
 from civicroster.plans.defaults import TITLE_KEYWORD
 from civicroster.sources.feeds import Feeds
+from civicroster.sources.folders import Folder
 from civicroster.sources.warehouse import KeyedTable, Warehouse
 
 # A row's rank is its update time in microseconds. These two lie below every such time.
@@ -31,10 +32,8 @@ class StoredTitleSearch:
         self._keyword = keyword
         self._known_places = place_ids(places)
         folder = f"title_searches/keyword-{quote(keyword.lower(), safe='')}"
-        self._counts = KeyedTable(
-            warehouse.table(f"{folder}/counts", "place_id string, matches bigint"),
-            ["place_id"],
-            lambda rows: sum_per_key(rows, ["place_id"]),
+        self._counts = KeyedTable.of_sums(
+            warehouse.table(f"{folder}/counts", "place_id string, matches bigint"), ["place_id"]
         )
         self._posts = KeyedTable(
             warehouse.table(f"{folder}/posts", "contact_id string, rank bigint, place_id string"),
@@ -53,50 +52,60 @@ class StoredTitleSearch:
         """Runs the search in full, unless it is stored already."""
         if not self._posts.table.exists():
             posts = self._as_posts(contacts.withColumn("rank", F.lit(_STARTING_RANK)))
-            self._posts.table.append(posts.dropna().distinct())
+            self._posts.table.append(at_places(posts).distinct())
         if not self._counts.table.exists():
-            self._counts.merge(self._tally(self._posts.read(), 1))
+            self._counts.merge(self._tally(_signed(self._posts.read(), 1)))
 
     def refresh(self, updates: DataFrame, delivery: str) -> DataFrame:
         """Applies a named delivery of cleaned contact versions; returns the entities it changed.
 
-        The changes are recorded before they are applied, so a refresh that fails halfway can be
-        repeated under the same name.
+        A name is applied once. A refresh that failed halfway can be repeated under the same name.
         """
-        rank = F.coalesce(F.unix_micros("updated_at"), F.lit(_UNDATED_RANK))
-        with cached(self._as_posts(updates.withColumn("rank", rank)).distinct()) as delivered:
-            ids = delivered.select("contact_id").distinct()
-            before = skew_join(self._posts.read(), ids, "contact_id", "left_semi")
-            after = _current_posts(before.unionByName(delivered))
-            gains = sum_per_key(self._tally(after, 1).union(self._tally(before, -1)), ["place_id"])
-            stored = F.coalesce("stored", F.lit(0))
-            self._movements.append(
-                gains.join(self.read().withColumnRenamed("matches", "stored"), "place_id", "left").select(
-                    "place_id",
-                    stored.alias("matches_before"),
-                    (stored + F.col("matches")).alias("matches_after"),
-                ),
-                delivery,
-            )
-            movements = self._movements.read([delivery])
-            gain = (F.col("matches_after") - F.col("matches_before")).alias("matches")
-            self._counts.merge(movements.select("place_id", gain), delivery)
-            self._posts.merge(delivered, delivery)
+        if not self._applied_mark(delivery).exists():
+            rank = F.coalesce(F.unix_micros("updated_at"), F.lit(_UNDATED_RANK))
+            with cached(self._as_posts(updates.withColumn("rank", rank)).distinct()) as delivered:
+                self._apply(delivered, delivery)
+            self._applied_mark(delivery).create()
 
         movement = (
             F.when(F.col("matches_before") == 0, "entered")
             .when(F.col("matches_after") == 0, "left")
             .otherwise("stayed")
         )
-        return movements.withColumn("movement", movement)
+        return self._movements.read([delivery]).withColumn("movement", movement)
+
+    def _apply(self, delivered: DataFrame, delivery: str) -> None:
+        """Records the movements first, while the counts and posts are still as they were."""
+        ids = delivered.select("contact_id").distinct()
+        before = skew_join(self._posts.read(), ids, "contact_id", "left_semi")
+        after = _current_posts(before.unionByName(delivered))
+        gains = self._tally(_signed(after, 1).union(_signed(before, -1)))
+        movements = (
+            gains.join(self.read().toDF("place_id", "matches_before"), "place_id", "left")
+            .fillna(0)
+            .withColumn("matches_after", F.col("matches_before") + F.col("matches"))
+        )
+        self._movements.append(movements.drop("matches"), delivery)
+
+        gain = (F.col("matches_after") - F.col("matches_before")).alias("matches")
+        self._counts.merge(self._movements.read([delivery]).select("place_id", gain), delivery)
+        self._posts.merge(delivered, delivery)
+
+    def _applied_mark(self, delivery: str) -> Folder:
+        return self._movements.batch_folder(delivery) / "_APPLIED"
 
     def _as_posts(self, contacts: DataFrame) -> DataFrame:
         place = F.when(contains_keyword(F.col("title"), self._keyword), F.col("place_id"))
-        return contacts.dropna(subset="contact_id").select("contact_id", "rank", place.alias("place_id"))
+        posts = contacts.select("contact_id", "rank", place.alias("place_id"))
+        return not_null(posts, "contact_id")
+
+    def _tally(self, signed: DataFrame) -> DataFrame:
+        return sum_per_key(signed, ["place_id"]).join(self._known_places, "place_id", "left_semi")
+
 
-    def _tally(self, posts: DataFrame, sign: int) -> DataFrame:
-        counts = staff(posts).groupBy("place_id").agg((sign * F.count("*")).alias("matches"))
-        return counts.join(self._known_places, "place_id", "left_semi")
+def _signed(posts: DataFrame, sign: int) -> DataFrame:
+    """What distinct posts add to, or take from, the ``matches`` of their places."""
+    return at_places(posts).select("place_id", F.lit(sign).alias("matches"))
 
 
 def _current_posts(posts: DataFrame) -> DataFrame:

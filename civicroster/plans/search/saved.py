@@ -1,15 +1,16 @@
 """Runs all saved searches in one pass over the contacts.
 
-Each search is filed under one *trigger*: its email keyword, else its title keyword, else its
-technology. A contact emits the triggers that it fires, an equi-join finds the searches filed under
+Each search is filed under one *trigger*: its technology, else its email keyword, else its title
+keyword. A contact emits the triggers that it fires, an equi-join finds the searches filed under
 them, and only those are checked in full. Contacts are never paired with every search.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicroster.functions.text import contains_keyword, empty_if_null, is_filled
+from civicroster.functions.text import empty_if_null, is_filled
 from civicroster.operators.entities import populations, technology_stacks
+from civicroster.operators.frames import not_null
 from civicroster.operators.joins import skew_join
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.scratch import materialize
@@ -35,12 +36,13 @@ class SavedSearches:
         max_listed_keywords: int = MAX_LISTED_KEYWORDS,
     ):
         trigger = (
-            F.when(is_filled(F.col("email_keyword")), _trigger("emails", F.lower("email_keyword")))
-            .when(is_filled(F.col("title_keyword")), _trigger("title", F.lower("title_keyword")))
-            .when(F.col("technology").isNotNull(), _trigger("stack", F.col("technology")))
+            F.when(F.col("technology").isNotNull(), _trigger("stack", F.col("technology")))
+            .when(is_filled(F.col("email_keyword")), _trigger("emails", F.col("email_keyword")))
+            .when(is_filled(F.col("title_keyword")), _trigger("title", F.col("title_keyword")))
             .otherwise(_trigger("any", F.lit("")))
         )
-        filed = searches.select("*", F.inline(F.array(trigger)))
+        keywords = {name: F.lower(name) for name in ("title_keyword", "email_keyword")}
+        filed = searches.withColumns(keywords).select("*", F.inline(F.array(trigger)))
         by_keyword = F.col("field").isin("emails", "title")
         listed = filed.where(by_keyword).select("field", "term").distinct()
         self._keywords = listed.take(max_listed_keywords + 1)
@@ -56,7 +58,7 @@ class SavedSearches:
 
     def matches(self, contacts: DataFrame) -> DataFrame:
         """Each cleaned contact of a known place, once for every ``search_id`` that it matches."""
-        located = skew_join(contacts.dropna(subset="contact_id"), self._entities, "place_id")
+        located = skew_join(not_null(contacts, "contact_id"), self._entities, "place_id")
         texts = {"_emails": F.lower("emails"), "_title": F.lower(empty_if_null(F.col("title")))}
         fired = F.create_map(
             *(F.lit("emails"), self._terms_in("emails", F.col("_emails"))),
@@ -70,8 +72,8 @@ class SavedSearches:
             .withColumn("term", F.explode("terms"))
         )
         criteria = {
-            "title_keyword": contains_keyword(F.col("_title"), F.col("title_keyword")),
-            "email_keyword": contains_keyword(F.col("_emails"), F.col("email_keyword")),
+            "title_keyword": F.col("_title").contains(F.col("title_keyword")),
+            "email_keyword": F.col("_emails").contains(F.col("email_keyword")),
             "technology": F.array_contains("stack", F.col("technology")),
             "population_above": F.col("population") > F.col("population_above"),
         }

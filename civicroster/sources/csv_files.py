@@ -11,13 +11,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicroster.functions.csv import split_fields
+from civicroster.functions.csv import split_fields, unquoted
 from civicroster.functions.text import is_blank, null_if_empty
-from civicroster.operators.cleaning import rewrite_mixed
+from civicroster.operators.cleaning import is_kept_mixed, mixed_values
+from civicroster.operators.frames import computed_once
 from civicroster.operators.joins import skew_join
 from civicroster.sources.scratch import materialize
 from civicroster.tables import TABLES, TableSpec
@@ -26,8 +28,11 @@ log = logging.getLogger(__name__)
 
 _FEED_NAME = rf"(?:^|/)({'|'.join(table.name for table in TABLES)})\.csv"
 
-# With no quoting and a separator that text does not contain, a CSV reader returns whole lines.
-_WHOLE_LINES = {"sep": "\x1f\x1e", "quote": "", "recursiveFileLookup": "true"}
+# With no quoting and a separator that text does not contain, the CSV reader returns whole lines.
+# Unlike the text reader it can skip the header of each file.
+_LINES_AFTER_HEADER = {"sep": "\x1f\x1e", "quote": "", "header": True, "recursiveFileLookup": True}
+# That reader passes over lines without such a character.
+_VISIBLE = r"[^\x00-\x20]"
 
 
 def scan_csv(spark: SparkSession, paths: str | list[str], infer_types: bool = True) -> DataFrame:
@@ -79,62 +84,48 @@ class CsvFiles:
     _is_record: Column
 
     @classmethod
-    def from_paths(
-        cls, spark: SparkSession, paths: str | Sequence[str], table: TableSpec | None = None
-    ) -> "CsvFiles":
+    def from_paths(cls, spark: SparkSession, paths: str | Sequence[str]) -> "CsvFiles":
         """The feeds in the given files and folders. A missing path is an error.
 
-        With ``table``, every file is taken to hold that table, whatever it is called. A file
-        without a single filled line is passed over.
+        Spark does not list files of zero bytes, so those go unnoticed.
         """
         paths = [paths] if isinstance(paths, str) else list(paths)
-        part = F.col("_metadata.file_path")
-        table_name = F.lit(table.name) if table else _table_name(_delivered_file(part))
-        columns = [part.alias("part"), table_name.alias("table_name"), "line_text"]
-
-        def scan(skip_header: bool) -> DataFrame:
-            reader = spark.read.schema("line_text string").options(**_WHOLE_LINES)
-            return reader.csv(paths, header=skip_header).where(table_name.isNotNull())
-
+        part, line = F.col("_metadata.file_path").alias("part"), F.col("value")
+        serial = F.when(line.rlike(_VISIBLE), F.monotonically_increasing_id())
         first_lines = (
-            scan(skip_header=False)
-            .where(F.col("_metadata.file_block_start") == 0)
-            .select(*columns, F.monotonically_increasing_id().alias("serial"))
-            .groupBy("part", "table_name")
-            .agg(F.min_by("line_text", "serial").alias("header"))
+            spark.read.text(paths, recursiveFileLookup=True)
+            .where((F.col("_metadata.file_block_start") == 0) & part.contains(".csv"))
+            .select(part, line, serial.alias("serial"))
+            .groupBy("part")
+            .agg(F.min_by(line, "serial").alias("header"))
             .withColumn("file_path", _decoded(_delivered_file(F.col("part"))))
         )
-        lines = scan(skip_header=True).select(*columns)
+        reader = spark.read.schema("line_text string").options(**_LINES_AFTER_HEADER)
+        lines = reader.csv(paths).select(part, "line_text")
         return cls(_describe_headers(first_lines), lines, F.lit(True))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":
         """Files archived as by :func:`read_lines`. Their records keep their ``line_no``."""
         filled = ~is_blank(F.col("line_text"))
-        origin = {"part": F.col("file_path"), "table_name": _table_name(F.col("file_path"))}
         line = F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header"))
         first_lines = (
             lines.groupBy("file_path")
             .agg(F.min(F.when(filled, line)).alias("first"))
-            .select("file_path", "first.*")
-            .withColumns(origin)
+            .select(F.col("file_path").alias("part"), "file_path", "first.*")
         )
         return cls(
             _describe_headers(first_lines),
-            lines.where(filled).withColumns(origin).drop("file_path"),
+            lines.where(filled).withColumnRenamed("file_path", "part"),
             F.col("line_no") > F.col("header_no"),
         )
 
-    def records(self, headers: DataFrame | None = None) -> DataFrame:
-        """Each record with its ``fields``, whether it is ``well_formed``, and its header's row.
-
-        ``headers`` narrows the files to read, or brings further columns along.
-        """
-        headers = self.headers if headers is None else headers
+    def records(self) -> DataFrame:
+        """Each record with its header's row, its quoted ``fields`` and the flag ``well_formed``."""
         return (
-            skew_join(self._lines, headers.drop("table_name"), "part")
+            skew_join(self._lines, self.headers, "part")
             .where(self._is_record)
-            .withColumn("fields", split_fields(F.col("line_text")))
+            .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
             .withColumn("well_formed", F.size("fields") == F.size("names"))
         )
 
@@ -144,17 +135,16 @@ class CsvFiles:
         Besides the table's columns each has its ``file_path`` and the flags ``well_formed`` and
         ``kept``. Only kept records are to be stored; the others are there to be counted.
         """
-        accepted = self.headers.where((F.col("table_name") == table.name) & ~F.col("refused"))
-        position = {name: F.col("positions")[index] for index, name in enumerate(table.columns)}
-        values = [null_if_empty(F.get("fields", at)).alias(name) for name, at in position.items()]
-        bound = (
-            self.records(accepted)
-            .where(F.col("table_name") == table.name)
-            .select("file_path", "well_formed", "positions", *values)
+        # The test of the path is implied by that of the table, but only it can prune the scan.
+        of_table = (F.col("table_name") == table.name) & F.col("part").contains(f"{table.name}.csv")
+        texts = [_text(table, name).alias(name) for name in table.columns]
+        return (
+            self.records()
+            .where(of_table & ~F.col("refused"))
+            .select("file_path", *texts, "well_formed", _kept(table).alias("kept"), "positions")
+            .withColumns(mixed_values(table, partial(_supplied, table), load_time))
+            .drop("positions")
         )
-        cleaned = rewrite_mixed(bound, table, lambda name: position[name] >= 0, load_time)
-        kept = F.col("well_formed") & F.col("kept")
-        return cleaned.select("file_path", *table.columns, "well_formed", kept.alias("kept"))
 
     def cleaned(self, table: TableSpec, load_time: datetime) -> DataFrame:
         """The rows that these files contribute to the table."""
@@ -165,20 +155,57 @@ class CsvFiles:
         feeds = self.headers.where(F.col("table_name").isNotNull())
         return feeds.select("file_path", "table_name", "refused").distinct()
 
+    def ledger(self) -> DataFrame:
+        """Each verdict with its ``rows_malformed``, ``rows_removed`` and ``rows_stored``."""
+        kept = F.coalesce(*(F.when(F.col("table_name") == t.name, _kept(t)) for t in TABLES))
+        counts = (
+            self.records()
+            .where(F.col("table_name").isNotNull() & ~F.col("refused"))
+            .groupBy("file_path")
+            .agg(
+                F.count_if(~F.col("well_formed")).alias("rows_malformed"),
+                (F.count_if("well_formed") - F.count_if(kept)).alias("rows_removed"),
+                F.count_if(kept).alias("rows_stored"),
+            )
+        )
+        return self.verdicts().join(counts, "file_path", "left").fillna(0)
+
     def refused_files(self) -> DataFrame:
-        """The feeds that cannot be loaded, with the header names that are to blame."""
+        """The parts that get their feed refused, with the header names that are to blame."""
         offending = self.headers.where(F.size("offending_names") > 0)
-        return offending.select("file_path", "table_name", "offending_names").distinct()
+        return offending.select("file_path", "table_name", "offending_names")
 
     def log_refusals(self) -> None:
         """Warns of each refused file."""
-        for file in self.refused_files().toLocalIterator():
-            log.warning("refused %s because its header has %s", file.file_path, file.offending_names)
+        for file_path, _, offending_names in self.refused_files().toLocalIterator():
+            log.warning("refused %s because its header has %s", file_path, offending_names)
+
+
+def _position(table: TableSpec, name: str) -> Column:
+    return F.col("positions")[table.columns.index(name)]
+
+
+@cache
+def _supplied(table: TableSpec, name: str) -> Column:
+    return _position(table, name) >= 0
+
+
+@cache
+def _text(table: TableSpec, name: str) -> Column:
+    return null_if_empty(unquoted(F.get("fields", _position(table, name))))
+
+
+@cache
+def _kept(table: TableSpec) -> Column:
+    passes = is_kept_mixed(table, partial(_supplied, table), partial(_text, table))
+    return F.col("well_formed") & passes
 
 
 def _describe_headers(first_lines: DataFrame) -> DataFrame:
     columns_of = json.dumps({table.name: table.columns for table in TABLES})
-    targets = F.from_json(F.lit(columns_of), "map<string, array<string>>")[F.col("table_name")]
+    table_name = null_if_empty(F.regexp_extract("file_path", rf"{_FEED_NAME}\z", 1))
+    targets = F.from_json(F.lit(columns_of), "map<string, array<string>>")[table_name]
+    names = F.coalesce(F.transform(split_fields(F.col("header")), unquoted), F.array())
 
     def position(name: Column) -> Column:
         return (F.array_position("names", name) - 1).cast("int")
@@ -187,19 +214,14 @@ def _describe_headers(first_lines: DataFrame) -> DataFrame:
         return ~F.array_contains("target_names", name) | (position(name) < index)
 
     described = (
-        first_lines.withColumn("names", F.coalesce(split_fields(F.col("header")), F.array()))
-        .withColumn("target_names", targets)
+        first_lines.withColumns({"table_name": table_name, "names": names, "target_names": targets})
         .withColumn("positions", F.transform("target_names", position))
-        .withColumn("offending_names", F.when(targets.isNotNull(), F.filter("names", offends)))
+        .withColumn("offending_names", F.when(table_name.isNotNull(), F.filter("names", offends)))
     )
     refused = F.bool_or(F.size("offending_names") > 0).over(Window.partitionBy("file_path"))
     return materialize(described.withColumn("refused", refused).drop("header"), "headers")
 
 
-def _table_name(file_path: Column) -> Column:
-    return null_if_empty(F.regexp_extract(file_path, rf"{_FEED_NAME}\z", 1))
-
-
 def _delivered_file(part: Column) -> Column:
     return F.regexp_replace(part, rf"^(.*{_FEED_NAME})(?:/.*)?\z", "$1")
 

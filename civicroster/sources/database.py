@@ -1,21 +1,30 @@
 """Tables of a relational database, written and read over JDBC."""
 
+import logging
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 from math import ceil
 from uuid import uuid4
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from civicroster.operators.frames import conform
-from civicroster.sources.warehouse import check_save_mode
+from civicroster.sources.save_modes import should_write
+from civicroster.sources.scratch import is_local
 from civicroster.tables import TableSpec
 
+log = logging.getLogger(__name__)
+
+STAGING_ATTEMPTS = 3
+ROWS_PER_SLICE = 100_000
+
 
 @dataclass(frozen=True)
 class Database:
-    """A connection. The URL and password are kept out of ``repr``, and so out of logs.
+    """A connection to PostgreSQL or Derby. The URL and password are kept out of ``repr`` and logs.
 
     ``max_connections`` limits how many tasks write at once, and ``batch_size`` is the number of
     rows sent or fetched at a time. The database's JDBC jar must be on Spark's class path.
@@ -32,38 +41,54 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database for trials. Only a local session's own JVM can see it."""
+        if not is_local(spark):
+            raise RuntimeError("executors cannot reach an embedded database; name a server instead")
         return cls(spark, f"jdbc:derby:memory:trial{uuid4().hex};create=true")
 
+    def has_table(self, name: str) -> bool:
+        """Whether the table can be read. A connection that fails is reported by the next write."""
+        try:
+            self._select(name)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
     def write(self, table: TableSpec, rows: DataFrame, mode: str = "append") -> bool:
         """Stores the rows under a save mode, creating the table if needed. Tells whether it did.
 
-        Each task commits its rows in one transaction. A failure is raised to the caller.
+        The tasks fill a staging table, and one transaction then moves its rows into place. So a
+        write that fails, also on a constraint of the database, leaves the table as it was.
         """
-        check_save_mode(mode)
-        # Spark declares a column NOT NULL if this batch happens to guarantee it, which would
-        # reject later files that lack the column; ``to`` restores the table's nullability.
-        writer = conform(rows, table.schema).to(table.schema).write
-        options = {**self._options(), "numPartitions": str(self.max_connections)}
+        exists = self.has_table(table.name)
+        if not should_write(mode, table.name, exists):
+            return False
+        staging = f"{table.name}_{uuid4().hex[:12]}"
         try:
-            writer.jdbc(self.url, table.name, "error" if mode == "ignore" else mode, options)
-        except AnalysisException as error:
-            if mode == "ignore" and error.getCondition() == "TABLE_OR_VIEW_ALREADY_EXISTS":
-                return False
-            raise
+            # Spark declares a column NOT NULL if this batch happens to guarantee it, which would
+            # reject later files that lack the column; ``to`` restores the table's nullability.
+            self._stage(conform(rows, table.schema).to(table.schema), staging)
+            if exists:
+                self._copy(staging, table, replace=mode == "overwrite")
+            else:
+                self._rename(staging, table.name)
+        finally:
+            if self.has_table(staging):
+                self.execute(f"DROP TABLE {staging}")
         return True
 
     def read(self, table: TableSpec, slices: int | None = None) -> DataFrame:
         """The whole table, read in parallel as disjoint ranges of its first key column.
 
-        Rows with a null key go to the first slice. There are fewer slices than asked for if the
-        table has too few distinct keys.
+        Without ``slices`` their number follows the table's size. There are fewer than asked for if
+        the table has too few distinct keys. Rows with a null key go to the first slice.
         """
-        slices = self.max_connections if slices is None else slices
-        if slices < 1:
+        if slices is not None and slices < 1:
             raise ValueError("slices must be at least 1")
+        size = self._count(table.name)
+        slices = slices or min(self.max_connections, ceil(size / ROWS_PER_SLICE))
         key = self._comparable_key(table)
-        cuts = [_literal(value) for value in self._cut_points(table, key, slices)]
-        ranges = ["1 = 1"]
+        cuts = self._cut_points(table, key, size, slices) if size and slices > 1 else []
+        ranges = None
         if cuts:
             ranges = [
                 f"{key} IS NULL OR {key} <= {cuts[0]}",
@@ -72,19 +97,60 @@ class Database:
             ]
         return conform(self._select(table.name, ranges), table.schema)
 
-    def _cut_points(self, table: TableSpec, key: str, slices: int) -> list:
-        """Fewer than ``slices`` keys at even steps, in the order of the database's collation."""
-        if slices == 1:
-            return []
-        keys = self._select(f"(SELECT COUNT({key}) AS n FROM {table.name}) counted").first()[0]
-        if keys == 0:
-            return []
+    def execute(self, *statements: str) -> None:
+        """Runs statements that return no rows, all in one transaction."""
+        java = self.spark._jvm.java
+        credentials = java.util.Properties()
+        for name, value in {"user": self.user, "password": self.password}.items():
+            if value is not None:
+                credentials.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, credentials)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+
+    def _stage(self, rows: DataFrame, staging: str) -> None:
+        """Writes the rows exactly once.
+
+        If an executor is lost just after a task has committed, Spark runs that task again and its
+        rows arrive twice. The count shows this, and the staging table is then filled afresh.
+        """
+        expected = rows.count()
+        options = {**self._options(), "numPartitions": str(self.max_connections)}
+        for _ in range(STAGING_ATTEMPTS):
+            rows.write.jdbc(self.url, staging, "overwrite", options)
+            arrived = self._count(staging)
+            if arrived == expected:
+                return
+            log.warning("%s holds %d rows instead of %d", staging, arrived, expected)
+        raise RuntimeError(f"no attempt left exactly {expected} rows in {staging}")
+
+    def _copy(self, staging: str, table: TableSpec, replace: bool) -> None:
+        columns = ", ".join(f'"{name}"' for name in table.columns)
+        clear = [f"DELETE FROM {table.name}"] if replace else []
+        insert = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}"
+        self.execute(*clear, insert)
+
+    def _rename(self, old: str, new: str) -> None:
+        statement = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        self.execute(statement.format(old, new))
+
+    def _count(self, name: str) -> int:
+        return self._select(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0]
+
+    def _cut_points(self, table: TableSpec, key: str, size: int, slices: int) -> list[str]:
+        """Fewer than ``slices`` keys at even steps as literals, in the database's own order."""
         ordered = f"SELECT {key} AS k FROM {table.name} WHERE {key} IS NOT NULL ORDER BY 1"
         window = "" if self._is_derby else "ORDER BY k"
         numbered = f"SELECT k, ROW_NUMBER() OVER ({window}) AS n FROM ({ordered}) ordered"
-        at_steps = f"MOD(n, {ceil(keys / slices)}) = 0 AND n < {keys}"
+        at_steps = f"MOD(n, {ceil(size / slices)}) = 0 AND n < {size}"
         cuts = self._select(f"(SELECT n, k FROM ({numbered}) numbered WHERE {at_steps}) cuts")
-        return list(dict.fromkeys(value for _, value in sorted(cuts.collect())))
+        return list(dict.fromkeys(_literal(value) for _, value in sorted(cuts.collect())))
 
     @property
     def _is_derby(self) -> bool:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from civicroster.operators.cleaning import clean
+from civicroster.operators.frames import conform
 from civicroster.sources.csv_files import CsvFiles
 from civicroster.sources.folders import Folder
 from civicroster.tables import (
@@ -53,7 +54,8 @@ class Feeds:
         return {table: self.raw(table.name) for table in TABLES}
 
     def all_cleaned(self) -> dict[TableSpec, DataFrame]:
-        return {table: self.read(table) for table in TABLES}
+        """The five feeds in the shape of their tables; a column that a feed lacks is null."""
+        return {table: conform(self.read(table), table.schema) for table in TABLES}
 
     @property
     def places(self) -> DataFrame:

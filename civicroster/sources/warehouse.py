@@ -18,17 +18,12 @@ from pyspark.sql.types import StructType
 
 from civicroster.operators.frames import conform
 from civicroster.operators.joins import skew_join
+from civicroster.operators.merging import sum_per_key
 from civicroster.sources.folders import Folder, literal_path
+from civicroster.sources.save_modes import should_write
 from civicroster.sources.scratch import scratch_path
 from civicroster.tables import TableSpec
 
-SAVE_MODES = ("append", "overwrite", "ignore", "error")
-
-
-def check_save_mode(mode: str) -> None:
-    if mode not in SAVE_MODES:
-        raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
-
 
 class Table:
     """A typed table. It is created by its first write and reads as empty until then."""
@@ -76,10 +71,9 @@ class Table:
         A named batch that the table already holds is not appended again, so a delivery or a
         micro-batch can safely be submitted twice.
         """
-        check_save_mode(mode)
-        if mode == "error" and self.exists():
-            raise FileExistsError(f"table {self.folder.path} already exists")
-        if (mode == "ignore" and self.exists()) or (mode == "append" and self.has_batch(batch)):
+        if not should_write(mode, self.folder.path, self.exists()):
+            return False
+        if mode == "append" and self.has_batch(batch):
             return False
         staged = self.stage(rows, batch)
         if mode == "overwrite":
@@ -105,6 +99,14 @@ class StagedBatch:
         self._staging = staging_folder(table_folder)
         self.rows_folder = self._staging / name
 
+    def hand_over(self, partition: str, table: Table) -> "StagedBatch":
+        """Moves the rows of one partition out of this batch, into a batch of another table."""
+        other = StagedBatch(table.folder, self._name)
+        rows = self.rows_folder / partition
+        rows.create()
+        rows.move_to(other.rows_folder)
+        return other
+
     def append(self) -> None:
         if current_version(self._table_folder).exists():
             self.rows_folder.move_to(current_version(self._table_folder) / self._name)
@@ -132,6 +134,11 @@ class KeyedTable:
         self.key = list(key)
         self.combine = combine
 
+    @classmethod
+    def of_sums(cls, table: Table, key: Sequence[str]) -> "KeyedTable":
+        """A table of counters, into which increments are merged."""
+        return cls(table, key, lambda rows: sum_per_key(rows, key))
+
     def read(self) -> DataFrame:
         sizes = self._batch_sizes()
         if len(sizes) <= 1:

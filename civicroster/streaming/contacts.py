@@ -39,8 +39,9 @@ def keep_contacts_current(updates: DataFrame, places: DataFrame, warehouse: Ware
 def raise_alerts(updates: DataFrame, searches: SavedSearches, warehouse: Warehouse) -> DataFrame:
     """Keeps one alert per saved search and matching contact, dated by the earliest match."""
     key = ["search_id", "contact_id"]
+    columns = "search_id bigint, contact_id string, first_matched_at timestamp"
     alerts = KeyedTable(
-        warehouse.table("alerts", "search_id bigint, contact_id string, first_matched_at timestamp"),
+        warehouse.table("alerts", columns),
         key,
         lambda rows: rows.groupBy(key).agg(F.min("first_matched_at").alias("first_matched_at")),
     )
@@ -62,7 +63,9 @@ def stream_contact_upserts(
     return keep_contacts_current(updates, feeds.places, Warehouse(spark, target))
 
 
-def stream_search_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_search_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Alerts once per saved search and contact when an arriving contact version matches."""
     feeds = Feeds(spark, data_dir)
     searches = SavedSearches(feeds.raw("saved_searches"), feeds.places, feeds.techstacks)

@@ -29,8 +29,13 @@ _FEEDS = {
     ),
 }
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Spark's default keeps all state on the heap. RocksDB keeps it on disk, and here uploads only the
+# changes of a micro-batch and saves the lookup by which it would count the keys.
+_STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
@@ -75,12 +80,13 @@ def run_to_end(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Selects RocksDB unless the session has made a choice; the default keeps state on the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Applies within the block those state store settings that the session leaves open."""
+    wanted = {f"spark.sql.streaming.stateStore.{key}": value for key, value in _STATE_STORE.items()}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

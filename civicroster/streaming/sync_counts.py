@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civicroster.functions.contact import is_failure
 from civicroster.functions.times import utc_day
 from civicroster.operators.frames import cached
-from civicroster.operators.merging import current_sync_status, sum_per_key
+from civicroster.operators.merging import current_sync_status
 from civicroster.plans.loading.merges import current_sync_table
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.warehouse import KeyedTable, Warehouse
@@ -23,18 +23,15 @@ def count_by_status(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     key = ["customer_id", "synced_status"]
     pairs = current_sync_table(warehouse, "streamed_sync_status")
-    counts = KeyedTable(
-        warehouse.table("sync_state_counts", "customer_id string, synced_status string, contacts bigint"),
-        key,
-        lambda rows: sum_per_key(rows, key),
-    )
+    columns = "customer_id string, synced_status string, contacts bigint"
+    counts = KeyedTable.of_sums(warehouse.table("sync_state_counts", columns), key)
 
     def store(rows: DataFrame, batch: str) -> None:
         with cached(current_sync_status(rows)) as arrived:
             before = pairs.read().join(arrived, list(CONTACT_SYNC_STATUS.key), "left_semi")
             after = current_sync_status(before.unionByName(arrived))
-            moves = after.select(*key, F.lit(1).alias("contacts")).union(before.select(*key, F.lit(-1)))
-            counts.merge(moves, batch)
+            entering = after.select(*key, F.lit(1).alias("contacts"))
+            counts.merge(entering.union(before.select(*key, F.lit(-1))), batch)
             pairs.merge(arrived, batch)
 
     run_to_end(reports, warehouse, "sync_state_counts", store)
@@ -44,13 +41,8 @@ def count_by_status(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
 def count_by_day(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keeps the number of distinct reports and failures per customer and UTC day of the event."""
     key = ["customer_id", "sync_day"]
-    counts = KeyedTable(
-        warehouse.table(
-            "sync_daily_counts", "customer_id string, sync_day date, reports bigint, failures bigint"
-        ),
-        key,
-        lambda rows: sum_per_key(rows, key),
-    )
+    columns = "customer_id string, sync_day date, reports bigint, failures bigint"
+    counts = KeyedTable.of_sums(warehouse.table("sync_daily_counts", columns), key)
     increments = first_arrivals(reports.dropna(subset="last_synced_at")).select(
         "customer_id",
         utc_day(F.col("last_synced_at")).alias("sync_day"),

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.functions.times import period_no, shifted
+from civicroster.operators.frames import cached, not_null
 from civicroster.operators.joins import skew_join
 from civicroster.operators.timeline import next_event
 from civicroster.sources.feeds import Feeds
@@ -15,6 +16,7 @@ from civicroster.streaming.running import cleaned_stream, run_to_end
 DEADLINE = timedelta(hours=168)
 
 _CHANGE = ["contact_id", "updated_at"]
+_CONTACT_WEEK = ["contact_id", "week"]
 
 
 def sync_events(updates: DataFrame, reports: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def sync_events(updates: DataFrame, reports: DataFrame) -> DataFrame:
     syncs = reports.where(F.col("synced_status") == "synced").select(
         "contact_id", F.col("last_synced_at").alias("at"), "customer_id"
     )
-    events = changes.dropna().unionByName(syncs.dropna(), allowMissingColumns=True)
+    events = not_null(changes).unionByName(not_null(syncs), allowMissingColumns=True)
     return events.withColumn("week", period_no(F.col("at"), DEADLINE))
 
 
@@ -38,9 +40,8 @@ def confirmations(changes: DataFrame, syncs: DataFrame) -> DataFrame:
     weekly = syncs.groupBy("contact_id", "week", "customer_id").agg(
         F.min("at").alias("first"), F.max("at").alias("last")
     )
-    both_weeks = changes.select("contact_id", "at", _weeks(0, 1))
     customers = (
-        skew_join(both_weeks, weekly, ["contact_id", "week"])
+        skew_join(_in_both_weeks(changes), weekly, _CONTACT_WEEK)
         .where(F.col("first").between(F.col("at"), due) | F.col("last").between(F.col("at"), due))
         .groupBy("contact_id", "at")
         .agg(F.count_distinct("customer_id").alias("customers"))
@@ -80,21 +81,24 @@ def track_confirmations(updates: DataFrame, reports: DataFrame, warehouse: Wareh
 
     def store(rows: DataFrame, batch: str) -> None:
         log.append(rows.distinct(), batch)
-
-        def near_arrivals(events: DataFrame, *offsets: int) -> DataFrame:
-            weeks = log.read([batch]).select("contact_id", _weeks(*offsets)).distinct()
-            return skew_join(events, weeks, ["contact_id", "week"], "left_semi")
-
-        changes = near_arrivals(log.read().where(is_change), -1, 0)
-        syncs = near_arrivals(log.read().where(~is_change), -1, 0, 1)
-        results.merge(confirmations(changes, syncs), batch)
+        affected = _in_weeks_of(_in_both_weeks(log.read().where(is_change)), log.read([batch]))
+        changes = affected.drop("week").distinct()
+        syncs = _in_weeks_of(log.read().where(~is_change), _in_both_weeks(changes))
+        with cached(changes), cached(syncs):
+            results.merge(confirmations(changes, syncs), batch)
 
     run_to_end(sync_events(updates, reports), warehouse, "sync_delay", store)
     return results.read()
 
 
-def _weeks(*offsets: int) -> Column:
-    return F.explode(F.array(*(F.col("week") + offset for offset in offsets))).alias("week")
+def _in_both_weeks(changes: DataFrame) -> DataFrame:
+    """Each change once for each of the two weeks that its deadline touches."""
+    week = period_no(F.col("at"), DEADLINE)
+    return changes.select("contact_id", "at", F.explode(F.array(week, week + 1)).alias("week"))
+
+
+def _in_weeks_of(events: DataFrame, others: DataFrame) -> DataFrame:
+    return skew_join(events, others.select(_CONTACT_WEEK).distinct(), _CONTACT_WEEK, "left_semi")
 
 
 def stream_update_to_sync_delay(

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 
 from civicroster.functions.contact import is_reachable, normalized_email, normalized_phone
 from civicroster.functions.numbers import to_int, to_long, to_number
-from civicroster.functions.text import empty_if_null, is_filled, null_if_empty, trimmed
+from civicroster.functions.text import empty_if_null, is_blank, is_filled, null_if_empty, trimmed
 from civicroster.functions.times import to_instant
 
 # Stamped on loaded rows when the caller names no load time, so that runs are repeatable.
@@ -51,6 +51,11 @@ def status_or_unknown(status: Column) -> Column:
     return F.coalesce(status, F.lit(UNKNOWN_STATUS))
 
 
+def is_named(name: Column) -> Column:
+    """True unless the name is null, empty or only spaces."""
+    return ~is_blank(name)
+
+
 def is_complete_mapping(customer_id: Column, external_crm_id: Column) -> Column:
     """True if neither id is null or empty. Ids of spaces pass."""
     return is_filled(customer_id) & is_filled(external_crm_id)
@@ -83,7 +88,11 @@ class Field:
 
 @dataclass(frozen=True)
 class RowFilter:
-    """Which rows to keep, given the cleaned values of ``columns``. ``keeps`` is never null."""
+    """Which rows to keep, given the values of ``columns``.
+
+    ``keeps`` is never null and judges a value alike before and after cleaning. So it can run first,
+    and a job that needs only a row's id never pays for cleaning the rest.
+    """
 
     keeps: Callable[..., Column]
     columns: tuple[str, ...]
@@ -156,7 +165,7 @@ TECHSTACKS = TableSpec(
         Field("type"),
         _CREATED_AT,
     ),
-    row_filter=RowFilter(is_filled, ("name",)),
+    row_filter=RowFilter(is_named, ("name",)),
     links_to_place=True,
 )
 
