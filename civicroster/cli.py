@@ -27,7 +27,7 @@ from civicroster.sources.database import Database
 from civicroster.sources.save_modes import SAVE_MODES
 from civicroster.sources.warehouse import Warehouse
 from civicroster.streaming.deliveries import load_arriving_files
-from civicroster.tables import CONTACTS, CUSTOMER_MAPPINGS, PLACES, TECHSTACKS
+from civicroster.tables import CONTACTS, CUSTOMER_MAPPINGS, PLACES, TECHSTACKS, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -79,17 +79,17 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _search_title(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    tables = map(_tables(spark, args).read, (PLACES, CONTACTS, TECHSTACKS))
+    tables = _stored(spark, args, PLACES, CONTACTS, TECHSTACKS)
     return entities_by_title(*tables, args.keyword)
 
 
 def _search_contacts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    tables = map(_tables(spark, args).read, (PLACES, CONTACTS, TECHSTACKS))
+    tables = _stored(spark, args, PLACES, CONTACTS, TECHSTACKS)
     return contacts_by_email(*tables, args.keyword, args.technology, args.population_above)
 
 
 def _search_customer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    tables = map(_tables(spark, args).read, (PLACES, CUSTOMER_MAPPINGS, TECHSTACKS))
+    tables = _stored(spark, args, PLACES, CUSTOMER_MAPPINGS, TECHSTACKS)
     return entities_of_customer(*tables, args.customer_id)
 
 
@@ -120,6 +120,14 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _stored(spark: SparkSession, args: argparse.Namespace, *tables: TableSpec) -> list[DataFrame]:
+    """The tables to search. A mistyped location must not pass for a search without matches."""
+    source = _tables(spark, args)
+    if missing := [table.name for table in tables if not source.has_table(table.name)]:
+        raise UsageError(f"cannot read {', '.join(missing)}; check the location or load first")
+    return [source.read(table) for table in tables]
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Warehouse | Database:
     return _database(spark, args) if args.jdbc_url else Warehouse(spark, args.warehouse)
 

@@ -25,9 +25,13 @@ def skew_join(
     nothing after it relies on that partitioning. That rules out the common case of a side that was
     just aggregated on the key. Joining on the key's hash as well changes no result, but gives the
     join a partitioning of its own. Only inner joins can be split on both sides, so put the side
-    with hot keys on the left. The key columns must have the same types on both sides.
+    with hot keys on the left.
     """
     keys = _key_list(on)
+    for key in keys:
+        types = {side.schema[key].dataType.simpleString() for side in (left, right)}
+        if len(types) > 1:
+            raise TypeError(f"the key {key} would hash differently as {sorted(types)}")
     tag = {"_key_hash": F.hash(*keys)}
     return left.withColumns(tag).join(right.withColumns(tag), [*keys, *tag], how).drop(*tag)
 

@@ -2,9 +2,10 @@
 
 Nobody has labelled the data, so the examples come from the feeds themselves. Two versions of one id
 are one person, and show how records differ after a typo, a new email or a job move. Two ids that
-the exact rules tie together, directly or through a chain, are one person too. Other candidate
-pairs count as different people; the few true matches among them look like the positive examples,
-and so still come out with a high probability.
+the exact rules tie together, directly or through a chain, are one person too, unless a name plainly
+differs, as between relatives behind one switchboard. Other candidate pairs count as different
+people; the few true matches among them look like the positive examples, and so still come out with
+a high probability.
 """
 
 from pyspark.ml.feature import FeatureHasher
@@ -56,11 +57,14 @@ def match_probabilities(contacts: DataFrame, updates: DataFrame) -> DataFrame:
         pairs = skew_join(pairs, whole, key)
 
     features = _comparisons(F.col("a"), F.col("b"))
+    same_id = F.col("a.contact_id") == F.col("b.contact_id")
+    same_cluster = F.col("a.cluster_id") == F.col("b.cluster_id")
+    names_agree = (features["first_is"] != "different") & (features["last_is"] != "different")
     compared = materialize(
         pairs.select(
             F.least("a.contact_id", "b.contact_id").alias("contact_id_a"),
             F.greatest("a.contact_id", "b.contact_id").alias("contact_id_b"),
-            (F.col("a.cluster_id") == F.col("b.cluster_id")).alias("label"),
+            (same_id | (same_cluster & names_agree)).alias("label"),
             "is_candidate",
             *(value.alias(name) for name, value in features.items()),
         ),

@@ -47,8 +47,9 @@ def recommendations(uses: DataFrame, picks: int = 5) -> DataFrame:
     uses = materialize(uses, "uses")
     sizes = count_rows(uses, ["place_id"], "size")
     longest = sizes.agg(F.max("size")).first()[0] or 0
-    ranks = sizes.select("place_id", F.explode(F.sequence(F.lit(1), F.col("size") + picks)))
-    cues = union_all([uses, ranks.toDF("place_id", "rank")], fill_missing=True).fillna(_NO_CUE)
+    last_rank = (F.col("size") + picks).cast("int")
+    ranks = sizes.select("place_id", F.explode(F.sequence(F.lit(1), last_rank)).alias("rank"))
+    cues = union_all([uses, ranks], fill_missing=True).fillna(_NO_CUE)
 
     # While the offers are small enough for Spark to broadcast, no candidate is ever shuffled.
     offers = materialize(_offers(uses, longest + picks), "offers")
@@ -99,7 +100,10 @@ def segments(
             Normalizer(inputCol="uses", outputCol="features"),
         ]
     ).fit(stacks)
-    learner = KMeans(k=count, weightCol="entities", predictionCol="segment", maxIter=12, tol=0.005)
+    # The block solver fails if it starts from fewer distinct centres than it was asked for.
+    learner = KMeans(
+        k=count, weightCol="entities", predictionCol="segment", maxIter=12, tol=0.005, solver="row"
+    )
     fits = (learner.setSeed(seed).fit(encoder.transform(stacks)) for seed in seeds)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     assigned = model.transform(encoder.transform(sized))

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from civicroster.operators.frames import conform
+from civicroster.operators.frames import conform, report_frame
 from civicroster.sources.save_modes import should_write
 from civicroster.sources.scratch import is_local
 from civicroster.tables import TableSpec
@@ -64,9 +64,7 @@ class Database:
             return False
         staging = f"{table.name}_{uuid4().hex[:12]}"
         try:
-            # Spark declares a column NOT NULL if this batch happens to guarantee it, which would
-            # reject later files that lack the column; ``to`` restores the table's nullability.
-            self._stage(conform(rows, table.schema).to(table.schema), staging)
+            self._stage(conform(rows, table.schema), table, staging)
             if exists:
                 self._copy(staging, table, replace=mode == "overwrite")
             else:
@@ -114,7 +112,7 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _stage(self, rows: DataFrame, staging: str) -> None:
+    def _stage(self, rows: DataFrame, table: TableSpec, staging: str) -> None:
         """Writes the rows exactly once.
 
         If an executor is lost just after a task has committed, Spark runs that task again and its
@@ -122,8 +120,11 @@ class Database:
         """
         expected = rows.count()
         options = {**self._options(), "numPartitions": str(self.max_connections)}
+        # A table created from the rows would be NOT NULL wherever they happen to guarantee it.
+        no_rows = report_frame(self.spark, [], table.schema.toDDL())
         for _ in range(STAGING_ATTEMPTS):
-            rows.write.jdbc(self.url, staging, "overwrite", options)
+            no_rows.write.jdbc(self.url, staging, "overwrite", options)
+            rows.write.jdbc(self.url, staging, "append", options)
             arrived = self._count(staging)
             if arrived == expected:
                 return

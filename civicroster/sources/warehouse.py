@@ -178,6 +178,9 @@ class Warehouse:
     def table_of(self, table: TableSpec) -> Table:
         return self.table(table.name, table.schema)
 
+    def has_table(self, name: str) -> bool:
+        return current_version(self.folder / name).exists()
+
     def read(self, table: TableSpec) -> DataFrame:
         return self.table_of(table).read()
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from civicroster.operators.cleaning import clean
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.folders import Folder, literal_path
-from civicroster.sources.warehouse import Warehouse
+from civicroster.sources.warehouse import KeyedTable, Warehouse
 from civicroster.tables import CONTACT_SYNC_STATUS, CONTACTS, TECHSTACKS
 
 FILES_PER_BATCH = 1000
@@ -60,24 +60,34 @@ def run_to_end(
     name: str,
     store: Callable[[DataFrame, str], None],
 ) -> None:
-    """Passes each micro-batch, with a name that a replay repeats, to ``store`` until none is left.
-
-    An aggregated stream passes on only the keys that the micro-batch touched.
-    """
-    writer = (
+    """Passes each waiting micro-batch to ``store``, with a name that a replay repeats."""
+    query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, number: store(rows, f"{name}-{number}"))
         .option("checkpointLocation", warehouse.checkpoint_path(name))
         .trigger(availableNow=True)
+        .start()
     )
-    with _state_on_disk(stream.sparkSession):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def merge_to_end(stream: DataFrame, warehouse: Warehouse, name: str, into: KeyedTable) -> None:
+    """Merges a stateful stream, which passes on only the keys that a micro-batch touched."""
+
+    def store(rows: DataFrame, batch: str) -> None:
+        if into.table.has_batch(batch):
+            # The rows are stored already, but a replay updates the state only by computing them.
+            rows.write.format("noop").mode("append").save()
+        else:
+            into.merge(rows, batch)
+
+    with _state_on_disk(stream.sparkSession):
+        run_to_end(stream, warehouse, name, store)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Applies within the block those state store settings that the session leaves open."""

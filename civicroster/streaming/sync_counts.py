@@ -10,7 +10,7 @@ from civicroster.operators.merging import current_sync_status
 from civicroster.plans.loading.merges import current_sync_table
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.warehouse import KeyedTable, Warehouse
-from civicroster.streaming.running import cleaned_stream, run_to_end
+from civicroster.streaming.running import cleaned_stream, merge_to_end, run_to_end
 from civicroster.tables import CONTACT_SYNC_STATUS
 
 
@@ -49,7 +49,7 @@ def count_by_day(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
         F.lit(1).alias("reports"),
         is_failure(F.col("synced_status")).cast("int").alias("failures"),
     )
-    run_to_end(increments, warehouse, "sync_daily_counts", counts.merge)
+    merge_to_end(increments, warehouse, "sync_daily_counts", counts)
     return counts.read()
 
 

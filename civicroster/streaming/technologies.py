@@ -8,7 +8,7 @@ from civicroster.operators.entities import technology_stacks
 from civicroster.operators.merging import greatest_per_key
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.warehouse import KeyedTable, Warehouse
-from civicroster.streaming.running import cleaned_stream, run_to_end
+from civicroster.streaming.running import cleaned_stream, merge_to_end
 
 
 def keep_lists_current(techstacks: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -28,7 +28,7 @@ def keep_lists_current(techstacks: DataFrame, warehouse: Warehouse) -> DataFrame
         F.array_join("stack", LIST_SEPARATOR).alias("technologies"),
         F.size("stack").alias("technology_count"),
     )
-    run_to_end(changed, warehouse, "entity_technologies", lists.merge)
+    merge_to_end(changed, warehouse, "entity_technologies", lists)
     return lists.read()
 
 
