@@ -1,8 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into the first of its neighbours and itself under a fresh
-pseudo-random order. The graph shrinks by a constant share per step whatever its shape, so even a
-long chain needs a logarithmic number of steps, and each step costs less than the one before.
+In each step every node merges into the first of its neighbours and itself under a pseudo-random
+order. A fresh order shrinks the graph by a constant share whatever its shape, so even a long chain
+needs a logarithmic number of steps, and each step costs less than the one before.
+
+Every order serves two steps. The first gives a hub the name of its first neighbour, so in the
+second all its other neighbours merge into it, however many they are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, remaining = materialize_counting(_simple(edges), "edges")
     while remaining or not merges:
-        merged = materialize(_merge_targets(edges, seed=len(merges)), "merges")
+        merged = materialize(_merge_targets(edges, seed=len(merges) // 2), "merges")
         merges.append(merged)
         for end in ("a", "b"):
             renamed = skew_join(edges, merged.withColumnRenamed("node", end), end)

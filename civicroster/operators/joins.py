@@ -24,8 +24,8 @@ def skew_join(
     Spark splits a skewed join only if both sides come straight from the join's own shuffle and
     nothing after it relies on that partitioning. That rules out the common case of a side that was
     just aggregated on the key. Joining on the key's hash as well changes no result, but gives the
-    join a partitioning of its own. Only inner joins can be split on both sides, so put the side
-    with hot keys on the left.
+    join a partitioning of its own, and a short prefix to sort by. Only inner joins can be split on
+    both sides, so put the side with hot keys on the left.
     """
     keys = _key_list(on)
     for key in keys:
@@ -33,7 +33,7 @@ def skew_join(
         if len(types) > 1:
             raise TypeError(f"the key {key} would hash differently as {sorted(types)}")
     tag = {"_key_hash": F.hash(*keys)}
-    return left.withColumns(tag).join(right.withColumns(tag), [*keys, *tag], how).drop(*tag)
+    return left.withColumns(tag).join(right.withColumns(tag), [*tag, *keys], how).drop(*tag)
 
 
 def with_membership(

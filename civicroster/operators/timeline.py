@@ -5,13 +5,14 @@ cut into periods. Rows are ordered within their period, and only one summary row
 part in the window that spans the key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from civicroster.functions.times import period_no
+from civicroster.operators.frames import union_all
 
 PERIOD = timedelta(hours=1)
 _BEFORE_ALL_PERIODS = -(2**63)
@@ -63,31 +64,40 @@ def versions(observations: DataFrame, key: str, time: str, tracked: Sequence[str
     )
 
 
-def next_event(moments: DataFrame, events: DataFrame, key: str, time: str, name: str) -> DataFrame:
-    """A forward as-of join: each distinct moment with its key's first event at or after it.
+def look_ahead(
+    moments: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: str,
+    aggregates: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """Each distinct moment with aggregates over its key's events at or after it.
 
-    Both inputs have the columns ``key`` and ``time``, neither null. The event's time is returned
-    as the column ``name``, null if no event follows.
+    Both inputs have the columns ``key`` and ``time``, neither null. ``aggregates`` maps further
+    columns of the events to a function that can be applied in stages, such as ``min`` or ``sum``.
+    The least time of the events makes this a forward as-of join.
     """
-    asked = moments.select(key, time, F.lit(True).alias("asked"), F.lit(None).alias("event"))
-    happened = events.select(key, time, F.lit(False).alias("asked"), F.col(time).alias("event"))
+
+    def running(window: WindowSpec) -> dict[str, Column]:
+        return {name: function(name).over(window) for name, function in aggregates.items()}
+
+    totals = [function(name).alias(name) for name, function in aggregates.items()]
+    totals.append(F.bool_or("asked").alias("asked"))
+    asked = moments.select(key, time, F.lit(True).alias("asked"))
     timeline = (
-        asked.unionByName(happened)
+        union_all([asked, events], fill_missing=True)
         .groupBy(key, time)
-        .agg(F.bool_or("asked").alias("asked"), F.min("event").alias("event"))
+        .agg(*totals)
         .withColumn("period", period_no(F.col(time), PERIOD))
     )
-    context = (
-        timeline.groupBy(key, "period")
-        .agg(F.min("event").alias("event"))
-        .select(key, "period", F.min("event").over(_later_periods(key)).alias("later_event"))
-    )
-    from_here_on = Window.partitionBy(key, "period").orderBy(F.desc(time))
+    # All later periods enter a period as one row without a time.
+    later = timeline.groupBy(key, "period").agg(*totals).withColumns(running(_later_periods(key)))
+    from_here_on = Window.partitionBy(key, "period").orderBy(F.desc_nulls_first(time))
     return (
-        timeline.join(context, [key, "period"])
-        .withColumn(name, F.coalesce(F.min("event").over(from_here_on), "later_event"))
+        union_all([timeline, later.where("asked").drop("asked")], fill_missing=True)
+        .withColumns(running(from_here_on))
         .where("asked")
-        .select(key, time, name)
+        .select(key, time, *aggregates)
     )
 
 

@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.operators.cooccurrence import shared_places
-from civicroster.operators.entities import at_places, technology_stacks
-from civicroster.operators.frames import count_rows, top_rows, top_rows_per_group, union_all
+from civicroster.operators.entities import technology_stacks
+from civicroster.operators.frames import (
+    count_rows,
+    not_null,
+    top_rows,
+    top_rows_per_group,
+    union_all,
+)
 from civicroster.operators.joins import skew_join, spread
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.scratch import materialize, materialize_counting
@@ -120,7 +126,7 @@ def recommend_technologies(
     """
     hidden = F.lit(hold_out) & (F.col("tech_id") % 10).eqNullSafe(0)
     uses = (
-        at_places(Feeds(spark, data_dir).techstacks)
+        not_null(Feeds(spark, data_dir).techstacks, "place_id", "name")
         .groupBy("place_id", F.col("name").alias("technology"))
         .agg(F.bool_or(hidden).alias("hidden"))
     )

@@ -27,7 +27,7 @@ class CurrentContacts:
 
     def __init__(self, warehouse: Warehouse):
         table = warehouse.table("current_contacts", f"{CONTACTS.schema.toDDL()}, origin string")
-        self._rows = KeyedTable(table, CONTACTS.key, self._winners)
+        self.rows = KeyedTable(table, CONTACTS.key, self._winners)
 
     def start_from(self, contacts: DataFrame) -> None:
         """Stores cleaned contacts as the state before any update; they get no ``updated_at``."""
@@ -38,10 +38,10 @@ class CurrentContacts:
         self._merge(updates, "inserted")
 
     def read(self) -> DataFrame:
-        return self._rows.read()
+        return self.rows.read()
 
     def _merge(self, rows: DataFrame, origin: str) -> None:
-        self._rows.merge(rows.dropna(subset="contact_id").withColumn("origin", F.lit(origin)))
+        self.rows.merge(rows.dropna(subset="contact_id").withColumn("origin", F.lit(origin)))
 
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:
@@ -115,18 +115,33 @@ class PlaceHistory:
         self._versions.replace(untouched.unionByName(rebuilt))
 
 
-def upsert_contacts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merges the contact updates into the stored contacts, leaving one current row for each."""
+def upsert_contacts(
+    spark: SparkSession, data_dir: str, target: str | None = None, compact: bool = False
+) -> DataFrame:
+    """Merges the contact updates into the stored contacts, leaving one current row for each.
+
+    With ``compact`` the files themselves are rewritten to hold one row per contact.
+    """
     feeds, contacts = Feeds(spark, data_dir), CurrentContacts(Warehouse(spark, target))
-    contacts.start_from(feeds.contacts)
+    if not contacts.rows.table.exists():
+        contacts.start_from(feeds.contacts)
     contacts.upsert(feeds.contact_updates)
+    if compact:
+        contacts.rows.compact()
     return contacts.read()
 
 
-def upsert_sync_status(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merges a delivery of sync reports into one current row per contact and customer."""
+def upsert_sync_status(
+    spark: SparkSession, data_dir: str, target: str | None = None, compact: bool = False
+) -> DataFrame:
+    """Merges a delivery of sync reports into one current row per contact and customer.
+
+    With ``compact`` the files themselves are rewritten to hold one row per pair.
+    """
     table = current_sync_table(Warehouse(spark, target))
     table.merge(Feeds(spark, data_dir).sync_status)
+    if compact:
+        table.compact()
     return table.read()
 
 

@@ -129,6 +129,13 @@ class CsvFiles:
             .withColumn("well_formed", F.size("fields") == F.size("names"))
         )
 
+    def _bound_records(self, of_files: Column) -> DataFrame:
+        """The records of accepted files, with their ``texts`` in the order of their table."""
+        fields = F.transform("positions", lambda position: F.get("fields", position))
+        texts = F.transform(fields, lambda field: F.when(~field.isin("", '""'), unquoted(field)))
+        accepted = self.records().where(of_files & ~F.col("refused"))
+        return accepted.withColumn("texts", computed_once(texts))
+
     def judged_records(self, table: TableSpec, load_time: datetime) -> DataFrame:
         """The records of the table's accepted files, bound by name and cleaned.
 
@@ -139,8 +146,7 @@ class CsvFiles:
         of_table = (F.col("table_name") == table.name) & F.col("part").contains(f"{table.name}.csv")
         texts = [_text(table, name).alias(name) for name in table.columns]
         return (
-            self.records()
-            .where(of_table & ~F.col("refused"))
+            self._bound_records(of_table)
             .select("file_path", *texts, "well_formed", _kept(table).alias("kept"), "positions")
             .withColumns(mixed_values(table, partial(_supplied, table), load_time))
             .drop("positions")
@@ -157,14 +163,15 @@ class CsvFiles:
 
     def ledger(self) -> DataFrame:
         """Each verdict with its ``rows_malformed``, ``rows_removed`` and ``rows_stored``."""
-        kept = F.coalesce(*(F.when(F.col("table_name") == t.name, _kept(t)) for t in TABLES))
+        verdict = F.coalesce(*(F.when(F.col("table_name") == t.name, _kept(t)) for t in TABLES))
+        well_formed, kept = F.col("well_formed"), F.col("kept")
         counts = (
-            self.records()
-            .where(F.col("table_name").isNotNull() & ~F.col("refused"))
+            self._bound_records(F.col("table_name").isNotNull())
+            .withColumn("kept", verdict)
             .groupBy("file_path")
             .agg(
-                F.count_if(~F.col("well_formed")).alias("rows_malformed"),
-                (F.count_if("well_formed") - F.count_if(kept)).alias("rows_removed"),
+                F.count_if(~well_formed).alias("rows_malformed"),
+                F.count_if(well_formed & ~kept).alias("rows_removed"),
                 F.count_if(kept).alias("rows_stored"),
             )
         )
@@ -181,18 +188,14 @@ class CsvFiles:
             log.warning("refused %s because its header has %s", file_path, offending_names)
 
 
-def _position(table: TableSpec, name: str) -> Column:
-    return F.col("positions")[table.columns.index(name)]
-
-
 @cache
 def _supplied(table: TableSpec, name: str) -> Column:
-    return _position(table, name) >= 0
+    return F.get("positions", table.columns.index(name)) >= 0
 
 
 @cache
 def _text(table: TableSpec, name: str) -> Column:
-    return null_if_empty(unquoted(F.get("fields", _position(table, name))))
+    return F.get("texts", table.columns.index(name))
 
 
 @cache

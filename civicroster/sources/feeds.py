@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from civicroster.operators.cleaning import clean
 from civicroster.operators.frames import conform
 from civicroster.sources.csv_files import CsvFiles
-from civicroster.sources.folders import Folder
+from civicroster.sources.folders import Folder, literal_path
+from civicroster.sources.warehouse import Warehouse
 from civicroster.tables import (
     CONTACT_SYNC_STATUS,
     CONTACTS,
@@ -23,31 +24,36 @@ from civicroster.tables import (
 class Feeds:
     """Reads the feeds as delivered or, through :meth:`read` and the properties, cleaned.
 
-    Cleaning is lazy, so a job pays only for the columns and rules that it uses.
+    Cleaning is lazy, so a job pays only for the columns and rules that it uses. The folder may also
+    be a warehouse: a stored table then stands in for the cleaned feed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, load_time: datetime = DEFAULT_LOAD_TIME):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, folder)
         self.load_time = load_time
 
-    def path(self, feed: str) -> str:
-        return f"{self.folder}/{feed}.parquet"
+    def location(self, feed: str) -> Folder:
+        return self.folder / f"{feed}.parquet"
 
     def raw(self, feed: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(feed))
+        return self.spark.read.parquet(literal_path(self.location(feed).path))
 
     def delivered(self, table: TableSpec) -> DataFrame | CsvFiles:
         """The table's feed for loading: ``<table>.csv`` if the folder has it, else the Parquet."""
-        csv = Folder(self.spark, self.folder) / f"{table.name}.csv"
+        csv = self.folder / f"{table.name}.csv"
         if not csv.exists():
             return self.raw(table.name)
-        files = CsvFiles.from_paths(self.spark, csv.path)
+        files = CsvFiles.from_paths(self.spark, literal_path(csv.path))
         files.log_refusals()
         return files
 
     def read(self, table: TableSpec) -> DataFrame:
         """The table's feed, cleaned."""
+        if not self.location(table.name).exists():
+            stored = Warehouse(self.spark, self.folder.path).table_of(table)
+            if stored.exists():
+                return stored.read()
         return clean(self.raw(table.name), table, self.load_time)
 
     def all_raw(self) -> dict[TableSpec, DataFrame]:

@@ -160,6 +160,11 @@ class KeyedTable:
         else:
             self.table.append(self.combine(rows), batch)
 
+    def compact(self) -> None:
+        """Rewrites the table in its merged form, for readers that open the files directly."""
+        if len(self.table.batches()) > 1:
+            self.table.replace(self.read())
+
     def _batch_sizes(self) -> dict[str, int]:
         table = self.table
         return {batch: table.batch_folder(batch).size_in_bytes() for batch in table.batches()}

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from civicroster.operators.cleaning import clean
 from civicroster.sources.feeds import Feeds
-from civicroster.sources.folders import Folder, literal_path
+from civicroster.sources.folders import literal_path
 from civicroster.sources.warehouse import KeyedTable, Warehouse
 from civicroster.tables import CONTACT_SYNC_STATUS, CONTACTS, TECHSTACKS
 
@@ -47,10 +47,10 @@ def file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataS
 def cleaned_stream(feeds: Feeds, feed: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The cleaned rows of ``<feed>.parquet``, a single file or a folder that files arrive in."""
     table, schema = _FEEDS[feed]
-    if not Folder(feeds.spark, feeds.path(feed)).exists():
-        raise FileNotFoundError(feeds.path(feed))
+    if not feeds.location(feed).exists():
+        raise FileNotFoundError(feeds.location(feed).path)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
-    pattern = f"{literal_path(feeds.folder)}/{{{feed}.parquet}}"
+    pattern = f"{literal_path(feeds.folder.path)}/{{{feed}.parquet}}"
     return clean(file_reader(feeds.spark, schema, files_per_batch).parquet(pattern), table)
 
 

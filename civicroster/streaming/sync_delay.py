@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicroster.functions.times import period_no, shifted
-from civicroster.operators.frames import cached, not_null
+from civicroster.operators.frames import cached, not_null, union_all
 from civicroster.operators.joins import skew_join
-from civicroster.operators.timeline import next_event
+from civicroster.operators.timeline import look_ahead
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.warehouse import KeyedTable, Warehouse
 from civicroster.streaming.running import cleaned_stream, run_to_end
@@ -32,29 +32,39 @@ def sync_events(updates: DataFrame, reports: DataFrame) -> DataFrame:
 def confirmations(changes: DataFrame, syncs: DataFrame) -> DataFrame:
     """For each distinct change, its first sync within the deadline and the customers that have one.
 
-    Changes are never paired with syncs, which would be quadratic for a busy contact. A deadline
-    covers the end of one week and the start of the next, so a customer confirms a change if its
-    last sync of that week, or its first of the next, falls inside.
+    Changes are never paired with syncs or customers, which would be quadratic for a busy contact.
+    Both figures are running aggregates along the contact's timeline.
     """
-    due = shifted(F.col("at"), DEADLINE)
-    weekly = syncs.groupBy("contact_id", "week", "customer_id").agg(
-        F.min("at").alias("first"), F.max("at").alias("last")
-    )
-    customers = (
-        skew_join(_in_both_weeks(changes), weekly, _CONTACT_WEEK)
-        .where(F.col("first").between(F.col("at"), due) | F.col("last").between(F.col("at"), due))
-        .groupBy("contact_id", "at")
-        .agg(F.count_distinct("customer_id").alias("customers"))
+    times = syncs.select("contact_id", "at", F.col("at").alias("next_sync"))
+    events = union_all([times, _confirming_spans(syncs)], fill_missing=True)
+    aggregates = {"next_sync": F.min, "customers": F.sum}
+    in_time = F.col("next_sync") <= shifted(F.col("at"), DEADLINE)
+    return look_ahead(changes, events, "contact_id", "at", aggregates).select(
+        "contact_id",
+        F.col("at").alias("updated_at"),
+        F.when(in_time, F.col("next_sync")).alias("first_synced_at"),
+        F.coalesce("customers", F.lit(0)).alias("customers"),
     )
+
+
+def _confirming_spans(syncs: DataFrame) -> DataFrame:
+    """Steps of ``customers`` whose sum from a time on counts those that confirm a change then.
+
+    A customer's syncs of one week confirm the changes from a deadline before the first of them
+    until the last. The span counts +1 at its end and -1 just before its start, and starts no
+    earlier than the customer's previous span ends.
+    """
+    weeks = Window.partitionBy("contact_id", "customer_id").orderBy("week")
+    too_early = shifted(F.col("first"), -DEADLINE - timedelta(microseconds=1))
+    steps = [
+        F.struct(F.col(edge).alias("at"), F.lit(step).alias("customers"))
+        for edge, step in (("last", 1), ("before", -1))
+    ]
     return (
-        next_event(changes, syncs, "contact_id", "at", "next_sync")
-        .join(customers, ["contact_id", "at"], "left")
-        .select(
-            "contact_id",
-            F.col("at").alias("updated_at"),
-            F.when(F.col("next_sync") <= due, F.col("next_sync")).alias("first_synced_at"),
-            F.coalesce("customers", F.lit(0)).alias("customers"),
-        )
+        syncs.groupBy("contact_id", "customer_id", "week")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .withColumn("before", F.greatest(too_early, F.lag("last").over(weeks)))
+        .select("contact_id", F.inline(F.array(steps)))
     )
 
 

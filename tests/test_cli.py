@@ -56,6 +56,12 @@ def test_repeating_a_named_load_or_a_watch_adds_nothing(landing, warehouse, comm
     assert warehouse.read(CONTACTS).count() == 2
 
 
+def test_a_job_runs_on_the_loaded_tables(landing, warehouse, capsys):
+    main(["load", landing, "--warehouse", warehouse.folder.path])
+    assert main(["run", "string_agg_distinct", warehouse.folder.path]) == 0
+    assert "|P1      |Accela      |" in capsys.readouterr().out
+
+
 def test_run_passes_settings_and_writes_the_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "fuzzy_entity_search", awkward_dir, "text=elm", "limit=2", "--output", output])

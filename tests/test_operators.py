@@ -4,10 +4,12 @@ import math
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from civicroster.operators import components
 from civicroster.operators.components import connected_components
 from civicroster.operators.cooccurrence import ITEMS_PER_STRIP, shared_places
 from civicroster.operators.frames import top_rows_per_group
@@ -75,6 +77,14 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert rows_of(found) == [(node, group[0], len(group)) for group in groups for node in group]
 
 
+def test_a_large_star_is_contracted_in_two_steps(spark, monkeypatch):
+    merge_targets = Mock(wraps=components._merge_targets)
+    monkeypatch.setattr(components, "_merge_targets", merge_targets)
+    star = spark.range(1, 5000).withColumn("hub", F.lit(2500).cast("long"))
+    assert rows_of(connected_components(star).drop("node").distinct()) == [(1, 4999)]
+    assert merge_targets.call_count == 2
+
+
 def test_hierarchy_with_deep_chains_and_rings(spark):
     random = Random(2)
     names = iter(random.sample(range(1000), 1000))

@@ -94,6 +94,10 @@ def test_merges_keep_their_result_through_compaction(spark, warehouse):
     assert rows_of(sums.read()) == [("a", 5), ("c", 5), ("d", 1)]
     assert len(sums.table.batches()) < len(changes)
 
+    sums.merge(frame(spark, "key string, n bigint", [("a", -5), ("d", 1)]))
+    sums.compact()
+    assert rows_of(sums.table.read()) == [("c", 5), ("d", 2)]
+
 
 @pytest.mark.parametrize("table", [PLACES, TECHSTACKS], ids=lambda table: table.name)
 def test_every_value_survives_any_number_of_slices(spark, awkward_dir, database, table):
