@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import os
+import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -51,6 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("civicroster").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("civicroster").config("spark.ui.enabled", "false")
+    started = time.monotonic()
     try:
         _deliver(args.command(builder.getOrCreate(), args), args)
     except UsageError as error:
@@ -59,6 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", refusal)
         _deliver(refusal.report, args)
         return 1
+    log.info("finished in %.1f seconds", time.monotonic() - started)
     return 0
 
 
@@ -138,8 +141,8 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
 
 
 def _instant(text: str) -> datetime:
-    time = datetime.fromisoformat(text)
-    return time if time.tzinfo else time.replace(tzinfo=UTC)
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
 
 
 def _flag(text: str) -> bool:

@@ -22,10 +22,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     unknown = [name for name in rows.columns if name not in schema.names]
     if unknown:
         raise ValueError(f"columns {unknown} are not among the table's {schema.names}")
-    values = {name: F.col(name) for name in rows.columns}
-    return rows.select(
-        [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
-    )
+    types = {field.name: field.dataType for field in rows.schema}
+    converted = {
+        field.name: (F.col(field.name) if field.name in types else F.lit(None)).cast(field.dataType)
+        for field in schema
+        if types.get(field.name) != field.dataType
+    }
+    return rows.withColumns(converted).select(schema.names)
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -12,7 +12,9 @@ from civicroster.sources.feeds import Feeds
 from civicroster.sources.scratch import materialize
 
 TRAIT_BUCKETS = 2**12
-PENALTY = 0.1
+MAX_POPULATION = 1e10
+# Chosen by cross-validation on the training entities of several customers.
+PENALTY = 25
 
 
 def fit_scores(
@@ -26,11 +28,11 @@ def fit_scores(
     spelt_alike = techstacks.withColumn("name", letters_and_digits(F.col("name")))
     mapped = place_ids(mappings_of(mappings, customer_id)).withColumn("mapped", F.lit(True))
     stack = F.coalesce("stack", F.array())
-    size = F.log1p(F.greatest("population", F.lit(0.0)))
+    size = F.when(F.col("population").between(1, MAX_POPULATION), F.log("population"))
     traits = F.array(
         _trait("state", F.col("state")),
         _trait("level", F.col("level")),
-        _trait("sized", F.col("population") > 0),
+        _trait("sized", size.isNotNull()),
     )
     entities = materialize(
         at_places(places)
@@ -53,6 +55,7 @@ def fit_scores(
         "entities",
     )
 
+    entities = entities.fillna({"size": entities.agg(F.avg("size")).first()[0] or 0.0})
     hashing = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=TRAIT_BUCKETS)
     assembler = VectorAssembler(inputCols=["size", "stack_size", "hashed"], outputCol="features")
     encoded = assembler.transform(hashing.transform(entities))

@@ -1,31 +1,26 @@
 """Learns which contact records describe the same person.
 
-Nobody has labelled the data, so the examples come from the feeds themselves. Two versions of one id
-are one person, and show how records differ after a typo, a new email or a job move. Two ids that
-the exact rules tie together, directly or through a chain, are one person too, unless a name plainly
-differs, as between relatives behind one switchboard. Other candidate pairs count as different
-people; the few true matches among them look like the positive examples, and so still come out with
-a high probability.
+Two records are compared in four aspects: first name, last name, title and whereabouts. An agreement
+weighs the more, the fewer records share the value, so a personal phone says much and a switchboard
+or a huge employer little. How often one person's records differ, by a typo, an initial, a new email
+or a job move, is learned from the feeds. The versions of one id anchor that estimate.
 """
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicroster.functions.text import letters_and_digits, null_if_empty, words
+from civicroster.functions.text import letters_and_digits, null_if_empty
 from civicroster.operators.frames import count_rows, not_null
 from civicroster.operators.joins import skew_join, star_links
-from civicroster.plans.identity.clusters import MIN_PHONE_LENGTH, linked_ids, with_cluster
-from civicroster.plans.learning.models import with_probability
+from civicroster.plans.identity.clusters import MIN_PHONE_LENGTH
+from civicroster.plans.learning.linkage import DIFFERENT, match_probability
 from civicroster.sources.feeds import Feeds
-from civicroster.sources.scratch import materialize
-
-FEATURE_BUCKETS = 2**12
-PENALTY = 0.002
+from civicroster.sources.scratch import materialize, materialize_counting
 
 # Records are compared if they agree in all the columns of one of these blocks. Each block survives
 # another kind of change, and is narrow enough that its members are mostly one person.
 BLOCKS = (
+    ("contact_id",),
     ("email", "initial"),
     ("phone", "first"),
     ("phone", "last"),
@@ -34,10 +29,8 @@ BLOCKS = (
     ("place_id", "first", "title", "last_start"),
     ("place_id", "first", "title", "last_end"),
     ("first", "last", "title"),
-    ("first", "last", "mailbox"),
 )
-# These only supply examples: versions of an id, and colleagues with one first name.
-EXAMPLE_BLOCKS = (("contact_id",), ("place_id", "first"))
+_COUNTED = ("first", "initial", "last", "title", "email", "phone", "place_id")
 
 
 def match_probabilities(contacts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -48,103 +41,113 @@ def match_probabilities(contacts: DataFrame, updates: DataFrame) -> DataFrame:
     whole persons.
     """
     versions = not_null(contacts.unionByName(updates), "contact_id")
-    described = with_cluster(_profiles(versions), linked_ids(versions))
-    records = materialize(described.withColumn("record", F.monotonically_increasing_id()), "people")
-
-    pairs = _block_pairs(records)
+    records, record_count = materialize_counting(_profiles(versions), "profiles")
+    pairs = materialize(_block_pairs(records), "pairs")
+    paired = pairs.select(F.explode(F.array("leader", "record")).alias("record")).distinct()
+    described = materialize(_with_bearers(records, paired), "paired")
     for side, key in (("a", "leader"), ("b", "record")):
-        whole = records.select(F.col("record").alias(key), F.struct("*").alias(side))
+        whole = described.select(F.col("record").alias(key), F.struct("*").alias(side))
         pairs = skew_join(pairs, whole, key)
 
-    features = _comparisons(F.col("a"), F.col("b"))
-    same_id = F.col("a.contact_id") == F.col("b.contact_id")
-    same_cluster = F.col("a.cluster_id") == F.col("b.cluster_id")
-    names_agree = (features["first_is"] != "different") & (features["last_is"] != "different")
-    compared = materialize(
-        pairs.select(
-            F.least("a.contact_id", "b.contact_id").alias("contact_id_a"),
-            F.greatest("a.contact_id", "b.contact_id").alias("contact_id_b"),
-            (same_id | (same_cluster & names_agree)).alias("label"),
-            "is_candidate",
-            *(value.alias(name) for name, value in features.items()),
-        ),
-        "comparisons",
+    aspects = _comparisons(F.col("a"), F.col("b"))
+    chances = (F.least(F.col(name).bearers / max(record_count, 1), F.lit(1.0)) for name in aspects)
+    compared = pairs.withColumns(aspects).select(
+        F.least("a.contact_id", "b.contact_id").alias("contact_id_a"),
+        F.greatest("a.contact_id", "b.contact_id").alias("contact_id_b"),
+        (F.col("a.contact_id") == F.col("b.contact_id")).alias("same_id"),
+        *(F.col(name).level.alias(name) for name in aspects),
+        (-sum(map(F.log, chances))).alias("surprise"),
     )
-
-    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=FEATURE_BUCKETS)
-    examples = hasher.transform(count_rows(compared, [*features, "label"], "weight"))
-    candidates = compared.where("is_candidate AND contact_id_a != contact_id_b")
+    compared = materialize(compared, "comparisons")
+    probability = match_probability(compared, list(aspects), record_count)
     return (
-        with_probability(hasher.transform(candidates), examples, "match_probability", PENALTY)
+        compared.where(~F.col("same_id"))
         .groupBy("contact_id_a", "contact_id_b")
-        .agg(F.max("match_probability").alias("match_probability"))
+        .agg(F.max(probability).alias("match_probability"))
     )
 
 
 def _profiles(contacts: DataFrame) -> DataFrame:
     """The distinct records in comparable form, with null for whatever is missing."""
-    email = F.regexp_substr("emails", F.lit(r"(?<![^\s,;])[^\s,;@]++@[^\s,;]+"))
-    digits = F.regexp_substr(
-        F.regexp_replace("phone", r"^\+1|\+", ""), F.lit(rf"^[0-9]{{{MIN_PHONE_LENGTH},10}}")
-    )
+    first_address = F.trim(F.substring_index(F.substring_index("emails", ";", 1), ",", 1))
+    # Up to ten digits after the country code, unless they are one digit repeated.
+    number = rf"^(?:\+1?)?+(?!(\d)\1*\z)(\d{{{MIN_PHONE_LENGTH},10}})"
     profiles = contacts.select(
         "contact_id",
         "place_id",
-        F.get(words(F.col("first_name")), 0).alias("first"),
+        null_if_empty(F.regexp_extract(F.lower("first_name"), r"\p{L}+", 0)).alias("first"),
         null_if_empty(letters_and_digits(F.col("last_name"))).alias("last"),
-        email.alias("email"),
-        digits.alias("phone"),
         null_if_empty(letters_and_digits(F.col("title"))).alias("title"),
-        null_if_empty(letters_and_digits(F.col("department"))).alias("department"),
+        F.when(first_address.contains("@"), first_address).alias("email"),
+        null_if_empty(F.regexp_extract("phone", number, 2)).alias("phone"),
     ).distinct()
-    is_placeholder = F.col("phone").rlike(r"^(.)\1*\z")
     return profiles.withColumns(
         {
-            "phone": F.when(~is_placeholder, F.col("phone")),
+            "record": F.xxhash64(*profiles.columns, *map(F.isnull, profiles.columns)),
             "initial": F.substring("first", 1, 1),
             "last_start": F.substring("last", 1, 3),
             "last_end": F.right("last", F.lit(3)),
-            "mailbox": F.regexp_replace(F.substring_index("email", "@", 1), "[0-9]", ""),
         }
     )
 
 
 def _block_pairs(records: DataFrame) -> DataFrame:
-    """Each ``record`` with the ``leader`` of each of its blocks, flagged ``is_candidate``."""
+    """Each ``record`` with the ``leader`` of each of its blocks."""
 
     def block(number: int, columns: tuple[str, ...]) -> Column:
-        key = F.when(F.concat(*columns).isNotNull(), F.xxhash64(F.lit(number), *columns))
-        return F.struct(key.alias("block"), F.lit(columns in BLOCKS).alias("is_candidate"))
+        return F.when(F.concat(*columns).isNotNull(), F.xxhash64(F.lit(number), *columns))
+
+    blocks = F.array(*(block(number, columns) for number, columns in enumerate(BLOCKS)))
+    members = not_null(records.select("record", F.explode(blocks).alias("block")))
+    return star_links(members, "block", "record").select("leader", "record").distinct()
 
-    blocks = F.array(*(block(*numbered) for numbered in enumerate(BLOCKS + EXAMPLE_BLOCKS)))
-    members = not_null(records.select("record", F.inline(blocks)), "block")
-    links = star_links(members, ["block", "is_candidate"], "record")
-    return links.groupBy("leader", "record").agg(F.bool_or("is_candidate").alias("is_candidate"))
+
+def _with_bearers(records: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted records with ``bearers``: for each of their values, how many records have it."""
+
+    def cells(rows: DataFrame) -> DataFrame:
+        values = rows.select("record", F.posexplode(F.array(*_COUNTED)).alias("column", "value"))
+        return not_null(values).withColumn("value", F.xxhash64("column", "value"))
+
+    own = skew_join(records, wanted, "record", "left_semi")
+    repeated = count_rows(cells(records), ["value"], "count").where(F.col("count") > 1)
+    per_column = (
+        F.coalesce(F.max(F.when(F.col("column") == index, F.col("count"))), F.lit(1)).alias(name)
+        for index, name in enumerate(_COUNTED)
+    )
+    counted = skew_join(cells(own), repeated, "value", "left")
+    return own.join(counted.groupBy("record").agg(F.struct(*per_column).alias("bearers")), "record")
 
 
 def _comparisons(a: Column, b: Column) -> dict[str, Column]:
-    """How two records compare, as one category per column."""
+    """Per aspect, the ``level`` of agreement and how many ``bearers`` would agree as closely."""
 
-    def exact(name: str) -> Column:
-        equal = a[name] == b[name]
-        return F.when(equal.isNull(), "missing").when(equal, "equal")
+    def outcome(level: str, bearers: Column | None = None) -> Column:
+        return F.struct(F.lit(level).alias("level"), F.lit(bearers).cast("long").alias("bearers"))
 
-    def spelling(name: str) -> Column:
-        shortened = a[name].startswith(b[name]) | b[name].startswith(a[name])
-        edits = F.levenshtein(a[name], b[name], 2)
+    def spelling(name: str, shortened: Column | None = None) -> Column:
+        either = a.bearers[name] + b.bearers[name]
+        is_shortened = a[name].startswith(b[name]) | b[name].startswith(a[name])
         return (
-            exact(name)
-            .when(edits == 1, "one edit")
-            .when(shortened, "shortened")
-            .when(edits == 2, "two edits")
+            F.when(a[name] == b[name], outcome("equal", a.bearers[name]))
+            .when(is_shortened, outcome("shortened", either if shortened is None else shortened))
+            .when(F.levenshtein(a[name], b[name], 1) == 1, outcome("misspelt", either))
+            .when(a[name] != b[name], outcome(DIFFERENT))
         )
 
-    levels = {
-        **{name: spelling(name) for name in ("first", "last")},
-        "email": exact("email").when(a["mailbox"] == b["mailbox"], "same mailbox"),
-        **{name: exact(name) for name in ("phone", "place_id", "title", "department")},
+    # An email or a phone gives away the employer, so only the rarest of the three counts.
+    same = {name: a[name] == b[name] for name in ("email", "phone", "place_id")}
+    rarest = F.least(*(F.when(agrees, a.bearers[name]) for name, agrees in same.items()))
+    whereabouts = F.coalesce(
+        *(F.when(agrees, outcome(f"same {name}", rarest)) for name, agrees in same.items()),
+        F.when(~same["place_id"], outcome(DIFFERENT)),
+    )
+    return {
+        "first": spelling("first", shortened=a.bearers["initial"]),
+        "last": spelling("last"),
+        "title": spelling("title"),
+        "whereabouts": whereabouts,
     }
-    return {f"{name}_is": level.otherwise("different") for name, level in levels.items()}
 
 
 def learned_contact_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,25 +8,33 @@ from pyspark.sql import functions as F
 from civicroster.operators.frames import cached
 from civicroster.sources.scratch import scratch_path
 
+MAX_ITERATIONS = 40
+TOLERANCE = 1e-4
 
-def with_probability(
-    rows: DataFrame, examples: DataFrame, name: str, penalty: float, iterations: int = 25
-) -> DataFrame:
+
+def with_probability(rows: DataFrame, examples: DataFrame, name: str, penalty: float) -> DataFrame:
     """Fits a logistic regression and adds its probability to the rows as the column ``name``.
 
     ``examples`` has ``features``, a boolean ``label`` and a ``weight``; ``rows`` has ``features``.
-    Without examples of both outcomes there is nothing to fit, and every row gets the smoothed share
-    of positive examples.
+    The ridge ``penalty`` weighs against the sum over all examples, so it restrains rare features
+    and fades as the data grows. Without examples of both outcomes there is nothing to fit, and
+    every row gets the smoothed share of positive examples.
     """
     label = F.col("label").cast("double").alias("label")
     with cached(examples.select("features", "weight", label)) as training:
         weights = dict(training.groupBy("label").sum("weight").collect())
+        total = sum(weights.values())
         if len(weights) < 2:
-            share = (weights.get(1.0, 0) + 1) / (sum(weights.values()) + 2)
-            return rows.withColumn(name, F.lit(share))
-        learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=iterations)
+            return rows.withColumn(name, F.lit((weights.get(1.0, 0) + 1) / (total + 2)))
+        learner = LogisticRegression(
+            weightCol="weight",
+            regParam=penalty / total,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+        )
         path = scratch_path(rows.sparkSession, "model")
-        learner.setTol(1e-4).fit(training).save(path)
+        learner.fit(training).save(path)
     # A fresh model holds the session through its training summary, and Spark 4.1 cannot send a
     # session that has observed metrics to the executors. A loaded model has no summary.
     scored = LogisticRegressionModel.load(path).transform(rows)

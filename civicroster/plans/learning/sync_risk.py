@@ -20,7 +20,7 @@ from civicroster.tables import CONTACT_SYNC_STATUS, CONTACTS
 
 TRAIN_BEFORE = datetime(2024, 5, 1, tzinfo=UTC)
 FEATURE_BUCKETS = 2**13
-PENALTY = 0.003
+PENALTY = 3
 
 
 def _record_flaws() -> dict[str, Column]:

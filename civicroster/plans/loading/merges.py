@@ -94,6 +94,9 @@ class PlaceHistory:
         """Places cleaned updates by their time, however late. Undated ones are ignored."""
         self._observe(updates.dropna(subset="updated_at"))
 
+    def exists(self) -> bool:
+        return self._versions.exists()
+
     def read(self) -> DataFrame:
         return self._versions.read()
 
@@ -148,6 +151,7 @@ def upsert_sync_status(
 def merge_place_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merges the entity updates into a history of names, populations and parents."""
     feeds, history = Feeds(spark, data_dir), PlaceHistory(Warehouse(spark, target))
-    history.start_from(feeds.places)
+    if not history.exists():
+        history.start_from(feeds.places)
     history.merge(feeds.place_updates)
     return history.read()

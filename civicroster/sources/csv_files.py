@@ -11,7 +11,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -129,11 +129,12 @@ class CsvFiles:
             .withColumn("well_formed", F.size("fields") == F.size("names"))
         )
 
-    def _bound_records(self, of_files: Column) -> DataFrame:
+    @cached_property
+    def _bound_records(self) -> DataFrame:
         """The records of accepted files, with their ``texts`` in the order of their table."""
         fields = F.transform("positions", lambda position: F.get("fields", position))
         texts = F.transform(fields, lambda field: F.when(~field.isin("", '""'), unquoted(field)))
-        accepted = self.records().where(of_files & ~F.col("refused"))
+        accepted = self.records().where(F.col("table_name").isNotNull() & ~F.col("refused"))
         return accepted.withColumn("texts", computed_once(texts))
 
     def judged_records(self, table: TableSpec, load_time: datetime) -> DataFrame:
@@ -146,7 +147,7 @@ class CsvFiles:
         of_table = (F.col("table_name") == table.name) & F.col("part").contains(f"{table.name}.csv")
         texts = [_text(table, name).alias(name) for name in table.columns]
         return (
-            self._bound_records(of_table)
+            self._bound_records.where(of_table)
             .select("file_path", *texts, "well_formed", _kept(table).alias("kept"), "positions")
             .withColumns(mixed_values(table, partial(_supplied, table), load_time))
             .drop("positions")
@@ -166,8 +167,7 @@ class CsvFiles:
         verdict = F.coalesce(*(F.when(F.col("table_name") == t.name, _kept(t)) for t in TABLES))
         well_formed, kept = F.col("well_formed"), F.col("kept")
         counts = (
-            self._bound_records(F.col("table_name").isNotNull())
-            .withColumn("kept", verdict)
+            self._bound_records.withColumn("kept", verdict)
             .groupBy("file_path")
             .agg(
                 F.count_if(~well_formed).alias("rows_malformed"),

@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from civicroster.operators.frames import conform
+from civicroster.operators.frames import conform, not_null
 from civicroster.operators.joins import skew_join
 from civicroster.operators.merging import sum_per_key
 from civicroster.sources.folders import Folder, literal_path
@@ -144,7 +144,7 @@ class KeyedTable:
         if len(sizes) <= 1:
             return self.table.read()
         bulk, *rest = sorted(sizes, key=sizes.get, reverse=True)
-        base, changes = self.table.read([bulk]), self.table.read(rest)
+        base, changes = (not_null(self.table.read(names), *self.key) for names in ([bulk], rest))
         changed_keys = changes.select(self.key).distinct()
         touched = skew_join(base, changed_keys, self.key, "left_semi").unionByName(changes)
         untouched = skew_join(base, changed_keys, self.key, "left_anti")

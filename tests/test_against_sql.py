@@ -11,17 +11,17 @@ STATED = [name for name in all_jobs() if has_expected_sql(name)]
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_feeds(spark, name):
-    data_dir = sample_feeds("sf0.001")
-    result = all_jobs()[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, expected_sql(name))
-    plan = plan_of(result)
-    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_feeds_without_broadcasts(spark, awkward_dir, name):
     with settings(spark, AS_IF_LARGE):
         result = all_jobs()[name](spark, awkward_dir)
         assert assert_matches_sql(result, awkward_dir, expected_sql(name)) > 0
+        plan = plan_of(result)
+    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_feeds(spark, name):
+    data_dir = sample_feeds("sf0.01")
+    assert assert_matches_sql(all_jobs()[name](spark, data_dir), data_dir, expected_sql(name)) > 0

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 
 from civicroster.expected import expected_sql, with_dependencies
@@ -95,6 +96,15 @@ def test_frequent_titles(spark, data_dir):
         assert abs(estimate - true[title]) <= 0.0005 * true.total()
 
 
+def best_similarities(stacks: dict[str, set]) -> dict[str, float]:
+    """Compares every stack with every other."""
+    names = list(set().union(*stacks.values()))
+    held = np.array([[name in stack for name in names] for stack in stacks.values()], float)
+    shared, sizes = held @ held.T, held.sum(axis=1)
+    np.fill_diagonal(shared, 0)
+    return dict(zip(stacks, (shared / (sizes + sizes[:, None] - shared)).max(axis=1), strict=True))
+
+
 def test_lookalikes(spark, data_dir):
     listed = "SELECT place_id, list(technology) FROM technology_uses GROUP BY place_id"
     stacks = {place: set(names) for place, names in exact(data_dir, listed) if len(names) >= 5}
@@ -108,6 +118,6 @@ def test_lookalikes(spark, data_dir):
     assert len(found) == len(rows)
     assert all(a != b and 0.7 <= value == similarity(a, b) for a, b, value in rows)
 
-    best = {a: max((similarity(a, b) for b in stacks if b != a), default=0) for a in stacks}
+    best = best_similarities(stacks)
     served = [found.get(place, 0) >= value - 0.1 for place, value in best.items() if value >= 0.7]
     assert sum(served) >= int(0.97 * len(served))

@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from civicroster.expected import expected_sql
 from civicroster.jobs import all_jobs
+from civicroster.plans.loading.guarded import quarantine_of
 from civicroster.sources.warehouse import Table
+from civicroster.streaming.contacts import stream_contact_upserts
 from civicroster.streaming.deliveries import load_arriving_files
-from civicroster.tables import PLACES, TABLES, TECHSTACKS
+from civicroster.tables import CONTACTS, PLACES, TABLES, TECHSTACKS
 from tests.awkward import awkward_feeds
 from tests.builders import add_to_feed, write_files
 from tests.compare import assert_matches_sql, rows_of
@@ -61,6 +63,16 @@ def test_three_arrivals_and_a_crash(spark, feeds_with, tmp_path, name):
     assert assert_matches_sql(run(), data_dir, expected_sql(name)) > 0
 
 
+def test_unusable_contact_versions_are_set_aside_once(spark, feeds_with, warehouse):
+    versions = [{"phone": "1"}, {"phone": "2", "contact_id": "2", "place_id": "gone"}]
+    data_dir = feeds_with(contact_updates=versions)
+    with crash_after_first_write():
+        stream_contact_upserts(spark, data_dir, warehouse.folder.path)
+    assert stream_contact_upserts(spark, data_dir, warehouse.folder.path).isEmpty()
+    set_aside = quarantine_of(warehouse, CONTACTS).read().select("phone", "reason")
+    assert rows_of(set_aside) == [("1", "null_key"), ("2", "unknown_place")]
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path, warehouse):
     landing = tmp_path / "landing"
 
