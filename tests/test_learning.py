@@ -1,8 +1,6 @@
 """The models must beat simple baselines on held-out rows, and must not learn from those rows."""
 
 from collections import Counter, defaultdict
-from random import Random
-from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -16,13 +14,17 @@ from civicroster.plans.learning.matching import learned_contact_matching
 from civicroster.plans.learning.stacks import recommend_technologies, segment_entities
 from civicroster.plans.learning.sync_risk import failure_risks, predict_sync_failure
 from civicroster.sources.feeds import Feeds
+from tests.builders import write_feeds
 from tests.compare import rows_of, run_sql
+from tests.planted import MadeUpStaff, planted_feeds
 from tests.session import sample_feeds
 
 
-@pytest.fixture(scope="module")
-def sample_dir() -> str:
-    return sample_feeds("sf0.1")
+@pytest.fixture(scope="module", params=["planted", "sample"])
+def data_dir(request, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return sample_feeds("sf0.1")
+    return write_feeds(tmp_path_factory.mktemp("planted"), **planted_feeds())
 
 
 def exact(data_dir: str, sql: str) -> pd.DataFrame:
@@ -35,14 +37,14 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     return pairs_won / (positives * (len(labels) - positives))
 
 
-def test_departments_are_as_accurate_as_a_lookup_of_the_title(spark, sample_dir):
+def test_departments_are_as_accurate_as_a_lookup_of_the_title(spark, data_dir):
     training = exact(
-        sample_dir,
+        data_dir,
         """SELECT lower(trim(title, ' ')) AS key, lower(trim(department, ' ')) AS label
         FROM contacts WHERE key <> '' AND label <> '' AND contact_id NOT LIKE '%0'""",
     )
     commonest = training.groupby("key").label.agg(lambda labels: labels.mode()[0])
-    held_out = predict_department(spark, sample_dir).toPandas().dropna(subset="actual_department")
+    held_out = predict_department(spark, data_dir).toPandas().dropna(subset="actual_department")
     looked_up = held_out.title.str.strip(" ").str.lower().map(commonest)
     baseline = looked_up.fillna(training.label.mode()[0]) == held_out.actual_department
     assert len(held_out) > 500
@@ -78,8 +80,8 @@ def split_uses(data_dir: str) -> tuple[dict[str, set], set[tuple]]:
     return stacks, hidden
 
 
-def test_recommendations_find_more_hidden_uses_than_popularity(spark, sample_dir):
-    stacks, hidden = split_uses(sample_dir)
+def test_recommendations_find_more_hidden_uses_than_popularity(spark, data_dir):
+    stacks, hidden = split_uses(data_dir)
     users = Counter(name for stack in stacks.values() for name in stack)
     popular = sorted(users, key=lambda name: (-users[name], name))
     baseline = {
@@ -87,7 +89,7 @@ def test_recommendations_find_more_hidden_uses_than_popularity(spark, sample_dir
         for place, stack in stacks.items()
         for name in [name for name in popular if name not in stack][:5]
     }
-    picks = set(rows_of(recommend_technologies(spark, sample_dir).drop("pick_no")))
+    picks = set(rows_of(recommend_technologies(spark, data_dir).drop("pick_no")))
     assert len(picks) == len(baseline)
     assert len(picks & hidden) >= 1.2 * len(baseline & hidden)
 
@@ -103,9 +105,7 @@ def test_recommendations_are_new_and_as_many_as_exist(spark, awkward_dir):
         assert list(picks[place].values()) == [1, 2, 3, 4, 5][: len(known - stack)]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_segments_explain_part_of_the_variance(spark, scale):
-    data_dir = sample_feeds(scale)
+def test_segments_explain_part_of_the_variance(spark, data_dir):
     uses = exact(data_dir, "SELECT * FROM technology_uses")
     used = pd.get_dummies(uses.technology).groupby(uses.place_id).sum()
     used = used[used.sum(axis=1) >= 3]
@@ -131,9 +131,9 @@ def test_equal_stacks_share_a_segment_also_if_there_are_few(spark, feeds_with, s
     assert len({(place[:3], segment) for place, _, segment in found}) == len(stacks)
 
 
-def test_customer_fit_ranks_better_than_population(spark, sample_dir):
-    scored = score_customer_fit(spark, sample_dir).toPandas()
-    held_out = scored[scored.held_out].merge(exact(sample_dir, "SELECT * FROM populations"))
+def test_customer_fit_ranks_better_than_population(spark, data_dir):
+    scored = score_customer_fit(spark, data_dir).toPandas()
+    held_out = scored[scored.held_out].merge(exact(data_dir, "SELECT * FROM populations"))
     baseline = area_under_roc(held_out.mapped, held_out.population.fillna(-np.inf))
     assert scored.score.between(0, 1).all()
     assert area_under_roc(held_out.mapped, held_out.score) >= baseline + 0.02
@@ -149,15 +149,15 @@ def test_held_out_mappings_influence_no_score(spark, awkward_dir):
     assert before == pytest.approx(after, abs=1e-9)
 
 
-def test_sync_risk_is_calibrated_and_beats_the_customers_record(spark, sample_dir):
+def test_sync_risk_is_calibrated_and_beats_the_customers_record(spark, data_dir):
     training = exact(
-        sample_dir,
+        data_dir,
         """SELECT customer_id, bool_or(lower(trim(synced_status, ' ')) LIKE 'failed%') AS failed
         FROM filter_keyed_sync JOIN iso_times ON text = last_synced_at
         WHERE synced_status IS NOT NULL AND instant < '2024-05-01'
         GROUP BY contact_id, customer_id, instant""",
     )
-    scored = predict_sync_failure(spark, sample_dir).toPandas()
+    scored = predict_sync_failure(spark, data_dir).toPandas()
     record = scored.customer_id.map(training.groupby("customer_id").failed.mean())
     baseline = area_under_roc(scored.failed, record.fillna(training.failed.mean()))
     assert scored.risk.mean() == pytest.approx(scored.failed.mean(), abs=0.05)
@@ -177,42 +177,6 @@ def test_later_outcomes_influence_no_risk(spark, awkward_dir):
     assert before == pytest.approx(after, abs=1e-9)
 
 
-class MadeUpStaff:
-    """Invents people, and later records of them with the changes that matching must see through."""
-
-    def __init__(self, seed: int):
-        self.random = Random(seed)
-        self.first_names = [self.word() for _ in range(40)]
-        self.last_names = [self.word() for _ in range(400)]
-
-    def word(self) -> str:
-        return "".join(self.random.choices(ascii_lowercase, k=7))
-
-    def job(self) -> dict:
-        place = self.random.randrange(30)
-        switchboard = self.random.random() < 0.3
-        phone = 5550000 + place if switchboard else self.random.randrange(5560000, 9990000)
-        return {"place_id": f"P{place}", "phone": str(phone), "emails": f"{self.word()}@a.example"}
-
-    def person(self, contact_id: str) -> dict:
-        return {
-            "contact_id": contact_id,
-            "first_name": self.random.choice(self.first_names),
-            "last_name": self.random.choice(self.last_names),
-            "title": f"Title {self.random.randrange(60)}",
-            **self.job(),
-        }
-
-    def changed(self, person: dict, **more) -> dict:
-        changes = [
-            {"last_name": person["last_name"][:-1]},
-            {"first_name": person["first_name"][0] + "."},
-            {"emails": f"{self.word()}@b.example", "phone": None},
-            self.job(),
-        ]
-        return {**person, **self.random.choice(changes), **more}
-
-
 def test_matching_finds_planted_duplicates(spark, feeds_with):
     staff = MadeUpStaff(1)
     people = [staff.person(f"a{number}") for number in range(1500)]
