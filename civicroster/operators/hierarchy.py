@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicroster.operators.frames import union_all
+from civicroster.operators.frames import not_null, union_all
 from civicroster.operators.joins import skew_join
 from civicroster.sources.scratch import materialize, materialize_counting
 
@@ -41,7 +41,7 @@ class Hierarchy:
             paths = self._doubled(paths.where(F.col("end").isNull()))
 
     def _finished(self) -> DataFrame:
-        return union_all(self._steps).dropna(subset="end")
+        return not_null(union_all(self._steps), "end")
 
     def _doubled(self, paths: DataFrame) -> DataFrame:
         onward = paths.union(self._finished()).select(

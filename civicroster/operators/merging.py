@@ -16,6 +16,8 @@ CONTACT_PRECEDENCE = (
     "updated_at",
     *(name for name in CONTACTS.columns if name not in ("contact_id", "updated_at")),
 )
+# The latest sync report wins; ties go to the greatest status.
+SYNC_PRECEDENCE = ("last_synced_at", "synced_status")
 
 
 def greatest_row(order: Sequence[Column | str]) -> Column:
@@ -41,7 +43,6 @@ def latest_contacts(versions: DataFrame) -> DataFrame:
 
 
 def current_sync_status(reports: DataFrame) -> DataFrame:
-    """The latest report for each contact and customer. Ties go to the greatest status."""
+    """The latest report for each contact and customer."""
     table = CONTACT_SYNC_STATUS
-    latest = greatest_per_key(reports, table.key, ("last_synced_at", "synced_status"))
-    return latest.select(table.columns)
+    return greatest_per_key(reports, table.key, SYNC_PRECEDENCE).select(table.columns)

@@ -13,6 +13,7 @@ from civicroster.operators.frames import count_rows
 from civicroster.operators.joins import skew_join
 from civicroster.operators.merging import current_sync_status
 from civicroster.sources.feeds import Feeds
+from civicroster.sources.scratch import materialize
 from civicroster.tables import CONTACTS
 
 STALE_BEFORE = datetime(2024, 5, 1, tzinfo=UTC)
@@ -53,22 +54,35 @@ def unfounded_syncs(
 ) -> DataFrame:
     """The synced pairs that rest on no reachable contact at an entity mapped by the customer.
 
-    It takes the raw contacts, to tell an unknown contact from one that cleaning drops.
+    It takes the raw contacts, to tell an unknown contact from one that cleaning drops. A pair is
+    first tried against one place of its contact. Other places are looked at only where that fails,
+    and without pairing each of them with each of the contact's customers.
     """
-    reachable = is_kept(raw_contacts, CONTACTS)
-    pairs = count_rows(sync_status, _PAIR, "sync_rows")
-    posts = skew_join(staff(raw_contacts.where(reachable)), pairs.select(_PAIR), "contact_id")
-    founded = skew_join(posts, customer_places(mappings), ["place_id", "customer_id"], "left_semi")
-    unfounded = pairs.join(founded.select(_PAIR).distinct(), _PAIR, "left_anti")
+    reachable, covered = is_kept(raw_contacts, CONTACTS), customer_places(mappings)
+    posts = raw_contacts.select(
+        "contact_id",
+        reachable.alias("reachable"),
+        F.when(reachable, F.col("place_id")).alias("place_id"),
+    )
+    known = posts.groupBy("contact_id").agg(
+        F.bool_or("reachable").alias("reachable"),
+        F.min("place_id").alias("place_id"),
+        (F.min("place_id") != F.max("place_id")).alias("has_others"),
+    )
+    pairs = skew_join(count_rows(sync_status, _PAIR, "sync_rows"), known, "contact_id", "left")
+    unmapped = skew_join(pairs, covered, ["place_id", "customer_id"], "left_anti")
+    doubtful = materialize(unmapped, "syncs")
 
-    known = raw_contacts.groupBy("contact_id").agg(F.bool_or(reachable).alias("reachable"))
+    roamers = doubtful.where("has_others").select("contact_id").distinct()
+    other_posts = staff(skew_join(posts, roamers, "contact_id", "left_semi"))
+    cleared = skew_join(other_posts, covered, "place_id").select(_PAIR).distinct()
     problem = (
         F.when(F.col("reachable").isNull(), "unknown_contact")
         .when(~F.col("reachable"), "dropped_contact")
         .otherwise("unmapped_entity")
     )
-    explained = skew_join(unfounded, known, "contact_id", "left")
-    return explained.select(*_PAIR, problem.alias("problem"), "sync_rows")
+    unfounded = doubtful.join(cleared, _PAIR, "left_anti")
+    return unfounded.select(*_PAIR, problem.alias("problem"), "sync_rows")
 
 
 def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

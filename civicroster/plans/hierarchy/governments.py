@@ -66,7 +66,7 @@ def family_totals(places: DataFrame, contacts: DataFrame, techstacks: DataFrame)
             F.coalesce(F.sum("contacts"), F.lit(0)).alias("contacts"),
             F.count("technology").alias("technology_count"),
         )
-        .dropna(subset="family_size")
+        .where(F.col("family_size").isNotNull())
     )
 
 

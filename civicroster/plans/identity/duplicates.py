@@ -26,7 +26,7 @@ def twin_entities(raw_places: DataFrame, radius_km: float = 2.0) -> DataFrame:
             to_number(F.col("lat")).alias("lat"),
             to_number(F.col("long")).alias("long"),
         )
-        .dropna()
+        .transform(not_null)
         .where(is_located(F.col("lat"), F.col("long")))
         .distinct()
     )

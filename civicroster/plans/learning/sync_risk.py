@@ -10,7 +10,7 @@ from civicroster.functions.contact import is_failure, is_well_formed_address, no
 from civicroster.functions.text import is_blank
 from civicroster.operators.cleaning import clean
 from civicroster.operators.constraints import has_overlong_text
-from civicroster.operators.frames import count_rows
+from civicroster.operators.frames import count_rows, not_null
 from civicroster.operators.joins import skew_join
 from civicroster.plans.identity.clusters import MIN_PHONE_LENGTH
 from civicroster.plans.learning.models import with_probability
@@ -49,9 +49,9 @@ def failure_risks(
     are categories, so the model is fitted on counts of equal attempts.
     """
     attempt = ["contact_id", "customer_id", "last_synced_at"]
+    reports = clean(not_null(raw_sync_status, "synced_status"), CONTACT_SYNC_STATUS)
     attempts = (
-        clean(raw_sync_status.dropna(subset="synced_status"), CONTACT_SYNC_STATUS)
-        .dropna(subset="last_synced_at")
+        not_null(reports, "last_synced_at")
         .groupBy(*attempt)
         .agg(F.bool_or(is_failure(F.col("synced_status"))).alias("failed"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicroster.operators.frames import not_null
 from civicroster.plans.search.standard import mapped_entities
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.folders import literal_path
@@ -30,7 +31,7 @@ def write_extracts(
     """
     spark, root = warehouse.spark, warehouse.folder / "customer_extracts"
     staging = staging_folder(root)
-    mappings = mappings.dropna(subset="customer_id")
+    mappings = not_null(mappings, "customer_id")
     folder = _folder_name(F.col("customer_id"))
 
     rows = mapped_entities(places, mappings, techstacks).withColumn("folder", folder)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.operators.entities import at_places, place_ids
+from civicroster.operators.frames import not_null
 from civicroster.operators.joins import skew_join
 from civicroster.operators.merging import (
     CONTACT_PRECEDENCE,
@@ -41,7 +42,7 @@ class CurrentContacts:
         return self.rows.read()
 
     def _merge(self, rows: DataFrame, origin: str) -> None:
-        self.rows.merge(rows.dropna(subset="contact_id").withColumn("origin", F.lit(origin)))
+        self.rows.merge(not_null(rows, "contact_id").withColumn("origin", F.lit(origin)))
 
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ class PlaceHistory:
 
     def merge(self, updates: DataFrame) -> None:
         """Places cleaned updates by their time, however late. Undated ones are ignored."""
-        self._observe(updates.dropna(subset="updated_at"))
+        self._observe(not_null(updates, "updated_at"))
 
     def exists(self) -> bool:
         return self._versions.exists()

@@ -7,6 +7,7 @@ from civicroster.functions.contact import is_well_formed_address
 from civicroster.functions.text import folded, is_blank, row_digest
 from civicroster.functions.times import javascript_instant, to_instant
 from civicroster.operators.cleaning import is_kept
+from civicroster.operators.frames import not_null
 from civicroster.operators.joins import skew_join
 from civicroster.sources.feeds import Feeds
 from civicroster.tables import CONTACTS
@@ -34,7 +35,7 @@ def email_addresses(contacts: DataFrame) -> DataFrame:
     """Each contact id's distinct addresses, with the domain of those that look like an address."""
     address = F.col("address")
     return (
-        contacts.dropna(subset="contact_id")
+        not_null(contacts, "contact_id")
         .select("contact_id", F.explode(F.split("emails", "[,;]")).alias("piece"))
         .select("contact_id", folded(F.col("piece")).alias("address"))
         .where(address != "")
@@ -56,7 +57,7 @@ def update_changes(contacts: DataFrame, updates: DataFrame) -> DataFrame:
     # Wrapped in a struct, a null value joins with a null value.
     cells = F.posexplode(F.array([F.struct(F.col(name).alias("text")) for name in looked_up]))
 
-    versions = updates.dropna(subset="contact_id").withColumn("version", row_digest(*looked_up))
+    versions = not_null(updates, "contact_id").withColumn("version", row_digest(*looked_up))
     offered = versions.select("version", "contact_id", cells.alias("position", "value"))
     updated_ids = versions.select("contact_id").distinct()
     touched = skew_join(contacts, updated_ids, "contact_id", "left_semi")

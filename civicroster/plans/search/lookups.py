@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civicroster.functions.text import contains_keyword
 from civicroster.operators.entities import entity_cards, place_ids, technology_lists, with_title
-from civicroster.operators.frames import count_rows
+from civicroster.operators.frames import count_rows, not_null
 from civicroster.operators.joins import skew_join
 from civicroster.plans.defaults import EMAIL_KEYWORD, POPULATION_ABOVE, TECHNOLOGY, TITLE_KEYWORD
 from civicroster.plans.search.standard import CONTACT_CARD, sorted_by_name
@@ -91,7 +91,7 @@ def unkeyed_search_sizes(
     qualifying place. ``printed_rows`` is the size of that result and ``intended_rows`` the size of
     the right one. Both are products of counts, so no pair is ever built.
     """
-    people = contacts.where(contains_keyword(F.col("emails"), keyword)).dropna(subset="place_id")
+    people = not_null(contacts, "place_id").where(contains_keyword(F.col("emails"), keyword))
     large = places.where(F.col("pop_estimate_2022") > population_above)
     uses = techstacks.where(F.col("name") == technology)
 

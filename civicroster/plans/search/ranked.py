@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicroster.functions.text import folded, is_blank, words
 from civicroster.operators.entities import at_places
-from civicroster.operators.frames import top_rows
+from civicroster.operators.frames import not_null, top_rows
 from civicroster.sources.feeds import Feeds
 
 # BM25: how quickly repeats of a word saturate, and how strongly long titles are discounted.
@@ -27,8 +27,7 @@ def titles_by_relevance(contacts: DataFrame, keywords: Sequence[str], limit: int
     length = F.size("words")
     counts = {f"f{i}": length - F.size(F.array_remove("words", k)) for i, k in enumerate(keywords)}
     documents = (
-        contacts.select("contact_id", "title")
-        .dropna()
+        not_null(contacts.select("contact_id", "title"))
         .distinct()
         .withColumn("words", words(F.col("title")))
         .withColumns({"length": length, **counts})

@@ -63,8 +63,11 @@ class StoredTitleSearch:
         """
         if not self._applied_mark(delivery).exists():
             rank = F.coalesce(F.unix_micros("updated_at"), F.lit(_UNDATED_RANK))
-            with cached(self._as_posts(updates.withColumn("rank", rank)).distinct()) as delivered:
-                self._apply(delivered, delivery)
+            delivered = self._as_posts(updates.withColumn("rank", rank)).distinct()
+            ids = delivered.select("contact_id").distinct()
+            before = skew_join(self._posts.read(), ids, "contact_id", "left_semi")
+            with cached(delivered), cached(before):
+                self._apply(before, delivered, delivery)
             self._applied_mark(delivery).create()
 
         movement = (
@@ -74,10 +77,8 @@ class StoredTitleSearch:
         )
         return self._movements.read([delivery]).withColumn("movement", movement)
 
-    def _apply(self, delivered: DataFrame, delivery: str) -> None:
+    def _apply(self, before: DataFrame, delivered: DataFrame, delivery: str) -> None:
         """Records the movements first, while the counts and posts are still as they were."""
-        ids = delivered.select("contact_id").distinct()
-        before = skew_join(self._posts.read(), ids, "contact_id", "left_semi")
         after = _current_posts(before.unionByName(delivered))
         gains = self._tally(_signed(after, 1).union(_signed(before, -1)))
         movements = (

@@ -27,12 +27,8 @@ from civicroster.tables import TABLES, TableSpec
 log = logging.getLogger(__name__)
 
 _FEED_NAME = rf"(?:^|/)({'|'.join(table.name for table in TABLES)})\.csv"
-
-# With no quoting and a separator that text does not contain, the CSV reader returns whole lines.
-# Unlike the text reader it can skip the header of each file.
-_LINES_AFTER_HEADER = {"sep": "\x1f\x1e", "quote": "", "header": True, "recursiveFileLookup": True}
-# That reader passes over lines without such a character.
-_VISIBLE = r"[^\x00-\x20]"
+_COLUMN_NAMES = sorted({name for table in TABLES for name in table.columns})
+_LIKE_A_HEADER = rf'^"?(?:{"|".join(_COLUMN_NAMES)})"?(?:,|\z)'
 
 
 def scan_csv(spark: SparkSession, paths: str | list[str], infer_types: bool = True) -> DataFrame:
@@ -50,20 +46,17 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Each split of a file numbers its own lines, and the sizes of the earlier splits are added.
     """
-    scanned = spark.read.text(paths, recursiveFileLookup=True).select(
-        _decoded(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
-    lines = materialize(scanned, "lines")
-    splits = lines.groupBy("file_path", "split").agg(
+    numbered = _scan_lines(spark, paths).withColumn("serial", F.monotonically_increasing_id())
+    lines = materialize(numbered, "lines")
+    splits = lines.groupBy("part", "split").agg(
         F.min("serial").alias("first"), F.count("*").alias("lines")
     )
-    earlier = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split")) - F.col("lines")
-    shifts = splits.select("file_path", "split", (earlier + 1 - F.col("first")).alias("shift"))
-    return lines.join(shifts, ["file_path", "split"]).select(
-        "file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    earlier = F.sum("lines").over(Window.partitionBy("part").orderBy("split")) - F.col("lines")
+    shifts = splits.select("part", "split", (earlier + 1 - F.col("first")).alias("shift"))
+    return lines.join(shifts, ["part", "split"]).select(
+        _decoded(F.col("part")).alias("file_path"),
+        (F.col("serial") + F.col("shift")).alias("line_no"),
+        "line_text",
     )
 
 
@@ -89,20 +82,18 @@ class CsvFiles:
 
         Spark does not list files of zero bytes, so those go unnoticed.
         """
-        paths = [paths] if isinstance(paths, str) else list(paths)
-        part, line = F.col("_metadata.file_path").alias("part"), F.col("value")
-        serial = F.when(line.rlike(_VISIBLE), F.monotonically_increasing_id())
-        first_lines = (
-            spark.read.text(paths, recursiveFileLookup=True)
-            .where((F.col("_metadata.file_block_start") == 0) & part.contains(".csv"))
-            .select(part, line, serial.alias("serial"))
-            .groupBy("part")
-            .agg(F.min_by(line, "serial").alias("header"))
-            .withColumn("file_path", _decoded(_delivered_file(F.col("part"))))
+        line = F.col("line_text")
+        scanned = _scan_lines(spark, paths).where(F.col("part").contains(".csv"))
+        headers = _describe_headers(_first_lines(scanned))
+        # Lines have no numbers, so a header is told by its text. A later line with that very text
+        # is a record like any other, and is put back.
+        repeats = F.explode(F.array_repeat("header", F.col("repeats"))).alias("line_text")
+        lines = (
+            scanned.where(~is_blank(line))
+            .select("part", line, F.lit(False).alias("is_repeat"))
+            .union(headers.select("part", repeats, F.lit(True)))
         )
-        reader = spark.read.schema("line_text string").options(**_LINES_AFTER_HEADER)
-        lines = reader.csv(paths).select(part, "line_text")
-        return cls(_describe_headers(first_lines), lines, F.lit(True))
+        return cls(headers, lines, F.col("is_repeat") | (line != F.col("header")))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":
@@ -204,6 +195,34 @@ def _kept(table: TableSpec) -> Column:
     return F.col("well_formed") & passes
 
 
+def _scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each ``line_text`` with the URI of its file (``part``) and the offset of its ``split``."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.text(paths, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _first_lines(scanned: DataFrame) -> DataFrame:
+    """Each part's ``header`` and, unless it is sure to be refused, its later ``repeats``."""
+    line, first = F.col("line_text"), F.col("first")
+    form = F.when(line.rlike(_LIKE_A_HEADER), line)
+    return (
+        scanned.where((F.col("split") == 0) | form.isNotNull())
+        .withColumns({"form": form, "serial": F.monotonically_increasing_id()})
+        .groupBy("part", "form")
+        .agg(
+            F.min(F.when(~is_blank(line), F.struct("split", "serial", line))).alias("first"),
+            (F.count("form") - 1).cast("int").alias("repeats"),
+        )
+        .groupBy("part")
+        .agg(F.min(first).line_text.alias("header"), F.min_by("repeats", first).alias("repeats"))
+        .withColumn("file_path", _decoded(_delivered_file(F.col("part"))))
+    )
+
+
 def _describe_headers(first_lines: DataFrame) -> DataFrame:
     columns_of = json.dumps({table.name: table.columns for table in TABLES})
     table_name = null_if_empty(F.regexp_extract("file_path", rf"{_FEED_NAME}\z", 1))
@@ -222,7 +241,7 @@ def _describe_headers(first_lines: DataFrame) -> DataFrame:
         .withColumn("offending_names", F.when(table_name.isNotNull(), F.filter("names", offends)))
     )
     refused = F.bool_or(F.size("offending_names") > 0).over(Window.partitionBy("file_path"))
-    return materialize(described.withColumn("refused", refused).drop("header"), "headers")
+    return materialize(described.withColumn("refused", refused), "headers")
 
 
 def _delivered_file(part: Column) -> Column:

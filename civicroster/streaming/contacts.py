@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.operators.entities import place_ids
-from civicroster.operators.frames import cached
+from civicroster.operators.frames import cached, not_null
 from civicroster.operators.joins import with_membership
 from civicroster.operators.merging import latest_contacts
 from civicroster.plans.loading.guarded import quarantine_of
@@ -29,7 +29,7 @@ def keep_contacts_current(updates: DataFrame, places: DataFrame, warehouse: Ware
     def store(rows: DataFrame, batch: str) -> None:
         looked_up = with_membership(rows, place_ids(places), "place_id", "known")
         with cached(looked_up.withColumn("reason", reason).drop("known")) as judged:
-            quarantine_of(warehouse, CONTACTS).append(judged.dropna(subset="reason"), batch)
+            quarantine_of(warehouse, CONTACTS).append(not_null(judged, "reason"), batch)
             contacts.merge(judged.where(F.col("reason").isNull()).drop("reason"), batch)
 
     run_to_end(updates, warehouse, "contact_upserts", store)

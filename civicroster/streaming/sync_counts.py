@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from civicroster.functions.contact import is_failure
 from civicroster.functions.times import utc_day
-from civicroster.operators.frames import cached
-from civicroster.operators.merging import current_sync_status
+from civicroster.operators.frames import cached, not_null
+from civicroster.operators.merging import SYNC_PRECEDENCE, current_sync_status
 from civicroster.plans.loading.merges import current_sync_table
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.warehouse import KeyedTable, Warehouse
@@ -28,22 +28,32 @@ def count_by_status(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def store(rows: DataFrame, batch: str) -> None:
         with cached(current_sync_status(rows)) as arrived:
-            before = pairs.read().join(arrived, list(CONTACT_SYNC_STATUS.key), "left_semi")
-            after = current_sync_status(before.unionByName(arrived))
-            entering = after.select(*key, F.lit(1).alias("contacts"))
-            counts.merge(entering.union(before.select(*key, F.lit(-1))), batch)
+            counts.merge(_status_moves(pairs.read(), arrived), batch)
             pairs.merge(arrived, batch)
 
     run_to_end(reports, warehouse, "sync_state_counts", store)
     return counts.read()
 
 
+def _status_moves(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each arrived pair, -1 ``contacts`` under its stored status and +1 under its new one."""
+    pair, report = list(CONTACT_SYNC_STATUS.key), F.struct(*SYNC_PRECEDENCE)
+    both = arrived.select(*pair, report.alias("arrived")).join(
+        stored.select(*pair, report.alias("stored")), pair, "left"
+    )
+    moves = [
+        F.struct(held["synced_status"].alias("synced_status"), F.lit(step).alias("contacts"))
+        for held, step in ((F.col("stored"), -1), (F.greatest("stored", "arrived"), 1))
+    ]
+    return not_null(both.select("customer_id", F.inline(F.array(moves))))
+
+
 def count_by_day(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keeps the number of distinct reports and failures per customer and UTC day of the event."""
     key = ["customer_id", "sync_day"]
     columns = "customer_id string, sync_day date, reports bigint, failures bigint"
     counts = KeyedTable.of_sums(warehouse.table("sync_daily_counts", columns), key)
-    increments = first_arrivals(reports.dropna(subset="last_synced_at")).select(
+    increments = first_arrivals(not_null(reports, "last_synced_at")).select(
         "customer_id",
         utc_day(F.col("last_synced_at")).alias("sync_day"),
         F.lit(1).alias("reports"),

@@ -125,7 +125,7 @@ def awkward_feeds(seed: int = 1) -> dict[str, list[dict]]:
         }
         for delivery, header in headers.items():
             records = [_csv_line(row[name] for name in header) for row in draw(header, 20)]
-            broken = [records[0] + ",", "", "end of file"]
+            broken = [records[0] + ",", *[",".join(header)] * 2, "", "\t", "end of file"]
             files[f"drops/{delivery}/{feed}.csv"] = [" ", ",".join(header), *records, *broken]
         files[f"drops/header-only/{feed}.csv"] = [_csv_line(columns)]
     return {**feeds, "feed_lines": feed_lines(files)}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from civicroster.sources.csv_files import CsvFiles, read_lines, scan_csv
-from civicroster.tables import DEFAULT_LOAD_TIME, TABLES, TECHSTACKS
+from civicroster.tables import DEFAULT_LOAD_TIME, PLACES, TABLES, TECHSTACKS
 from tests.awkward import awkward_feeds
 from tests.builders import write_files
 from tests.compare import in_order, rows_of
@@ -90,6 +90,25 @@ def test_a_large_file_is_read_in_splits(spark, tmp_path):
         assert rows_of(read_lines(spark, folder).drop("file_path")) == list(enumerate(lines, 1))
 
 
+def test_a_later_line_like_the_header_is_a_record(spark, tmp_path):
+    folder = write_files(tmp_path, {"techstacks.csv": "name,type\ntype,name\n" * 100})
+    with settings(spark, TINY_SPLITS):
+        names = [name for _, name, _ in technologies(CsvFiles.from_paths(spark, folder))]
+    assert names == ["name"] * 99 + ["type"] * 100
+
+
+def test_a_table_is_read_from_its_own_files_only(spark, tmp_path):
+    places = tmp_path / "places.csv/0.gz"
+    places.parent.mkdir()
+    places.write_bytes(gzip.compress(b"place_id\nP1\n"))
+    files = CsvFiles.from_paths(spark, write_files(tmp_path, {"techstacks.csv": TECHNOLOGIES}))
+
+    places.write_bytes(b"corrupted on purpose once its header has been read")
+    assert len(technologies(files)) == 2
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        files.cleaned(PLACES, DEFAULT_LOAD_TIME).collect()
+
+
 def test_files_on_disk_and_their_archive_read_alike(spark, tmp_path):
     texts = {}
     for line in awkward_feeds()["feed_lines"]:
