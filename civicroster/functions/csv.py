@@ -1,8 +1,7 @@
-"""Splitting of CSV lines whose number of fields is not known in advance.
+"""Splitting of CSV lines whose number of fields differs from file to file.
 
-``from_csv`` needs a schema and cannot tell a missing field from an empty one, and both matter when
-every file brings its own header. The dialect is that of Spark's CSV reader: commas separate,
-double quotes enclose, and inside quotes a backslash escapes a quote or a backslash.
+The dialect is that of Spark's CSV reader: commas separate, double quotes enclose, and inside quotes
+a backslash escapes a quote or a backslash. Outer spaces stay, and a trailing comma adds a field.
 """
 
 from pyspark.sql import Column
@@ -12,13 +11,28 @@ from pyspark.sql import functions as F
 _FIELD_AND_COMMA = r'(?s)\G("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+),'
 
 
+def parse_record(line: Column, expected: Column, width: int) -> Column:
+    """A struct of the fields ``_0``, ``_1`` and so on, for a line of at most ``width`` fields.
+
+    Empty fields are null. Its last member, ``malformed``, is null if the line has the ``expected``
+    number of fields. Spark's parser needs a fixed schema, so the line is padded to that width.
+    """
+    padded = F.concat(line, F.repeat(F.lit(","), width - expected))
+    schema = "".join(f"_{index} string, " for index in range(width)) + "malformed string"
+    return F.from_csv(padded, schema, {"columnNameOfCorruptRecord": "malformed"})
+
+
 def split_fields(line: Column) -> Column:
-    """The line's fields as written, with their quotes. A trailing comma adds an empty field."""
+    """Any number of fields, as written and with their quotes. Slower than :func:`parse_record`."""
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def unquoted(field: Column) -> Column:
-    """The text that a field stands for. Outer spaces stay."""
-    inner = F.regexp_replace(field, r'^"|"\z|\\(["\\])', "$1")
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    """The text that a field of :func:`split_fields` stands for."""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return (
+        F.when(~field.like('"%"'), field)
+        .when(field.contains("\\"), F.regexp_replace(inner, r'\\(["\\])', "$1"))
+        .otherwise(inner)
+    )

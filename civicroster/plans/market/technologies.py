@@ -49,11 +49,11 @@ def pair_lifts(techstacks: DataFrame, at_least: int = 2) -> DataFrame:
     """Pairs of technologies, with how much more often than by chance they share an entity."""
     uses = technology_uses(techstacks)
     stacks = uses.agg(F.count_distinct("place_id")).scalar()
-    confidence = F.col("entities_both") / F.col("entities_a")
+    both, a, b = (F.col(f"entities_{which}").cast("double") for which in ("both", "a", "b"))
     return (
         shared_places(uses, "technology", at_least)
         .withColumnsRenamed({"item_a": "technology_a", "item_b": "technology_b"})
-        .withColumn("lift", confidence * stacks / F.col("entities_b"))
+        .withColumn("lift", both * stacks / (a * b))
     )
 
 

@@ -16,7 +16,7 @@ from functools import cache, cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicroster.functions.csv import split_fields, unquoted
+from civicroster.functions.csv import parse_record, split_fields, unquoted
 from civicroster.functions.text import is_blank, null_if_empty
 from civicroster.operators.cleaning import is_kept_mixed, mixed_values
 from civicroster.operators.frames import computed_once
@@ -113,20 +113,25 @@ class CsvFiles:
 
     def records(self) -> DataFrame:
         """Each record with its header's row, its quoted ``fields`` and the flag ``well_formed``."""
+        fields = computed_once(split_fields(F.col("line_text")))
+        split = self._with_headers().withColumn("fields", fields)
+        return split.withColumn("well_formed", F.size("fields") == F.size("names"))
+
+    @cached_property
+    def _accepted_records(self) -> DataFrame:
+        """The records of the files that are not refused, with their fields parsed as ``texts``."""
+        width = max(len(table.fields) for table in TABLES)
+        parsed = parse_record(F.col("line_text"), F.size("names"), width)
         return (
-            skew_join(self._lines, self.headers, "part")
-            .where(self._is_record)
-            .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
-            .withColumn("well_formed", F.size("fields") == F.size("names"))
+            self._with_headers()
+            .where(F.col("table_name").isNotNull() & ~F.col("refused"))
+            .withColumn("parsed", computed_once(parsed))
+            .withColumn("texts", computed_once(F.array([f"parsed._{n}" for n in range(width)])))
+            .withColumn("well_formed", F.col("parsed.malformed").isNull())
         )
 
-    @cached_property
-    def _bound_records(self) -> DataFrame:
-        """The records of accepted files, with their ``texts`` in the order of their table."""
-        fields = F.transform("positions", lambda position: F.get("fields", position))
-        texts = F.transform(fields, lambda field: F.when(~field.isin("", '""'), unquoted(field)))
-        accepted = self.records().where(F.col("table_name").isNotNull() & ~F.col("refused"))
-        return accepted.withColumn("texts", computed_once(texts))
+    def _with_headers(self) -> DataFrame:
+        return skew_join(self._lines, self.headers, "part").where(self._is_record)
 
     def judged_records(self, table: TableSpec, load_time: datetime) -> DataFrame:
         """The records of the table's accepted files, bound by name and cleaned.
@@ -138,7 +143,7 @@ class CsvFiles:
         of_table = (F.col("table_name") == table.name) & F.col("part").contains(f"{table.name}.csv")
         texts = [_text(table, name).alias(name) for name in table.columns]
         return (
-            self._bound_records.where(of_table)
+            self._accepted_records.where(of_table)
             .select("file_path", *texts, "well_formed", _kept(table).alias("kept"), "positions")
             .withColumns(mixed_values(table, partial(_supplied, table), load_time))
             .drop("positions")
@@ -158,7 +163,7 @@ class CsvFiles:
         verdict = F.coalesce(*(F.when(F.col("table_name") == t.name, _kept(t)) for t in TABLES))
         well_formed, kept = F.col("well_formed"), F.col("kept")
         counts = (
-            self._bound_records.withColumn("kept", verdict)
+            self._accepted_records.withColumn("kept", verdict)
             .groupBy("file_path")
             .agg(
                 F.count_if(~well_formed).alias("rows_malformed"),
@@ -179,14 +184,18 @@ class CsvFiles:
             log.warning("refused %s because its header has %s", file_path, offending_names)
 
 
+def _position(table: TableSpec, name: str) -> Column:
+    return F.get("positions", table.columns.index(name))
+
+
 @cache
 def _supplied(table: TableSpec, name: str) -> Column:
-    return F.get("positions", table.columns.index(name)) >= 0
+    return _position(table, name) >= 0
 
 
 @cache
 def _text(table: TableSpec, name: str) -> Column:
-    return F.get("texts", table.columns.index(name))
+    return F.get("texts", _position(table, name))
 
 
 @cache

@@ -1,10 +1,12 @@
 """Reading delivered files. Their content is made up and partly broken on purpose."""
 
 import gzip
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from civicroster.plans.quality.files import malformed_records
 from civicroster.sources.csv_files import CsvFiles, read_lines, scan_csv
 from civicroster.tables import DEFAULT_LOAD_TIME, PLACES, TABLES, TECHSTACKS
 from tests.awkward import awkward_feeds
@@ -119,6 +121,8 @@ def test_files_on_disk_and_their_archive_read_alike(spark, tmp_path):
 
     ledger = on_disk.ledger().collect()
     assert in_order(ledger) == rows_of(archived.ledger())
+    listed = Counter(record.file_path for record in malformed_records(archived).collect())
+    assert all(f.rows_malformed == listed[f.file_path] for f in ledger if not f.refused)
     for table in TABLES:
         rows = rows_of(on_disk.cleaned(table, DEFAULT_LOAD_TIME))
         assert rows == rows_of(archived.cleaned(table, DEFAULT_LOAD_TIME))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civicroster.functions.contact import is_well_formed_address, normalized_email, normalized_phone
-from civicroster.functions.csv import split_fields, unquoted
+from civicroster.functions.csv import parse_record, split_fields, unquoted
 from civicroster.functions.numbers import to_int, to_long, to_number
 from civicroster.functions.text import contains_keyword, empty_if_null, trimmed, words
 from civicroster.functions.times import javascript_instant, shifted, to_instant, utc_day
@@ -107,6 +107,12 @@ def test_written_csv_lines_split_back(spark, records):
     lines = [",".join(map(written, record)) for record in records]
     assert evaluate(spark, parsed_fields, lines) == records
 
+    of_three = evaluate(spark, lambda line: parse_record(line, F.lit(3), width=5), lines)
+    for record, parsed in zip(records, of_three, strict=True):
+        *fields, malformed = parsed.values()
+        assert (malformed is None) == (len(record) == 3)
+        assert malformed or fields == [*(field or None for field in record), None, None]
+
 
 _ZONES = st.integers(-14 * 60, 14 * 60).map(lambda minutes: timezone(timedelta(minutes=minutes)))
 _TIMES = st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1), timezones=_ZONES)
