@@ -71,7 +71,8 @@ def overlong_cells(rows: DataFrame, table: TableSpec) -> DataFrame:
         )
         for field in table.text_fields
     ]
-    return rows.select(F.inline(F.array(cells))).where(F.col("text_length") > F.col("max_length"))
+    measured = rows.where(has_overlong_text(table)).select(F.inline(F.array(cells)))
+    return measured.where(F.col("text_length") > F.col("max_length"))
 
 
 def _across(tables: list[TableSpec], check: Callable[[TableSpec], DataFrame]) -> DataFrame:

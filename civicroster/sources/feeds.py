@@ -37,6 +37,7 @@ class Feeds:
         return self.folder / f"{feed}.parquet"
 
     def raw(self, feed: str) -> DataFrame:
+        """The feed with the columns that it was delivered with. A missing feed is an error."""
         return self.spark.read.parquet(literal_path(self.location(feed).path))
 
     def delivered(self, table: TableSpec) -> DataFrame | CsvFiles:

@@ -38,6 +38,7 @@ class Table:
         return current_version(self.folder).exists()
 
     def batches(self) -> list[str]:
+        """The names of the batches that make up the current version."""
         folders = current_version(self.folder).names("batch=")
         return [unquote(name.removeprefix("batch=")) for name in folders]
 
@@ -83,6 +84,7 @@ class Table:
         return True
 
     def append(self, rows: DataFrame, batch: str | None = None) -> bool:
+        """Adds the rows unless a batch of this name is stored, and tells whether it did."""
         return self.write(rows, "append", batch)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -108,12 +110,14 @@ class StagedBatch:
         return other
 
     def append(self) -> None:
+        """Shows the rows beside those that the table holds."""
         if current_version(self._table_folder).exists():
             self.rows_folder.move_to(current_version(self._table_folder) / self._name)
         else:
             self.replace()
 
     def replace(self) -> None:
+        """Shows the rows instead of those that the table holds."""
         publish_version(self._table_folder, self._staging)
 
 
@@ -140,6 +144,7 @@ class KeyedTable:
         return cls(table, key, lambda rows: sum_per_key(rows, key))
 
     def read(self) -> DataFrame:
+        """The merged rows."""
         sizes = self._batch_sizes()
         if len(sizes) <= 1:
             return self.table.read()
@@ -171,16 +176,21 @@ class KeyedTable:
 
 
 class Warehouse:
-    """A folder of tables. Without a path it is a new one in the shared scratch folder."""
+    """A folder of tables. Without a path it is a new one in the shared scratch folder.
+
+    ``has_table``, ``read`` and ``write`` match those of a database, so a load can take either.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or scratch_path(spark, "warehouse"))
 
     def table(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> Table:
+        """A derived table, which need not exist yet."""
         return Table(self.folder / name, schema, partition_by)
 
     def table_of(self, table: TableSpec) -> Table:
+        """One of the five declared tables."""
         return self.table(table.name, table.schema)
 
     def has_table(self, name: str) -> bool:
