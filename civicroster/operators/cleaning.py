@@ -59,9 +59,13 @@ def mixed_values(table: TableSpec, supplied: ByName, load_time: datetime) -> dic
     The records have every column of the table as text, and ``supplied(name)`` tells row by row
     whether the record's file had it.
     """
-    values = {field.name: F.when(supplied(field.name), _cleaned(field)) for field in table.fields}
-    stamps = {f.name: values[f.name].otherwise(F.lit(load_time)) for f in table.fields if f.audit}
-    return values | stamps
+    return {
+        field.name: F.when(supplied(field.name), _cleaned(field)).otherwise(
+            F.lit(load_time if field.audit else None)
+        )
+        for field in table.fields
+        if field.has_rule
+    }
 
 
 def is_kept_mixed(table: TableSpec, supplied: ByName, text: ByName) -> Column:

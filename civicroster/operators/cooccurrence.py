@@ -1,6 +1,6 @@
 """Counts how often two items of a catalogue, such as technologies or customers, share a place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroster.functions.text import sorted_set
@@ -16,28 +16,50 @@ def shared_places(uses: DataFrame, item: str, at_least: int = 1) -> DataFrame:
     ``uses`` holds distinct, non-null pairs of ``place_id`` and ``item``. The result counts the
     places of each item (``entities_a``, ``entities_b``) and of both (``entities_both``).
 
-    There is no self-join. Items too rare to qualify are removed, places with equal sets of items
-    are counted as one set, and each task adds its sets into counts per pair before the shuffle.
-    The counts are bounded by the catalogue, not by the number of places, and a long set is cut
-    into strips so that several tasks share it.
+    If a pair needs several places, items too rare for that are left out. So is the largest place:
+    every such pair also shows elsewhere, and is then merely looked up in that place.
     """
-    sizes = count_rows(uses, [item], "entities").where(F.col("entities") >= at_least)
-    eligible = uses if at_least <= 1 else skew_join(uses, sizes.select(item), item, "left_semi")
-    sets = eligible.groupBy("place_id").agg(sorted_set(item).alias("items"))
+    looked_up = _is_largest_place(uses) if at_least > 1 else F.lit(False)
+    items = (
+        uses.groupBy(item)
+        .agg(F.count("*").alias("entities"), F.bool_or(looked_up).alias("in_largest"))
+        .where(F.col("entities") >= at_least)
+    )
+    if at_least > 1:
+        uses = skew_join(uses.where(~looked_up), items, item, "left_semi")
+
+    pairs = _pair_counts(uses, item)
+    for side in "ab":
+        of_side = items.toDF(f"item_{side}", f"entities_{side}", f"in_largest_{side}")
+        pairs = skew_join(pairs, of_side, f"item_{side}")
+    both = F.col("places") + (F.col("in_largest_a") & F.col("in_largest_b")).cast("int")
+    return pairs.where(both >= at_least).select(
+        "item_a", "item_b", "entities_a", "entities_b", both.alias("entities_both")
+    )
+
+
+def _is_largest_place(uses: DataFrame) -> Column:
+    largest = count_rows(uses, ["place_id"], "items").orderBy(F.desc("items")).take(1)
+    return F.col("place_id").isin([place.place_id for place in largest])
+
+
+def _pair_counts(uses: DataFrame, item: str) -> DataFrame:
+    """The number of ``places`` for each pair that occurs, without a self-join.
+
+    Places with equal sets of items are counted as one set, and a long set is cut into strips so
+    that several tasks share it. Each task adds its strips into counts per pair before the shuffle.
+    """
+    sets = uses.groupBy("place_id").agg(sorted_set(item).alias("items"))
     size = F.size("items")
     strips = count_rows(sets.where(size > 1), ["items"], "places").withColumn(
         "start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(ITEMS_PER_STRIP)))
     )
     in_strip = F.posexplode(F.slice("items", F.col("start"), ITEMS_PER_STRIP))
     after_it = F.explode(F.slice("items", F.col("start") + F.col("offset") + 1, size))
-    pairs = (
+    return (
         spread(strips, "items", "start")
         .select("*", in_strip.alias("offset", "item_a"))
         .select("item_a", after_it.alias("item_b"), "places")
         .groupBy("item_a", "item_b")
-        .agg(F.sum("places").alias("entities_both"))
-        .where(F.col("entities_both") >= at_least)
+        .agg(F.sum("places").alias("places"))
     )
-    for side in "ab":
-        pairs = pairs.join(sizes.toDF(f"item_{side}", f"entities_{side}"), f"item_{side}")
-    return pairs.select("item_a", "item_b", "entities_a", "entities_b", "entities_both")

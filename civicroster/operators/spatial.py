@@ -48,15 +48,18 @@ def pairs_within(points: DataFrame, same: Sequence[str], radius_km: float) -> Da
     """The points that agree in the ``same`` columns and lie at most ``radius_km`` apart.
 
     ``points`` has an ``id``, ``lat`` and ``long``. The result has ``id < other_id`` and their
-    ``distance_km``, once for each pair of their rows.
+    ``distance_km``, once for each pair of their rows. A point meets the ids in its cells before it
+    meets their rows, so the rows of one id are never compared with each other.
     """
     edge_km = 2 * (radius_km + TIE_KM)
     placed = _with_position(points)
     probes = placed.select(*same, "id", "lat", "long", _cells_around(edge_km).alias("cell"))
     others = placed.select(_as_other(*same, _cell(edge_km).alias("cell")))
+    cell = [*same, "cell"]
+    residents = others.select(*cell, "other_id").distinct()
+    meetings = salted_join(residents, probes, cell).where(F.col("id") < F.col("other_id"))
     return (
-        salted_join(others, probes, [*same, "cell"])
-        .where(F.col("id") < F.col("other_id"))
+        skew_join(meetings, others, [*cell, "other_id"])
         .select("id", "other_id", _distance().alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
     )

@@ -85,6 +85,11 @@ class Field:
     def is_text(self) -> bool:
         return isinstance(self.data_type, StringType)
 
+    @property
+    def has_rule(self) -> bool:
+        """Whether cleaning can change a delivered text."""
+        return self.rule is not as_text
+
 
 @dataclass(frozen=True)
 class RowFilter:

@@ -124,6 +124,15 @@ def test_pairs_are_counted_across_the_strips_of_a_long_set(spark):
     assert {(row.item_a, row.item_b): row.entities_both for row in found.collect()} == expected
 
 
+def test_the_pairs_of_one_huge_place_are_looked_up_instead_of_listed(spark):
+    """The huge place alone has five billion pairs."""
+    items = spark.range(100_000).toDF("item")
+    huge = items.where("item > 0").withColumn("place_id", F.lit(-1).cast("long"))
+    uses = huge.union(items.withColumn("place_id", F.floor(F.col("item") / 2)))
+    found = rows_of(shared_places(uses, "item", at_least=2))
+    assert found == [(item, item + 1, 2, 2, 2) for item in range(2, 100_000, 2)]
+
+
 def scattered(seed: int, count: int) -> list[tuple[str, float, float]]:
     """Points in a dense city, around the north pole and on both sides of the date line."""
     random, points = Random(seed), []
@@ -152,6 +161,12 @@ def test_pairs_within_a_radius(spark):
     assert [row[2] for row in found] == pytest.approx([distances[row[:2]] for row in found])
 
 
+def test_the_rows_of_one_id_are_not_compared_with_each_other(spark):
+    rows = spark.range(100_000).selectExpr("'hot' AS id", "40 + id / 1e8 AS lat", "-75d AS long")
+    neighbour = frame(spark, POINTS, [("next door", 40.0, -75.001)])
+    assert pairs_within(rows.union(neighbour), [], radius_km=2).count() == 100_000
+
+
 def test_nearest_sites_where_cells_must_be_cut(spark):
     points, sites = scattered(5, 200), scattered(6, 60)
     sites += [(f"0-twin-of-{name}", lat, long) for name, lat, long in sites[:10]]
