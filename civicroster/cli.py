@@ -78,7 +78,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
-    return load_arriving_files(spark, args.landing, warehouse, args.load_time)
+    return load_arriving_files(spark, args.landing, warehouse, load_time=None)
 
 
 def _search_title(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -169,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "load delivered CSV files into the five tables")
     load.add_argument("paths", nargs="+", help="files named <table>.csv, or folders of them")
     load.add_argument("--mode", choices=SAVE_MODES, default="append")
+    load.add_argument("--load-time", type=_instant, default=datetime.now(UTC))
     care = load.add_mutually_exclusive_group()
     care.add_argument("--on-violation", choices=ON_VIOLATION, help="uphold the constraints")
     care.add_argument("--delivery", help="store under this name, once; repeat it to resume")
@@ -194,8 +195,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("settings", nargs="*", metavar="name=value", help="the job's parameters")
     run.add_argument("--jdbc-url")
 
-    for loading in (load, watch):
-        loading.add_argument("--load-time", type=_instant, default=datetime.now(UTC))
     for on_tables in (load, title, contacts, customer):
         place = on_tables.add_mutually_exclusive_group(required=True)
         place.add_argument("--warehouse", help="the folder of the Parquet tables")

@@ -10,18 +10,29 @@ from pyspark.sql import functions as F
 # The quantifiers are possessive, so a long field needs neither backtracking nor stack.
 _FIELD_AND_COMMA = r'(?s)\G("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+),'
 
+# ``from_csv`` takes this character for a line end, and would carry what follows it over into the
+# next row. A carriage return, which no line contains, stands in for it during parsing.
+_LINE_END, _STAND_IN = "\uffff", "\r"
+
 
 def parse_record(line: Column, expected: Column, width: int) -> Column:
-    """A struct of the fields ``_0``, ``_1`` and so on, for a line of at most ``width`` fields.
+    """Parses a line that should have ``expected`` fields; read it with :func:`record_fields`.
 
-    Empty fields are null. Its last member, ``malformed``, is null if the line has the ``expected``
-    number of fields. Spark's parser needs a fixed schema, so the line is padded to that width.
+    Spark's parser needs a fixed schema, so lines are padded to the ``width`` of the widest layout.
     """
-    padded = F.concat(line, F.repeat(F.lit(","), width - expected))
+    shielded = F.replace(line, F.lit(_LINE_END), F.lit(_STAND_IN))
+    padded = F.concat(shielded, F.repeat(F.lit(","), width - expected))
     schema = "".join(f"_{index} string, " for index in range(width)) + "malformed string"
     return F.from_csv(padded, schema, {"columnNameOfCorruptRecord": "malformed"})
 
 
+def record_fields(record: Column, width: int) -> Column:
+    """A parsed record's fields, null where empty. The array is null if their number was wrong."""
+    stand_in, line_end = F.lit(_STAND_IN), F.lit(_LINE_END)
+    fields = [F.replace(record[f"_{index}"], stand_in, line_end) for index in range(width)]
+    return F.when(record["malformed"].isNull(), F.array(fields))
+
+
 def split_fields(line: Column) -> Column:
     """Any number of fields, as written and with their quotes. Slower than :func:`parse_record`."""
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

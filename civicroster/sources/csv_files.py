@@ -16,7 +16,7 @@ from functools import cache, cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicroster.functions.csv import parse_record, split_fields, unquoted
+from civicroster.functions.csv import parse_record, record_fields, split_fields, unquoted
 from civicroster.functions.text import is_blank, null_if_empty
 from civicroster.operators.cleaning import is_kept_mixed, mixed_values
 from civicroster.operators.frames import computed_once
@@ -126,8 +126,8 @@ class CsvFiles:
             self._with_headers()
             .where(F.col("table_name").isNotNull() & ~F.col("refused"))
             .withColumn("parsed", computed_once(parsed))
-            .withColumn("texts", computed_once(F.array([f"parsed._{n}" for n in range(width)])))
-            .withColumn("well_formed", F.col("parsed.malformed").isNull())
+            .withColumn("texts", computed_once(record_fields(F.col("parsed"), width)))
+            .withColumn("well_formed", F.col("texts").isNotNull())
         )
 
     def _with_headers(self) -> DataFrame:

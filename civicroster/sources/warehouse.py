@@ -61,7 +61,7 @@ class Table:
 
     def stage(self, rows: DataFrame, batch: str | None = None) -> "StagedBatch":
         """Writes the rows, matched to the table by column name, where no reader sees them yet."""
-        staged = StagedBatch(self.folder, _folder_name(uuid4().hex if batch is None else batch))
+        staged = StagedBatch(self, _folder_name(uuid4().hex if batch is None else batch))
         writer = conform(rows, self.schema).write
         writer.parquet(staged.rows_folder.path, partitionBy=self.partition_by or None)
         return staged
@@ -95,15 +95,20 @@ class Table:
 class StagedBatch:
     """Fully written rows that one rename makes visible."""
 
-    def __init__(self, table_folder: Folder, name: str):
-        self._table_folder = table_folder
+    def __init__(self, table: Table, name: str):
+        self._table = table
         self._name = name
-        self._staging = staging_folder(table_folder)
+        self._staging = staging_folder(table.folder)
         self.rows_folder = self._staging / name
 
+    def read(self) -> DataFrame:
+        """The rows, for as long as they are only staged."""
+        reader = self._table.spark.read.schema(self._table.schema)
+        return reader.parquet(literal_path(self.rows_folder.path))
+
     def hand_over(self, partition: str, table: Table) -> "StagedBatch":
         """Moves the rows of one partition out of this batch, into a batch of another table."""
-        other = StagedBatch(table.folder, self._name)
+        other = StagedBatch(table, self._name)
         rows = self.rows_folder / partition
         rows.create()
         rows.move_to(other.rows_folder)
@@ -111,14 +116,14 @@ class StagedBatch:
 
     def append(self) -> None:
         """Shows the rows beside those that the table holds."""
-        if current_version(self._table_folder).exists():
-            self.rows_folder.move_to(current_version(self._table_folder) / self._name)
+        if self._table.exists():
+            self.rows_folder.move_to(current_version(self._table.folder) / self._name)
         else:
             self.replace()
 
     def replace(self) -> None:
         """Shows the rows instead of those that the table holds."""
-        publish_version(self._table_folder, self._staging)
+        publish_version(self._table.folder, self._staging)
 
 
 class KeyedTable:
@@ -166,7 +171,10 @@ class KeyedTable:
             self.table.append(self.combine(rows), batch)
 
     def compact(self) -> None:
-        """Rewrites the table in its merged form, for readers that open the files directly."""
+        """Rewrites the table in its merged form, for readers that open the files directly.
+
+        This forgets the batch names, so a stream that feeds the table must have ended cleanly.
+        """
         if len(self.table.batches()) > 1:
             self.table.replace(self.read())
 

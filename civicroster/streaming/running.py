@@ -1,4 +1,4 @@
-"""Reads feeds as streams and runs streams to their current end."""
+"""Reads feeds as streams, and runs streams to their current end or until they are stopped."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,6 +13,8 @@ from civicroster.sources.warehouse import KeyedTable, Warehouse
 from civicroster.tables import CONTACT_SYNC_STATUS, CONTACTS, TECHSTACKS
 
 FILES_PER_BATCH = 1000
+# With an interval such as "1 minute" in this setting, a stream runs until it is stopped.
+INTERVAL_SETTING = "spark.civicroster.stream.interval"
 
 # For each streamed feed: the table whose rules clean it, and its columns as delivered.
 _FEEDS = {
@@ -60,12 +62,14 @@ def run_to_end(
     name: str,
     store: Callable[[DataFrame, str], None],
 ) -> None:
-    """Passes each waiting micro-batch to ``store``, with a name that a replay repeats."""
+    """Passes each micro-batch to ``store``, with a name that a replay repeats."""
+    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, number: store(rows, f"{name}-{number}"))
         .option("checkpointLocation", warehouse.checkpoint_path(name))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:

@@ -12,7 +12,7 @@ from tests.builders import FEED_COLUMNS, utc
 _MISSING = [None, "", "  "]
 _LONG = "é" * 256
 # The last two sort one way by code point and the other way in UTF-16.
-_ODD_IDS = [None, "", " 7", "007", "7", "o'x", _LONG, "～", "\U0001f600"]
+_ODD_IDS = [None, "", " 7", "007", "7", "o'x", _LONG, "\uffff", "\U0001f600"]
 
 _PLACE_IDS = [*(f"P{n}" for n in range(40)), "p1", *_ODD_IDS, *["P0"] * 25]
 _CONTACT_IDS = [*map(str, range(10, 160)), *_ODD_IDS, *["10"] * 80]

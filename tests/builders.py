@@ -58,10 +58,12 @@ def write_feeds(folder: Path, **rows: Iterable[Mapping]) -> str:
 
 
 def add_to_feed(folder: Path | str, feed: str, rows: Iterable[Mapping]) -> None:
-    """Lets a further file arrive in a feed's folder."""
+    """Lets a further file arrive, whole, in a feed's folder."""
     files = Path(folder) / f"{feed}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(feed_table(feed, rows), files / f"{len(list(files.iterdir()))}.parquet")
+    name = f"{len(list(files.iterdir()))}.parquet"
+    pq.write_table(feed_table(feed, rows), files / f"_{name}")
+    (files / f"_{name}").rename(files / name)
 
 
 def write_files(folder: Path, files: Mapping[str, str]) -> str:

@@ -46,7 +46,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         tmp_path,
         {
             "plain/techstacks.csv": TECHNOLOGIES,
-            "from windows+/techstacks.csv": "﻿place_id,name,tech_id\r\n007, Desk ,6\r\n",
+            "from windows+/techstacks.csv": "\ufeffplace_id,name,tech_id\r\n007, Desk ,6\r\n",
             "nameless/techstacks.csv": "\n  \ntech_id\n7\n\n",
             "parts/techstacks.csv/0": "tech_id,name\n8,A\n",
             "parts/techstacks.csv/1": "name,tech_id\nB,9\n",

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civicroster.functions.contact import is_well_formed_address, normalized_email, normalized_phone
-from civicroster.functions.csv import parse_record, split_fields, unquoted
+from civicroster.functions.csv import parse_record, record_fields, split_fields, unquoted
 from civicroster.functions.numbers import to_int, to_long, to_number
 from civicroster.functions.text import contains_keyword, empty_if_null, trimmed, words
 from civicroster.functions.times import javascript_instant, shifted, to_instant, utc_day
@@ -97,8 +97,11 @@ def test_a_very_long_quoted_field_is_split(spark):
     assert evaluate(spark, parsed_fields, [line]) == [["a", 'x",' * 50_000, ""]]
 
 
+_FIELDS = st.text(' a,"\\é#\t\uffff', max_size=5)
+
+
 @few_large_examples
-@given(st.lists(st.lists(st.text(' a,"\\é', max_size=5), min_size=1, max_size=5), min_size=30))
+@given(st.lists(st.lists(_FIELDS, min_size=1, max_size=5), min_size=30))
 def test_written_csv_lines_split_back(spark, records):
     def written(field: str) -> str:
         escaped = field.replace("\\", "\\\\").replace('"', '\\"')
@@ -107,11 +110,13 @@ def test_written_csv_lines_split_back(spark, records):
     lines = [",".join(map(written, record)) for record in records]
     assert evaluate(spark, parsed_fields, lines) == records
 
-    of_three = evaluate(spark, lambda line: parse_record(line, F.lit(3), width=5), lines)
-    for record, parsed in zip(records, of_three, strict=True):
-        *fields, malformed = parsed.values()
-        assert (malformed is None) == (len(record) == 3)
-        assert malformed or fields == [*(field or None for field in record), None, None]
+    def three_fields(line):
+        return record_fields(parse_record(line, expected=F.lit(3), width=4), width=4)
+
+    assert evaluate(spark, three_fields, lines) == [
+        [field or None for field in [*record, ""]] if len(record) == 3 else None
+        for record in records
+    ]
 
 
 _ZONES = st.integers(-14 * 60, 14 * 60).map(lambda minutes: timezone(timedelta(minutes=minutes)))

@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicroster.expected import expected_sql
 from civicroster.plans.loading.deliveries import load_and_search, load_deliveries
@@ -110,6 +111,16 @@ def test_quarantine_loses_no_row_and_leaves_sound_tables(spark, awkward_dir, war
     store_if_sound({table: warehouse.read(table) for table in TABLES}, Warehouse(spark))
 
 
+@pytest.mark.parametrize("store", [store_if_sound, store_sound_rows])
+def test_a_checked_load_shows_nothing_if_one_write_fails(spark, feeds_with, warehouse, store):
+    delivery = Feeds(spark, feeds_with(**SOUND_FEEDS)).all_cleaned()
+    unwritable = F.raise_error("made-up failure").cast("timestamp")
+    delivery[CONTACTS] = delivery[CONTACTS].withColumn("updated_at", unwritable)
+    with pytest.raises(Exception, match="made-up failure"):
+        store(delivery, warehouse)
+    assert not any(warehouse.has_table(table.name) for table in TABLES)
+
+
 def test_a_stopped_load_resumes_without_rewriting_finished_tables(spark, feeds_with, warehouse):
     delivery = Feeds(spark, feeds_with(**SOUND_FEEDS)).all_cleaned()
     with pytest.raises(LoadStopped, match="stopped at contacts"):

@@ -1,5 +1,7 @@
 """The searches on a handful of made-up rows whose answers are worked out by hand."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,15 @@ def test_title_search(spark, towns):
     assert search_entities_by_title(spark, towns, "%").isEmpty()
 
 
+def test_title_search_reads_only_the_columns_that_it_needs(spark, towns):
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(search_entities_by_title(spark, towns)))
+    assert sorted(scan.replace(":string", "") for scan in scans) == [
+        "name,place_id",
+        "place_id,emails,phone,title",
+        "place_id,state_abbr,pop_estimate_2022,display_name",
+    ]
+
+
 def test_title_search_is_sorted_across_partitions(spark):
     with settings(spark, AS_IF_LARGE):
         found = search_entities_by_title(spark, sample_feeds("sf0.01")).collect()

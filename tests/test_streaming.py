@@ -1,6 +1,8 @@
 """Batch boundaries, arrival order, crashes and restarts must not change a stream's result."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,10 +15,13 @@ from civicroster.plans.loading.guarded import quarantine_of
 from civicroster.sources.warehouse import Table
 from civicroster.streaming.contacts import stream_contact_upserts
 from civicroster.streaming.deliveries import load_arriving_files
+from civicroster.streaming.running import INTERVAL_SETTING
+from civicroster.streaming.technologies import stream_entity_technologies
 from civicroster.tables import CONTACTS, PLACES, TABLES, TECHSTACKS
 from tests.awkward import awkward_feeds
 from tests.builders import add_to_feed, write_files
 from tests.compare import assert_matches_sql, rows_of
+from tests.session import settings
 
 STREAMED_FEEDS = {
     "stream_contact_upserts": ["contact_updates"],
@@ -106,3 +111,19 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, warehouse):
     ]
     assert rows_of(warehouse.read(PLACES).select("place_id")) == [("P1",), ("P1",), ("P2",)]
     assert warehouse.read(TECHSTACKS).count() == 1
+
+
+def test_with_an_interval_a_stream_waits_for_more(spark, feeds_with, tmp_path):
+    data_dir = feeds_with(techstacks=[{"place_id": "P1", "name": "Maps"}])
+    with settings(spark, {INTERVAL_SETTING: "1 second"}), ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_entity_technologies, spark, data_dir, str(tmp_path))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_to_feed(data_dir, "techstacks", [{"place_id": "P1", "name": "Accela"}])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result()) == [("P1", "Accela, Maps", 2)]
