@@ -5,8 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicroster.operators.frames import cached
-from civicroster.sources.scratch import scratch_path
+from civicroster.sources.scratch import materialize, scratch_path
 
 MAX_ITERATIONS = 40
 TOLERANCE = 1e-4
@@ -21,20 +20,21 @@ def with_probability(rows: DataFrame, examples: DataFrame, name: str, penalty: f
     every row gets the smoothed share of positive examples.
     """
     label = F.col("label").cast("double").alias("label")
-    with cached(examples.select("features", "weight", label)) as training:
-        weights = dict(training.groupBy("label").sum("weight").collect())
-        total = sum(weights.values())
-        if len(weights) < 2:
-            return rows.withColumn(name, F.lit((weights.get(1.0, 0) + 1) / (total + 2)))
-        learner = LogisticRegression(
-            weightCol="weight",
-            regParam=penalty / total,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        path = scratch_path(rows.sparkSession, "model")
-        learner.fit(training).save(path)
+    training = materialize(examples.select("features", "weight", label), "examples")
+    weights = dict(training.groupBy("label").sum("weight").collect())
+    total = sum(weights.values())
+    if len(weights) < 2:
+        return rows.withColumn(name, F.lit((weights.get(1.0, 0) + 1) / (total + 2)))
+
+    learner = LogisticRegression(
+        weightCol="weight",
+        regParam=penalty / total,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    )
+    path = scratch_path(rows.sparkSession, "model")
+    learner.fit(training).save(path)
     # A fresh model holds the session through its training summary, and Spark 4.1 cannot send a
     # session that has observed metrics to the executors. A loaded model has no summary.
     scored = LogisticRegressionModel.load(path).transform(rows)

@@ -2,6 +2,6 @@
 
 A job works through whatever has arrived, stores its progress beside its tables and stops; run it
 again with the same ``target`` to continue. Every micro-batch is written under its own name, so one
-that is replayed after a failure is stored once. Rows count however late they are, which is why no
-job sets a watermark: each keeps one row of state per key of its result instead.
+that is replayed after a failure is stored once. Rows count however late they are, so no job sets a
+watermark, and its state grows with the distinct keys that it has seen.
 """
