@@ -8,10 +8,11 @@ import numpy as np
 
 _TOLERANCE = 1e-7
 
+# Patterns of so few items are offered beside the best ones, because they make for longer steps.
+_SHORT_PATTERNS = 4
 
-def plan_bins(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int
-) -> list[tuple[np.ndarray, int]]:
+
+def plan_bins(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Patterns with their numbers of bins, which together hold the demand exactly.
 
     The linear program's solution is rounded down. That leaves less than one bin's items for each
@@ -35,65 +36,86 @@ def plan_bins(
 
 
 def solve_relaxation(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-4
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-5
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and fractional bins of each, within ``gap`` of the fewest possible.
 
     The simplex method keeps one pattern per size. Its dual prices go to a knapsack, which finds
     patterns worth more than the one bin that they cost, or proves that there are none.
     """
-    patterns = np.diag(capacity // sizes)
     # Slightly uneven demands rule out ties between pivots, and with them cycling.
     wanted = demand + np.random.default_rng(0).uniform(1e-4, 1e-3, len(sizes))
-    least = wanted @ sizes / capacity
-    while True:
-        inverse = np.linalg.inv(patterns.T)
-        bins, prices = np.maximum(inverse @ wanted, 0), inverse.sum(axis=0)
-        offers = _best_patterns(sizes, prices, capacity).astype(float)
-        before = bins.sum()
-        least = max(least, before / (offers @ prices).max())
-        if before <= least * (1 + gap):
-            break
-        for _ in sizes:
-            worth = offers @ inverse.sum(axis=0)
+    basis = _Basis(sizes, wanted, capacity)
+    least, before = wanted @ sizes / capacity, np.inf
+    while least * (1 + gap) < basis.bins.sum() < before:
+        before = basis.bins.sum()
+        offers = _best_patterns(sizes, basis.prices(), capacity)
+        offer, item = np.nonzero(offers)
+        for step in range(len(sizes)):
+            worth = np.bincount(offer, offers[offer, item] * basis.prices()[item])
+            if step == 0:
+                least = max(least, before / worth.max())
             if worth.max() <= 1 + _TOLERANCE:
                 break
-            entering = offers[worth.argmax()]
-            patterns[_pivot(inverse, bins, entering)] = entering
-        if bins.sum() >= before:
-            break
-    return patterns, np.maximum(np.linalg.solve(patterns.T, demand), 0)
+            basis.enter(offers[worth.argmax()])
+    return basis.patterns, np.maximum((basis.inverse * demand).sum(axis=1), 0)
+
 
+class _Basis:
+    """One pattern per size, the bins of each that meet the demand, and their matrix's inverse."""
 
-def _pivot(inverse: np.ndarray, bins: np.ndarray, entering: np.ndarray) -> int:
-    """Updates the inverse and the bins for an entering pattern, and returns whose place it takes."""
-    direction = inverse @ entering
-    shrinking = np.flatnonzero(direction > _TOLERANCE)
-    leaving = shrinking[(bins[shrinking] / direction[shrinking]).argmin()]
-    row, step = inverse[leaving] / direction[leaving], bins[leaving] / direction[leaving]
-    inverse -= np.outer(direction, row)
-    bins -= direction * step
-    inverse[leaving], bins[leaving] = row, step
-    return leaving
+    def __init__(self, sizes: np.ndarray, demand: np.ndarray, capacity: int):
+        """Starts from packing largest first, using each pattern until one of its sizes runs out."""
+        self.patterns = np.eye(len(sizes), dtype=np.int64)
+        self.inverse, self.bins = np.eye(len(sizes)), demand.copy()
+        unpacked = np.ones(len(sizes), bool)
+        for _ in sizes:
+            unpacked[self.enter(_largest_first(sizes, unpacked * capacity, capacity))] = False
+
+    def prices(self) -> np.ndarray:
+        return self.inverse.sum(axis=0)
+
+    def enter(self, pattern: np.ndarray) -> int:
+        """Uses the pattern as often as possible, and returns whose place it takes."""
+        items = np.flatnonzero(pattern)
+        direction = (self.inverse[:, items] * pattern[items]).sum(axis=1)
+        shrinking = np.flatnonzero(direction > _TOLERANCE)
+        leaving = shrinking[(self.bins[shrinking] / direction[shrinking]).argmin()]
+        row = self.inverse[leaving] / direction[leaving]
+        bins = self.bins[leaving] / direction[leaving]
+        changed = np.flatnonzero(direction)
+        self.inverse[changed] -= direction[changed, None] * row
+        self.bins = np.maximum(self.bins - direction * bins, 0)
+        self.patterns[leaving], self.inverse[leaving], self.bins[leaving] = pattern, row, bins
+        return leaving
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the most valuable pattern that holds it, from one unbounded knapsack table."""
-    worth = np.zeros(capacity + 1)
-    filling = np.zeros((capacity + 1, len(sizes)), np.int64)
-    for room in range(sizes.min(), capacity + 1):
-        fitting = np.flatnonzero(sizes <= room)
-        options = prices[fitting] + worth[room - sizes[fitting]]
-        if options.max() > 0:
-            item = fitting[options.argmax()]
-            worth[room], filling[room] = options.max(), filling[room - sizes[item]]
-            filling[room, item] += 1
-    return filling[capacity - sizes] + np.eye(len(sizes), dtype=np.int64)
+    """For each size, the most valuable pattern that holds it, and the best ones of few items.
+
+    The knapsack table has the best filling of every room. Each sweep allows one more item.
+    """
+    rooms, single = np.arange(capacity + 1), np.eye(len(sizes), dtype=np.int32)
+    rest = rooms[:, None] - sizes
+    gain, rest = np.where(rest >= 0, prices, -np.inf), np.maximum(rest, 0)
+    worth, filling, offers = np.zeros(len(rooms)), np.zeros(gain.shape, np.int32), []
+    while True:
+        options = gain[rooms] + worth[rest[rooms]]
+        items, best = options.argmax(axis=1), options.max(axis=1)
+        better = best > worth[rooms] + _TOLERANCE / capacity
+        if not better.any():
+            return np.concatenate([*offers, filling[capacity - sizes] + single])
+        rooms, items = rooms[better], items[better]
+        worth[rooms], filling[rooms] = best[better], filling[rest[rooms, items]] + single[items]
+        if len(offers) + 1 < _SHORT_PATTERNS:
+            offers.append(filling[capacity - sizes] + single)
+        rooms = np.arange(rooms[0], capacity + 1)
 
 
 def _largest_first(sizes: np.ndarray, available: np.ndarray, room: int) -> np.ndarray:
-    pattern = np.zeros_like(available)
-    for item in sorted(np.flatnonzero(available), key=lambda item: -sizes[item]):
+    pattern = np.zeros(len(sizes), np.int64)
+    while len(fitting := np.flatnonzero((pattern < available) & (sizes <= room))):
+        item = fitting[sizes[fitting].argmax()]
         pattern[item] = min(available[item], room // sizes[item])
         room -= pattern[item] * sizes[item]
     return pattern

@@ -5,11 +5,18 @@ The folder holds ``documents.parquet`` (``doc_id``, ``text``) and, where needed,
 counts and digests in place of bulky texts and ids, so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicroster.llm.decontamination import contamination
+from civicroster.llm.language_model import fit_language_model, score_documents
+from civicroster.llm.near_duplicates import similarity_groups
 from civicroster.llm.packing import cut_documents, place_pieces
+from civicroster.llm.pii.candidates import STRICT
+from civicroster.llm.pii.redaction import with_personal_spans
 from civicroster.llm.quality import with_quality
+from civicroster.llm.repeated_passages import remove_repeated_passages
+from civicroster.llm.site_templates import main_texts
 from civicroster.llm.token_store import TokenStore
 from civicroster.llm.tokens import vocabulary_file
 from civicroster.sources.folders import literal_path
@@ -28,6 +35,69 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *(f"quality.{name}" for name in shown))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, how many, and how close the closest is."""
+    return contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, its group of near copies and its number of links."""
+    return similarity_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses as repeats, and the SHA-256 of the words that it keeps."""
+    trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    spaced = F.trim(F.regexp_replace("text", r"[\t-\r]\s*| \s+", " "))
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Scores all documents. A seventh, chosen by id, is held out of training; null ids are not."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    vocabulary = vocabulary_file("piece_bpe_32k.model", tokenizer_dir)
+    model = fit_language_model(docs.where(~held_out), vocabulary)
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    texts = main_texts(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_blocks")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's strict spans, counted by kind and as a digest, and all its spans as text."""
+
+    def listed(spans: str) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
+
+    def count(kind: str) -> Column:
+        own = F.filter("strict", lambda span: span.kind == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    found = with_personal_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("strict", F.filter("spans", lambda span: span.strict)).select(
+        "doc_id",
+        *(count(generator.kind) for generator in STRICT),
+        F.sha2(listed("strict"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def stored_token_digests(
     spark: SparkSession, data_dir: str, target: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

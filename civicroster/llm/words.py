@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 from civicroster.llm.arrays import (
     LOW_BYTES,
+    binaries,
     bounded_spans,
     eight_bytes_at,
     flat_bytes,
@@ -53,6 +54,12 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def array(self) -> pa.Array:
+        """All words as strings."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words_and_gaps = binaries(np.frombuffer(self.data, np.uint8), edges)
+        return words_and_gaps.take(2 * np.arange(len(self))).view(pa.string())
+
     def spelled(self, start: int, stop: int) -> list[bytes]:
         spans = zip(self.starts[start:stop].tolist(), self.ends[start:stop].tolist(), strict=True)
         return [self.data[begin:end] for begin, end in spans]
