@@ -26,7 +26,9 @@ class _Columns(NamedTuple):
 
     @classmethod
     def of(cls, block: pa.Table) -> "_Columns":
-        column, weight = (pc.list_flatten(block[name]).to_numpy() for name in ("columns", "weights"))
+        column, weight = (
+            pc.list_flatten(block[name]).to_numpy() for name in ("columns", "weights")
+        )
         order = np.argsort(column)
         starts, heights = runs(column[order])
         rows = owners(pc.list_value_length(block["columns"]).to_numpy())[order]

@@ -94,7 +94,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFram
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows, with all their columns, for which :func:`benchmark_matches` finds nothing."""
     found = benchmark_matches(docs, benchmark, **settings).select("text_hash").distinct()
-    hashed = docs.select(F.struct("*").alias("doc"), F.xxhash64(or_empty("text")).alias("text_hash"))
+    hashed = docs.select(
+        F.struct("*").alias("doc"), F.xxhash64(or_empty("text")).alias("text_hash")
+    )
     return skew_join(hashed, settle(found, "leaks"), "text_hash", "anti").select("doc.*")
 
 

@@ -75,7 +75,9 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text number and shingle hash. A short text is one shingle."""
     words = Words(pc.ascii_lower(texts))
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    hashes, text = mix(words.window_hashes(width)[ranges(words.offsets[:-1], counts)]), owners(counts)
+    hashes, text = mix(
+        words.window_hashes(width)[ranges(words.offsets[:-1], counts)]
+    ), owners(counts)
     for own in np.split(hashes, offsets_of(counts)[1:-1]):
         own.sort()
     distinct, _ = runs(text, hashes)
@@ -89,7 +91,9 @@ def _census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         hashes.sort()
         starts, counts = runs(hashes)
         often = counts >= 3
-        found = pa.StructArray.from_arrays([hashes[starts[often]], counts[often]], ["shingle", "count"])
+        found = pa.StructArray.from_arrays(
+            [hashes[starts[often]], counts[often]], ["shingle", "count"]
+        )
         yield pa.record_batch(
             {
                 "row": batch["row"],

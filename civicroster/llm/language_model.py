@@ -123,7 +123,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [END], "count": [len(batch)]})
 
 
-def _expected_uses(pieces: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expected_uses(
+    pieces: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(len(pieces.value.log_probs))
     for batch in batches:
         uses += pieces.value.expected_uses(batch["word"], batch["count"].to_numpy())

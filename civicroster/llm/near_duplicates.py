@@ -56,7 +56,9 @@ def drop_near_duplicates(
     """
     keyed = _keyed(docs)
     firsts = _grouped(keyed, width, percent).where("row = first_row").select("row")
-    return keyed.join(settle(firsts, "firsts"), "row", "semi").dropDuplicates(["row"]).select("doc.*")
+    return keyed.join(
+        settle(firsts, "firsts"), "row", "semi"
+    ).dropDuplicates(["row"]).select("doc.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -124,7 +126,9 @@ def _twin_classes(matrix: DataFrame, percent: int) -> DataFrame:
 def _multiply(matrix: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Per tile and linked ``class``: its ``links`` there, and a class that it is ``linked_to``."""
     operands = skew_join(
-        _routes(_blocks(matrix, classes), percent), matrix.select("row", "columns", "weights"), "row"
+        _routes(
+            _blocks(matrix, classes), percent
+        ), matrix.select("row", "columns", "weights"), "row"
     )
     tiles = spread(operands, "first", "second").groupBy("first", "second")
     return tiles.applyInArrow(
@@ -153,7 +157,11 @@ def _routes(blocks: DataFrame, percent: int) -> DataFrame:
     holders = (
         blocks.select("block", "row", "size", F.explode("rare").alias("column"))
         .groupBy("column", "block")
-        .agg(F.min("size").alias("min"), F.max("size").alias("max"), F.collect_list("row").alias("rows"))
+        .agg(
+            F.min("size").alias("min"),
+            F.max("size").alias("max"),
+            F.collect_list("row").alias("rows"),
+        )
     )
     others = holders.drop("rows").toDF("column", "other", "other_min", "other_max")
     visits = (
@@ -172,7 +180,9 @@ def _routes(blocks: DataFrame, percent: int) -> DataFrame:
 def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
     row, size, copies = (tile[name].to_numpy() for name in ("row", "size", "copies"))
     left, right = (
-        np.flatnonzero(pc.equal(tile["block"], tile[side]).to_numpy()) for side in ("first", "second")
+        np.flatnonzero(
+            pc.equal(tile["block"], tile[side]).to_numpy()
+        ) for side in ("first", "second")
     )
     overlap = overlaps(tile.take(left), tile.take(right))
     linked = (100 + percent) * overlap >= percent * (size[left, None] + size[right])

@@ -107,7 +107,7 @@ def place_pieces(
 def assemble_sequences(
     placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0
 ) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, padded to ``capacity``, and its pieces' ``lengths``."""
+    """Each ``sequence_id`` with its padded ``ids`` and its pieces' ``lengths``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padded = F.rpad(joined, capacity * TOKEN.itemsize, F.lit(np.array(pad_id, TOKEN).tobytes()))

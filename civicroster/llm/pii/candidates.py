@@ -29,7 +29,9 @@ KINDS = {
         r"\+.{9,}|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4}",
         r"phone|\bt[eé]l|call|mobil|\bcell|fax|m[oó]vil",
     ),
-    "account": Kind(r"[A-Z]{2}\d\d(?: \w{4}){3,7}(?: \w{1,3})?", "iban|account|konto|compte|cuenta"),
+    "account": Kind(
+        r"[A-Z]{2}\d\d(?: \w{4}){3,7}(?: \w{1,3})?", "iban|account|konto|compte|cuenta"
+    ),
     "national_id": Kind(r"\d{3}-\d\d-\d{4}", r"\bssn|social security|tax id|passport"),
     "secret": Kind(r"(?:sk[_-]|gh[pos]_|xox[bp]-|AKIA).+", r"token|secret|key|passw|bearer"),
 }
@@ -70,22 +72,29 @@ _LOCAL, _WIDE_LOCAL = "[A-Za-z0-9._%+-]", r"[\p{L}\p{N}._%+-]"
 
 # What these accept is personal data beyond doubt.
 STRICT = (
-    Generator("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
+    Generator(
+        "email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"
+    ),
     Generator(
         "ip",
         r"\d(?<!\d\d)\d*+(?:\.\d++){3}",
         accepts=lambda value: value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
     ),
     Generator("card", r"\d(?:[ -]?\d)++", accepts=_is_card),
-    Generator("phone", r"\+\d[ ().\d-]+\d", "+", lambda value: F.length(_digits(value)).between(9, 15)),
+    Generator(
+        "phone", r"\+\d[ ().\d-]+\d", "+", lambda value: F.length(_digits(value)).between(9, 15)
+    ),
 )
 
 # These aim to miss nothing, and leave it to the trees to reject dates, order numbers and the like.
 LOOSE = (
-    Generator("email", rf"(?<!{_WIDE_LOCAL}){_WIDE_LOCAL}++ ?@ ?[\p{{L}}\d-]++(?:\.[\p{{L}}\d-]++)*+", "@"),
+    Generator(
+        "email", rf"(?<!{_WIDE_LOCAL}){_WIDE_LOCAL}++ ?@ ?[\p{{L}}\d-]++(?:\.[\p{{L}}\d-]++)*+", "@"
+    ),
     Generator(
         "email",
-        rf"(?<!{_LOCAL}){_LOCAL}++(?: at | ?[\[(]at[\])] ?)[\w-]++(?:(?: dot | ?[\[(]dot[\])] ?)[\w-]++)++",
+        rf"(?<!{_LOCAL}){_LOCAL}++(?: at | ?[\[(]at[\])] ?)[\w-]++"
+        r"(?:(?: dot | ?[\[(]dot[\])] ?)[\w-]++)++",
         "dot",
     ),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?!\w)", ":"),

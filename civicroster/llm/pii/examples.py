@@ -23,7 +23,9 @@ _ALPHABETS = {
 _EVIDENT = {
     "email": ("~~é~.~~~@~~~~~.~~", "~~~~##@~~~~.~~~.com", "~~~~ [at] ~~~~~ [dot] org"),
     "ip": ("2%%%:%%%:%%%%:%:%%:%%%%:%%%:%%%%", "fe80::%%%%:%%%:%%%%"),
-    "phone": ("(###) ###-####", "###-###-####", "1.###.###.####", "0# ## ## ## ##", "+##/###/######"),
+    "phone": (
+        "(###) ###-####", "###-###-####", "1.###.###.####", "0# ## ## ## ##", "+##/###/######"
+    ),
     "account": ("^^## #### #### #### #### ##", "^^## ^^^^ #### #### ####"),
     "national_id": ("###-##-####",),
     "secret": ("sk-#" + "*" * 31, "ghp_#" + "*" * 35, "AKIA^^#^^^^#^^^^^^^^"),
@@ -37,7 +39,9 @@ _AMBIGUOUS = {
     "phone": ("#" * 10, "### ####", "0### ######", "### ### ####"),
     "account": ("^^" + "#" * 20, "^^##^^^^" + "#" * 10),
     "national_id": ("#" * 9, "### ## ####"),
-    "secret": ("#" + "%" * 31, "#" + "%" * 39, "#" + "%" * 63, "#" + "*" * 19, "#" + "*" * 42 + "="),
+    "secret": (
+        "#" + "%" * 31, "#" + "%" * 39, "#" + "%" * 63, "#" + "*" * 19, "#" + "*" * 42 + "="
+    ),
 }
 
 _HARMLESS = (
@@ -84,7 +88,9 @@ def made_up_examples(spark: SparkSession, copies: int = 6) -> DataFrame:
         return F.array_join(F.transform(marks, character), "")
 
     kind = F.split("template", "\t")[3].alias("kind")
-    parts = rows.select(filled(0).alias("before"), filled(1).alias("value"), filled(2).alias("after"), kind)
+    parts = rows.select(
+        filled(0).alias("before"), filled(1).alias("value"), filled(2).alias("after"), kind
+    )
     start = F.length("before")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     spans = F.filter(F.array(span), lambda own: own["kind"] != "")
@@ -92,7 +98,7 @@ def made_up_examples(spark: SparkSession, copies: int = 6) -> DataFrame:
 
 
 def _templates() -> Iterator[tuple[str, str, str, str]]:
-    """What stands before, the form, what stands after, and the kind if the form is personal there."""
+    """What stands before, the form, what stands after, and the kind if it is personal there."""
     cases = [(_HARMLESS, _NEUTRAL + _IMPERSONAL, "")]
     for kind, announced in _ANNOUNCEMENTS.items():
         evident, ambiguous = _EVIDENT.get(kind, ()), _AMBIGUOUS[kind]

@@ -53,13 +53,17 @@ def fit_span_model(
     if sample.select("held_out", "label").distinct().count() < 4:
         raise ValueError("there are too few right and wrong candidates to learn from")
 
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=1)
+    boosting = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=1
+    )
     fitted = boosting.fit(sample.where("NOT held_out").withColumn("features", array_to_vector("f")))
     score = " + ".join(
         f"{weight}D * {_as_sql(iter(tree.toDebugString.splitlines()[1:]))}"
         for tree, weight in zip(fitted.trees, fitted.treeWeights, strict=True)
     )
-    scored = sample.where("held_out").withColumn("features", array_to_vector(F.array(F.expr(score))))
+    scored = sample.where("held_out").withColumn(
+        "features", array_to_vector(F.array(F.expr(score)))
+    )
     curve = LogisticRegression(regParam=1e-3, tol=1e-4).fit(scored)
     return SpanModel(f"{curve.coefficients[0]}D * ({score}) + {curve.intercept}D")
 

@@ -40,8 +40,12 @@ def with_personal_spans(
     model, text = model or starter_model(docs.sparkSession), F.col("text")
     needed = F.create_map(*(F.lit(part) for pair in thresholds.items() for part in pair))
     strict = F.transform(proposals(text, STRICT), lambda match: _span(match, True, F.lit(1.0)))
-    judged = F.zip_with("loose", model.probabilities("described"), lambda own, p: _span(own, False, p))
-    likely = F.filter(judged, lambda span: span["probability"] >= F.try_element_at(needed, span["kind"]))
+    judged = F.zip_with(
+        "loose", model.probabilities("described"), lambda own, p: _span(own, False, p)
+    )
+    likely = F.filter(
+        judged, lambda span: span["probability"] >= F.try_element_at(needed, span["kind"])
+    )
     rows = (
         docs.select(F.struct("*").alias("doc"), or_empty("text"))
         .withColumn("loose", proposals(text, LOOSE))
@@ -81,7 +85,9 @@ def _uncovered(spans: Column) -> Column:
     def reaching_out(ordered: Column) -> Column:
         return let(
             running(ordered["end"], F.greatest),
-            lambda reached: F.filter(ordered, lambda span, i: span.strict | (span.end > reached[i])),
+            lambda reached: F.filter(
+                ordered, lambda span, i: span.strict | (span.end > reached[i])
+            ),
         )
 
     kept = let(F.sort_array(F.transform(spans, widest_first))["span"], reaching_out)

@@ -69,7 +69,9 @@ def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]
     def cut(wide: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
             # The decoder drops one byte order mark, so a text's own must not come first.
-            marked = F.concat(F.unhex(F.lit("0000FEFF")), wide.substr(4 * start + 1, 4 * (end - start)))
+            marked = F.concat(
+                F.unhex(F.lit("0000FEFF")), wide.substr(4 * start + 1, 4 * (end - start))
+            )
             return F.decode(marked, "UTF-32")
 
         def join(reached: Column) -> Column:

@@ -36,8 +36,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, how many, and how close the closest is."""
-    return contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    """Whether each document holds benchmark items, how many, and how close the closest is."""
+    return contamination(
+        *(read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,9 @@ def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses as repeats, and the SHA-256 of the words that it keeps."""
     trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     spaced = F.trim(F.regexp_replace("text", r"[\t-\r]\s*| \s+", " "))
-    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    return trimmed.select(
+        "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256")
+    )
 
 
 def language_model_scores(
@@ -111,7 +115,9 @@ def stored_token_digests(
     return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 

@@ -54,7 +54,9 @@ def main_texts(
 
     read = F.arrow_udf(outlines, schema)(or_empty("html")).alias("outline")
     host = F.nullif(host_of(or_empty("url")), F.lit("")).alias("host")
-    outlined = pages.select("page_id", "url", host, read).select("page_id", "url", "host", "outline.*")
+    outlined = pages.select("page_id", "url", host, read).select(
+        "page_id", "url", "host", "outline.*"
+    )
     outlined = settle(outlined, "outlines")
 
     def is_template(subtree: Column) -> Column:
@@ -65,7 +67,9 @@ def main_texts(
     deleted = F.flatten(F.transform(recurring, lambda own: F.sequence(own["first"], own["last"])))
     kept = F.transform(F.array_except("content", "deleted"), lambda block: F.col("blocks")[block])
     return (
-        skew_join(outlined, settle(_templates(outlined, around, within), "templates"), "host", "left")
+        skew_join(
+            outlined, settle(_templates(outlined, around, within), "templates"), "host", "left"
+        )
         .withColumn("deleted", F.array_distinct(deleted))
         .select(
             "page_id",

@@ -90,9 +90,11 @@ class TokenStore:
         parts.select("part", part_start.alias("part_start")).write.parquet(f"{self.path}/index")
 
     def documents(self) -> DataFrame:
-        """Each stored ``doc_id`` with its ``start`` in the stream, ``n_tokens`` and binary ``ids``."""
+        """Each ``doc_id`` with its ``start`` in the stream, ``n_tokens`` and binary ``ids``."""
         segments = self._segments().select("start", "doc_ids", "lengths", "code")
-        return segments.mapInArrow(_to_documents, "doc_id long, start long, n_tokens long, ids binary")
+        return segments.mapInArrow(
+            _to_documents, "doc_id long, start long, n_tokens long, ids binary"
+        )
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id`` at each distinct ``position``, read without decoding its neighbours.

@@ -78,7 +78,9 @@ class BlockedBloomFilter:
         """Adds ``possible``, which is true for every ``key`` of the filter and for few others."""
         are_set = (F.getbit(F.col("words")[i], bit) == 1 for i, bit in enumerate(self._bits()))
         possible = F.col("key").isNotNull() & F.coalesce(reduce(and_, are_set), F.lit(False))
-        met = rows.withColumn("block", self._block()).join(F.broadcast(self.blocks), "block", "left")
+        met = rows.withColumn("block", self._block()).join(
+            F.broadcast(self.blocks), "block", "left"
+        )
         return met.withColumn("possible", possible).drop("block", "words")
 
     def _block(self) -> Column:

@@ -40,9 +40,13 @@ def test_items_with_the_most_edits_allowed_reach_the_recall(spark):
         text = benchmark[doc_id % 40][1]
         allowed = len(words_of(text)) // 5
         passage = edited(text, allowed if doc_id < 200 else 3 * allowed, doc_id)
-        rows.append((doc_id, f"{prose(500 + doc_id, doc_id % 7)} {passage} {prose(800, doc_id % 3)}"))
+        rows.append(
+            (doc_id, f"{prose(500 + doc_id, doc_id % 7)} {passage} {prose(800, doc_id % 3)}")
+        )
     exact = {
-        (doc_id, doc_id % 40): table_distance(comparable(benchmark[doc_id % 40][1]), comparable(text))
+        (doc_id, doc_id % 40): table_distance(
+            comparable(benchmark[doc_id % 40][1]), comparable(text)
+        )
         for doc_id, text in rows
     }
     close = {pair for pair, n in exact.items() if 5 * n <= len(words_of(benchmark[pair[1]][1]))}
@@ -55,7 +59,9 @@ def test_items_with_the_most_edits_allowed_reach_the_recall(spark):
 
 def test_odd_rows_on_both_sides(spark):
     item, halves = prose(1, 30), words_of(prose(1, 30))
-    benchmark = items(spark, [(1, item), (1, item), (None, "Straße"), (3, None), (4, ""), (5, "?!")])
+    benchmark = items(
+        spark, [(1, item), (1, item), (None, "Straße"), (3, None), (4, ""), (5, "?!")]
+    )
     leaky = [(1, item.upper()), (1, item.upper()), (None, f"{prose(2, 30_000)} {item}; STRASSE")]
     clean = [(2, " ".join(halves[:15])), (3, " ".join(halves[15:])), (1, "other"), *odd_rows(100)]
     docs = documents(spark, leaky + clean)

@@ -23,12 +23,18 @@ def piece_nodes(model: PieceModel) -> dict[bytes, int]:
 
 def spellings(data: bytes, nodes: dict[bytes, int]) -> list[list[int]]:
     heads = [data[:n] for n in range(1, len(data) + 1) if data[:n] in nodes]
-    return [[nodes[head], *rest] for head in heads for rest in spellings(data[len(head) :], nodes)] or [[]]
+    return [
+        [nodes[head], *rest] for head in heads for rest in spellings(data[len(head) :], nodes)
+    ] or [[]]
 
 
 def test_the_lattice_sums_every_spelling():
-    weights = {b" a": 5, b"a": 3, b"b": 2, b"ab": 4, b"bab": 2, b" abab": 1, "é".encode(): 2, b"  ": 1}
-    model, words, counts = PieceModel.from_weights(weights), ["abab", "b", "ébabab", "zz"], [2, 1, 3, 1]
+    weights = {
+        b" a": 5, b"a": 3, b"b": 2, b"ab": 4, b"bab": 2, b" abab": 1, "é".encode(): 2, b"  ": 1
+    }
+    model, words, counts = PieceModel.from_weights(weights), [
+        "abab", "b", "ébabab", "zz"
+    ], [2, 1, 3, 1]
     nodes, totals, uses = piece_nodes(model), [], np.zeros(len(model.log_probs))
     for word, count in zip(words, counts, strict=True):
         paths = spellings(f" {word}".encode(), nodes)
@@ -47,14 +53,18 @@ def test_scores_equal_a_forward_pass_over_each_whole_text(spark):
     assert np.exp(model.pieces.log_probs).sum() == pytest.approx(1)
 
     nodes, log_probs = piece_nodes(model.pieces), model.pieces.log_probs
-    counts = Counter(token for _, text in training for token in [*words_of(lower_ascii(text)), None])
+    counts = Counter(
+        token for _, text in training for token in [*words_of(lower_ascii(text)), None]
+    )
     expected = []
     for doc_id, text in rows:
         words = words_of(lower_ascii(text))
         data, forward = "".join(f" {word}" for word in words).encode(), [0.0]
         for end in range(1, len(data) + 1):
             starts = [i for i in range(max(end - 20, 0), end) if data[i:end] in nodes]
-            forward.append(np.logaddexp.reduce([forward[i] + log_probs[nodes[data[i:end]]] for i in starts]))
+            forward.append(
+                np.logaddexp.reduce([forward[i] + log_probs[nodes[data[i:end]]] for i in starts])
+            )
         seen = [counts[token] for token in [*words, None]]
         base = sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen)
         score = (forward[-1] + log_probs[0]) / math.log(10)
@@ -70,6 +80,8 @@ def test_scores_equal_a_forward_pass_over_each_whole_text(spark):
 
 def test_without_training_the_vocabulary_alone_scores(spark):
     model = fit_language_model(documents(spark, []), vocabulary_file(VOCABULARY))
-    plain, garbled = rows_of(score_documents(documents(spark, [(1, "the house"), (2, "hte ueohs")]), model))
+    plain, garbled = rows_of(
+        score_documents(documents(spark, [(1, "the house"), (2, "hte ueohs")]), model)
+    )
     assert plain[:4] == (1, 3, 0, 0) and garbled[4] < plain[4] < 0
     assert score_documents(documents(spark, []), model).isEmpty()

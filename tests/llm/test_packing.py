@@ -43,7 +43,9 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark):
         placed = place_pieces(with_clashes(pieces), capacity=127, classes=64)
         found = sorted(placed.collect(), key=lambda piece: piece.offset)
 
-    encoded = [(doc_id, np.array(whole_text_ids(BYTE_PIECES, text), TOKEN)) for doc_id, text in rows]
+    encoded = [
+        (doc_id, np.array(whole_text_ids(BYTE_PIECES, text), TOKEN)) for doc_id, text in rows
+    ]
     assert in_order((p.doc_id, p.start, p.doc_tokens, p.ids) for p in found) == in_order(
         (doc_id, start, len(ids), ids[start : start + 127].tobytes())
         for doc_id, ids in encoded
@@ -51,7 +53,9 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark):
     )
     sequences = defaultdict(bytes)
     for piece in found:
-        assert (4 * piece.offset, 4 * piece.length) == (len(sequences[piece.sequence_id]), len(piece.ids))
+        assert (4 * piece.offset, 4 * piece.length) == (
+            len(sequences[piece.sequence_id]), len(piece.ids)
+        )
         sequences[piece.sequence_id] += piece.ids
     assert sorted(sequences) == list(range(len(sequences)))
     assert sum(piece.length for piece in found) > 0.97 * 127 * len(sequences)

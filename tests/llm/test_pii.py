@@ -43,8 +43,12 @@ def strict_spans(text: str) -> list[tuple]:
 
 def test_strict_spans_equal_the_plain_patterns(spark):
     rng = random.Random(0)
-    parts = ["a@b.c", "_x@y.z", "10.0.0.255", "1.2.3.256", "0001.2", "4111 1111 1111 1111", "@", "+"]
-    parts += ["+1 (202) 555-0100", "0000", "7", "\U0001f600", "é", "٣", ".", "-", " ", " ", "\n", "w"]
+    parts = [
+        "a@b.c", "_x@y.z", "10.0.0.255", "1.2.3.256", "0001.2", "4111 1111 1111 1111", "@", "+"
+    ]
+    parts += [
+        "+1 (202) 555-0100", "0000", "7", "\U0001f600", "é", "٣", ".", "-", " ", " ", "\n", "w"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(400)]
     texts.append(" , ".join(rng.choices(parts, k=4000)))
     for row in with_personal_spans(documents(spark, enumerate(texts))).collect():

@@ -15,7 +15,9 @@ from tests.llm.test_tokens import BYTE_PIECES, whole_text_ids
 
 def corpus(spark, folder: Path, rows: list[tuple]) -> str:
     pq.write_table(documents(spark, rows).toArrow(), folder / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1], "text": [prose(77, 25)]}), folder / "benchmark.parquet")
+    pq.write_table(
+        pa.table({"item_id": [1], "text": [prose(77, 25)]}), folder / "benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -29,7 +31,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     rows = [*clean, *copies, leak, personal, *enumerate(junk(50), 50), *odd]
 
     survivors = [*clean, (43, f"{prose(43, 90)} [EMAIL]"), *odd[-5:-1]]
-    encoded = [(doc_id, np.array(whole_text_ids(BYTE_PIECES, text), TOKEN)) for doc_id, text in survivors]
+    encoded = [
+        (doc_id, np.array(whole_text_ids(BYTE_PIECES, text), TOKEN)) for doc_id, text in survivors
+    ]
     packed = corpus_pipeline.run(spark, corpus(spark, tmp_path, rows))
     assert rows_of(packed.select("doc_id", "length", "ids_crc32")) == in_order(
         (doc_id, len(ids), zlib.crc32(ids)) for doc_id, ids in encoded

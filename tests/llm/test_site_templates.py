@@ -39,7 +39,9 @@ def test_markup_alone(html, text):
     assert by_markup(html) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <svg> </svg> <nav> <a> </div> <![ <! &# < x".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <li> <svg> </svg> <nav> <a> </div> <![ <! &# < x".split()))
+)
 def test_any_tag_soup_can_be_read(parts):
     assert by_markup("".join(parts)) == by_markup("".join(parts)).strip()
 

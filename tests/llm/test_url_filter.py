@@ -16,7 +16,9 @@ def urls(spark, values):
 
 
 def numbered(spark, start, stop, name="url"):
-    return spark.range(start, stop).select("id", F.concat(F.lit("http://h.example/"), "id").alias(name))
+    return spark.range(start, stop).select(
+        "id", F.concat(F.lit("http://h.example/"), "id").alias(name)
+    )
 
 
 def test_rules_come_first_and_the_list_ignores_spelling(spark):
@@ -28,7 +30,14 @@ def test_rules_come_first_and_the_list_ignores_spelling(spark):
         ("http://good.test/EN/", "good.test", "/EN/", "test/", BLOCK, False),
         ("http://good.test?/en/", "good.test", "", None, ALLOW, False),
         ("x://É.example/a://b\n", "É.example", "/a://b\n", None, ALLOW, False),
-        ("https://WWW.bad.example:443/p/?b=2&utm_x=1&a=1#t", "www.bad.example:443", "/p/", None, BLOCK, True),
+        (
+            "https://WWW.bad.example:443/p/?b=2&utm_x=1&a=1#t",
+            "www.bad.example:443",
+            "/p/",
+            None,
+            BLOCK,
+            True,
+        ),
         ("http://bad.example/p?a=1", "bad.example", "/p", None, ALLOW, False),
         (f"http://bad.example{long_path}", "bad.example", long_path, None, ALLOW, False),
         *[(url, "", "", None, ALLOW, False) for url in (None, None, "", "bad.example/p")],
@@ -40,14 +49,18 @@ def test_rules_come_first_and_the_list_ignores_spelling(spark):
 
 def test_the_join_removes_the_false_hits_of_an_overfull_filter(spark):
     with settings(spark, AS_IF_LARGE):
-        judged = with_url_verdict(numbered(spark, 0, 3000), numbered(spark, 0, 1000), bits_per_url=1)
+        judged = with_url_verdict(
+            numbered(spark, 0, 3000), numbered(spark, 0, 1000), bits_per_url=1
+        )
         blocked = judged.where("url_verdict.verdict = 'block'").select("id")
         assert rows_of(blocked) == [(i,) for i in range(1000)]
         assert "ShuffledHashJoin" in plan_of(judged) and not re.search("Python", plan_of(judged))
 
 
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
-    probed = BlockedBloomFilter(numbered(spark, 0, 5000, "key")).probe(numbered(spark, 0, 55_000, "key"))
+    probed = BlockedBloomFilter(numbered(spark, 0, 5000, "key")).probe(
+        numbered(spark, 0, 55_000, "key")
+    )
     passed = dict(probed.where("possible").groupBy(F.col("id") < 5000).count().collect())
     assert passed[True] == 5000 and passed.get(False, 0) < 0.003 * 50_000
 
