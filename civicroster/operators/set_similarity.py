@@ -1,33 +1,29 @@
-"""Finds for each set a partner of high Jaccard similarity, with work linear in the number of sets.
+"""Finds for each set a partner of high Jaccard similarity, without listing the pairs of a crowd.
 
-Three passes handle ever less similar partners, and a set takes part in a pass only if that pass
-could still improve on what it has:
+Equal sets are grouped first, and one of them stands for the group. The rest meet in MinHash
+buckets. A bucket may hold a crowd of sets that all resemble each other, which must not hide the few
+that are much closer. So every bucket is divided in two ways:
 
-1. Equal sets are grouped, and one of them stands for the group from then on.
-2. Sets that become equal by dropping up to two items from each are found exactly. They are linked
-   to one leader instead of to each other.
-3. The remaining large sets are matched by MinHash banding. The bands widen as the input grows, so
-   that a bucket holds little but similar sets, and a set meets two of them in each of its buckets.
+* By size. A set meets one member of each size that could be similar enough, since among sets that
+share as much with it, the size decides. * By further MinHashes, as in an LSH forest (Bawa, Condie
+and Ganesan, 2005). The bucket is sorted by them, and a set meets its neighbours, with which it
+agrees longest.
 
-Every reported similarity is exact. Only the third pass can miss a partner.
+Every reported similarity is exact.
 """
 
 from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicroster.operators.joins import skew_join, spread, star_links
+from civicroster.operators.joins import skew_join, spread
 from civicroster.sources.scratch import materialize, materialize_counting
 
-# A partner within this distance of the best possible similarity is good enough.
-TOLERANCE = 0.1
-# The chance that two sets which only just reach the minimum similarity share no band.
+# The chance that two sets which only just reach the minimum similarity share no bucket.
 MISS_RATE = 0.005
 # The similarity assumed for two sets that have nothing to do with each other.
 CHANCE_SIMILARITY = 0.15
-# Larger sets have too many subsets for the second pass and go straight to the third.
-MAX_SIZE_FOR_SUBSETS = 64
 
 
 def most_similar(sets: DataFrame, min_similarity: float) -> DataFrame:
@@ -38,96 +34,64 @@ def most_similar(sets: DataFrame, min_similarity: float) -> DataFrame:
     distinct, count = materialize_counting(
         sets.groupBy("items").agg(F.min("id").alias("id"), F.max("id").alias("last_id")), "sets"
     )
-    size, has_twin = F.size("items"), F.col("id") != F.col("last_id")
+    has_twin = F.col("id") != F.col("last_id")
     groups = distinct.where(has_twin).withColumnRenamed("id", "first_id")
     other = F.when(F.col("id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id"))
     twins = skew_join(sets, groups, "items").select(
         "id", other.alias("partner"), F.lit(1.0).alias("similarity")
     )
 
-    near = materialize(_near_copies(distinct, min_similarity), "near-copies")
-
-    # A partner that the second pass cannot see has three or more items of its own, or lacks them.
-    ceiling = F.when(size + 2 <= MAX_SIZE_FOR_SUBSETS, size / (size + 3)).otherwise(1.0)
-    is_settled = F.coalesce(F.col("similarity") > ceiling - TOLERANCE, F.lit(False))
-    large = distinct.where(ceiling >= min_similarity)
-    unsettled = large.where(~has_twin).join(near, "id", "left").where(~is_settled)
-    far = _bucket_mates(unsettled.select("id"), _bands(large, count, min_similarity))
-
-    best = _best(far.union(near.drop("similarity")), distinct.where(~has_twin), distinct)
+    buckets = _buckets(distinct, count, min_similarity)
+    candidates = _one_of_each_size(buckets, min_similarity).union(_neighbours(buckets))
+    best = _best(candidates.where("id != partner"), distinct.where(~has_twin), distinct)
     return twins.union(best.where(F.col("similarity") >= min_similarity))
 
 
-def _near_copies(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Each set's best ``partner`` by a shared subset, and the least ``similarity`` this implies.
-
-    Among the sets that share a subset, the smallest is everyone's best partner.
-    """
-    links = star_links(_subsets(sets, min_similarity), ["subset", "shared"], "member")
-    union_size = F.col("leader.size") + F.col("member.size") - F.col("shared")
-    both_ways = F.array(
-        F.struct(F.col("leader.id"), F.col("member.id").alias("partner")),
-        F.struct(F.col("member.id"), F.col("leader.id").alias("partner")),
-    )
-    pairs = links.select(F.inline(both_ways), (F.col("shared") / union_size).alias("similarity"))
-    return _greatest_similarity(pairs.where(F.col("similarity") >= min_similarity))
-
-
-def _subsets(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """A row for each set and each large enough subset that lacks up to two of its items.
+def _buckets(sets: DataFrame, set_count: int, min_similarity: float) -> DataFrame:
+    """Each set's ``id`` and ``size`` with each ``bucket`` that it is in, and its ``path`` there.
 
-    A subset is known by the XOR of its items' hashes, so dropping an item is one more XOR.
-    Position 0 of ``hashes`` holds zero and stands for dropping nothing.
-    """
-    size, hashes, i, j = map(F.col, ("size", "hashes", "i", "j"))
-    zero = F.lit(0).cast("long")
-    item_hashes = F.array_prepend(F.transform("items", lambda item: F.xxhash64(item)), zero)
-    return (
-        spread(sets.where(F.size("items").between(1, MAX_SIZE_FOR_SUBSETS)), "id")
-        .select("id", F.size("items").alias("size"), item_hashes.alias("hashes"))
-        .withColumn("whole", F.reduce(hashes, zero, lambda a, b: a.bitwiseXOR(b)))
-        .withColumn("i", F.explode(F.sequence(F.lit(0), size)))
-        .withColumn("j", F.explode(F.sequence(F.lit(0), F.greatest(i - 1, F.lit(0)))))
-        .withColumn("shared", size - (i > 0).cast("int") - (j > 0).cast("int"))
-        .where(F.col("shared") / size >= min_similarity)
-        .select(
-            F.col("whole").bitwiseXOR(hashes[i]).bitwiseXOR(hashes[j]).alias("subset"),
-            "shared",
-            F.struct("size", "id").alias("member"),
-        )
-    )
-
-
-def _bands(sets: DataFrame, set_count: int, min_similarity: float) -> DataFrame:
-    """Each set's ``id`` with the hash of each ``band``.
-
-    Bands are wide enough that a set collides with less than one unrelated set, and numerous enough
-    to keep the miss rate.
+    Buckets take enough hashes that a set meets less than one unrelated set, and are numerous enough
+    to keep the miss rate. Paths are long enough to divide all sets, were they just similar enough.
     """
     width = max(3, ceil(log(set_count + 1) / -log(CHANCE_SIMILARITY)))
+    depth = max(2 * width, ceil(log(set_count + 1) / -log(min(min_similarity, 0.9))))
     hit_rate = min(min_similarity**width, 1 - MISS_RATE)
     count = ceil(log(MISS_RATE) / log(1 - hit_rate))
-    least_hashes = (F.min(F.xxhash64("item", "number", F.lit(row))) for row in range(width))
-    bands = (
+    least = [F.min(F.hash("item", "number", F.lit(row))) for row in range(depth)]
+    buckets = (
         spread(sets, "id")
         .select("id", F.explode("items").alias("item"))
         .select("id", F.xxhash64("item").alias("item"))
         .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
         .groupBy("id", "number")
-        .agg(F.xxhash64(*least_hashes).alias("band"))
+        .agg(
+            F.count("*").alias("size"),
+            F.xxhash64(*least[:width]).alias("bucket"),
+            F.array(least[width:]).alias("path"),
+        )
     )
-    return materialize(bands.drop("number"), "bands")
+    return materialize(buckets.drop("number"), "buckets")
 
 
-def _bucket_mates(ids: DataFrame, bands: DataFrame) -> DataFrame:
-    """Pairs the ids with the first and last set of their buckets, each shuffled its own way."""
-    member = F.struct(F.xxhash64("band", "id").alias("rank"), "id")
-    ends = bands.groupBy("band").agg(F.array(F.min(member).id, F.max(member).id).alias("ends"))
-    shared = ends.where(F.col("ends")[0] != F.col("ends")[1])
+def _one_of_each_size(buckets: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs each set with a member of each fitting size, drawn anew for every bucket."""
+    drawn = F.min_by("id", F.xxhash64("bucket", "id")).alias("partner")
+    members = buckets.groupBy("bucket", F.col("size").alias("partner_size")).agg(drawn)
+    ratio = F.least("size", "partner_size") / F.greatest("size", "partner_size")
+    return skew_join(
+        buckets, members, "bucket"
+    ).where(ratio >= min_similarity).select("id", "partner")
+
+
+def _neighbours(buckets: DataFrame) -> DataFrame:
+    """Pairs each set with those next to it by path. A large bucket is sorted in several ranges."""
+    ranged = buckets.repartitionByRange("bucket", "path", "id")
+    in_order = Window.partitionBy("range", "bucket").orderBy("path", "id")
+    beside = F.array(F.lag("id").over(in_order), F.lead("id").over(in_order)).alias("beside")
     return (
-        skew_join(bands.join(ids, "id", "left_semi"), shared, "band")
-        .select("id", F.explode("ends").alias("partner"))
-        .where(F.col("id") != F.col("partner"))
+        ranged.withColumn("range", F.spark_partition_id())
+        .select("id", beside)
+        .select("id", F.explode("beside").alias("partner"))
     )
 
 
@@ -137,9 +101,5 @@ def _best(pairs: DataFrame, owners: DataFrame, sets: DataFrame) -> DataFrame:
     compared = skew_join(skew_join(pairs.distinct(), owners, "id"), partners, "partner")
     shared = F.size(F.array_intersect("items", "partner_items"))
     similarity = shared / (F.size("items") + F.size("partner_items") - shared)
-    return _greatest_similarity(compared.withColumn("similarity", similarity))
-
-
-def _greatest_similarity(pairs: DataFrame) -> DataFrame:
-    best = F.max(F.struct("similarity", "partner")).alias("best")
-    return pairs.groupBy("id").agg(best).select("id", "best.partner", "best.similarity")
+    best = F.max(F.struct(similarity.alias("similarity"), "partner")).alias("best")
+    return compared.groupBy("id").agg(best).select("id", "best.partner", "best.similarity")

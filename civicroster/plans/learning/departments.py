@@ -1,59 +1,59 @@
 """Learns departments from job titles."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from math import log
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.functions.text import folded, is_blank, null_if_empty, words
 from civicroster.operators.frames import count_rows
-from civicroster.operators.joins import skew_join
+from civicroster.operators.joins import salted_join, skew_join
 from civicroster.sources.feeds import Feeds
-from civicroster.sources.scratch import materialize_counting
+from civicroster.sources.scratch import materialize
 
-# A title's own record outweighs its words once this many rows agree on a department.
-TRUSTED_VOTES = 3
-WORD_BUCKETS = 2**15
-# Bounds the word model. Rarer departments are still proposed for the titles that attest them.
-MODELLED_DEPARTMENTS = 200
+# A word's departments are taken to be those of all rows, until more than so many rows say
+# otherwise.
+PRIOR_ROWS = 2
 
 
 def departments_by_title(titles: DataFrame, labelled: DataFrame) -> DataFrame:
     """The ``predicted_department`` of each distinct ``title_key`` in ``titles``.
 
-    ``labelled`` has a ``title_key`` and a ``department`` per training row. A well attested title
-    gets its commonest department. A rare, misspelt or unseen one is classified from its words by
-    naive Bayes. Both learn from counts per title and department, not from single rows.
+    ``labelled`` has a ``title_key`` and a ``department`` per training row. A title seen there gets
+    its commonest department. A new or misspelt one is classified from its words by naive Bayes. The
+    model is a table of counts that is applied by a join, so it can have any number of departments.
     """
     titles = titles.select("title_key").distinct()
-    votes, any_votes = materialize_counting(
-        count_rows(labelled, ["title_key", "department"], "votes"), "votes"
-    )
-    if not any_votes:
+    votes = materialize(count_rows(labelled, ["title_key", "department"], "votes"), "votes")
+    sizes = votes.groupBy("department").agg(F.sum("votes").alias("size"))
+    total, largest = sizes.agg(F.sum("size"), F.min(F.struct(-F.col("size"), "department"))).first()
+    if not total:
         return titles.withColumn("predicted_department", F.lit(None).cast("string"))
 
-    commonest = F.min(F.struct(-F.col("votes"), "department"))["department"]
-    attested = (
-        votes.where(F.col("votes") >= TRUSTED_VOTES)
-        .groupBy("title_key")
-        .agg(commonest.alias("attested"))
+    looked_up = titles.join(_best_per_title(votes, "votes", "seen"), "title_key", "left")
+    word, prior = F.explode(F.array_distinct(words(F.col("title_key")))), F.col("size") / total
+    counts = votes.withColumn("word", word).groupBy("word", "department").agg(
+        F.sum("votes").alias("n")
     )
-
-    sizes = votes.groupBy("department").agg(F.sum("votes").alias("rows"))
-    largest = sizes.orderBy(F.desc("rows"), "department").take(MODELLED_DEPARTMENTS)
-    labels = [row.department for row in largest]
-    indexer = StringIndexerModel.from_labels(labels, "department", "label", handleInvalid="skip")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    bayes = NaiveBayes(weightCol="votes", smoothing=0.01)
-    title_words = words(F.col("title_key"))
-    examples = indexer.transform(votes).withColumn("words", title_words)
-    model = Pipeline(stages=[hashing, bayes]).fit(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="guessed", labels=labels)
-    guessed = naming.transform(model.transform(titles.withColumn("words", title_words)))
-    return guessed.join(attested, "title_key", "left").select(
-        "title_key", F.coalesce("attested", "guessed").alias("predicted_department")
+    evidence = skew_join(counts, sizes, "department").select(
+        "word", "department", "size", F.log1p(F.col("n") / (PRIOR_ROWS * prior)).alias("lift")
+    )
+    # Of the departments that share no word with a title, only the largest can win.
+    scores = (
+        salted_join(looked_up.where("seen IS NULL").withColumn("word", word), evidence, "word")
+        .groupBy("title_key", "department", "size")
+        .agg((F.log("size") + F.sum("lift")).alias("score"))
+        .where(F.col("score") > log(-largest[0]))
     )
+    predicted = F.coalesce("seen", "guessed", F.lit(largest.department))
+    return looked_up.join(_best_per_title(scores, "score", "guessed"), "title_key", "left").select(
+        "title_key", predicted.alias("predicted_department")
+    )
+
+
+def _best_per_title(rows: DataFrame, merit: str, name: str) -> DataFrame:
+    best = F.min(F.struct(-F.col(merit), "department"))["department"]
+    return rows.groupBy("title_key").agg(best.alias(name))
 
 
 def department_proposals(raw_contacts: DataFrame) -> DataFrame:

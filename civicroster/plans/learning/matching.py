@@ -10,18 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.functions.text import letters_and_digits, null_if_empty
+from civicroster.operators.blocking import block_pairs
 from civicroster.operators.frames import count_rows, not_null
-from civicroster.operators.joins import skew_join, star_links
+from civicroster.operators.joins import skew_join
 from civicroster.plans.identity.clusters import MIN_PHONE_LENGTH
 from civicroster.plans.learning.linkage import DIFFERENT, match_probability
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.scratch import materialize, materialize_counting
 
 # Records are compared if they agree in all the columns of one of these blocks. Each block survives
-# another kind of change, and is narrow enough that its members are mostly one person.
+# another kind of change. A record is also in one block for each of its addresses and its initial.
 BLOCKS = (
     ("contact_id",),
-    ("email", "initial"),
     ("phone", "first"),
     ("phone", "last"),
     ("place_id", "last", "first"),
@@ -30,22 +30,24 @@ BLOCKS = (
     ("place_id", "first", "title", "last_end"),
     ("first", "last", "title"),
 )
-_COUNTED = ("first", "initial", "last", "title", "email", "phone", "place_id")
+# What a crowded block is split by.
+FURTHER_KEYS = ("last_start", "last_end", "first", "title", "phone", "place_id", "last", "emails")
+_COUNTED = ("first", "initial", "last", "title", "phone", "place_id")
 
 
 def match_probabilities(contacts: DataFrame, updates: DataFrame) -> DataFrame:
     """Candidate pairs ``contact_id_a < contact_id_b`` with the probability of being one person.
 
-    Each record is compared with the first record of each of its blocks, so the number of pairs is
+    Records are compared within blocks, and crowded blocks are split, so the number of pairs is
     linear in the number of records. Take the connected components of the probable pairs to get
     whole persons.
     """
     versions = not_null(contacts.unionByName(updates), "contact_id")
     records, record_count = materialize_counting(_profiles(versions), "profiles")
     pairs = materialize(_block_pairs(records), "pairs")
-    paired = pairs.select(F.explode(F.array("leader", "record")).alias("record")).distinct()
+    paired = pairs.select(F.explode(F.array("left", "right")).alias("record")).distinct()
     described = materialize(_with_bearers(records, paired), "paired")
-    for side, key in (("a", "leader"), ("b", "record")):
+    for side, key in (("a", "left"), ("b", "right")):
         whole = described.select(F.col("record").alias(key), F.struct("*").alias(side))
         pairs = skew_join(pairs, whole, key)
 
@@ -69,16 +71,19 @@ def match_probabilities(contacts: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _profiles(contacts: DataFrame) -> DataFrame:
     """The distinct records in comparable form, with null for whatever is missing."""
-    first_address = F.trim(F.substring_index(F.substring_index("emails", ";", 1), ",", 1))
-    # Up to ten digits after the country code, unless they are one digit repeated.
-    number = rf"^(?:\+1?)?+(?!(\d)\1*\z)(\d{{{MIN_PHONE_LENGTH},10}})"
+    listed = F.transform(
+        F.split(F.coalesce("emails", F.lit("")), "[;,]"), lambda text: F.trim(text)
+    )
+    addresses = F.sort_array(F.array_distinct(F.filter(listed, lambda text: text.contains("@"))))
+    # All digits but a North American country code, unless they are one digit repeated.
+    number = rf"^\+?(?:1(?=\d{{10}}))?+(?!(\d)\1*\z)(\d{{{MIN_PHONE_LENGTH},}})"
     profiles = contacts.select(
         "contact_id",
         "place_id",
-        null_if_empty(F.regexp_extract(F.lower("first_name"), r"\p{L}+", 0)).alias("first"),
+        null_if_empty(letters_and_digits(F.col("first_name"))).alias("first"),
         null_if_empty(letters_and_digits(F.col("last_name"))).alias("last"),
         null_if_empty(letters_and_digits(F.col("title"))).alias("title"),
-        F.when(first_address.contains("@"), first_address).alias("email"),
+        addresses.alias("emails"),
         null_if_empty(F.regexp_extract("phone", number, 2)).alias("phone"),
     ).distinct()
     return profiles.withColumns(
@@ -92,31 +97,36 @@ def _profiles(contacts: DataFrame) -> DataFrame:
 
 
 def _block_pairs(records: DataFrame) -> DataFrame:
-    """Each ``record`` with the ``leader`` of each of its blocks."""
-
     def block(number: int, columns: tuple[str, ...]) -> Column:
         return F.when(F.concat(*columns).isNotNull(), F.xxhash64(F.lit(number), *columns))
 
     blocks = F.array(*(block(number, columns) for number, columns in enumerate(BLOCKS)))
-    members = not_null(records.select("record", F.explode(blocks).alias("block")))
-    return star_links(members, "block", "record").select("leader", "record").distinct()
+    mailboxes = F.transform("emails", lambda address: F.xxhash64(address, "initial"))
+    members = records.select("record", F.explode(F.concat(blocks, mailboxes)).alias("block"))
+    return block_pairs(not_null(members), records, FURTHER_KEYS)
 
 
 def _with_bearers(records: DataFrame, wanted: DataFrame) -> DataFrame:
     """The wanted records with ``bearers``: for each of their values, how many records have it."""
 
     def cells(rows: DataFrame) -> DataFrame:
-        values = rows.select("record", F.posexplode(F.array(*_COUNTED)).alias("column", "value"))
+        listed = F.concat(F.array(*_COUNTED), "emails")
+        values = rows.select("record", F.posexplode(listed).alias("place", "value"))
+        values = values.withColumn("column", F.least("place", F.lit(len(_COUNTED))))
         return not_null(values).withColumn("value", F.xxhash64("column", "value"))
 
     own = skew_join(records, wanted, "record", "left_semi")
     repeated = count_rows(cells(records), ["value"], "count").where(F.col("count") > 1)
     per_column = (
-        F.coalesce(F.max(F.when(F.col("column") == index, F.col("count"))), F.lit(1)).alias(name)
+        F.max(F.when(F.col("column") == index, F.col("count"))).alias(name)
         for index, name in enumerate(_COUNTED)
     )
-    counted = skew_join(cells(own), repeated, "value", "left")
-    return own.join(counted.groupBy("record").agg(F.struct(*per_column).alias("bearers")), "record")
+    of_addresses = F.collect_list(
+        F.when(F.col("column") == len(_COUNTED), F.struct("value", "count"))
+    )
+    bearers = F.struct(*per_column, of_addresses.alias("emails")).alias("bearers")
+    counted = skew_join(cells(own), repeated, "value", "left").fillna({"count": 1})
+    return own.join(counted.groupBy("record").agg(bearers), "record")
 
 
 def _comparisons(a: Column, b: Column) -> dict[str, Column]:
@@ -135,9 +145,11 @@ def _comparisons(a: Column, b: Column) -> dict[str, Column]:
             .when(a[name] != b[name], outcome(DIFFERENT))
         )
 
-    # An email or a phone gives away the employer, so only the rarest of the three counts.
-    same = {name: a[name] == b[name] for name in ("email", "phone", "place_id")}
-    rarest = F.least(*(F.when(agrees, a.bearers[name]) for name, agrees in same.items()))
+    # An address or a phone gives away the employer, so only the rarest that is shared counts.
+    shared_address = F.array_min(F.array_intersect(a.bearers.emails, b.bearers.emails)["count"])
+    same = {name: a[name] == b[name] for name in ("phone", "place_id")}
+    rarest = F.least(shared_address, *(F.when(same[name], a.bearers[name]) for name in same))
+    same = {"email": shared_address.isNotNull(), **same}
     whereabouts = F.coalesce(
         *(F.when(agrees, outcome(f"same {name}", rarest)) for name, agrees in same.items()),
         F.when(~same["place_id"], outcome(DIFFERENT)),

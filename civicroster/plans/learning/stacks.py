@@ -100,9 +100,10 @@ def segments(
     if distinct < 2:
         return sized.select("place_id", "technology_count", F.lit(0).alias("segment"))
 
+    names = stacks.select(F.explode("stack")).distinct().count()
     encoder = Pipeline(
         stages=[
-            CountVectorizer(inputCol="stack", outputCol="uses"),
+            CountVectorizer(inputCol="stack", outputCol="uses", vocabSize=names),
             Normalizer(inputCol="uses", outputCol="features"),
         ]
     ).fit(stacks)

@@ -121,3 +121,14 @@ def test_lookalikes(spark, data_dir):
     best = best_similarities(stacks)
     served = [found.get(place, 0) >= value - 0.1 for place, value in best.items() if value >= 0.7]
     assert sum(served) >= int(0.97 * len(served))
+
+
+def test_a_crowd_hides_neither_its_core_nor_close_pairs(spark, feeds_with):
+    stacks = {f"C{n}": [*range(20), *(f"{n}-{own}" for own in range(4))] for n in range(2000)}
+    stacks["core"] = list(range(20))
+    for n in range(2000):
+        stacks[f"T{n}"] = [*range(100, 120), f"own {n}", *(f"{n // 2}+{own}" for own in range(3))]
+    uses = [{"place_id": place, "name": str(n)} for place, names in stacks.items() for n in names]
+    found = lookalike_tech_stacks(spark, feeds_with(techstacks=uses)).collect()
+    assert sum(row.lookalike_id == "core" for row in found) >= 0.99 * 2000
+    assert sum(row.similarity == 23 / 25 for row in found) >= 0.99 * 2000

@@ -51,6 +51,18 @@ def test_departments_are_as_accurate_as_a_lookup_of_the_title(spark, data_dir):
     assert (held_out.predicted_department == held_out.actual_department).mean() >= baseline.mean()
 
 
+def test_any_number_of_departments_can_be_learned(spark, feeds_with):
+    contacts = [
+        {"contact_id": f"{number}{last_digit}", "title": title, "department": f"d{number}"}
+        for number in range(300)
+        for last_digit, title in zip(
+            "1200", [f"unit{number} clerk"] * 3 + [f"head of unit{number}"]
+        )
+    ]
+    proposals = rows_of(predict_department(spark, feeds_with(contacts=contacts)))
+    assert [actual == predicted for *_, actual, predicted in proposals] == [True] * 600
+
+
 def test_held_out_departments_influence_nothing(spark, awkward_dir):
     contacts = Feeds(spark, awkward_dir).raw("contacts")
     relabelled = F.when(F.col("contact_id").endswith("0"), "Other").otherwise(F.col("department"))
@@ -190,6 +202,60 @@ def test_matching_finds_planted_duplicates(spark, feeds_with):
     assert sum(matched) >= 0.95 * len(matched)
 
 
+def test_matching_reads_whole_values_and_looks_into_crowds(spark, feeds_with):
+    staff = MadeUpStaff(2)
+    people = [staff.person(f"a{number}") for number in range(600)]
+    movers = [
+        {
+            **old,
+            **staff.job(),
+            "contact_id": f"b{n}",
+            "title": "New",
+            "emails": f"{n}@b; {old['emails']}",
+        }
+        for n, old in enumerate(people[:50])
+    ]
+    # Many Jos share a switchboard, and only two of their records are one person.
+    crowd = [staff.person(f"c{n}") | {"first_name": "Jo", "phone": "5551234"} for n in range(300)]
+    crowd += [{**crowd[7], "contact_id": "d7", "last_name": crowd[7]["last_name"][:-1]}]
+    crowd[-1] |= {"emails": None, "place_id": None}
+    phones = {
+        "e1": "1-202-555-0100", "e2": "202-555-0100", "f1": "+442079460001", "f2": "+442079460099"
+    }
+    callers = [
+        {"contact_id": key, "first_name": "Al", "phone": phone} for key, phone in phones.items()
+    ]
+    marys = [
+        {"contact_id": f"g{n}", "first_name": name, "phone": "5559876"}
+        for n, name in enumerate(["Mary Ann", "Mary Jo"])
+    ]
+    data_dir = feeds_with(contacts=people + movers + crowd + callers + marys)
+
+    scored = {(a, b): chance for a, b, chance in rows_of(learned_contact_matching(spark, data_dir))}
+    assert all(scored[f"a{number}", f"b{number}"] > 0.5 for number in range(50))
+    assert {("c7", "d7"), ("e1", "e2")} <= scored.keys()
+    assert not {("f1", "f2"), ("g0", "g1")} & scored.keys()
+    assert len(scored) < 10 * len(crowd)
+
+
+def test_matching_agrees_with_reviewed_pairs(spark):
+    data_dir = sample_feeds("sf0.01")
+    reviews = exact(
+        data_dir,
+        """SELECT least(contact_id_a, contact_id_b) AS a, greatest(contact_id_a, contact_id_b) AS b,
+        same_person FROM match_reviews WHERE same_person IS NOT NULL""",
+    )
+    scored = learned_contact_matching(spark, data_dir).toDF("a", "b", "chance").toPandas()
+    reviews = reviews.merge(scored, how="left")
+    matched = reviews.chance >= 0.5
+    print(
+        "precision, recall",
+        reviews.same_person[matched].mean(),
+        matched[reviews.same_person].mean(),
+    )
+    assert reviews.same_person[matched].mean() > 0.9 and matched[reviews.same_person].mean() > 0.8
+
+
 def test_matching_scores_each_pair_once_on_awkward_rows(spark, awkward_dir):
     scored = rows_of(learned_contact_matching(spark, awkward_dir))
     assert 0 < len(scored) == len({row[:2] for row in scored})
