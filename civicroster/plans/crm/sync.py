@@ -10,7 +10,7 @@ from civicroster.functions.text import folded
 from civicroster.operators.cleaning import is_kept
 from civicroster.operators.entities import customer_places, staff
 from civicroster.operators.frames import count_rows
-from civicroster.operators.joins import skew_join
+from civicroster.operators.joins import salted_join, skew_join
 from civicroster.operators.merging import current_sync_status
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.scratch import materialize
@@ -23,9 +23,11 @@ _PAIR = ["contact_id", "customer_id"]
 
 def backlog(contacts: DataFrame, mappings: DataFrame, sync_status: DataFrame) -> DataFrame:
     """The contacts at a customer's mapped entities whose current status there is not ``synced``."""
-    due = skew_join(staff(contacts), customer_places(mappings), "place_id").select(_PAIR).distinct()
     return (
-        due.join(current_sync_status(sync_status), _PAIR, "left")
+        salted_join(staff(contacts), customer_places(mappings), "place_id")
+        .select(_PAIR)
+        .distinct()
+        .join(current_sync_status(sync_status), _PAIR, "left")
         .where(~F.col("synced_status").eqNullSafe("synced"))
         .select("customer_id", "contact_id", "synced_status", "last_synced_at")
     )

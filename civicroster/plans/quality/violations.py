@@ -18,7 +18,8 @@ from civicroster.operators.constraints import (
     orphans,
     stored_length,
 )
-from civicroster.operators.frames import union_all
+from civicroster.operators.frames import count_rows, union_all
+from civicroster.operators.joins import skew_join
 from civicroster.sources.feeds import Feeds
 from civicroster.tables import CONTACT_SYNC_STATUS, TABLES, TableSpec, table_named
 
@@ -26,16 +27,17 @@ from civicroster.tables import CONTACT_SYNC_STATUS, TABLES, TableSpec, table_nam
 def bad_keys(feed: DataFrame, table: TableSpec) -> DataFrame:
     """The null and repeated keys among the raw rows that cleaning keeps.
 
-    ``variants`` counts the different rows of a key, so 1 means plain copies.
+    ``variants`` counts the different rows of a key, so 1 means plain copies. Keys are counted from
+    their own column, and only the rows of offending keys are compared.
     """
+    # In an array a null key equals itself, so that its rows are found like any others.
+    rows = feed.where(is_kept(feed, table)).withColumn("_key", F.array(table.record_id))
+    key, row_count = F.col("_key")[0], F.col("row_count")
+    offending = count_rows(rows, ["_key"], "row_count").where((row_count > 1) | key.isNull())
     return (
-        feed.where(is_kept(feed, table))
-        .groupBy(table.record_id.alias("key_value"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(row_digest(*feed.columns)).alias("variants"),
-        )
-        .where((F.col("row_count") > 1) | F.col("key_value").isNull())
+        skew_join(rows, offending, "_key")
+        .groupBy(key.alias("key_value"), row_count)
+        .agg(F.count_distinct(row_digest(*feed.columns)).alias("variants"))
     )
 
 

@@ -16,25 +16,15 @@ from civicroster.sources.feeds import Feeds
 from civicroster.sources.scratch import materialize
 from civicroster.sources.warehouse import Warehouse
 
-MAX_LISTED_KEYWORDS = 500
-GRAM_LENGTH = 3
-
 
 class SavedSearches:
     """The saved searches, prepared once so that they can be matched against many contacts.
 
-    Up to ``max_listed_keywords`` keywords are written into the plan and looked for directly. Beyond
-    that a keyword is filed under its first three characters, and a text fires all its substrings of
-    up to that length. The matches are the same either way.
+    The searches are few and do not grow with the feeds, so their keywords are written into the
+    plan.
     """
 
-    def __init__(
-        self,
-        searches: DataFrame,
-        places: DataFrame,
-        techstacks: DataFrame,
-        max_listed_keywords: int = MAX_LISTED_KEYWORDS,
-    ):
+    def __init__(self, searches: DataFrame, places: DataFrame, techstacks: DataFrame):
         trigger = (
             F.when(F.col("technology").isNotNull(), _trigger("stack", F.col("technology")))
             .when(is_filled(F.col("email_keyword")), _trigger("emails", F.col("email_keyword")))
@@ -42,15 +32,9 @@ class SavedSearches:
             .otherwise(_trigger("any", F.lit("")))
         )
         keywords = {name: F.lower(name) for name in ("title_keyword", "email_keyword")}
-        filed = searches.withColumns(keywords).select("*", F.inline(F.array(trigger)))
-        by_keyword = F.col("field").isin("emails", "title")
-        listed = filed.where(by_keyword).select("field", "term").distinct()
-        self._keywords = listed.take(max_listed_keywords + 1)
-        if len(self._keywords) > max_listed_keywords:
-            self._keywords = None
-            gram = F.when(by_keyword, F.substring("term", 1, GRAM_LENGTH)).otherwise(F.col("term"))
-            filed = filed.withColumn("term", gram)
-        self._filed = filed
+        self._filed = searches.withColumns(keywords).select("*", F.inline(F.array(trigger)))
+        by_keyword = self._filed.where(F.col("field").isin("emails", "title"))
+        self._keywords = by_keyword.select("field", "term").distinct().collect()
 
         wanted = searches.select(F.col("technology").alias("name")).distinct()
         stacks = technology_stacks(skew_join(techstacks, wanted, "name", "left_semi"))
@@ -83,9 +67,6 @@ class SavedSearches:
         return candidates.select("search_id", *contacts.columns)
 
     def _terms_in(self, field: str, text: Column) -> Column:
-        if self._keywords is None:
-            patterns = (F.lit(f"(?s)(?=(.{{{n}}})).") for n in range(1, GRAM_LENGTH + 1))
-            return F.array_distinct(F.concat(*(F.regexp_extract_all(text, p, 1) for p in patterns)))
         terms = [keyword.term for keyword in self._keywords if keyword.field == field]
         return F.filter(F.lit(terms).cast("array<string>"), lambda term: text.contains(term))
 

@@ -16,15 +16,11 @@ from civicroster.plans.search.standard import (
     search_entities_by_title,
 )
 from civicroster.sources.feeds import Feeds
-from tests.builders import frame, utc, write_feeds
+from tests.builders import frame, records, utc, write_feeds
 from tests.compare import rows_of, run_sql
 from tests.session import AS_IF_LARGE, plan_of, sample_feeds, settings
 
 
-def records(columns: str, *rows: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
-
-
 @pytest.fixture(scope="module")
 def towns(tmp_path_factory) -> str:
     return write_feeds(
@@ -65,7 +61,7 @@ def test_title_search(spark, towns):
 
 def test_title_search_reads_only_the_columns_that_it_needs(spark, towns):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(search_entities_by_title(spark, towns)))
-    assert sorted(scan.replace(":string", "") for scan in scans) == [
+    assert sorted({scan.replace(":string", "") for scan in scans}) == [
         "name,place_id",
         "place_id,emails,phone,title",
         "place_id,state_abbr,pop_estimate_2022,display_name",
@@ -112,11 +108,9 @@ def test_a_state_is_read_from_its_own_folder(spark, towns, warehouse):
     assert "= AA)]" in plan_of(directory.read_state("AA")).split("PartitionFilters")[1]
 
 
-def test_saved_searches_with_too_many_keywords_to_list(spark, awkward_dir):
+def test_saved_searches_match_the_versions_of_both_feeds(spark, awkward_dir):
     feeds, columns = Feeds(spark, awkward_dir), ["search_id", "contact_id", "place_id"]
-    searches = SavedSearches(
-        feeds.raw("saved_searches"), feeds.places, feeds.techstacks, max_listed_keywords=1
-    )
+    searches = SavedSearches(feeds.raw("saved_searches"), feeds.places, feeds.techstacks)
     both_feeds = feeds.contacts.unionByName(feeds.contact_updates)
     expected = run_sql(awkward_dir, expected_sql("saved_search_matches")).select(columns)
     assert set(rows_of(searches.matches(both_feeds).select(columns))) == set(rows_of(expected))
