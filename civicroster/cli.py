@@ -14,11 +14,16 @@ from civicroster.jobs import all_jobs
 from civicroster.plans import defaults
 from civicroster.plans.loading.deliveries import (
     ON_VIOLATION,
+    Paths,
+    delivered_files,
     load_checked_deliveries,
     load_deliveries,
     resume_deliveries,
 )
 from civicroster.plans.loading.guarded import LoadRefused
+from civicroster.plans.loading.provenance import load_with_provenance, withdraw
+from civicroster.plans.loading.single_table import FeedUnusable
+from civicroster.plans.quality.dry_run import DryRun
 from civicroster.plans.search.standard import (
     contacts_by_email,
     entities_by_title,
@@ -28,7 +33,7 @@ from civicroster.sources.database import Database
 from civicroster.sources.save_modes import SAVE_MODES
 from civicroster.sources.warehouse import Warehouse
 from civicroster.streaming.deliveries import load_arriving_files
-from civicroster.tables import CONTACTS, CUSTOMER_MAPPINGS, PLACES, TECHSTACKS, TableSpec
+from civicroster.tables import CONTACTS, CUSTOMER_MAPPINGS, PLACES, TABLES, TECHSTACKS, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -61,19 +66,53 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", refusal)
         _deliver(refusal.report, args)
         return 1
+    except FeedUnusable as error:
+        log.error("%s", error)
+        return 1
     log.info("finished in %.1f seconds", time.monotonic() - started)
     return 0
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    target = _tables(spark, args)
-    if not (args.on_violation or args.delivery):
-        return load_deliveries(spark, args.paths, target, args.mode, args.load_time)
-    if args.jdbc_url or args.mode != "append":
-        raise UsageError("--on-violation and --delivery only append, and only to a --warehouse")
-    if args.delivery:
-        return resume_deliveries(spark, args.paths, target, args.delivery, args.load_time)
-    return load_checked_deliveries(spark, args.paths, target, args.on_violation, args.load_time)
+    paths, target = _paths(args.paths), _tables(spark, args)
+    given = {"load_time": args.load_time, "require_all": args.require_all}
+    if not (args.on_violation or args.delivery or args.provenance):
+        return load_deliveries(spark, paths, target, args.mode, **given)
+    if args.mode != "append":
+        raise UsageError("--on-violation, --delivery and --provenance only append")
+    if args.jdbc_url and (args.delivery or args.provenance):
+        raise UsageError("--delivery and --provenance need a --warehouse")
+    if args.provenance:
+        if args.on_violation or args.delivery:
+            raise UsageError("--provenance goes with neither --on-violation nor --delivery")
+        files = delivered_files(spark, paths, args.require_all)
+        load_with_provenance(files, target, load_time=args.load_time)
+        return files.verdicts()
+    if args.on_violation:
+        given["name"] = args.delivery
+        return load_checked_deliveries(spark, paths, target, args.on_violation, **given)
+    return resume_deliveries(spark, paths, target, args.delivery, **given)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    trial = DryRun(delivered_files(spark, _paths(args.paths), args.require_all), datetime.now(UTC))
+    return trial.offending_rows() if args.offenders else trial.report()
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return withdraw(Warehouse(spark, args.warehouse), args.delivery)
+
+
+def _paths(arguments: list[str]) -> Paths:
+    """The paths as they are, or by table if they are written as ``table=path``."""
+    named = {
+        table: [text.partition("=")[2] for text in arguments if text.startswith(f"{table.name}=")]
+        for table in TABLES
+    }
+    count = sum(map(len, named.values()))
+    if 0 < count < len(arguments):
+        raise UsageError("name the table for every path or for none")
+    return named if count else arguments
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -167,12 +206,28 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load = add("load", _load, "load delivered CSV files into the five tables")
-    load.add_argument("paths", nargs="+", help="files named <table>.csv, or folders of them")
     load.add_argument("--mode", choices=SAVE_MODES, default="append")
     load.add_argument("--load-time", type=_instant, default=datetime.now(UTC))
-    care = load.add_mutually_exclusive_group()
-    care.add_argument("--on-violation", choices=ON_VIOLATION, help="uphold the constraints")
-    care.add_argument("--delivery", help="store under this name, once; repeat it to resume")
+    load.add_argument("--on-violation", choices=ON_VIOLATION, help="uphold the constraints")
+    load.add_argument("--delivery", help="store under this name, once; repeat it to resume")
+    load.add_argument("--provenance", action="store_true", help="store each row's file with it")
+
+    check = add(
+        "check", _check, "preview, audit and check delivered CSV files without loading them"
+    )
+    check.add_argument("--offenders", action="store_true", help="list the offending rows instead")
+
+    for on_files in (load, check):
+        on_files.add_argument(
+            "paths", nargs="+", help="<table>.csv, folders of those, or table=path"
+        )
+        on_files.add_argument(
+            "--require-all", action="store_true", help="fail without all five feeds"
+        )
+
+    back = add("withdraw", _withdraw, "remove the rows that --provenance loaded from a path")
+    back.add_argument("delivery", help="a delivered file, or a folder of them")
+    back.add_argument("--warehouse", required=True)
 
     watch = add("watch", _watch, "load the CSV files that have landed since the last run")
     watch.add_argument("landing")

@@ -1,49 +1,51 @@
-"""Splitting of CSV lines whose number of fields differs from file to file.
+"""Single CSV lines, read the way Spark's CSV reader reads them from a file.
 
-The dialect is that of Spark's CSV reader: commas separate, double quotes enclose, and inside quotes
-a backslash escapes a quote or a backslash. Outer spaces stay, and a trailing comma adds a field.
+Commas separate, double quotes enclose, and inside quotes a backslash escapes a quote or a
+backslash. Outer spaces stay, and a trailing comma adds a field.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The quantifiers are possessive, so a long field needs neither backtracking nor stack.
-_FIELD_AND_COMMA = r'(?s)\G("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+),'
+_USUAL_FIELDS = 30
 
 # ``from_csv`` takes this character for a line end, and would carry what follows it over into the
 # next row. A carriage return, which no line contains, stands in for it during parsing.
 _LINE_END, _STAND_IN = "\uffff", "\r"
 
 
-def parse_record(line: Column, expected: Column, width: int) -> Column:
-    """Parses a line that should have ``expected`` fields; read it with :func:`record_fields`.
+def is_skipped(line: Column) -> Column:
+    """Whether the line has nothing but spaces and control characters, and so is no record."""
+    return ~line.rlike(r"[^\x00-\x20]")
 
-    Spark's parser needs a fixed schema, so lines are padded to the ``width`` of the widest layout.
-    """
-    shielded = F.replace(line, F.lit(_LINE_END), F.lit(_STAND_IN))
-    padded = F.concat(shielded, F.repeat(F.lit(","), width - expected))
-    schema = "".join(f"_{index} string, " for index in range(width)) + "malformed string"
-    return F.from_csv(padded, schema, {"columnNameOfCorruptRecord": "malformed"})
 
+def most_fields(line: Column) -> Column:
+    """Aggregate: what :func:`split_fields` must be prepared for to split all these lines."""
+    with_quotes = F.when(line.contains('"'), F.size(F.split(line, ",")))
+    return F.coalesce(F.max(with_quotes), F.lit(0))
 
-def record_fields(record: Column, width: int) -> Column:
-    """A parsed record's fields, null where empty. The array is null if their number was wrong."""
-    stand_in, line_end = F.lit(_STAND_IN), F.lit(_LINE_END)
-    fields = [F.replace(record[f"_{index}"], stand_in, line_end) for index in range(width)]
-    return F.when(record["malformed"].isNull(), F.array(fields))
 
+def split_fields(line: str, most: int) -> Column:
+    """The values in the column ``line``, however many there are, up to :func:`most_fields`."""
+    plain = F.split(line, ",")
+    fields = F.when(~F.col(line).contains('"'), plain)
+    for width in sorted({_USUAL_FIELDS, max(most, _USUAL_FIELDS)}):
+        fields = fields.when(F.size(plain) <= width, _parsed(line, width))
+    return fields
 
-def split_fields(line: Column) -> Column:
-    """Any number of fields, as written and with their quotes. Slower than :func:`parse_record`."""
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
+def _parsed(line: str, width: int) -> Column:
+    """Spark's parser pads a short record with nulls, so an empty last field must not be null.
 
-def unquoted(field: Column) -> Column:
-    """The text that a field of :func:`split_fields` stands for."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(~field.like('"%"'), field)
-        .when(field.contains("\\"), F.regexp_replace(inner, r'\\(["\\])', "$1"))
-        .otherwise(inner)
-    )
+    Empty quotes are read as a character that no value has meanwhile, and after a final comma a
+    letter is added. Both are removed again.
+    """
+    names, open_ended = [f"_{index}" for index in range(width)], F.col(line).endswith(",")
+    schema = ", ".join(f"{name} string" for name in names)
+    values = ", ".join(f"record.{name}" for name in names)
+    filled = f"replace({line}, '{_LINE_END}', '{_STAND_IN}') || if({line} LIKE '%,', 'x', '')"
+    record = f"from_csv({filled}, '{schema}', map('emptyValue', '{_LINE_END}'))"
+    joined = f"transform(array({record}), record -> array_join(array({values}), '\n', ''))[0]"
+    added = F.when(open_ended, r"x\n*\z").otherwise(r"\n+\z")
+    text = F.regexp_replace(F.expr(joined), added, "")
+    return F.split(F.translate(text, _STAND_IN + _LINE_END, _LINE_END), "\n")

@@ -4,10 +4,10 @@ Feeds drift, so a rule or filter is skipped unless the feed has all of its colum
 case-sensitively. Nothing is deduplicated.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import cache, reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,12 @@ def cleaned_values(feed: DataFrame, table: TableSpec) -> dict[str, Column]:
     }
 
 
+def is_rewritten(table: TableSpec, values: Mapping[str, Column]) -> Column:
+    """Whether any of these cleaned values is a text that differs from the delivered one."""
+    ruled = [field.name for field in table.text_fields if field.has_rule and field.name in values]
+    return reduce(or_, (~values[name].eqNullSafe(F.col(name)) for name in ruled), F.lit(False))
+
+
 def mixed_values(table: TableSpec, supplied: ByName, load_time: datetime) -> dict[str, Column]:
     """Like :func:`cleaned_values`, for records of files that differ in the columns they supply.
 

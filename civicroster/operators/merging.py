@@ -4,18 +4,26 @@ They are aggregates, not windows: every task reduces its own rows before the shu
 arrives as one row per task. Their results do not depend on how the rows are ordered or split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from civicroster.tables import CONTACT_SYNC_STATUS, CONTACTS
+from civicroster.operators.frames import not_null
+from civicroster.operators.joins import skew_join
+from civicroster.tables import CONTACT_SYNC_STATUS, CONTACTS, PLACES
 
 # The latest version of a contact wins; its other columns break ties, in table order.
 CONTACT_PRECEDENCE = (
     "updated_at",
     *(name for name in CONTACTS.columns if name not in ("contact_id", "updated_at")),
 )
+# The latest version of a place wins; what searches show of it breaks ties first.
+PLACE_PRECEDENCE = tuple(
+    dict.fromkeys(["updated_at", "display_name", "pop_estimate_2022", *PLACES.columns[1:]])
+)
 # The latest sync report wins; ties go to the greatest status.
 SYNC_PRECEDENCE = ("last_synced_at", "synced_status")
 
@@ -37,12 +45,56 @@ def sum_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return sums.where(F.array_contains(F.array([F.col(name) != 0 for name in measures]), True))
 
 
-def latest_contacts(versions: DataFrame) -> DataFrame:
-    """The latest version of each contact, taken whole."""
-    return greatest_per_key(versions, CONTACTS.key, CONTACT_PRECEDENCE).select(CONTACTS.columns)
+def highest_ranked(rows: DataFrame, key: str, rank: str) -> DataFrame:
+    """For each key, all distinct rows that have its highest rank."""
+    highest = rows.groupBy(key).agg(F.max(rank).alias(rank))
+    return skew_join(rows.distinct(), highest, [key, rank], "left_semi")
+
+
+def current_contacts(rows: DataFrame) -> DataFrame:
+    """One whole row per contact id: its latest update, or else its greatest loaded row.
+
+    ``origin`` is null on a loaded row and ``inserted`` on an update. In the result it is ``kept``,
+    ``inserted`` or, for an id that has both, ``updated``. Only updates have an ``updated_at``.
+    """
+    is_update = F.coalesce(F.col("origin") != "kept", F.lit(False))
+    merged = (
+        not_null(rows, "contact_id")
+        .withColumn("updated_at", F.when(is_update, F.col("updated_at")))
+        .groupBy("contact_id")
+        .agg(
+            greatest_row([is_update.alias("is_update"), *CONTACT_PRECEDENCE]).alias("winner"),
+            F.bool_and(F.col("origin").eqNullSafe("inserted")).alias("is_new"),
+        )
+    )
+    origin = F.when(F.col("is_new"), "inserted").when(F.col("winner.is_update"), "updated")
+    whole = merged.select("contact_id", "winner.*", origin.otherwise("kept").alias("origin"))
+    return whole.drop("is_update")
+
+
+def current_places(rows: DataFrame) -> DataFrame:
+    """Each place's latest update, or else all its loaded rows, on which ``origin`` is null."""
+    updates = not_null(rows, "place_id", "origin")
+    latest = greatest_per_key(updates, PLACES.key, [*PLACE_PRECEDENCE, "origin"])
+    loaded = rows.where(F.col("origin").isNull())
+    return skew_join(loaded, latest.select("place_id"), "place_id", "left_anti").unionByName(latest)
 
 
 def current_sync_status(reports: DataFrame) -> DataFrame:
     """The latest report for each contact and customer."""
     table = CONTACT_SYNC_STATUS
     return greatest_per_key(reports, table.key, SYNC_PRECEDENCE).select(table.columns)
+
+
+class MergeRule(NamedTuple):
+    """The columns that a table stores once it takes merges, and how its rows are combined."""
+
+    schema: StructType
+    combine: Callable[[DataFrame], DataFrame]
+
+
+MERGE_RULES = {
+    PLACES: MergeRule(PLACES.schema.add("origin", "string"), current_places),
+    CONTACTS: MergeRule(CONTACTS.schema.add("origin", "string"), current_contacts),
+    CONTACT_SYNC_STATUS: MergeRule(CONTACT_SYNC_STATUS.schema, current_sync_status),
+}

@@ -7,7 +7,8 @@ from civicroster.operators.frames import not_null
 from civicroster.plans.search.standard import mapped_entities
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.folders import literal_path
-from civicroster.sources.warehouse import Warehouse, publish_version, staging_folder
+from civicroster.sources.versioned import publish_version, staging_folder
+from civicroster.sources.warehouse import Warehouse
 
 # Quotes are doubled, as spreadsheets and CRM importers expect, and outer spaces are kept.
 EXTRACT_DIALECT = {

@@ -1,68 +1,41 @@
-"""Merges later deliveries into tables that hold the current state or the history."""
+"""Merges later deliveries into the loaded tables, which searches read, and into a history."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.operators.entities import at_places, place_ids
 from civicroster.operators.frames import not_null
-from civicroster.operators.joins import skew_join
-from civicroster.operators.merging import (
-    CONTACT_PRECEDENCE,
-    current_sync_status,
-    greatest_per_key,
-    greatest_row,
-)
+from civicroster.operators.merging import greatest_per_key, highest_ranked
 from civicroster.operators.timeline import versions
+from civicroster.plans.search.standard import standard_searches
+from civicroster.sources.concurrency import side_by_side
 from civicroster.sources.feeds import Feeds
+from civicroster.sources.keyed import KeyedTable
 from civicroster.sources.scratch import materialize
-from civicroster.sources.warehouse import KeyedTable, Warehouse
-from civicroster.tables import CONTACT_SYNC_STATUS, CONTACTS
+from civicroster.sources.warehouse import Warehouse
+from civicroster.tables import (
+    CONTACT_SYNC_STATUS,
+    CONTACTS,
+    CUSTOMER_MAPPINGS,
+    DEFAULT_LOAD_TIME,
+    PLACES,
+    TECHSTACKS,
+    TableSpec,
+)
 
 
-class CurrentContacts:
-    """One row per contact, with its ``origin``: ``kept``, ``inserted`` or ``updated``.
+def upsert(
+    updates: DataFrame, table: TableSpec, warehouse: Warehouse, batch: str | None = None
+) -> None:
+    """Inserts new contacts or places, and replaces known ones by their cleaned later versions.
 
-    Any update beats a starting row, and among updates the latest wins. Neither the order of the
-    deliveries nor repeating one changes the table.
+    Any update beats a loaded row, and among updates the latest wins. Neither the order of the
+    deliveries nor repeating one changes the table. Updates without an id are dropped.
     """
-
-    def __init__(self, warehouse: Warehouse):
-        table = warehouse.table("current_contacts", f"{CONTACTS.schema.toDDL()}, origin string")
-        self.rows = KeyedTable(table, CONTACTS.key, self._winners)
-
-    def start_from(self, contacts: DataFrame) -> None:
-        """Stores cleaned contacts as the state before any update; they get no ``updated_at``."""
-        self._merge(contacts.withColumn("updated_at", F.lit(None).cast("timestamp_ltz")), "kept")
-
-    def upsert(self, updates: DataFrame) -> None:
-        """Inserts new contacts and replaces known ones by their cleaned later versions."""
-        self._merge(updates, "inserted")
-
-    def read(self) -> DataFrame:
-        return self.rows.read()
-
-    def _merge(self, rows: DataFrame, origin: str) -> None:
-        self.rows.merge(not_null(rows, "contact_id").withColumn("origin", F.lit(origin)))
-
-    @staticmethod
-    def _winners(rows: DataFrame) -> DataFrame:
-        is_update = (F.col("origin") != "kept").alias("is_update")
-        merged = rows.groupBy("contact_id").agg(
-            greatest_row([is_update, *CONTACT_PRECEDENCE]).alias("winner"),
-            F.bool_and(F.col("origin") == "inserted").alias("is_new"),
-        )
-        origin = (
-            F.when(F.col("is_new"), "inserted")
-            .when(F.col("winner.is_update"), "updated")
-            .otherwise("kept")
-        )
-        return merged.select("contact_id", "winner.*", origin.alias("origin")).drop("is_update")
-
-
-def current_sync_table(warehouse: Warehouse, name: str = "current_sync_status") -> KeyedTable:
-    """The table of each contact's latest report per customer. Merge cleaned reports into it."""
-    table = warehouse.table(name, CONTACT_SYNC_STATUS.schema)
-    return KeyedTable(table, CONTACT_SYNC_STATUS.key, current_sync_status)
+    keyed = not_null(updates, *table.key)
+    warehouse.keyed(table).merge(keyed.withColumn("origin", F.lit("inserted")), batch)
 
 
 class PlaceHistory:
@@ -70,16 +43,19 @@ class PlaceHistory:
 
     The observations are stored beside the versions. A late update can land between two equal
     observations that had formed one version, and the versions alone could not show that the old
-    values came back.
+    values came back. A merge stores a new revision of the versions of the entities that it names.
     """
 
     TRACKED = ("entity_name", "population", "parent_id")
 
     def __init__(self, warehouse: Warehouse):
         tracked = "entity_name string, population double, parent_id string"
-        self._versions = warehouse.table(
-            "place_history",
-            f"place_id string, version int, {tracked}, valid_from timestamp, valid_to timestamp",
+        validity = "valid_from timestamp, valid_to timestamp"
+        columns = f"place_id string, version int, {tracked}, {validity}, revision bigint"
+        self._versions = KeyedTable(
+            warehouse.table("place_history", columns),
+            ["place_id"],
+            lambda rows: highest_ranked(rows, "place_id", "revision"),
         )
         self._observations = KeyedTable(
             warehouse.table("place_observations", f"place_id string, seen_at timestamp, {tracked}"),
@@ -96,10 +72,10 @@ class PlaceHistory:
         self._observe(not_null(updates, "updated_at"))
 
     def exists(self) -> bool:
-        return self._versions.exists()
+        return self._versions.table.exists()
 
     def read(self) -> DataFrame:
-        return self._versions.read()
+        return self._versions.read().drop("revision")
 
     def _observe(self, places: DataFrame) -> None:
         """Recomputes the versions of the observed entities only."""
@@ -112,11 +88,10 @@ class PlaceHistory:
                 "parent_id",
             )
         )
-        touched = place_ids(places)
-        observations = skew_join(self._observations.read(), touched, "place_id", "left_semi")
-        rebuilt = versions(materialize(observations, "seen"), "place_id", "seen_at", self.TRACKED)
-        untouched = skew_join(self.read(), touched, "place_id", "left_anti")
-        self._versions.replace(untouched.unionByName(rebuilt))
+        observations = materialize(self._observations.lookup(place_ids(places)), "seen")
+        rebuilt = versions(observations, "place_id", "seen_at", self.TRACKED)
+        revised = rebuilt.withColumn("revision", F.lit(self._versions.merge_count()))
+        self._versions.merge(materialize(revised, "versions"))
 
 
 def upsert_contacts(
@@ -124,14 +99,16 @@ def upsert_contacts(
 ) -> DataFrame:
     """Merges the contact updates into the stored contacts, leaving one current row for each.
 
-    With ``compact`` the files themselves are rewritten to hold one row per contact.
+    Unless the target has a contacts table, it is begun from the feed. With ``compact`` the files
+    themselves are rewritten to hold one row per contact.
     """
-    feeds, contacts = Feeds(spark, data_dir), CurrentContacts(Warehouse(spark, target))
-    if not contacts.rows.table.exists():
-        contacts.start_from(feeds.contacts)
-    contacts.upsert(feeds.contact_updates)
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, target)
+    contacts = warehouse.keyed(CONTACTS)
+    if not contacts.table.exists():
+        contacts.merge(feeds.contacts)
+    upsert(feeds.contact_updates, CONTACTS, warehouse)
     if compact:
-        contacts.rows.compact()
+        contacts.compact()
     return contacts.read()
 
 
@@ -142,7 +119,7 @@ def upsert_sync_status(
 
     With ``compact`` the files themselves are rewritten to hold one row per pair.
     """
-    table = current_sync_table(Warehouse(spark, target))
+    table = Warehouse(spark, target).keyed(CONTACT_SYNC_STATUS)
     table.merge(Feeds(spark, data_dir).sync_status)
     if compact:
         table.compact()
@@ -156,3 +133,26 @@ def merge_place_history(spark: SparkSession, data_dir: str, target: str | None =
         history.start_from(feeds.places)
     history.merge(feeds.place_updates)
     return history.read()
+
+
+def merge_then_search(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Merges both update feeds into the loaded tables, and then runs the standard searches on them.
+
+    A table that the target lacks is loaded from its feed first. Any failure prevents the searches.
+    """
+    feeds, warehouse = Feeds(spark, data_dir, load_time), Warehouse(spark, target)
+    updates = {PLACES: feeds.place_updates, CONTACTS: feeds.contact_updates}
+
+    def bring_up_to_date(table: TableSpec) -> None:
+        if not warehouse.has_table(table.name):
+            warehouse.write(table, feeds.read(table))
+        if table in updates:
+            upsert(updates[table], table, warehouse)
+
+    side_by_side(spark, bring_up_to_date, [PLACES, TECHSTACKS, CUSTOMER_MAPPINGS, CONTACTS])
+    return standard_searches(warehouse)

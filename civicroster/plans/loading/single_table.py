@@ -28,6 +28,21 @@ log = logging.getLogger(__name__)
 Target = Warehouse | Database
 
 
+class FeedUnusable(Exception):
+    """A table's feed is missing, or all of its files were refused."""
+
+    def __init__(self, table: TableSpec, reason: str):
+        super().__init__(f"{table.name} was left as it is: {reason}")
+        self.table = table
+
+
+def require_usable(files: CsvFiles, table: TableSpec) -> None:
+    """Raises :class:`FeedUnusable` if the table has files and every one of them is refused."""
+    refused = [part.path for part in files.refused(table)]
+    if refused and not files.accepted(table):
+        raise FeedUnusable(table, f"all its files were refused: {', '.join(refused)}")
+
+
 @dataclass(frozen=True)
 class LoadCounts:
     """What became of a feed's records. ``rows_read`` counts the well-formed ones."""
@@ -50,11 +65,15 @@ def load_feed(
 ) -> LoadCounts:
     """Cleans a feed, given as a DataFrame or as CSV files, and stores it by column name.
 
-    The table is created if it is absent. The counts are observed during the write, except over
-    JDBC, whose writer reports no metrics. They are zero if the mode ``ignore`` skips the write.
+    The table is created if it is absent. The counts are observed during the write, and are zero if
+    the mode ``ignore`` skips it. Only accepted files can overwrite a table: without any file it is
+    left as it is, and if all were refused that is raised as :class:`FeedUnusable`.
     """
     if isinstance(feed, CsvFiles):
-        records = feed.judged_records(table, load_time).drop("file_path")
+        if mode == "overwrite" and not feed.accepted(table):
+            require_usable(feed, table)
+            mode = "ignore"
+        records = feed.judged_records(table, load_time).drop("file_path", "rewritten")
     else:
         flags = {"well_formed": F.lit(True), "kept": is_kept(feed, table)}
         records = rewrite(feed, table, load_time).withColumns(flags)
@@ -64,13 +83,13 @@ def load_feed(
         F.count_if("well_formed").alias("rows_read"),
         F.count_if("kept").alias("rows_stored"),
     ]
-    seen = Observation() if isinstance(target, Warehouse) else None
-    observed = records.observe(seen, *metrics) if seen else records
+    seen = Observation()
+    observed = records.observe(seen, *metrics)
     if not target.write(table, observed.where("kept").drop("well_formed", "kept"), mode):
         log.info("%s: exists and is left as it is", table.name)
         return LoadCounts()
 
-    counts = LoadCounts(**seen.get) if seen else LoadCounts(*records.agg(*metrics).first())
+    counts = LoadCounts(**seen.get)
     log.info(
         "%s: %d malformed, %d read, %d removed, %d stored",
         table.name,

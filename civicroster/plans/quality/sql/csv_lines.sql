@@ -8,6 +8,6 @@ FROM (
       CASE WHEN field LIKE '"%"' THEN regexp_replace(field[2:-2], '\\(["\\])', '\1', 'g') ELSE field END
       FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1)
     ] AS fields
-  FROM feed_lines WHERE trim(line_text, ' ') <> ''
+  FROM feed_lines WHERE regexp_matches(line_text, '[^\x00-\x20]')
 )
 WINDOW file AS (PARTITION BY file_path ORDER BY line_no)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from civicroster.functions.text import contains_keyword
 from civicroster.operators.entities import at_places, place_ids
 from civicroster.operators.frames import cached, not_null
-from civicroster.operators.joins import skew_join
-from civicroster.operators.merging import sum_per_key
+from civicroster.operators.merging import highest_ranked, sum_per_key
 from civicroster.plans.defaults import TITLE_KEYWORD
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.folders import Folder
-from civicroster.sources.warehouse import KeyedTable, Warehouse
+from civicroster.sources.keyed import KeyedTable
+from civicroster.sources.warehouse import Warehouse
 
 # A row's rank is its update time in microseconds. These two lie below every such time.
 _STARTING_RANK = -(2**63)
@@ -52,7 +52,7 @@ class StoredTitleSearch:
         """Runs the search in full, unless it is stored already."""
         if not self._posts.table.exists():
             posts = self._as_posts(contacts.withColumn("rank", F.lit(_STARTING_RANK)))
-            self._posts.table.append(at_places(posts).distinct())
+            self._posts.merge(at_places(posts))
         if not self._counts.table.exists():
             self._counts.merge(self._tally(_signed(self._posts.read(), 1)))
 
@@ -64,9 +64,7 @@ class StoredTitleSearch:
         if not self._applied_mark(delivery).exists():
             rank = F.coalesce(F.unix_micros("updated_at"), F.lit(_UNDATED_RANK))
             delivered = self._as_posts(updates.withColumn("rank", rank)).distinct()
-            ids = delivered.select("contact_id").distinct()
-            before = skew_join(self._posts.read(), ids, "contact_id", "left_semi")
-            with cached(delivered), cached(before):
+            with cached(delivered), cached(self._posts.lookup(delivered)) as before:
                 self._apply(before, delivered, delivery)
             self._applied_mark(delivery).create()
 
@@ -111,8 +109,7 @@ def _signed(posts: DataFrame, sign: int) -> DataFrame:
 
 def _current_posts(posts: DataFrame) -> DataFrame:
     """Each contact's posts of the highest rank. Rival versions of the same time all hold."""
-    highest = posts.groupBy("contact_id").agg(F.max("rank").alias("rank"))
-    return skew_join(posts.distinct(), highest, ["contact_id", "rank"], "left_semi")
+    return highest_ranked(posts, "contact_id", "rank")
 
 
 def refresh_title_search(

@@ -1,34 +1,36 @@
 """Delivered CSV files, each of which is read by its own header.
 
 Spark's CSV reader binds all files to one schema by position, which mislabels columns as soon as
-headers drift. Here the files are read as lines, split wherever Spark likes, and joined with a small
-table of headers. Any number of files and layouts is handled in one plan, and no file passes
-through a single task. Every value is read as text, so ids keep their leading zeros.
+headers drift. So the first line of every file is fetched beforehand, the files that share a header
+get one scan, and the scans are united by column name. Records are read once, in splits, and never
+shuffled. Every value is read as text, so ids keep their leading zeros.
 """
 
-import json
 import logging
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache, cached_property, partial
+from functools import cache, partial
+from hashlib import sha256
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicroster.functions.csv import parse_record, record_fields, split_fields, unquoted
-from civicroster.functions.text import is_blank, null_if_empty
-from civicroster.operators.cleaning import is_kept_mixed, mixed_values
-from civicroster.operators.frames import computed_once
-from civicroster.operators.joins import skew_join
-from civicroster.sources.scratch import materialize
-from civicroster.tables import TABLES, TableSpec
+from civicroster.functions.csv import split_fields
+from civicroster.operators.cleaning import is_kept_mixed, is_rewritten, mixed_values
+from civicroster.operators.frames import computed_once, report_frame, union_all
+from civicroster.sources.folders import TextHeads, literal_path
+from civicroster.tables import TABLES, TableSpec, table_named
 
 log = logging.getLogger(__name__)
 
-_FEED_NAME = rf"(?:^|/)({'|'.join(table.name for table in TABLES)})\.csv"
-_COLUMN_NAMES = sorted({name for table in TABLES for name in table.columns})
-_LIKE_A_HEADER = rf'^"?(?:{"|".join(_COLUMN_NAMES)})"?(?:,|\z)'
+FEED_NAME = rf"(?:^|/)({'|'.join(table.name for table in TABLES)})\.csv"
+_IN_A_FEED = rf"^(.*{FEED_NAME})(?:/.*)?$"
+_OPEN_FILES = 32
 
 
 def scan_csv(spark: SparkSession, paths: str | list[str], infer_types: bool = True) -> DataFrame:
@@ -41,221 +43,180 @@ def scan_csv(spark: SparkSession, paths: str | list[str], infer_types: bool = Tr
     return reader.csv(paths, inferSchema=infer_types)
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text files as rows of ``file_path``, ``line_no`` (from 1) and ``line_text``.
+def table_of_path(path: str) -> TableSpec | None:
+    """The table of a file that is named ``<table>.csv``, or lies in a folder of that name."""
+    match = re.match(_IN_A_FEED, path)
+    return table_named(match[2]) if match else None
 
-    Each split of a file numbers its own lines, and the sizes of the earlier splits are added.
-    """
-    numbered = _scan_lines(spark, paths).withColumn("serial", F.monotonically_increasing_id())
-    lines = materialize(numbered, "lines")
-    splits = lines.groupBy("part", "split").agg(
-        F.min("serial").alias("first"), F.count("*").alias("lines")
-    )
-    earlier = F.sum("lines").over(Window.partitionBy("part").orderBy("split")) - F.col("lines")
-    shifts = splits.select("part", "split", (earlier + 1 - F.col("first")).alias("shift"))
-    return lines.join(shifts, ["part", "split"]).select(
-        _decoded(F.col("part")).alias("file_path"),
-        (F.col("serial") + F.col("shift")).alias("line_no"),
-        "line_text",
-    )
+
+def decoded_path(uri: Column) -> Column:
+    """The path that Spark's percent-encoded name of a file stands for."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 @dataclass(frozen=True)
-class CsvFiles:
-    """A set of delivered files.
+class CsvPart:
+    """One file on disk. ``stamp`` changes whenever the file does."""
 
-    A feed is a file named ``<table>.csv``, or a folder of that name whose parts each have a header.
+    path: str
+    stamp: str
+    table: TableSpec
+    names: tuple[str, ...]
 
-    ``headers`` has a row per part: ``part``, ``file_path``, ``table_name`` (null if the file is
-    not a feed), the header's ``names``, the table's ``target_names`` and their ``positions`` in the
-    header (-1 if absent), the ``offending_names`` (unknown or repeated), and whether the file is
-    ``refused`` because of them.
-    """
+    @property
+    def file_path(self) -> str:
+        """The delivered file: the folder ``<table>.csv`` that this is a part of, or else itself."""
+        return re.sub(_IN_A_FEED, r"\1", self.path)
+
+    @property
+    def offending_names(self) -> list[str]:
+        """The unknown and repeated names in the header, any of which gets the part refused."""
+        known, names = self.table.columns, self.names
+        return [name for i, name in enumerate(names) if name not in known or name in names[:i]]
 
-    headers: DataFrame
-    _lines: DataFrame
-    _is_record: Column
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """A set of delivered files. Each part of a file has a header, and is judged by it alone."""
+
+    spark: SparkSession
+    parts: tuple[CsvPart, ...]
 
     @classmethod
-    def from_paths(cls, spark: SparkSession, paths: str | Sequence[str]) -> "CsvFiles":
-        """The feeds in the given files and folders. A missing path is an error.
+    def from_paths(
+        cls, spark: SparkSession, paths: str | Sequence[str], table: TableSpec | None = None
+    ) -> "CsvFiles":
+        """The given files, and those in the given folders. A missing path is an error.
 
-        Spark does not list files of zero bytes, so those go unnoticed.
+        With a ``table`` all of them belong to it, whatever they are called. Otherwise the names
+        tell: other files in a folder are ignored, but naming one directly is an error.
         """
-        line = F.col("line_text")
-        scanned = _scan_lines(spark, paths).where(F.col("part").contains(".csv"))
-        headers = _describe_headers(_first_lines(scanned))
-        # Lines have no numbers, so a header is told by its text. A later line with that very text
-        # is a record like any other, and is put back.
-        repeats = F.explode(F.array_repeat("header", F.col("repeats"))).alias("line_text")
-        lines = (
-            scanned.where(~is_blank(line))
-            .select("part", line, F.lit(False).alias("is_repeat"))
-            .union(headers.select("part", repeats, F.lit(True)))
+        paths = [paths] if isinstance(paths, str) else list(paths)
+        listed = spark.read.text(paths, recursiveFileLookup=True).inputFiles() if paths else []
+        found = sorted(unquote(uri).replace(":///", ":/", 1) for uri in listed)
+        tables = {path: table or table_of_path(path) for path in found}
+        named = tuple(f"/{path.rpartition('/')[2]}" for path in paths)
+        if strays := [path for path in found if not tables[path] and path.endswith(named)]:
+            raise ValueError(f"the name of {strays[0]} does not tell its table")
+
+        feeds = [path for path in found if tables[path]]
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            heads = list(pool.map(TextHeads(spark).read, feeds))
+        names = _header_names(spark, {header for _, header in heads})
+        parts = (
+            CsvPart(path, stamp, tables[path], names[header])
+            for path, (stamp, header) in zip(feeds, heads, strict=True)
         )
-        return cls(headers, lines, F.col("is_repeat") | (line != F.col("header")))
+        return cls(spark, tuple(parts))
 
-    @classmethod
-    def from_lines(cls, lines: DataFrame) -> "CsvFiles":
-        """Files archived as by :func:`read_lines`. Their records keep their ``line_no``."""
-        filled = ~is_blank(F.col("line_text"))
-        line = F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header"))
-        first_lines = (
-            lines.groupBy("file_path")
-            .agg(F.min(F.when(filled, line)).alias("first"))
-            .select(F.col("file_path").alias("part"), "file_path", "first.*")
-        )
-        return cls(
-            _describe_headers(first_lines),
-            lines.where(filled).withColumnRenamed("file_path", "part"),
-            F.col("line_no") > F.col("header_no"),
-        )
+    def __add__(self, other: "CsvFiles") -> "CsvFiles":
+        return CsvFiles(self.spark, self.parts + other.parts)
 
-    def records(self) -> DataFrame:
-        """Each record with its header's row, its quoted ``fields`` and the flag ``well_formed``."""
-        fields = computed_once(split_fields(F.col("line_text")))
-        split = self._with_headers().withColumn("fields", fields)
-        return split.withColumn("well_formed", F.size("fields") == F.size("names"))
-
-    @cached_property
-    def _accepted_records(self) -> DataFrame:
-        """The records of the files that are not refused, with their fields parsed as ``texts``."""
-        width = max(len(table.fields) for table in TABLES)
-        parsed = parse_record(F.col("line_text"), F.size("names"), width)
-        return (
-            self._with_headers()
-            .where(F.col("table_name").isNotNull() & ~F.col("refused"))
-            .withColumn("parsed", computed_once(parsed))
-            .withColumn("texts", computed_once(record_fields(F.col("parsed"), width)))
-            .withColumn("well_formed", F.col("texts").isNotNull())
-        )
+    @property
+    def fingerprint(self) -> str:
+        """A name that stays the same as long as the files do."""
+        listing = sorted((part.path, part.stamp, part.table.name) for part in self.parts)
+        return sha256(repr(listing).encode()).hexdigest()
+
+    def accepted(self, table: TableSpec) -> list[CsvPart]:
+        return [part for part in self.parts if part.table is table and not part.offending_names]
+
+    def refused(self, table: TableSpec) -> list[CsvPart]:
+        return [part for part in self.parts if part.table is table and part.offending_names]
 
-    def _with_headers(self) -> DataFrame:
-        return skew_join(self._lines, self.headers, "part").where(self._is_record)
+    def log_refusals(self) -> None:
+        """Warns of each refused part."""
+        for part in self.parts:
+            if part.offending_names:
+                log.warning("refused %s because its header has %s", part.path, part.offending_names)
+
+    def raw(self, table: TableSpec) -> DataFrame:
+        """The well-formed records as text, with the columns that any accepted part has."""
+        supplied = {name for part in self.accepted(table) for name in part.names} or table.columns
+        records = self._records(table).where("well_formed")
+        return records.select([name for name in table.columns if name in supplied])
 
     def judged_records(self, table: TableSpec, load_time: datetime) -> DataFrame:
-        """The records of the table's accepted files, bound by name and cleaned.
+        """The records of the table's accepted parts, bound by name and cleaned.
 
-        Besides the table's columns each has its ``file_path`` and the flags ``well_formed`` and
-        ``kept``. Only kept records are to be stored; the others are there to be counted.
+        Besides the table's columns each has its ``file_path`` and the flags ``well_formed``,
+        ``kept`` and ``rewritten``. Only kept records are to be stored; the others are there to be
+        counted.
         """
-        # The test of the path is implied by that of the table, but only it can prune the scan.
-        of_table = (F.col("table_name") == table.name) & F.col("part").contains(f"{table.name}.csv")
-        texts = [_text(table, name).alias(name) for name in table.columns]
-        return (
-            self._accepted_records.where(of_table)
-            .select("file_path", *texts, "well_formed", _kept(table).alias("kept"), "positions")
-            .withColumns(mixed_values(table, partial(_supplied, table), load_time))
-            .drop("positions")
-        )
+        supplied = partial(_is_supplied, table)
+        values = mixed_values(table, supplied, load_time)
+        flags = {
+            "kept": F.col("well_formed") & is_kept_mixed(table, supplied, F.col),
+            "rewritten": is_rewritten(table, values),
+        }
+        return self._records(table).withColumns(values | flags).drop("supplied")
 
     def cleaned(self, table: TableSpec, load_time: datetime) -> DataFrame:
         """The rows that these files contribute to the table."""
         return self.judged_records(table, load_time).where("kept").select(table.columns)
 
     def verdicts(self) -> DataFrame:
-        """One row per feed: its ``file_path``, its ``table_name`` and whether it is ``refused``."""
-        feeds = self.headers.where(F.col("table_name").isNotNull())
-        return feeds.select("file_path", "table_name", "refused").distinct()
+        """Each ``file_path`` with its ``table_name``, and whether any part of it is ``refused``."""
+        refused: dict[tuple[str, str], bool] = defaultdict(bool)
+        for part in self.parts:
+            refused[part.file_path, part.table.name] |= bool(part.offending_names)
+        rows = [(*file, verdict) for file, verdict in refused.items()]
+        return report_frame(
+            self.spark, rows, "file_path string, table_name string, refused boolean"
+        )
 
     def ledger(self) -> DataFrame:
         """Each verdict with its ``rows_malformed``, ``rows_removed`` and ``rows_stored``."""
-        verdict = F.coalesce(*(F.when(F.col("table_name") == t.name, _kept(t)) for t in TABLES))
-        well_formed, kept = F.col("well_formed"), F.col("kept")
-        counts = (
-            self._accepted_records.withColumn("kept", verdict)
-            .groupBy("file_path")
-            .agg(
+
+        def counts(table: TableSpec) -> DataFrame:
+            well_formed = F.col("well_formed")
+            passes = is_kept_mixed(table, partial(_is_supplied, table), F.col)
+            per_file = self._records(table).groupBy("file_path", table.label)
+            return per_file.agg(
                 F.count_if(~well_formed).alias("rows_malformed"),
-                F.count_if(well_formed & ~kept).alias("rows_removed"),
-                F.count_if(kept).alias("rows_stored"),
+                F.count_if(well_formed & ~passes).alias("rows_removed"),
+                F.count_if(well_formed & passes).alias("rows_stored"),
             )
-        )
-        return self.verdicts().join(counts, "file_path", "left").fillna(0)
-
-    def refused_files(self) -> DataFrame:
-        """The parts that get their feed refused, with the header names that are to blame."""
-        offending = self.headers.where(F.size("offending_names") > 0)
-        return offending.select("file_path", "table_name", "offending_names")
-
-    def log_refusals(self) -> None:
-        """Warns of each refused file."""
-        for file_path, _, offending_names in self.refused_files().toLocalIterator():
-            log.warning("refused %s because its header has %s", file_path, offending_names)
-
-
-def _position(table: TableSpec, name: str) -> Column:
-    return F.get("positions", table.columns.index(name))
 
-
-@cache
-def _supplied(table: TableSpec, name: str) -> Column:
-    return _position(table, name) >= 0
-
-
-@cache
-def _text(table: TableSpec, name: str) -> Column:
-    return F.get("texts", _position(table, name))
-
-
-@cache
-def _kept(table: TableSpec) -> Column:
-    passes = is_kept_mixed(table, partial(_supplied, table), partial(_text, table))
-    return F.col("well_formed") & passes
-
-
-def _scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Each ``line_text`` with the URI of its file (``part``) and the offset of its ``split``."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.text(paths, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def _first_lines(scanned: DataFrame) -> DataFrame:
-    """Each part's ``header`` and, unless it is sure to be refused, its later ``repeats``."""
-    line, first = F.col("line_text"), F.col("first")
-    form = F.when(line.rlike(_LIKE_A_HEADER), line)
-    return (
-        scanned.where((F.col("split") == 0) | form.isNotNull())
-        .withColumns({"form": form, "serial": F.monotonically_increasing_id()})
-        .groupBy("part", "form")
-        .agg(
-            F.min(F.when(~is_blank(line), F.struct("split", "serial", line))).alias("first"),
-            (F.count("form") - 1).cast("int").alias("repeats"),
+        counted = union_all(map(counts, TABLES))
+        return self.verdicts().join(counted, ["file_path", "table_name"], "left").fillna(0)
+
+    def _records(self, table: TableSpec) -> DataFrame:
+        """All columns as text, ``file_path``, ``well_formed``, and the ``supplied`` bits."""
+        layouts = defaultdict(list)
+        for part in self.accepted(table):
+            if part.names:
+                layouts[part.names].append(literal_path(part.path))
+        scans = [self._scan(table, names, paths) for names, paths in layouts.items()]
+        if not scans:
+            texts = "".join(f"`{name}` string, " for name in ("part", *table.columns))
+            scans = [report_frame(self.spark, [], f"{texts}well_formed boolean, supplied int")]
+        # Behind a generator the cleaning is compiled once, instead of once for every layout.
+        united = union_all(scans).withColumn("supplied", computed_once(F.col("supplied")))
+        file_path = F.regexp_replace(decoded_path(F.col("part")), _IN_A_FEED, "$1")
+        return united.withColumn("file_path", file_path).drop("part")
+
+    def _scan(self, table: TableSpec, names: tuple[str, ...], paths: list[str]) -> DataFrame:
+        schema = "".join(f"`{name}` string, " for name in names) + "malformed string"
+        options = {"header": True, "columnNameOfCorruptRecord": "malformed", "columnPruning": False}
+        records = self.spark.read.schema(schema).options(**options).csv(paths)
+        return records.selectExpr(
+            "_metadata.file_path AS part",
+            *(f"`{name}`" if name in names else f"string(NULL) `{name}`" for name in table.columns),
+            # Spark refuses to scan for the malformed column alone, so a second one is involved.
+            f"malformed || nvl(`{names[0]}`, '') IS NULL AS well_formed",
+            f"{sum(1 << table.columns.index(name) for name in names)} AS supplied",
         )
-        .groupBy("part")
-        .agg(F.min(first).line_text.alias("header"), F.min_by("repeats", first).alias("repeats"))
-        .withColumn("file_path", _decoded(_delivered_file(F.col("part"))))
-    )
-
-
-def _describe_headers(first_lines: DataFrame) -> DataFrame:
-    columns_of = json.dumps({table.name: table.columns for table in TABLES})
-    table_name = null_if_empty(F.regexp_extract("file_path", rf"{_FEED_NAME}\z", 1))
-    targets = F.from_json(F.lit(columns_of), "map<string, array<string>>")[table_name]
-    names = F.coalesce(F.transform(split_fields(F.col("header")), unquoted), F.array())
 
-    def position(name: Column) -> Column:
-        return (F.array_position("names", name) - 1).cast("int")
 
-    def offends(name: Column, index: Column) -> Column:
-        return ~F.array_contains("target_names", name) | (position(name) < index)
-
-    described = (
-        first_lines.withColumns({"table_name": table_name, "names": names, "target_names": targets})
-        .withColumn("positions", F.transform("target_names", position))
-        .withColumn("offending_names", F.when(table_name.isNotNull(), F.filter("names", offends)))
-    )
-    refused = F.bool_or(F.size("offending_names") > 0).over(Window.partitionBy("file_path"))
-    return materialize(described.withColumn("refused", refused), "headers")
-
-
-def _delivered_file(part: Column) -> Column:
-    return F.regexp_replace(part, rf"^(.*{_FEED_NAME})(?:/.*)?\z", "$1")
+@cache
+def _is_supplied(table: TableSpec, name: str) -> Column:
+    return F.col("supplied").bitwiseAND(1 << table.columns.index(name)) != 0
 
 
-def _decoded(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _header_names(spark: SparkSession, headers: set[str]) -> dict[str, tuple[str, ...]]:
+    """The names in each distinct header line. A file without any line has none."""
+    lines = report_frame(spark, zip(headers), "line string")
+    most = max((header.count(",") + 1 for header in headers), default=0)
+    parsed = lines.select("line", split_fields("line", most)).collect()
+    return {line: tuple(names) if line else () for line, names in parsed}

@@ -1,6 +1,7 @@
 """Tables of a relational database, written and read over JDBC."""
 
 import logging
+from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicroster.operators.frames import conform, report_frame
 from civicroster.sources.save_modes import should_write
-from civicroster.sources.scratch import is_local
+from civicroster.sources.scratch import is_local, materialize
 from civicroster.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -56,29 +57,36 @@ class Database:
     def write(self, table: TableSpec, rows: DataFrame, mode: str = "append") -> bool:
         """Stores the rows under a save mode, creating the table if needed. Tells whether it did.
 
-        The tasks fill a staging table, and one transaction then moves its rows into place. So a
-        write that fails, also on a constraint of the database, leaves the table as it was.
+        The rows are computed once, on the whole cluster, before the few connections send them.
         """
-        exists = self.has_table(table.name)
-        if not should_write(mode, table.name, exists):
+        if not should_write(mode, table.name, self.has_table(table.name)):
             return False
-        staging = f"{table.name}_{uuid4().hex[:12]}"
+        self.commit({table: materialize(conform(rows, table.schema), table.name)}, mode)
+        return True
+
+    def commit(self, tables: Mapping[TableSpec, DataFrame], mode: str = "append") -> None:
+        """Appends to, or overwrites, several tables in this order: all or none.
+
+        Tasks fill staging tables, and one transaction then moves the rows into place. So a failure,
+        also on a constraint of the database, leaves every table as it was. The rows are read more
+        than once, so they should be stored already.
+        """
+        stagings = {table: f"{table.name}_{uuid4().hex[:12]}" for table in tables}
         try:
-            self._stage(conform(rows, table.schema), table, staging)
-            if exists:
-                self._copy(staging, table, replace=mode == "overwrite")
-            else:
-                self._rename(staging, table.name)
+            for table, rows in tables.items():
+                self._stage(conform(rows, table.schema), table, stagings[table])
+            moves = (self._moving(stagings[table], table, mode) for table in tables)
+            self.execute(*(statement for move in moves for statement in move))
         finally:
-            if self.has_table(staging):
+            for staging in filter(self.has_table, stagings.values()):
                 self.execute(f"DROP TABLE {staging}")
-        return True
 
     def read(self, table: TableSpec, slices: int | None = None) -> DataFrame:
         """The whole table, read in parallel as disjoint ranges of its first key column.
 
         Without ``slices`` their number follows the table's size. There are fewer than asked for if
-        the table has too few distinct keys. Rows with a null key go to the first slice.
+        the table has too few distinct keys. Rows with a null key go to the first slice. The key's
+        index gives the cut points without a sort, and each slice without a scan of the table.
         """
         if slices is not None and slices < 1:
             raise ValueError("slices must be at least 1")
@@ -131,15 +139,15 @@ class Database:
             log.warning("%s holds %d rows instead of %d", staging, arrived, expected)
         raise RuntimeError(f"no attempt left exactly {expected} rows in {staging}")
 
-    def _copy(self, staging: str, table: TableSpec, replace: bool) -> None:
-        columns = ", ".join(f'"{name}"' for name in table.columns)
-        clear = [f"DELETE FROM {table.name}"] if replace else []
-        insert = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}"
-        self.execute(*clear, insert)
-
-    def _rename(self, old: str, new: str) -> None:
-        statement = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
-        self.execute(statement.format(old, new))
+    def _moving(self, staging: str, table: TableSpec, mode: str) -> list[str]:
+        """The statements that put staged rows into the table, or make them a new, indexed one."""
+        if self.has_table(table.name):
+            columns = ", ".join(f'"{name}"' for name in table.columns)
+            clear = [f"DELETE FROM {table.name}"] if mode == "overwrite" else []
+            return [*clear, f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}"]
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        index = f'CREATE INDEX {table.name}_by_key ON {table.name} ("{table.key[0]}")'
+        return [rename.format(staging, table.name), *([] if self._key_is_clob(table) else [index])]
 
     def _count(self, name: str) -> int:
         return self._select(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0]
@@ -157,11 +165,13 @@ class Database:
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    def _key_is_clob(self, table: TableSpec) -> bool:
+        """Spark stores text in Derby as CLOB, which can be neither indexed nor compared."""
+        return self._is_derby and table.fields[0].is_text
+
     def _comparable_key(self, table: TableSpec) -> str:
-        """Spark stores text in Derby as CLOB, which cannot be compared without a cast."""
         column = f'"{table.key[0]}"'
-        needs_cast = self._is_derby and table.fields[0].is_text
-        return f"CAST({column} AS VARCHAR(255))" if needs_cast else column
+        return f"CAST({column} AS VARCHAR(255))" if self._key_is_clob(table) else column
 
     def _select(self, source: str, ranges: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self.url, source, predicates=ranges, properties=self._options())

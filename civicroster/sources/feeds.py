@@ -1,8 +1,9 @@
-"""A folder of raw feeds, one Parquet data set per feed, named ``<feed>.parquet``."""
+"""A folder of raw feeds, each named ``<feed>.csv`` or ``<feed>.parquet``."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType
 
 from civicroster.operators.cleaning import clean
 from civicroster.operators.frames import conform
@@ -20,6 +21,13 @@ from civicroster.tables import (
     TableSpec,
 )
 
+# The feeds that may come as CSV files, with the tables whose columns they have.
+_CSV_FEEDS = {
+    **{table.name: table for table in TABLES},
+    "contact_updates": CONTACTS,
+    "place_updates": PLACES,
+}
+
 
 class Feeds:
     """Reads the feeds as delivered or, through :meth:`read` and the properties, cleaned.
@@ -37,25 +45,29 @@ class Feeds:
         return self.folder / f"{feed}.parquet"
 
     def raw(self, feed: str) -> DataFrame:
-        """The feed with the columns that it was delivered with. A missing feed is an error."""
-        return self.spark.read.parquet(literal_path(self.location(feed).path))
+        """The feed with the columns that it was delivered with. A missing feed is an error.
+
+        CSV files give their well-formed records, with numeric ids typed as they are in Parquet.
+        """
+        files = self._csv_files(feed)
+        if files is None:
+            return self.spark.read.parquet(literal_path(self.location(feed).path))
+        rows = files.raw(_CSV_FEEDS[feed])
+        ids = (field for field in _CSV_FEEDS[feed].fields if field.data_type == LongType())
+        return rows.withColumns(
+            {f.name: f.rule(rows[f.name]) for f in ids if f.name in rows.columns}
+        )
 
     def delivered(self, table: TableSpec) -> DataFrame | CsvFiles:
-        """The table's feed for loading: ``<table>.csv`` if the folder has it, else the Parquet."""
-        csv = self.folder / f"{table.name}.csv"
-        if not csv.exists():
-            return self.raw(table.name)
-        files = CsvFiles.from_paths(self.spark, literal_path(csv.path))
-        files.log_refusals()
-        return files
+        """The table's feed for loading, in a form that lets malformed records be counted."""
+        return self._csv_files(table.name) or self.raw(table.name)
 
     def read(self, table: TableSpec) -> DataFrame:
         """The table's feed, cleaned."""
-        if not self.location(table.name).exists():
-            stored = Warehouse(self.spark, self.folder.path).table_of(table)
-            if stored.exists():
-                return stored.read()
-        return clean(self.raw(table.name), table, self.load_time)
+        warehouse = Warehouse(self.spark, self.folder.path)
+        if not self.location(table.name).exists() and warehouse.has_table(table.name):
+            return warehouse.read(table)
+        return self._cleaned(table.name)
 
     def all_raw(self) -> dict[TableSpec, DataFrame]:
         return {table: self.raw(table.name) for table in TABLES}
@@ -87,9 +99,22 @@ class Feeds:
     @property
     def contact_updates(self) -> DataFrame:
         """Later versions of whole contacts, each with its own ``updated_at``."""
-        return clean(self.raw("contact_updates"), CONTACTS, self.load_time)
+        return self._cleaned("contact_updates")
 
     @property
     def place_updates(self) -> DataFrame:
         """Later versions of whole places, each with its own ``updated_at``."""
-        return clean(self.raw("place_updates"), PLACES, self.load_time)
+        return self._cleaned("place_updates")
+
+    def _cleaned(self, feed: str) -> DataFrame:
+        if files := self._csv_files(feed):
+            return files.cleaned(_CSV_FEEDS[feed], self.load_time)
+        return clean(self.raw(feed), _CSV_FEEDS[feed], self.load_time)
+
+    def _csv_files(self, feed: str) -> CsvFiles | None:
+        csv = self.folder / f"{feed}.csv"
+        if feed not in _CSV_FEEDS or not csv.exists():
+            return None
+        files = CsvFiles.from_paths(self.spark, literal_path(csv.path), _CSV_FEEDS[feed])
+        files.log_refusals()
+        return files

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, by way of Hadoop's file system interface."""
 
 import re
+from contextlib import closing
 from copy import copy
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,10 @@ class Folder:
         child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
         return child
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, as Spark names the files that it reads."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -48,3 +53,27 @@ class Folder:
         self._files.mkdirs(destination._path.getParent())
         if not self._files.rename(self._path, destination._path):
             raise OSError(f"could not rename {self.path} to {destination.path}")
+
+
+class TextHeads:
+    """Reads just the beginning of text files, which may be compressed. A scan cannot stop there."""
+
+    def __init__(self, spark: SparkSession):
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._decoder = getattr(spark._jvm, "java.io.InputStreamReader")
+        self._lines = getattr(spark._jvm, "java.io.BufferedReader")
+        codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        self._codecs = codecs(self._settings)
+
+    def read(self, path: str) -> tuple[str, str]:
+        """The file's size and time as one text, and its first line that is not blank, or ``''``."""
+        file = self._path(path)
+        files, codec = file.getFileSystem(self._settings), self._codecs.getCodec(file)
+        status = files.getFileStatus(file)
+        stamp = f"{status.getLen()} bytes at {status.getModificationTime()}"
+        with closing(files.open(file)) as stored:
+            stream = stored if codec is None else codec.createInputStream(stored)
+            with closing(self._lines(self._decoder(stream, "UTF-8"))) as reader:
+                lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+                return stamp, next((line for line in lines if max(line, default="") > " "), "")

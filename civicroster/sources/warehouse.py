@@ -1,186 +1,31 @@
-"""Parquet tables that readers see only in finished states.
+"""A folder of Parquet tables, several of which can be changed as one."""
 
-A table is a folder laid out as ``version=N/batch=NAME/*.parquet``; its rows are those of the
-highest version, which any Parquet reader can open. Rows are written to a hidden folder and then
-renamed into place: as a further batch to append them, as the next version to replace the table.
-A failed write therefore changes nothing, and a batch's folder is the durable proof that the batch
-was stored. Nothing is deleted; expiring old versions is left to the storage's retention rules.
-
-A table takes one writer at a time and needs a file system that renames folders atomically.
-"""
-
-from collections.abc import Callable, Sequence
-from urllib.parse import quote, unquote
+import logging
+from collections.abc import Sequence
+from urllib.parse import quote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from civicroster.operators.frames import conform, not_null
-from civicroster.operators.joins import skew_join
-from civicroster.operators.merging import sum_per_key
+from civicroster.operators.merging import MERGE_RULES
 from civicroster.sources.folders import Folder, literal_path
-from civicroster.sources.save_modes import should_write
+from civicroster.sources.keyed import KeyedTable
 from civicroster.sources.scratch import scratch_path
+from civicroster.sources.versioned import (
+    StagedBatch,
+    Table,
+    current_version,
+    publish_batches,
+    publish_version,
+    staging_folder,
+)
 from civicroster.tables import TableSpec
 
+log = logging.getLogger(__name__)
 
-class Table:
-    """A typed table. It is created by its first write and reads as empty until then."""
-
-    def __init__(self, folder: Folder, schema: StructType | str, partition_by: Sequence[str] = ()):
-        self.spark = folder.spark
-        self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = list(partition_by)
-
-    def exists(self) -> bool:
-        return current_version(self.folder).exists()
-
-    def batches(self) -> list[str]:
-        """The names of the batches that make up the current version."""
-        folders = current_version(self.folder).names("batch=")
-        return [unquote(name.removeprefix("batch=")) for name in folders]
-
-    def batch_folder(self, batch: str) -> Folder:
-        return current_version(self.folder) / _folder_name(batch)
-
-    def has_batch(self, batch: str | None) -> bool:
-        return batch is not None and self.batch_folder(batch).exists()
-
-    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The rows stored now, or those of some batches. Later writes do not show in the result."""
-        version = current_version(self.folder)
-        if not version.exists():
-            return conform(self.spark.range(0).select(), self.schema)
-        paths = [version.path]
-        if batches is not None:
-            paths = [f"{version.path}/{_folder_name(batch)}" for batch in batches]
-        rows = self.spark.read.schema(self.schema).parquet(*map(literal_path, paths))
-        return rows.select(self.schema.names)
-
-    def stage(self, rows: DataFrame, batch: str | None = None) -> "StagedBatch":
-        """Writes the rows, matched to the table by column name, where no reader sees them yet."""
-        staged = StagedBatch(self, _folder_name(uuid4().hex if batch is None else batch))
-        writer = conform(rows, self.schema).write
-        writer.parquet(staged.rows_folder.path, partitionBy=self.partition_by or None)
-        return staged
-
-    def write(self, rows: DataFrame, mode: str = "append", batch: str | None = None) -> bool:
-        """Stores the rows under a save mode, and tells whether it did.
-
-        A named batch that the table already holds is not appended again, so a delivery or a
-        micro-batch can safely be submitted twice.
-        """
-        if not should_write(mode, self.folder.path, self.exists()):
-            return False
-        if mode == "append" and self.has_batch(batch):
-            return False
-        staged = self.stage(rows, batch)
-        if mode == "overwrite":
-            staged.replace()
-        else:
-            staged.append()
-        return True
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> bool:
-        """Adds the rows unless a batch of this name is stored, and tells whether it did."""
-        return self.write(rows, "append", batch)
-
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Makes the rows the table's whole content. They may be computed from the table itself."""
-        self.write(rows, "overwrite", batch)
-
-
-class StagedBatch:
-    """Fully written rows that one rename makes visible."""
-
-    def __init__(self, table: Table, name: str):
-        self._table = table
-        self._name = name
-        self._staging = staging_folder(table.folder)
-        self.rows_folder = self._staging / name
-
-    def read(self) -> DataFrame:
-        """The rows, for as long as they are only staged."""
-        reader = self._table.spark.read.schema(self._table.schema)
-        return reader.parquet(literal_path(self.rows_folder.path))
-
-    def hand_over(self, partition: str, table: Table) -> "StagedBatch":
-        """Moves the rows of one partition out of this batch, into a batch of another table."""
-        other = StagedBatch(table, self._name)
-        rows = self.rows_folder / partition
-        rows.create()
-        rows.move_to(other.rows_folder)
-        return other
-
-    def append(self) -> None:
-        """Shows the rows beside those that the table holds."""
-        if self._table.exists():
-            self.rows_folder.move_to(current_version(self._table.folder) / self._name)
-        else:
-            self.replace()
-
-    def replace(self) -> None:
-        """Shows the rows instead of those that the table holds."""
-        publish_version(self._table.folder, self._staging)
-
-
-class KeyedTable:
-    """A table whose rows are merged by key, at a cost that follows the size of the change.
-
-    ``combine`` reduces rows to their merged form, such as the latest row or the sum for each key.
-    It must give the same result however the rows are split and ordered, and keys must not be null.
-    A merge only appends the combined change. Reading combines the changed keys and passes the rest
-    through. Once the changes have grown large or numerous, a merge rewrites the table as one batch.
-    """
-
-    MAX_BATCHES = 64
-    MAX_CHANGED_SHARE = 0.5
-
-    def __init__(self, table: Table, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
-        self.table = table
-        self.key = list(key)
-        self.combine = combine
-
-    @classmethod
-    def of_sums(cls, table: Table, key: Sequence[str]) -> "KeyedTable":
-        """A table of counters, into which increments are merged."""
-        return cls(table, key, lambda rows: sum_per_key(rows, key))
-
-    def read(self) -> DataFrame:
-        """The merged rows."""
-        sizes = self._batch_sizes()
-        if len(sizes) <= 1:
-            return self.table.read()
-        bulk, *rest = sorted(sizes, key=sizes.get, reverse=True)
-        base, changes = (not_null(self.table.read(names), *self.key) for names in ([bulk], rest))
-        changed_keys = changes.select(self.key).distinct()
-        touched = skew_join(base, changed_keys, self.key, "left_semi").unionByName(changes)
-        untouched = skew_join(base, changed_keys, self.key, "left_anti")
-        return untouched.unionByName(self.combine(touched)).select(self.table.schema.names)
-
-    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Merges the rows in. Repeating the latest named batch changes nothing."""
-        if self.table.has_batch(batch):
-            return
-        sizes = sorted(self._batch_sizes().values()) or [0]
-        if len(sizes) >= self.MAX_BATCHES or sum(sizes[:-1]) > self.MAX_CHANGED_SHARE * sizes[-1]:
-            self.table.replace(self.combine(self.table.read().unionByName(rows)), batch)
-        else:
-            self.table.append(self.combine(rows), batch)
-
-    def compact(self) -> None:
-        """Rewrites the table in its merged form, for readers that open the files directly.
-
-        This forgets the batch names, so a stream that feeds the table must have ended cleanly.
-        """
-        if len(self.table.batches()) > 1:
-            self.table.replace(self.read())
-
-    def _batch_sizes(self) -> dict[str, int]:
-        table = self.table
-        return {batch: table.batch_folder(batch).size_in_bytes() for batch in table.batches()}
+_PUBLISHERS = {"append": publish_batches, "overwrite": publish_version}
 
 
 class Warehouse:
@@ -195,21 +40,61 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> Table:
         """A derived table, which need not exist yet."""
+        self._complete_commits()
         return Table(self.folder / name, schema, partition_by)
 
     def table_of(self, table: TableSpec) -> Table:
-        """One of the five declared tables."""
+        """One of the five declared tables, for loading into."""
         return self.table(table.name, table.schema)
 
+    def keyed(self, table: TableSpec) -> KeyedTable:
+        """The same table, for merging later versions of its rows into."""
+        rule = MERGE_RULES[table]
+        return KeyedTable(self.table(table.name, rule.schema), table.key, rule.combine)
+
     def has_table(self, name: str) -> bool:
+        self._complete_commits()
         return current_version(self.folder / name).exists()
 
     def read(self, table: TableSpec) -> DataFrame:
-        return self.table_of(table).read()
+        """The table's current rows: what was loaded, with whatever was merged into it since."""
+        stored = self.keyed(table) if table in MERGE_RULES else self.table_of(table)
+        return stored.read().select(table.columns)
 
     def write(self, table: TableSpec, rows: DataFrame, mode: str = "append") -> bool:
         return self.table_of(table).write(rows, mode)
 
+    def commit(
+        self,
+        batches: Sequence[StagedBatch],
+        mode: str = "append",
+        name: str | None = None,
+        receipt: DataFrame | None = None,
+    ) -> None:
+        """Appends, or overwrites with, one staged batch for each of several tables: all or none.
+
+        The batches are gathered in one folder, and renaming that commits them. They are then moved
+        into their tables. If that is cut short, whoever opens a table next completes it first. A
+        named commit keeps its ``receipt``.
+        """
+        gathered = staging_folder(self.folder)
+        gathered.create()
+        for batch in batches:
+            batch.folder.move_to(gathered / mode / batch.table.folder.path.rpartition("/")[2])
+        if name:
+            receipt.write.parquet((gathered / "receipt").path)
+        gathered.move_to(self.folder / "_committed" / _commit_folder(name or uuid4().hex))
+        try:
+            self._complete_commits()
+        except (OSError, Py4JJavaError) as error:
+            log.warning("the rows are committed, and the next reader will move them in: %s", error)
+
+    def receipt(self, name: str) -> DataFrame | None:
+        """The receipt of the commit with this name, if there was one."""
+        self._complete_commits()
+        kept = self.folder / "_completed" / _commit_folder(name) / "receipt"
+        return self.spark.read.parquet(literal_path(kept.path)) if kept.exists() else None
+
     def rebuild(self, name: str, rows: DataFrame) -> DataFrame:
         """Replaces a derived table by the rows and returns them as stored."""
         table = self.table(name, rows.schema)
@@ -220,30 +105,14 @@ class Warehouse:
         """Where a stream keeps its progress: beside the tables that this progress describes."""
         return f"{self.folder.path}/_checkpoints/{stream}"
 
-
-def staging_folder(parent: Folder) -> Folder:
-    """An unused folder that readers of the parent ignore."""
-    return parent / f"_staging/{uuid4().hex}"
-
-
-def current_version(parent: Folder) -> Folder:
-    """The highest version of a versioned folder. It does not exist before the first write."""
-    return parent / max(parent.names("version="), default=_version_name(0))
-
-
-def publish_version(parent: Folder, staged: Folder) -> Folder:
-    """Makes a fully written folder the parent's current version."""
-    number = int(current_version(parent).path.rpartition("=")[2])
-    version = parent / _version_name(number + 1)
-    staged.move_to(version)
-    return version
-
-
-def _version_name(number: int) -> str:
-    return f"version={number:08d}"
+    def _complete_commits(self) -> None:
+        for name in (self.folder / "_committed").names("commit-"):
+            commit = self.folder / "_committed" / name
+            for mode, publish in _PUBLISHERS.items():
+                for table in (commit / mode).names(""):
+                    publish(self.folder / table, commit / mode / table)
+            commit.move_to(self.folder / "_completed" / name)
 
 
-def _folder_name(batch: str) -> str:
-    if not batch:
-        raise ValueError("a batch name must not be empty")
-    return f"batch={quote(batch, safe='')}"
+def _commit_folder(name: str) -> str:
+    return f"commit-{quote(name, safe='')}"

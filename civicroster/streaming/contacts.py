@@ -6,22 +6,21 @@ from pyspark.sql import functions as F
 from civicroster.operators.entities import place_ids
 from civicroster.operators.frames import cached, not_null
 from civicroster.operators.joins import with_membership
-from civicroster.operators.merging import latest_contacts
 from civicroster.plans.loading.guarded import quarantine_of
+from civicroster.plans.loading.merges import upsert
 from civicroster.plans.search.saved import SavedSearches
 from civicroster.sources.feeds import Feeds
-from civicroster.sources.warehouse import KeyedTable, Warehouse
+from civicroster.sources.keyed import KeyedTable
+from civicroster.sources.warehouse import Warehouse
 from civicroster.streaming.running import cleaned_stream, run_to_end
 from civicroster.tables import CONTACTS
 
 
 def keep_contacts_current(updates: DataFrame, places: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merges a stream of cleaned versions into one row per contact, and returns that table.
+    """Merges a stream of cleaned versions into the contacts table, and returns that table.
 
     Versions without an id, or with a place that does not exist, are quarantined with the reason.
     """
-    table = warehouse.table("streamed_contacts", CONTACTS.schema)
-    contacts = KeyedTable(table, CONTACTS.key, latest_contacts)
     reason = F.when(F.col("contact_id").isNull(), "null_key").when(
         F.col("place_id").isNotNull() & ~F.col("known"), "unknown_place"
     )
@@ -30,10 +29,10 @@ def keep_contacts_current(updates: DataFrame, places: DataFrame, warehouse: Ware
         looked_up = with_membership(rows, place_ids(places), "place_id", "known")
         with cached(looked_up.withColumn("reason", reason).drop("known")) as judged:
             quarantine_of(warehouse, CONTACTS).append(not_null(judged, "reason"), batch)
-            contacts.merge(judged.where(F.col("reason").isNull()).drop("reason"), batch)
+            upsert(judged.where(F.isnull("reason")).drop("reason"), CONTACTS, warehouse, batch)
 
     run_to_end(updates, warehouse, "contact_upserts", store)
-    return contacts.read()
+    return warehouse.read(CONTACTS)
 
 
 def raise_alerts(updates: DataFrame, searches: SavedSearches, warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 from civicroster.operators.cleaning import clean
 from civicroster.sources.feeds import Feeds
 from civicroster.sources.folders import literal_path
-from civicroster.sources.warehouse import KeyedTable, Warehouse
+from civicroster.sources.keyed import KeyedTable
+from civicroster.sources.warehouse import Warehouse
 from civicroster.tables import CONTACT_SYNC_STATUS, CONTACTS, TECHSTACKS
 
 FILES_PER_BATCH = 1000
@@ -82,7 +83,7 @@ def merge_to_end(stream: DataFrame, warehouse: Warehouse, name: str, into: Keyed
     """Merges a stateful stream, which passes on only the keys that a micro-batch touched."""
 
     def store(rows: DataFrame, batch: str) -> None:
-        if into.table.has_batch(batch):
+        if into.has_merged(batch):
             # The rows are stored already, but a replay updates the state only by computing them.
             rows.write.format("noop").mode("append").save()
         else:

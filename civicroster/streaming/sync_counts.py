@@ -7,9 +7,9 @@ from civicroster.functions.contact import is_failure
 from civicroster.functions.times import utc_day
 from civicroster.operators.frames import cached, not_null
 from civicroster.operators.merging import SYNC_PRECEDENCE, current_sync_status
-from civicroster.plans.loading.merges import current_sync_table
 from civicroster.sources.feeds import Feeds
-from civicroster.sources.warehouse import KeyedTable, Warehouse
+from civicroster.sources.keyed import KeyedTable
+from civicroster.sources.warehouse import Warehouse
 from civicroster.streaming.running import cleaned_stream, merge_to_end, run_to_end
 from civicroster.tables import CONTACT_SYNC_STATUS
 
@@ -22,13 +22,14 @@ def count_by_status(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored, or the pairs still as they were.
     """
     key = ["customer_id", "synced_status"]
-    pairs = current_sync_table(warehouse, "streamed_sync_status")
+    state = warehouse.table("streamed_sync_status", CONTACT_SYNC_STATUS.schema)
+    pairs = KeyedTable(state, CONTACT_SYNC_STATUS.key, current_sync_status)
     columns = "customer_id string, synced_status string, contacts bigint"
     counts = KeyedTable.of_sums(warehouse.table("sync_state_counts", columns), key)
 
     def store(rows: DataFrame, batch: str) -> None:
         with cached(current_sync_status(rows)) as arrived:
-            counts.merge(_status_moves(pairs.read(), arrived), batch)
+            counts.merge(_status_moves(pairs.lookup(arrived), arrived), batch)
             pairs.merge(arrived, batch)
 
     run_to_end(reports, warehouse, "sync_state_counts", store)

@@ -10,7 +10,8 @@ from civicroster.operators.frames import cached, not_null, union_all
 from civicroster.operators.joins import skew_join
 from civicroster.operators.timeline import look_ahead
 from civicroster.sources.feeds import Feeds
-from civicroster.sources.warehouse import KeyedTable, Warehouse
+from civicroster.sources.keyed import KeyedTable
+from civicroster.sources.warehouse import Warehouse
 from civicroster.streaming.running import cleaned_stream, run_to_end
 
 DEADLINE = timedelta(hours=168)
@@ -71,11 +72,16 @@ def _confirming_spans(syncs: DataFrame) -> DataFrame:
 def track_confirmations(updates: DataFrame, reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keeps one row per change from two streams, either of which may be any amount ahead.
 
-    The events are logged, and a micro-batch recomputes only the changes that its own events can
-    affect. Events only add confirmations, so of two results for a change the better one is current.
+    The events are logged by week. A micro-batch reads its own weeks and their neighbours, and
+    recomputes only the changes that its events can affect. Events only add confirmations, so of two
+    results for a change the better one is current.
     """
-    log = warehouse.table(
-        "sync_events", "contact_id string, at timestamp, customer_id string, week bigint"
+    columns = "contact_id string, at timestamp, customer_id string, week bigint"
+    log = KeyedTable(
+        warehouse.table("sync_events", columns),
+        _CONTACT_WEEK,
+        lambda rows: rows.distinct(),
+        part=F.col("week"),
     )
     results = KeyedTable(
         warehouse.table(
@@ -90,12 +96,14 @@ def track_confirmations(updates: DataFrame, reports: DataFrame, warehouse: Wareh
     is_change = F.col("customer_id").isNull()
 
     def store(rows: DataFrame, batch: str) -> None:
-        log.append(rows.distinct(), batch)
-        affected = _in_weeks_of(_in_both_weeks(log.read().where(is_change)), log.read([batch]))
-        changes = affected.drop("week").distinct()
-        syncs = _in_weeks_of(log.read().where(~is_change), _in_both_weeks(changes))
-        with cached(changes), cached(syncs):
-            results.merge(confirmations(changes, syncs), batch)
+        with cached(rows):
+            log.merge(rows, batch)
+            weeks = F.explode(F.sequence(F.col("week") - 1, F.col("week") + 1))
+            with cached(log.lookup(rows.withColumn("week", weeks))) as nearby:
+                affected = _in_weeks_of(_in_both_weeks(nearby.where(is_change)), rows)
+                changes = affected.drop("week").distinct()
+                with cached(changes):
+                    results.merge(confirmations(changes, nearby.where(~is_change)), batch)
 
     run_to_end(sync_events(updates, reports), warehouse, "sync_delay", store)
     return results.read()

@@ -7,7 +7,8 @@ from civicroster.functions.text import LIST_SEPARATOR
 from civicroster.operators.entities import technology_stacks
 from civicroster.operators.merging import greatest_per_key
 from civicroster.sources.feeds import Feeds
-from civicroster.sources.warehouse import KeyedTable, Warehouse
+from civicroster.sources.keyed import KeyedTable
+from civicroster.sources.warehouse import Warehouse
 from civicroster.streaming.running import cleaned_stream, merge_to_end
 
 

@@ -6,9 +6,10 @@ import pytest
 
 from civicroster.cli import main
 from civicroster.jobs import all_jobs
+from civicroster.plans.loading.guarded import quarantine_spec
 from civicroster.sources.database import Database
 from civicroster.tables import CONTACTS
-from tests.builders import write_files
+from tests.builders import utc, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -49,6 +50,30 @@ def test_a_refused_load_fails_and_quarantine_stores_the_rest(landing, warehouse)
     assert [row.contact_id for row in warehouse.read(CONTACTS).collect()] == ["1"]
 
 
+def test_a_database_takes_checked_loads_of_named_paths(spark, landing):
+    database = Database.embedded(spark)
+    paths = [f"places={landing}/places.csv", f"contacts={landing}/contacts.csv"]
+    assert main(["load", *paths, "--jdbc-url", database.url, "--require-all"]) == 1
+    assert main(["load", *paths, "--jdbc-url", database.url, "--on-violation", "quarantine"]) == 0
+    assert [row.contact_id for row in database.read(CONTACTS).collect()] == ["1"]
+    assert database.read(quarantine_spec(CONTACTS)).first().reason == "unknown_place"
+
+
+def test_searches_see_upserts_and_streams(landing, warehouse, feeds_with, capsys):
+    tables = warehouse.folder.path
+    main(["load", landing, "--warehouse", tables])
+    for job, title, day in [
+        ("upsert_contacts", "Mayor", 1), ("stream_contact_upserts", "Judge", 2)
+    ]:
+        update = {"contact_id": "1", "place_id": "P1", "phone": "1", "title": title}
+        updates = feeds_with(contact_updates=[update | {"updated_at": utc(f"2024-05-0{day}")}])
+        assert main(["run", job, updates, f"target={tables}"]) == 0
+        for keyword in (title, "Finance"):
+            capsys.readouterr()
+            main(["search-title", "--keyword", keyword, "--warehouse", tables])
+            assert ("Birch" in capsys.readouterr().out) == (keyword == title)
+
+
 @pytest.mark.parametrize("command", [["load", "--delivery", "may"], ["watch"]])
 def test_repeating_a_named_load_or_a_watch_adds_nothing(landing, warehouse, command):
     for _ in range(2):

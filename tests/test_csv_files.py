@@ -1,18 +1,19 @@
 """Reading delivered files. Their content is made up and partly broken on purpose."""
 
 import gzip
-from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from civicroster.jobs import all_jobs
 from civicroster.plans.quality.files import malformed_records
-from civicroster.sources.csv_files import CsvFiles, read_lines, scan_csv
-from civicroster.tables import DEFAULT_LOAD_TIME, PLACES, TABLES, TECHSTACKS
-from tests.awkward import awkward_feeds
-from tests.builders import write_files
+from civicroster.sources.csv_archive import ArchivedFiles, read_lines
+from civicroster.sources.csv_files import CsvFiles, scan_csv
+from civicroster.tables import DEFAULT_LOAD_TIME, PLACES, TECHSTACKS
+from tests.builders import FEED_COLUMNS, write_files
 from tests.compare import in_order, rows_of
-from tests.session import settings
+from tests.session import AS_IF_LARGE, plan_of, settings
 
 TECHNOLOGIES = """tech_id,name,place_id
 1,Accela,P1
@@ -53,6 +54,9 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
             "capital/techstacks.csv": "tech_id,Name\n10,A\n",
             "twice/techstacks.csv": "name,name\nA,B\n",
             "blank/techstacks.csv": "\n",
+            "no bytes/techstacks.csv": "",
+            "mixed/techstacks.csv/0": "tech_id,name\n11,A\n",
+            "mixed/techstacks.csv/1": "colour\nred\n",
             "other/old_techstacks.csv": TECHNOLOGIES,
         },
     )
@@ -64,6 +68,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         (7, None, None),
         (8, "A", None),
         (9, "B", None),
+        (11, "A", None),
     ]
     assert {row[0].split("/")[-2]: row[2:] for row in rows_of(files.ledger())} == {
         "plain": (False, 2, 1, 2),
@@ -73,6 +78,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         "capital": (True, 0, 0, 0),
         "twice": (True, 0, 0, 0),
         "blank": (False, 0, 0, 0),
+        "no bytes": (False, 0, 0, 0),
+        "mixed": (True, 0, 0, 1),
     }
 
 
@@ -82,12 +89,13 @@ def test_parts_may_be_compressed(spark, tmp_path):
     assert technologies(CsvFiles.from_paths(spark, str(tmp_path))) == [(1, "A", None)]
 
 
-def test_a_large_file_is_read_in_splits(spark, tmp_path):
+def test_a_large_file_is_read_in_splits_and_never_shuffled(spark, tmp_path):
     lines = ["name,tech_id", *(f"Product {n},{n}" for n in range(400))]
     folder = write_files(tmp_path, {"techstacks.csv": "\n".join(lines)})
-    with settings(spark, TINY_SPLITS):
+    with settings(spark, TINY_SPLITS | AS_IF_LARGE):
         files = CsvFiles.from_paths(spark, folder)
-        assert files.records().rdd.getNumPartitions() > 5
+        cleaned = files.cleaned(TECHSTACKS, DEFAULT_LOAD_TIME)
+        assert cleaned.rdd.getNumPartitions() > 5 and "Exchange" not in plan_of(cleaned)
         assert technologies(files) == [(n, f"Product {n}", None) for n in range(400)]
         assert rows_of(read_lines(spark, folder).drop("file_path")) == list(enumerate(lines, 1))
 
@@ -111,19 +119,46 @@ def test_a_table_is_read_from_its_own_files_only(spark, tmp_path):
         files.cleaned(PLACES, DEFAULT_LOAD_TIME).collect()
 
 
-def test_files_on_disk_and_their_archive_read_alike(spark, tmp_path):
-    texts = {}
-    for line in awkward_feeds()["feed_lines"]:
-        texts[line["file_path"]] = texts.get(line["file_path"], "") + line["line_text"] + "\n"
-    folder = write_files(tmp_path, texts)
-    on_disk = CsvFiles.from_paths(spark, folder)
-    archived = CsvFiles.from_lines(read_lines(spark, folder))
-
-    ledger = on_disk.ledger().collect()
-    assert in_order(ledger) == rows_of(archived.ledger())
-    listed = Counter(record.file_path for record in malformed_records(archived).collect())
-    assert all(f.rows_malformed == listed[f.file_path] for f in ledger if not f.refused)
-    for table in TABLES:
-        rows = rows_of(on_disk.cleaned(table, DEFAULT_LOAD_TIME))
-        assert rows == rows_of(archived.cleaned(table, DEFAULT_LOAD_TIME))
-        assert 0 < len(rows) == sum(f.rows_stored for f in ledger if f.table_name == table.name)
+def test_the_audit_lists_exactly_what_the_load_drops(spark, tmp_path):
+    random = Random(1)
+    lines = ['1,"abc,P1', '5,x,"P1', '2,"a,b" ,P1', f'3,"{"a," * 50}",P1', '4,"\uffff",P1']
+    for number in range(10, 3000):
+        lines.append(f"{number}," + "".join(random.choices('"",,\\ ax', k=random.randrange(9))))
+    folder = write_files(tmp_path, {"places.csv": "\n".join(["place_id,url,address", *lines])})
+    loaded = rows_of(CsvFiles.from_paths(spark, folder).raw(PLACES))
+
+    archived = ArchivedFiles(read_lines(spark, folder))
+    listed = [record.line_text for record in malformed_records(archived).collect()]
+    kept = {row[0] for row in loaded}
+    assert sorted(listed) == sorted(line for line in lines if line.split(",")[0] not in kept)
+    well_formed = archived.records().where("well_formed").collect()
+    assert in_order([field or None for field in record.fields] for record in well_formed) == loaded
+
+
+def test_a_file_whose_name_tells_no_table_needs_one(spark, tmp_path):
+    path = f"{write_files(tmp_path, {'uses_2024.csv': TECHNOLOGIES})}/uses_2024.csv"
+    with pytest.raises(ValueError, match="uses_2024.csv"):
+        CsvFiles.from_paths(spark, path)
+    assert len(technologies(CsvFiles.from_paths(spark, path, TECHSTACKS))) == 2
+
+
+@pytest.mark.parametrize("job", ["preview_cleaned_rows", "cleaning_audit", "check_primary_keys"])
+def test_reports_are_the_same_on_csv_and_on_parquet(spark, tmp_path, feeds_with, job):
+    feeds = {
+        "places": [{"place_id": "007", "url": " a "}, {"place_id": "007", "lat": "1.5"}],
+        "techstacks": [{"tech_id": 1, "name": " A"}, {"tech_id": 1, "name": "B"}, {"tech_id": 2}],
+        "customer_mappings": [{"customer_id": "A", "external_crm_id": "01"}],
+        "contacts": [{"contact_id": "1", "emails": "A@B"}, {"contact_id": "2"}],
+        "contact_sync_status": [{"contact_id": "1", "customer_id": "A"}],
+    }
+
+    def as_csv(feed: str) -> str:
+        names = FEED_COLUMNS[feed].split()[::-1]
+        records = ([str(row.get(name, "")) for name in names] for row in feeds[feed])
+        return "\n".join(map(",".join, [names, *records]))
+
+    folders = write_files(
+        tmp_path, {f"{feed}.csv": as_csv(feed) for feed in feeds}
+    ), feeds_with(**feeds)
+    from_csv, from_parquet = (rows_of(all_jobs()[job](spark, folder)) for folder in folders)
+    assert from_csv == from_parquet != []

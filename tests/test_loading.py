@@ -4,6 +4,7 @@ import csv
 import json
 from collections import Counter
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -19,14 +20,18 @@ from civicroster.plans.loading.guarded import (
     store_if_sound,
     store_sound_rows,
 )
-from civicroster.plans.loading.merges import CurrentContacts, PlaceHistory, current_sync_table
+from civicroster.plans.loading.merges import PlaceHistory, upsert
+from civicroster.plans.loading.provenance import load_with_provenance, traced_table, withdraw
 from civicroster.plans.loading.resumable import LoadStopped, store_once
-from civicroster.plans.loading.single_table import load_techstacks
+from civicroster.plans.loading.single_table import FeedUnusable, load_techstacks
 from civicroster.plans.quality.audits import preview_cleaned_rows, table_sizes
+from civicroster.plans.quality.dry_run import DryRun
+from civicroster.sources.csv_files import CsvFiles
 from civicroster.sources.feeds import Feeds
+from civicroster.sources.folders import Folder
 from civicroster.sources.save_modes import TableExists
 from civicroster.sources.warehouse import Warehouse
-from civicroster.tables import CONTACTS, PLACES, TABLES, TECHSTACKS
+from civicroster.tables import CONTACT_SYNC_STATUS, CONTACTS, PLACES, TABLES, TECHSTACKS
 from tests.builders import failing, frame, utc, write_files
 from tests.compare import assert_matches_sql, rows_of, run_sql
 
@@ -76,6 +81,58 @@ def test_a_load_stops_at_the_first_failed_write(spark, tmp_path, warehouse):
     assert [table for table in TABLES if warehouse.table_of(table).exists()] == [PLACES, TECHSTACKS]
 
 
+def test_an_overwrite_replaces_only_tables_that_got_an_accepted_file(spark, tmp_path, warehouse):
+    files = {"old/places.csv": "place_id\nP1", "old/contacts.csv": "contact_id\n1"}
+    files |= {"bad/contacts.csv": "colour\nred", "export.txt": "place_id\nP2\nP3"}
+    landing = write_files(tmp_path / "landing", files)
+    load_deliveries(spark, f"{landing}/old", warehouse)
+    for paths, settings, complaint in [
+        (f"{landing}/bad", {}, "refused: .*bad/contacts.csv"),
+        ({PLACES: f"{landing}/absent"}, {}, "absent does not exist"),
+        ({PLACES: f"{landing}/export.txt"}, {"require_all": True}, "techstacks .* required"),
+    ]:
+        with pytest.raises(FeedUnusable, match=complaint):
+            load_deliveries(spark, paths, warehouse, "overwrite", **settings)
+    assert sizes(warehouse) == [1, 0, 0, 1, 0]
+    load_deliveries(spark, {PLACES: f"{landing}/export.txt"}, warehouse, "overwrite")
+    assert sizes(warehouse) == [2, 0, 0, 1, 0]
+
+
+def test_a_withdrawal_removes_one_deliverys_rows_and_counts_the_orphans(spark, tmp_path, warehouse):
+    files = {"may/places.csv": "place_id\nP1\nP2", "may 2/places.csv": "parent_id,place_id\nP1,P2"}
+    landing = write_files(
+        tmp_path / "in", files | {"june/contacts.csv": "place_id\nP1\nP1\nP2\nP9"}
+    )
+    load_with_provenance(CsvFiles.from_paths(spark, landing), warehouse)
+    report = {name: counts for name, *counts in withdraw(warehouse, f"{landing}/may").collect()}
+    assert (report["places"], report["contacts"]) == ([3, 2, 1, 1], [4, 0, 4, 2])
+    left = traced_table(warehouse, PLACES).read().select("file_path", "place_id")
+    assert rows_of(left) == [(f"file:{landing}/may 2/places.csv", "P2")]
+    assert {row.rows_withdrawn for row in withdraw(warehouse, f"{landing}/may").collect()} == {0}
+
+
+def test_a_dry_run_counts_and_lists_the_faults_of_each_file(spark, tmp_path):
+    files = {
+        "a/places.csv": "place_id,state_abbr\nP1,Texas\nbroken",
+        "a/techstacks.csv": "tech_id,name,place_id\n1, A,P1\n2, ,P1",
+        "b/techstacks.csv": "tech_id,place_id\n01,P9",
+        "c/techstacks.csv": "colour\nred",
+    }
+    trial = DryRun(CsvFiles.from_paths(spark, write_files(tmp_path, files)))
+    report = rows_of(trial.report())
+    assert [row[2:-1] for row in report] == [
+        (False, 1, 0, 1, 0, 0, 0, 1, 0),
+        (False, 0, 1, 1, 1, 1, 0, 0, 0),
+        (False, 0, 0, 1, 0, 1, 1, 0, 1),
+        (True, 0, 0, 0, 0, 0, 0, 0, 0),
+    ]
+    assert [
+        [row["name"] for row in json.loads(own[-1])] for own in report[1:]
+    ] == [["A"], [None], []]
+    faults = [row[2] for row in rows_of(trial.offending_rows())]
+    assert faults == ["too_long", "bad_key", "bad_key,bad_reference,missing_value"]
+
+
 def test_a_single_feed_may_be_csv_and_is_appended(spark, tmp_path):
     data_dir = write_files(tmp_path / "feeds", {"techstacks.csv": "name,tech_id\n A ,1\nbroken\n"})
     for _ in range(2):
@@ -121,6 +178,45 @@ def test_a_checked_load_shows_nothing_if_one_write_fails(spark, feeds_with, ware
     assert not any(warehouse.has_table(table.name) for table in TABLES)
 
 
+class MadeUpCrash(BaseException):
+    """Ends the process as far as the library can tell."""
+
+
+def crash_at_rename(patch: pytest.MonkeyPatch, is_fatal) -> None:
+    move = Folder.move_to
+
+    def move_or_crash(folder: Folder, destination: Folder) -> None:
+        if is_fatal(destination.path):
+            raise MadeUpCrash
+        move(folder, destination)
+
+    patch.setattr(Folder, "move_to", move_or_crash)
+
+
+@pytest.mark.parametrize("step", range(6))
+def test_a_crash_at_any_step_of_a_commit_shows_all_tables_or_none(spark, warehouse, step):
+    staged = [
+        warehouse.table(name, "id long").stage(spark.range(1, numPartitions=1)) for name in "ab"
+    ]
+    steps = count()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(MadeUpCrash):
+        crash_at_rename(patch, lambda _: next(steps) == step)
+        warehouse.commit(staged)
+    assert [warehouse.has_table(name) for name in "ba"] == [step > 2] * 2
+
+
+@pytest.mark.parametrize("store", [store_if_sound, store_sound_rows])
+def test_repeating_a_checked_load_after_a_crash_equals_one_load(
+    spark, feeds_with, warehouse, store
+):
+    delivery = Feeds(spark, feeds_with(**SOUND_FEEDS)).all_cleaned()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(MadeUpCrash):
+        crash_at_rename(patch, lambda path: "/places/version=" in path)
+        store(delivery, warehouse, "may")
+    assert {row.rows_stored for row in store(delivery, warehouse, "may").collect()} == {1}
+    assert sizes(warehouse) == [1] * 5 and quarantine_of(warehouse, CONTACTS).read().isEmpty()
+
+
 def test_a_stopped_load_resumes_without_rewriting_finished_tables(spark, feeds_with, warehouse):
     delivery = Feeds(spark, feeds_with(**SOUND_FEEDS)).all_cleaned()
     with pytest.raises(LoadStopped, match="stopped at contacts"):
@@ -143,19 +239,18 @@ def test_offering_contacts_again_inserts_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_contact_merges_survive_splits_repeats_and_failures(spark, awkward_dir, warehouse):
-    feeds, contacts = Feeds(spark, awkward_dir), CurrentContacts(warehouse)
+    feeds, contacts = Feeds(spark, awkward_dir), warehouse.keyed(CONTACTS)
     newer = feeds.contact_updates.where("updated_at > '2024-04-10'")
-    contacts.upsert(newer)
-    contacts.start_from(feeds.contacts)
-    contacts.upsert(feeds.contact_updates.exceptAll(newer))
-    contacts.upsert(newer)
+    warehouse.write(CONTACTS, feeds.contacts)
+    for delivery in (newer, feeds.contact_updates.exceptAll(newer), newer):
+        upsert(delivery, CONTACTS, warehouse)
     with pytest.raises(Exception, match="made-up failure"):
-        contacts.upsert(failing(feeds.contacts))
+        upsert(failing(feeds.contacts), CONTACTS, warehouse)
     assert_matches_sql(contacts.read(), awkward_dir, expected_sql("upsert_contacts"))
 
 
 def test_a_late_older_sync_report_replaces_nothing(spark, awkward_dir, warehouse):
-    reports, table = Feeds(spark, awkward_dir).sync_status, current_sync_table(warehouse)
+    reports, table = Feeds(spark, awkward_dir).sync_status, warehouse.keyed(CONTACT_SYNC_STATUS)
     newer = reports.where("last_synced_at > '2024-04-10'")
     for delivery in (newer, reports.exceptAll(newer), newer):
         table.merge(delivery)

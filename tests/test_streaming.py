@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from civicroster.expected import expected_sql
 from civicroster.jobs import all_jobs
 from civicroster.plans.loading.guarded import quarantine_of
-from civicroster.sources.warehouse import Table
+from civicroster.sources.versioned import Table
 from civicroster.streaming.contacts import stream_contact_upserts
 from civicroster.streaming.deliveries import load_arriving_files
 from civicroster.streaming.running import INTERVAL_SETTING
@@ -113,6 +113,16 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, warehouse):
     assert warehouse.read(TECHSTACKS).count() == 1
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_the_parts_of_a_feed_are_judged_alike_in_any_batches(
+    spark, tmp_path, warehouse, files_per_batch
+):
+    parts = {"places.csv/0": "place_id\nP1\n", "places.csv/1": "colour\nred\n"}
+    landing = write_files(tmp_path / "landing", parts)
+    ledger = load_arriving_files(spark, landing, warehouse, files_per_batch=files_per_batch)
+    assert rows_of(ledger.drop("file_path")) == [("places", True, 0, 0, 1)]
+
+
 def test_with_an_interval_a_stream_waits_for_more(spark, feeds_with, tmp_path):
     data_dir = feeds_with(techstacks=[{"place_id": "P1", "name": "Maps"}])
     with settings(spark, {INTERVAL_SETTING: "1 second"}), ThreadPoolExecutor() as pool:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from civicroster.sources import scratch
 from civicroster.sources.database import Database
 from civicroster.sources.feeds import Feeds
+from civicroster.sources.keyed import KeyedTable
 from civicroster.sources.save_modes import TableExists
-from civicroster.sources.warehouse import KeyedTable
 from civicroster.tables import PLACES, TECHSTACKS
 from tests.builders import failing, frame, utc
 from tests.compare import rows_of
@@ -99,6 +99,23 @@ def test_merges_keep_their_result_through_compaction(spark, warehouse):
     assert rows_of(sums.table.read()) == [("c", 5), ("d", 2)]
 
 
+@pytest.mark.parametrize("merges", [8, pytest.param(70, marks=pytest.mark.exhaustive)])
+def test_small_merges_leave_the_bulk_alone_and_lookups_read_their_own_parts(
+    spark, warehouse, merges
+):
+    sums = KeyedTable.of_sums(warehouse.table("sums", "id bigint, n bigint"), ["id"])
+    sums.merge(spark.range(50_000).withColumn("n", F.lit(1)))
+    bulk = set(sums.read().inputFiles())
+    for number in range(merges):
+        sums.merge(frame(spark, "id bigint, n bigint", [(number % 2, 1)]))
+    files = set(sums.read().inputFiles())
+    assert bulk < files and len(files - bulk) <= 6 and sums.merge_count() == merges + 1
+
+    found = sums.lookup(frame(spark, "id int", [(1,), (7,), (-1,)]))
+    assert rows_of(found) == [(1, 1 + merges // 2), (7, 1)]
+    assert "PushedFilters: [Or(IsNull(_part),In(_part" in plan_of(found)
+
+
 @pytest.mark.parametrize("table", [PLACES, TECHSTACKS], ids=lambda table: table.name)
 def test_every_value_survives_any_number_of_slices(spark, awkward_dir, database, table):
     rows = Feeds(spark, awkward_dir).read(table)
@@ -131,6 +148,15 @@ def test_a_constraint_of_the_database_refuses_the_whole_write(spark, database):
     assert stored_ids(database) == [1]
 
 
+def test_tables_that_are_committed_together_fail_together(spark, database):
+    database.write(TECHSTACKS, uses(spark, 1))
+    database.execute('CREATE UNIQUE INDEX ids ON techstacks ("tech_id")')
+    places = frame(spark, "place_id string", [("P1",)])
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.commit({PLACES: places, TECHSTACKS: uses(spark, 1)})
+    assert not database.has_table(PLACES.name)
+
+
 def test_credentials_stay_out_of_the_description(spark):
     database = Database(spark, "jdbc:none:db?password=made-up-1", "loader", "made-up-2")
     assert "made-up" not in repr(database)
