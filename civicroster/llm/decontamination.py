@@ -6,6 +6,9 @@ edit distance. Documents are not shuffled: the index goes to them, one bounded p
 
 An edit spoils at most two pairs of adjacent words. A window with too few of the benchmark's pairs
 therefore cannot match, and is passed over without being embedded.
+
+The embedding blurs as edits add up, so a long item is indexed as consecutive sections. If the item
+matches, at least one section has no more than its share of the edits. The whole item is verified.
 """
 
 import string
@@ -33,7 +36,8 @@ RECALL = 0.99
 PART_BYTES = 8 << 20
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-_WINDOWS_PER_STEP = 256
+_SECTION_WORDS = 63
+_WALKS_PER_STEP = 1 << 15
 _MATCHES = "doc_id long, text_hash long, item_id long, item_words long, edit_distance long"
 
 
@@ -101,17 +105,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFram
 
 
 class _Table:
-    """The signatures of the items that have one length."""
-
-    def __init__(self, items: Words, length: int, max_edit_percent: int, recall: float):
-        self.length, self.edits = length, length * max_edit_percent // 100
-        self.sampling = sampling_for(length, self.edits, recall)
-        members = np.flatnonzero(items.counts == length)
-        windows = items.hashes[items.offsets[members, None] + np.arange(length)]
-        signatures = self.sampling.signatures(windows).ravel()
-        order = np.argsort(signatures)
-        self.signatures = signatures[order]
-        self.items = members[order // len(self.sampling.repetitions)].astype(np.int32)
+    """The signatures of the sections that have one length, each known by its first word."""
+
+    def __init__(self, items: Words, firsts: np.ndarray, length: int, edits: int, recall: float):
+        self.length, self.edits = length, edits
+        self.sampling = sampling_for(length, edits, recall)
+        signatures = self.sampling.signatures(items.hashes[firsts[:, None] + np.arange(length)])
+        order = np.argsort(signatures, axis=None)
+        self.signatures = signatures.ravel()[order]
+        self.sections = firsts[order // signatures.shape[1]].astype(np.int32)
 
     def plausible_starts(self, words: Words, pairs: np.ndarray) -> np.ndarray:
         """The words from which enough of the known pairs at these places are within reach."""
@@ -127,9 +129,10 @@ class _Table:
         return ranges(lowest, np.maximum(first - lowest + 1, 0))
 
     def collisions(self, words: Words, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Items, each with the first and last of nearby windows that share a signature with it."""
-        for step in range(0, len(starts), _WINDOWS_PER_STEP):
-            own = starts[step : step + _WINDOWS_PER_STEP]
+        """Sections, each with the first and last of nearby windows that share a signature."""
+        windows_per_step = _WALKS_PER_STEP // len(self.sampling.repetitions)
+        for step in range(0, len(starts), windows_per_step):
+            own = starts[step : step + windows_per_step]
             places, ends = own[:, None] + np.arange(self.length), words.offsets[1:]
             inside = places < ends[words.text_numbers[own], None]
             windows = np.where(inside, words.hashes.take(places, mode="clip"), PADDING)
@@ -139,49 +142,73 @@ class _Table:
             hit = np.flatnonzero(self.signatures.take(low, mode="clip") == signatures)
             counts = np.searchsorted(self.signatures, signatures[hit], "right") - low[hit]
             start = own[hit // len(self.sampling.repetitions)][owners(counts)]
-            item = self.items[ranges(low[hit], counts)].astype(np.int64)
-            item, start = np.divmod(np.unique(item * len(words) + start), len(words))
+            section = self.sections[ranges(low[hit], counts)].astype(np.int64)
+            section, start = np.divmod(np.unique(section * len(words) + start), len(words))
             after_gaps = np.cumsum(np.diff(start, prepend=0) > self.length)
-            firsts, sizes = runs(item, words.text_numbers[start], after_gaps)
-            yield from zip(item[firsts], start[firsts], start[firsts + sizes - 1], strict=True)
+            firsts, sizes = runs(section, words.text_numbers[start], after_gaps)
+            yield from zip(section[firsts], start[firsts], start[firsts + sizes - 1], strict=True)
 
 
 class _Index:
-    """One table per item length, and for pairs of words the lengths of the items that have them."""
+    """One table per section length, and for pairs of words a bit for each length that has them."""
 
     def __init__(self, items: pa.Table, max_edit_percent: int, recall: float):
         self.ids, self.items = items["item_id"].combine_chunks(), _comparable_words(items["text"])
-        lengths = np.unique(self.items.counts[self.items.counts > 0]).tolist()
-        self.tables = [_Table(self.items, length, max_edit_percent, recall) for length in lengths]
+        self.max_edits = self.items.counts * max_edit_percent // 100
+        sections = -(-self.items.counts // _SECTION_WORDS)
+        item, number = owners(sections), ranges(0, sections)
+        firsts = self.items.offsets[item] + number * self.items.counts[item] // sections[item]
+        lengths = np.diff(firsts, append=len(self.items))
+        self.tables = [
+            _Table(self.items, firsts[lengths == n], n, n * max_edit_percent // 100, recall)
+            for n in np.unique(lengths).tolist()
+        ]
         self.slot_bits = max(18, (4 * len(self.items)).bit_length())
-        self.lengths_with_pair = np.zeros(1 << self.slot_bits, np.uint64)
-        starts = self.items.window_starts(2)
-        bits = _length_bit(self.items.counts[self.items.text_numbers[starts]])
-        np.bitwise_or.at(self.lengths_with_pair, self._pair_slots(self.items)[starts], bits)
+        self.lengths_with_pair = np.zeros(1 << self.slot_bits, np.int64)
+        bits = np.repeat(1 << lengths - 1, lengths)
+        np.bitwise_or.at(self.lengths_with_pair, self._pair_slots(self.items), bits)
 
     def search(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """The edit distance of each matching pair of text number and item number."""
-        words = _comparable_words(texts)
+        words, found = _comparable_words(texts), {}
+        for (text, item), spans in self._suspect_spans(words).items():
+            wanted = self.items.spelled(*self.items.offsets[item : item + 2])
+            distance = min(
+                least_edit_distance(wanted, words.spelled(*span)) for span in _united(spans)
+            )
+            if distance <= self.max_edits[item]:
+                found[text, item] = distance
+        return found
+
+    def _suspect_spans(self, words: Words) -> dict[tuple[int, int], list[tuple[int, int]]]:
+        """For each text and item that collide, the stretches in which the whole item would lie."""
         lengths = self.lengths_with_pair[self._pair_slots(words)]
         known = np.flatnonzero(lengths)
-        lengths, distances = lengths[known], defaultdict(list)
+        lengths, spans = lengths[known], defaultdict(list)
         for table in self.tables:
-            starts = table.plausible_starts(words, known[lengths & _length_bit(table.length) > 0])
-            for item, first, last in table.collisions(words, starts):
-                text, reach = words.text_numbers[first], table.length + table.edits
+            starts = table.plausible_starts(words, known[lengths & 1 << table.length - 1 > 0])
+            for section, first, last in table.collisions(words, starts):
+                text, item = words.text_numbers[first], self.items.text_numbers[section]
+                before, after = self.items.offsets[item : item + 2] - section
                 begin, end = words.offsets[text : text + 2]
-                passage = words.spelled(max(first - reach, begin), min(last + 2 * reach, end))
-                wanted = self.items.spelled(*self.items.offsets[item : item + 2])
-                if (distance := least_edit_distance(wanted, passage)) <= table.edits:
-                    distances[text, item].append(distance)
-        return {pair: min(found) for pair, found in distances.items()}
+                slack = table.length + self.max_edits[item]
+                spans[text, item].append(
+                    (max(first + before - slack, begin), min(last + after + slack, end))
+                )
+        return spans
 
     def _pair_slots(self, words: Words) -> np.ndarray:
         return (words.window_hashes(2) >> np.uint64(64 - self.slot_bits)).view(np.int64)
 
 
-def _length_bit(length: np.ndarray | int) -> np.ndarray:
-    return np.uint64(1) << np.asarray(length % 64, np.uint64)
+def _united(spans: list[tuple[int, int]]) -> list[list[int]]:
+    united: list[list[int]] = []
+    for start, stop in sorted(spans):
+        if united and start <= united[-1][1]:
+            united[-1][1] = max(united[-1][1], stop)
+        else:
+            united.append([start, stop])
+    return united
 
 
 def _comparable_words(texts: pa.Array | pa.ChunkedArray) -> Words:

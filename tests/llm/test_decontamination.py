@@ -72,5 +72,13 @@ def test_odd_rows_on_both_sides(spark):
     assert rows_of(decontaminate(docs, benchmark)) == rows_of(documents(spark, clean))
 
 
+def test_a_very_long_item_is_matched_as_a_whole(spark):
+    item = prose(1, 5000)
+    thinned = " ".join(word for place, word in enumerate(words_of(item)) if place % 10)
+    docs = documents(spark, [(1, f"{prose(2, 99)} {thinned}"), (2, item[: len(item) // 2])])
+    found = benchmark_matches(docs, items(spark, [(7, item)])).drop("text_hash")
+    assert rows_of(found) == [(1, 7, 5000, 500)]
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert benchmark_matches(documents(spark, odd_rows(0)), items(spark, [])).isEmpty()
