@@ -2,7 +2,7 @@
 
 Whatever a site repeats from page to page is not a page's own text, whether or not the markup says
 so. Element subtrees are hashed, counted per host, and deleted where they recur. Markup then rules
-out what counting cannot: reader comments, changing adverts, and the furniture of very small sites.
+out what counting cannot: reader comments, one-off adverts, and the furniture of very small sites.
 """
 
 from typing import NamedTuple
@@ -29,7 +29,8 @@ class Recurrence(NamedTuple):
         return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("host_pages"))
 
 
-AROUND_ARTICLES = Recurrence(pages=3, share=0.1)
+# A site may have a menu for each section, or rotate its adverts, so a small share is enough.
+AROUND_ARTICLES = Recurrence(pages=3, share=0.01)
 # Articles may quote one another, so within one a subtree must be on most pages to be template.
 WITHIN_ARTICLES = Recurrence(pages=5, share=0.6)
 

@@ -61,6 +61,8 @@ def test_what_a_host_repeats_goes_even_if_markup_does_not_tell(spark):
         cases.append((f"http://b.example/{i}", html, f"News {story(i)} {quoted}"))
     for i, url in enumerate(["http://c.example/", None, None, None, "no host"]):
         cases.append((url, unmarked(story(i)), f"Welcome Our offers {story(i)} Imprint"))
+    for i in range(100):
+        cases.append((f"http://e.example/{i}", f"<p>Advert {i % 25}<p>{story(i)}", story(i)))
     cases += [("http://d.example/", html, "") for html in (None, "")]
     cases.append(("http://d.example/", "<p>word " * 20_000, " ".join(["word"] * 20_000)))
 
