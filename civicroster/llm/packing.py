@@ -68,9 +68,9 @@ def place_pieces(
 ) -> DataFrame:
     """Gives every piece a ``sequence_id``, counted from 0, and its gapless ``offset`` there.
 
-    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Other columns travel
-    with them, except that the two new ones replace any of their name. Repeated pieces each get a
-    place of their own, and no pieces give no rows.
+    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Other columns are
+    shuffled once and kept, except that the two new ones replace any of their name. Repeated pieces
+    each get a place of their own, and no pieces give no rows.
 
     The plan rounds lengths up to one of ``classes`` sizes, which wastes less than
     ``capacity / classes`` tokens per piece. More classes waste less and take longer to plan.
@@ -95,13 +95,15 @@ def place_pieces(
     slots = report_frame(pieces.sparkSession, _slots(histogram, units), _SLOTS)
     order = ["size", "length", "doc_id", "start", "serial"]
     seated = (
-        with_running_total(sized, order, F.lit(1), "rank")
+        with_running_total(sized.drop("piece"), order, F.lit(1), "rank")
         .join(F.broadcast(slots), "size")
         .where("rank >= first_rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
     )
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
-    return unwrap(seated, "piece", {"sequence_id": F.col("sequence_id"), "offset": filled - length})
+    places = seated.select("serial", "sequence_id", (filled - length).alias("offset"))
+    placed = sized.select("serial", "piece").join(places, "serial")
+    return unwrap(placed, "piece", {name: F.col(name) for name in ("sequence_id", "offset")})
 
 
 def assemble_sequences(

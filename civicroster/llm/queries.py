@@ -27,9 +27,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table, dealt out anew if it has too few splits to occupy every core with costly work."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and how likely it is to be good."""
-    judged = with_quality(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    judged = with_quality(read_for_all_cores(spark, data_dir, "documents"), carry=["doc_id"])
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     shown += ("base_failed", "kept", "probability")
     return judged.select("doc_id", *(f"quality.{name}" for name in shown))
@@ -37,9 +43,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and how close the closest is."""
-    return contamination(
-        *(read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    )
+    docs = read_for_all_cores(spark, data_dir, "documents")
+    return contamination(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def language_model_scores(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Scores all documents. A seventh, chosen by id, is held out of training; null ids are not."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_for_all_cores(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     vocabulary = vocabulary_file("piece_bpe_32k.model", tokenizer_dir)
     model = fit_language_model(docs.where(~held_out), vocabulary)
@@ -77,7 +82,7 @@ def language_model_scores(
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length."""
-    texts = main_texts(read_table(spark, data_dir, "pages"))
+    texts = main_texts(read_for_all_cores(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return texts.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
@@ -118,12 +123,13 @@ def stored_token_digests(
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    docs = read_for_all_cores(spark, data_dir, "documents")
+    return place_pieces(checksummed_pieces(docs, tokenizer_dir).drop("ids"))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' pieces with their places. Each piece's ids are reduced to a checksum."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces under the byte-level vocabulary, each with the CRC-32 of its ids."""
     pieces = cut_documents(docs, vocabulary_file("byte_bpe_50k.json", tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")

@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids, stored so that any token can be read by its position.
 
 A store is a folder with two Parquet tables. ``segments`` has one row for each run of whole
-documents, whose ids form one directly addressable code. ``index`` gives each segment's place in the
+documents, whose ids form one directly addressable code. ``index`` gives each part's place in the
 stream. It is written last, so a store that has it is complete. Parquet is only the uncompressed
 envelope, which lets Spark commit the files on any file system and retry lost tasks.
 """
@@ -22,10 +22,8 @@ from civicroster.llm.words import SLICE_BYTES, text_slices
 from civicroster.operators.joins import skew_join
 from civicroster.sources.folders import literal_path
 
-# A part is what one task wrote; ``offset`` counts the part's tokens before the segment.
-_SEGMENTS = (
-    "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, code binary"
-)
+# A part is what one task wrote. A segment has its part's tokens from ``offset`` up to ``end``.
+_SEGMENTS = "part int, offset long, end long, doc_ids array<long>, lengths array<long>, code binary"
 _INDEX = "part int, part_start long"
 
 # Segments are large values, so the Parquet writer must look at its buffer after each of them.
@@ -71,7 +69,7 @@ class TokenStore:
                     {
                         "part": pa.array([part], pa.int32()),
                         "offset": [offset],
-                        "n_tokens": [len(ids)],
+                        "end": [offset + len(ids)],
                         "doc_ids": lists(batch["doc_id"], [len(batch)]),
                         "lengths": lists(lengths, [len(batch)]),
                         "code": [encode(ids)],
@@ -85,7 +83,7 @@ class TokenStore:
         segments = ordered.mapInArrow(to_segments, _SEGMENTS)
         segments.write.options(**_SMALL_ROW_GROUPS).parquet(f"{self.path}/segments")
 
-        parts = self._table("segments", _SEGMENTS).groupBy("part").agg(F.sum("n_tokens").alias("n"))
+        parts = self._table("segments", _SEGMENTS).groupBy("part").agg(F.max("end").alias("n"))
         part_start = F.sum("n").over(Window.orderBy("part")) - F.col("n")
         parts.select("part", part_start.alias("part_start")).write.parquet(f"{self.path}/index")
 
@@ -96,12 +94,22 @@ class TokenStore:
             _to_documents, "doc_id long, start long, n_tokens long, ids binary"
         )
 
+    def token_at(self, position: int) -> int:
+        """One token. Parquet's statistics lead to its segment, of which nothing else is decoded."""
+        parts = self._table("index", _INDEX).where(F.col("part_start") <= position)
+        for part, part_start in parts.orderBy(F.desc("part")).take(1):
+            place = position - part_start
+            holds_it = (F.col("part") == part) & (F.col("offset") <= place) & (F.col("end") > place)
+            for segment in self._table("segments", _SEGMENTS).where(holds_it).collect():
+                return int(Code(segment.code).at([place - segment.offset])[0])
+        raise IndexError(f"the stream has no position {position}")
+
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id`` at each distinct ``position``, read without decoding its neighbours.
 
         Null positions and those outside the stream give no row.
         """
-        segments, end = self._segments(), F.col("start") + F.col("n_tokens")
+        segments, end = self._segments(), F.col("part_start") + F.col("end")
         cells = F.sequence(F.floor(F.col("start") / _CELL_TOKENS), F.floor(end / _CELL_TOKENS))
         extents = segments.select("start", end.alias("end"), F.explode(cells).alias("cell"))
         wanted = positions.select(F.col("position").cast("long")).distinct()
