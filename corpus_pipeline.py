@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from civicroster.llm.decontamination import decontaminate
 from civicroster.llm.frames import settle, unused_name
 from civicroster.llm.near_duplicates import drop_near_duplicates
+from civicroster.llm.packing import place_pieces
 from civicroster.llm.pii.redaction import redact
 from civicroster.llm.quality import with_quality
-from civicroster.llm.queries import packing_layout, read_table
+from civicroster.llm.queries import checksummed_pieces, read_for_all_cores, read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives each piece of each document its place in a training sequence."""
-    return packing_layout(docs)
+    """Returns each document's token ids in pieces, each with its place in a training sequence."""
+    return place_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -57,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages in order. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_for_all_cores(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
