@@ -9,7 +9,6 @@ import json
 import os
 import string
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -18,15 +17,24 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from civicroster.llm.arrays import binaries, flat_bytes, offsets_of, ranges
+from civicroster.llm.arrays import (
+    LOW_BYTES,
+    binaries,
+    eight_bytes_at,
+    flat_bytes,
+    mix,
+    offsets_of,
+    ranges,
+)
 from civicroster.llm.words import WHITE_SPACE
 
 TOKEN = np.dtype("<u4")
 END_ID = 1
 
-# Each worker remembers the ids of so many fragments of up to so many bytes.
-REMEMBERED_FRAGMENTS = 600_000
-REMEMBERED_LENGTH = 32
+# Each worker remembers short fragments in a table of 128 MB, one slot per hash. A slot is sixteen
+# 32-bit numbers: the fragment itself with its length, the number of its ids, and the ids.
+MEMORY_SLOTS = 1 << 21
+_KEY_BYTES, _COUNT, _FIRST_ID, _SLOT_SIZE = 24, 6, 7, 16
 FRAGMENTS_PER_CALL = 4096
 
 # Steps of a tokenizer's definition that never look across the places where texts are cut.
@@ -80,7 +88,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.cuts_texts = _treats_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._memory = np.zeros((MEMORY_SLOTS, _SLOT_SIZE), TOKEN)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all non-null texts, each followed by ``end_id``, and how many each has."""
@@ -89,26 +97,40 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binaries(data, cuts).dictionary_encode()
-        encoded, places = flat_bytes(self._ids_of(fragments.dictionary))
-        places, which = places // TOKEN.itemsize, fragments.indices.to_numpy()
-        lengths = np.diff(places)[which]
-        ids = encoded.view(TOKEN)[ranges(places[which], lengths)]
+        pool, starts, counts = self._ids_of(fragments.dictionary)
+        which = fragments.indices.to_numpy()
+        lengths = counts[which]
+        ids = pool[ranges(starts[which], lengths)]
         ends = offsets_of(lengths)[np.searchsorted(cuts, bounds)]
         return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        fragments = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, fragments))
-        missing = (place for place, ids in enumerate(found) if ids is None)
-        while places := list(islice(missing, FRAGMENTS_PER_CALL)):
-            texts = [fragments[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(self._known) < REMEMBERED_FRAGMENTS
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = np.array(encoding.ids, TOKEN).tobytes()
-                if has_room and len(fragments[place]) <= REMEMBERED_LENGTH:
-                    self._known[fragments[place]] = found[place]
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and for each fragment where its own start there and how many they are."""
+        slots, keys = _slots_and_keys(distinct)
+        entries = self._memory.take(slots, axis=0)
+        starts, counts = np.arange(
+            _FIRST_ID, entries.size, _SLOT_SIZE
+        ), entries[:, _COUNT].astype(int)
+        new = np.flatnonzero((entries[:, :_COUNT] != keys).any(axis=1))
+        fresh, counts[new] = self._tokenize(distinct.take(new))
+        starts[new] = entries.size + offsets_of(counts[new])[:-1]
+        pool = np.concatenate([entries.ravel(), fresh])
+
+        room = np.arange(_SLOT_SIZE - _FIRST_ID)
+        new = new[(counts[new] <= len(room)) & (keys.view(np.uint8)[new, -1] < _KEY_BYTES)]
+        own_ids = pool.take(starts[new, None] + room, mode="clip")
+        self._memory[slots[new]] = np.column_stack([keys[new], counts[new], own_ids]).astype(TOKEN)
+        return pool, starts, counts
+
+    def _tokenize(self, fragments: pa.Array) -> tuple[np.ndarray, list[int]]:
+        ids, counts = [], []
+        for start in range(0, len(fragments), FRAGMENTS_PER_CALL):
+            raw = fragments[start : start + FRAGMENTS_PER_CALL].to_numpy(zero_copy_only=False)
+            texts = [fragment.decode(errors="replace") for fragment in raw]
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids += encoding.ids
+                counts.append(len(encoding))
+        return np.array(ids, TOKEN), counts
 
 
 @lru_cache(maxsize=1)
@@ -118,6 +140,17 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _slots_and_keys(fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each fragment's slot, and its bytes followed by its length. No stored key fits a long one."""
+    data, bounds = flat_bytes(fragments)
+    lengths, skips = np.diff(bounds), np.arange(0, _KEY_BYTES, 8)
+    places = np.minimum(bounds[:-1, None] + skips, len(data))
+    keys = eight_bytes_at(data)[places] & LOW_BYTES[np.clip(lengths[:, None] - skips, 0, 8)]
+    keys.view(np.uint8)[:, -1] = np.minimum(lengths, _KEY_BYTES)
+    hashes = mix(mix(mix(keys[:, 0]) + keys[:, 1]) + keys[:, 2])
+    return hashes.view(np.int64) % MEMORY_SLOTS, keys.view(TOKEN)
+
+
 def _treats_words_apart(definition: dict) -> bool:
     def steps(stage: str, members: str) -> list[dict]:
         return definition[stage].get(members, [definition[stage]]) if definition.get(stage) else []

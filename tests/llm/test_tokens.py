@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from civicroster.llm import tokens
 from civicroster.llm.addressable_codes import Code, best_widths, encode
 from civicroster.llm.token_store import TokenStore
 from civicroster.llm.tokens import TOKEN, Encoder, vocabulary_file
@@ -45,6 +46,16 @@ def test_fragments_give_the_ids_of_the_whole_text(name, texts):
     assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@pytest.mark.parametrize("slots", [3, 10_000])
+def test_remembered_fragments_are_never_confused(monkeypatch, slots):
+    monkeypatch.setattr(tokens, "MEMORY_SLOTS", slots)
+    encoder = Encoder(definition(BYTE_PIECES))
+    stems = ["internationalization"[:n] + "s" * extra for n in (7, 20) for extra in range(6)]
+    for ending in ["", "a", "\x00", "b", "a", ""]:
+        text = " ".join([prose(1, 200), *(stem + ending for stem in stems)])
+        assert encoder.encode(pa.array([text]), 1)[0].tolist() == whole_text_ids(BYTE_PIECES, text)
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts():
     changed = json.loads(definition(BYTE_PIECES))
     changed["pre_tokenizer"]["add_prefix_space"] = True
@@ -85,6 +96,9 @@ def test_a_store_holds_the_documents_in_order_and_reads_single_tokens(spark, tmp
 
     asked = spark.range(-7, len(stream) + 50, 7).toDF("position")
     assert rows_of(store.tokens_at(asked)) == list(enumerate(stream))[::7]
+    assert store.token_at(len(stream) - 2) == stream[-2]
+    with pytest.raises(IndexError):
+        store.token_at(len(stream))
     with pytest.raises(AnalysisException):
         store.write(documents(spark, []), vocabulary_file(WORD_PIECES))
 
