@@ -26,7 +26,7 @@ KINDS = {
     "ip": Kind(r"(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}|\p{XDigit}{4}:.*:.+", r"\bip|host|client"),
     "card": Kind(r"[3-6]\d{3}(?:[ .-]\d{4}){3}", "card|visa|amex|carte|karte|tarjeta"),
     "phone": Kind(
-        r"\+.{9,}|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4}",
+        r"\+(?:\D*\d){9,15}|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4}",
         r"phone|\bt[eé]l|call|mobil|\bcell|fax|m[oó]vil",
     ),
     "account": Kind(
@@ -100,6 +100,9 @@ LOOSE = (
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?!\w)", ":"),
     Generator("card", r"\d(?<!\d\d)(?:[ .-]?\d){11,18}+(?!\d)"),
     Generator("phone", r"[+(\d](?<![\w+(].)(?:[ ()./-]{0,2}+\d){6,15}+(?!\d)"),
+    # The two above take in a number that happens to follow. These two stop at the usual length.
+    Generator("card", r"\d(?<!\d\d)\d{3}([ .-]?)\d{4}\1\d{4}\1\d{3,4}(?!\d)"),
+    Generator("phone", r"(?:\+\d{1,3}[ .-]?|(?<!\d))(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"),
     Generator("account", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]){11,30}(?!\w)"),
     Generator("national_id", r"\d(?<!\d\d)\d\d[ -]?\d\d[ -]?\d{4}(?!\d)"),
     Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{16,}+={0,2}"),
@@ -142,6 +145,7 @@ def features(candidate: Column) -> Column:
         count(r"\p{L}"),
         count(" ().:/-"),
         short & by_kind(lambda own: value.rlike(f"^(?:{own.typical})$")),
+        (kind == "card") & _is_card(value),
         value.rlike(r"^(?:\d{4}[./-]\d\d[./-]\d\d|\d\d?[./:-]\d\d[./:-]\d\d(?:\d\d)?)$"),
         by_kind(lambda own: before.rlike(rf"(?:{own.cues})\p{{L}}*+(?:\W++\p{{L}}++){{0,2}}\W*+$")),
         before.rlike(rf"(?:{_IMPERSONAL_CUES})\w*+(?:\W++\p{{L}}++)?\W*+$"),

@@ -24,13 +24,23 @@ _EVIDENT = {
     "email": ("~~é~.~~~@~~~~~.~~", "~~~~##@~~~~.~~~.com", "~~~~ [at] ~~~~~ [dot] org"),
     "ip": ("2%%%:%%%:%%%%:%:%%:%%%%:%%%:%%%%", "fe80::%%%%:%%%:%%%%"),
     "phone": (
-        "(###) ###-####", "###-###-####", "1.###.###.####", "0# ## ## ## ##", "+##/###/######"
+        "+# (###) ###-####",
+        "(###) ###-####",
+        "###-###-####",
+        "1.###.###.####",
+        "0# ## ## ## ##",
+        "+##/###/######",
     ),
+    # Card networks publish these numbers for testing. Their check digits are right.
+    "card": ("4111111111111111", "5555 5555 5555 4444", "4012.8888.8888.1881", "378282246310005"),
     "account": ("^^## #### #### #### #### ##", "^^## ^^^^ #### #### ####"),
     "national_id": ("###-##-####",),
     "secret": ("sk-#" + "*" * 31, "ghp_#" + "*" * 35, "AKIA^^#^^^^#^^^^^^^^"),
 }
 
+# Those of them that are also used for order numbers and the like.
+_LIKE_SERIALS = ("###-###-####", "1.###.###.####", "###-##-####")
+
 # Forms that are personal only where they are announced.
 _AMBIGUOUS = {
     "email": ("~~~~~ at ~~~~~~ dot com", "~~~~~ @ ~~~~~.net"),
@@ -55,7 +65,7 @@ _HARMLESS = (
     "978-#-###-#####-#",
     "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%",
     "~~~~/~~~~~~/20##/~~~~~-~~~~",
-    "~~~~~@#.#.#",
+    "~~~~~@latest",
     "~~~~ @ ~~~~~",
 )
 
@@ -69,6 +79,7 @@ _ANNOUNCEMENTS = {
     "secret": ('~~~ token = "{}" ~~~', "API_KEY={}", "Bearer {} ~~~", "the password is {}."),
 }
 _NEUTRAL = ("{}", "~~~~ ~~ {} ~~~~~ ~~~", "~~~~~~, ~~~ {}.", '~~~~~ = "{}"')
+_BEFORE_A_NUMBER = ("{} ###.#.# ~~~", "~~~ {} ##.###", "{} ##### ~~~~~")
 _IMPERSONAL = ("Order no. {} ~~~", "invoice: {}", "commit {} ~~~~", 'sha256 = "{}"', "~~~ {} units")
 
 
@@ -99,13 +110,16 @@ def made_up_examples(spark: SparkSession, copies: int = 6) -> DataFrame:
 
 def _templates() -> Iterator[tuple[str, str, str, str]]:
     """What stands before, the form, what stands after, and the kind if it is personal there."""
-    cases = [(_HARMLESS, _NEUTRAL + _IMPERSONAL, "")]
+    cases = [
+        (_HARMLESS, _NEUTRAL + _IMPERSONAL, ""),
+        (_EVIDENT["phone"][:3], _BEFORE_A_NUMBER, "phone"),
+    ]
     for kind, announced in _ANNOUNCEMENTS.items():
         evident, ambiguous = _EVIDENT.get(kind, ()), _AMBIGUOUS[kind]
         cases += [
             (evident + ambiguous, announced, kind),
             (evident, _NEUTRAL, kind),
-            (evident, _IMPERSONAL, "" if kind in ("phone", "national_id") else kind),
+            *(((form,), _IMPERSONAL, "" if form in _LIKE_SERIALS else kind) for form in evident),
             (ambiguous, _NEUTRAL + _IMPERSONAL, ""),
             (_HARMLESS[:3], announced, ""),
         ]

@@ -34,8 +34,9 @@ def fit_span_model(
     """Learns from rows of ``text`` and all its personal ``spans`` (``kind``, ``start``, ``end``).
 
     At most ``max_candidates`` of the proposals are used, chosen by hash. A proposal is right if it
-    equals a span. The trees are fitted on three quarters of the texts, and their scores are turned
-    into probabilities on the rest (Platt, 1999). Both parts need right and wrong proposals.
+    lies in a span of its kind. The trees are fitted on three quarters of the texts, and their
+    scores are turned into probabilities on the rest (Platt, 1999). Both parts need right and wrong
+    proposals.
     """
     proposed = labelled.select(or_empty("text"), "spans").select(
         (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("held_out"),
@@ -45,7 +46,7 @@ def fit_span_model(
     own = F.col("candidate")
 
     def is_own(span: Column) -> Column:
-        return (span.kind == own.kind) & (span.start == own.start) & (span.end == own.end)
+        return (span.kind == own.kind) & (span.start <= own.start) & (span.end >= own.end)
 
     sample = proposed.where(own.isNotNull()).orderBy(F.xxhash64(own)).limit(max_candidates)
     label = F.coalesce(F.exists("spans", is_own), F.lit(False)).cast("double").alias("label")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from civicroster.llm.pii.examples import made_up_examples
 from civicroster.llm.pii.model import fit_span_model
 from civicroster.llm.pii.redaction import redact, with_personal_spans
+from civicroster.llm.queries import read_table
 from tests.compare import rows_of
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.session import plan_of
+from tests.session import plan_of, sample_feeds
 
 
 def digits(value: str) -> list[int]:
@@ -64,6 +65,8 @@ def test_context_decides_and_clean_text_is_untouched(spark):
         f'and token = "{key}" here': 'and token = "[SECRET]" here',
         "card 1234567812345678 from 192.0.2.7": "card [CARD] from [IP]",
         "x 4111111111111111 y 078-05-1120": "x [CARD] y [NATIONAL_ID]",
+        "at +1 (202) 555-0100 192.0.2.255": "at [PHONE] [IP]",
+        "a 4242424242424242 1234567812345678": "a [CARD] 1234567812345678",
         "IBAN DE00 1234 5678 9012 3456 78 is due": "IBAN [ACCOUNT] is due",
     }
     harmless = ["Order 2025550143 left on 2024-03-05 at 12:30:05.", f"see commit {key}"]
@@ -81,6 +84,18 @@ def test_accuracy_on_sentences_that_the_model_has_not_seen(spark):
     assert found.agg(right).first()[0] > 0.95
 
 
+@pytest.mark.exhaustive
+def test_on_the_sample_corpus_exactly_the_personal_data_goes(spark):
+    def has_personal_data(text: str) -> bool:
+        cards = filter(is_card, re.findall(r"\b\d{16}\b", text))
+        return any(cards) or bool(re.search(r'@|\d\.\d+\.\d+\.\d|\) 555-|token = "\w', text))
+
+    docs = read_table(spark, sample_feeds("sf0.1"), "documents").where("text NOT RLIKE '[!|$*#%&]'")
+    for row in redact(docs.withColumn("before", F.col("text"))).collect():
+        assert not has_personal_data(row.text)
+        assert (row.text != row.before) == has_personal_data(row.before)
+
+
 def test_a_model_needs_examples(spark):
     with pytest.raises(ValueError, match="too few"):
         fit_span_model(made_up_examples(spark, copies=0))
