@@ -75,9 +75,8 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text number and shingle hash. A short text is one shingle."""
     words = Words(pc.ascii_lower(texts))
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    hashes, text = mix(
-        words.window_hashes(width)[ranges(words.offsets[:-1], counts)]
-    ), owners(counts)
+    starts, text = ranges(words.offsets[:-1], counts), owners(counts)
+    hashes = mix(words.window_hashes(width)[starts])
     for own in np.split(hashes, offsets_of(counts)[1:-1]):
         own.sort()
     distinct, _ = runs(text, hashes)

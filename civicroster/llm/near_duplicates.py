@@ -12,7 +12,6 @@ link is counted, but these are spread over tiles of bounded size.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +55,8 @@ def drop_near_duplicates(
     """
     keyed = _keyed(docs)
     firsts = _grouped(keyed, width, percent).where("row = first_row").select("row")
-    return keyed.join(
-        settle(firsts, "firsts"), "row", "semi"
-    ).dropDuplicates(["row"]).select("doc.*")
+    kept = keyed.join(settle(firsts, "firsts"), "row", "semi")
+    return kept.dropDuplicates(["row"]).select("doc.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -125,11 +123,8 @@ def _twin_classes(matrix: DataFrame, percent: int) -> DataFrame:
 
 def _multiply(matrix: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Per tile and linked ``class``: its ``links`` there, and a class that it is ``linked_to``."""
-    operands = skew_join(
-        _routes(
-            _blocks(matrix, classes), percent
-        ), matrix.select("row", "columns", "weights"), "row"
-    )
+    routes = _routes(_blocks(matrix, classes), percent)
+    operands = skew_join(routes, matrix.select("row", "columns", "weights"), "row")
     tiles = spread(operands, "first", "second").groupBy("first", "second")
     return tiles.applyInArrow(
         lambda tile: _tile_links(tile, percent), "class long, linked_to long, links long"
@@ -178,15 +173,12 @@ def _routes(blocks: DataFrame, percent: int) -> DataFrame:
 
 
 def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
-    row, size, copies = (tile[name].to_numpy() for name in ("row", "size", "copies"))
-    left, right = (
-        np.flatnonzero(
-            pc.equal(tile["block"], tile[side]).to_numpy()
-        ) for side in ("first", "second")
-    )
+    names = ("row", "size", "copies", "block", "first", "second")
+    row, size, copies, block, first, second = (tile[name].to_numpy() for name in names)
+    left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
     overlap = overlaps(tile.take(left), tile.take(right))
     linked = (100 + percent) * overlap >= percent * (size[left, None] + size[right])
-    i, j = np.nonzero(np.triu(linked, 1) if tile["first"][0] == tile["second"][0] else linked)
+    i, j = np.nonzero(np.triu(linked, 1) if first[0] == second[0] else linked)
     a, b = left[i], right[j]
     links = np.bincount(a, copies[b], len(row)) + np.bincount(b, copies[a], len(row))
     found = {

@@ -51,11 +51,9 @@ def remove_repeated_passages(
     spark, texts = docs.sparkSession, ids_and_texts(docs)
     expose_library(spark)
     groups = group_count(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0], shard_bytes)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
+    dealt = texts.withColumn("destination", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
     # All three passes over the shards read this one shuffle.
-    shards = texts.withColumn(
-        "destination", shard
-    ).repartition("destination").groupBy("destination")
+    shards = dealt.repartition("destination").groupBy("destination")
 
     def probe(rows: pa.Table) -> pa.Table:
         return _Shard(rows, window, groups).blocks()

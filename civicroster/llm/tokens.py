@@ -108,9 +108,8 @@ class Encoder:
         """A pool of ids, and for each fragment where its own start there and how many they are."""
         slots, keys = _slots_and_keys(distinct)
         entries = self._memory.take(slots, axis=0)
-        starts, counts = np.arange(
-            _FIRST_ID, entries.size, _SLOT_SIZE
-        ), entries[:, _COUNT].astype(int)
+        starts = np.arange(_FIRST_ID, entries.size, _SLOT_SIZE)
+        counts = entries[:, _COUNT].astype(np.int64)
         new = np.flatnonzero((entries[:, :_COUNT] != keys).any(axis=1))
         fresh, counts[new] = self._tokenize(distinct.take(new))
         starts[new] = entries.size + offsets_of(counts[new])[:-1]

@@ -32,9 +32,8 @@ def test_the_lattice_sums_every_spelling():
     weights = {
         b" a": 5, b"a": 3, b"b": 2, b"ab": 4, b"bab": 2, b" abab": 1, "é".encode(): 2, b"  ": 1
     }
-    model, words, counts = PieceModel.from_weights(weights), [
-        "abab", "b", "ébabab", "zz"
-    ], [2, 1, 3, 1]
+    model = PieceModel.from_weights(weights)
+    words, counts = ["abab", "b", "ébabab", "zz"], [2, 1, 3, 1]
     nodes, totals, uses = piece_nodes(model), [], np.zeros(len(model.log_probs))
     for word, count in zip(words, counts, strict=True):
         paths = spellings(f" {word}".encode(), nodes)
