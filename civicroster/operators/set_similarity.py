@@ -78,9 +78,8 @@ def _one_of_each_size(buckets: DataFrame, min_similarity: float) -> DataFrame:
     drawn = F.min_by("id", F.xxhash64("bucket", "id")).alias("partner")
     members = buckets.groupBy("bucket", F.col("size").alias("partner_size")).agg(drawn)
     ratio = F.least("size", "partner_size") / F.greatest("size", "partner_size")
-    return skew_join(
-        buckets, members, "bucket"
-    ).where(ratio >= min_similarity).select("id", "partner")
+    met = skew_join(buckets, members, "bucket")
+    return met.where(ratio >= min_similarity).select("id", "partner")
 
 
 def _neighbours(buckets: DataFrame) -> DataFrame:

@@ -70,8 +70,9 @@ def load_feed(
     left as it is, and if all were refused that is raised as :class:`FeedUnusable`.
     """
     if isinstance(feed, CsvFiles):
-        if mode == "overwrite" and not feed.accepted(table):
+        if mode == "overwrite":
             require_usable(feed, table)
+        if mode in ("append", "overwrite") and not feed.accepted(table):
             mode = "ignore"
         records = feed.judged_records(table, load_time).drop("file_path", "rewritten")
     else:

@@ -35,9 +35,8 @@ class DryRun:
 
     def offending_rows(self) -> DataFrame:
         """Each cleaned row that breaks a constraint, as JSON, with its file and its ``faults``."""
-        faults = F.concat_ws(
-            ",", *(F.when(F.col(fault), fault) for fault in FAULTS)
-        ).alias("faults")
+        names = (F.when(F.col(fault), fault) for fault in FAULTS)
+        faults = F.concat_ws(",", *names).alias("faults")
         listed = (
             self._checked(table).select(
                 "file_path", table.label, faults, as_json(*table.columns).alias("row_json")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from threading import Lock
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -37,6 +38,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or scratch_path(spark, "warehouse"))
+        self._completing = Lock()
 
     def table(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> Table:
         """A derived table, which need not exist yet."""
@@ -106,12 +108,13 @@ class Warehouse:
         return f"{self.folder.path}/_checkpoints/{stream}"
 
     def _complete_commits(self) -> None:
-        for name in (self.folder / "_committed").names("commit-"):
-            commit = self.folder / "_committed" / name
-            for mode, publish in _PUBLISHERS.items():
-                for table in (commit / mode).names(""):
-                    publish(self.folder / table, commit / mode / table)
-            commit.move_to(self.folder / "_completed" / name)
+        with self._completing:
+            for name in (self.folder / "_committed").names("commit-"):
+                commit = self.folder / "_committed" / name
+                for mode, publish in _PUBLISHERS.items():
+                    for table in (commit / mode).names(""):
+                        publish(self.folder / table, commit / mode / table)
+                commit.move_to(self.folder / "_completed" / name)
 
 
 def _commit_folder(name: str) -> str:

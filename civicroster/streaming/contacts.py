@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroster.operators.entities import place_ids
-from civicroster.operators.frames import cached, not_null
+from civicroster.operators.frames import cached, not_null, union_all
 from civicroster.operators.joins import with_membership
 from civicroster.plans.loading.guarded import quarantine_of
 from civicroster.plans.loading.merges import upsert
@@ -13,7 +13,7 @@ from civicroster.sources.feeds import Feeds
 from civicroster.sources.keyed import KeyedTable
 from civicroster.sources.warehouse import Warehouse
 from civicroster.streaming.running import cleaned_stream, run_to_end
-from civicroster.tables import CONTACTS
+from civicroster.tables import CONTACTS, PLACES
 
 
 def keep_contacts_current(updates: DataFrame, places: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -56,10 +56,13 @@ def raise_alerts(updates: DataFrame, searches: SavedSearches, warehouse: Warehou
 def stream_contact_upserts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Keeps a current contacts table from a stream of versions, setting unusable ones aside."""
-    feeds = Feeds(spark, data_dir)
-    updates = cleaned_stream(feeds, "contact_updates")
-    return keep_contacts_current(updates, feeds.places, Warehouse(spark, target))
+    """Keeps a current contacts table from a stream of versions, setting unusable ones aside.
+
+    A place is known if the feed has it or the target has stored it.
+    """
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, target)
+    places = union_all(rows.select("place_id") for rows in (feeds.places, warehouse.read(PLACES)))
+    return keep_contacts_current(cleaned_stream(feeds, "contact_updates"), places, warehouse)
 
 
 def stream_search_alerts(

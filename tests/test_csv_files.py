@@ -157,8 +157,7 @@ def test_reports_are_the_same_on_csv_and_on_parquet(spark, tmp_path, feeds_with,
         records = ([str(row.get(name, "")) for name in names] for row in feeds[feed])
         return "\n".join(map(",".join, [names, *records]))
 
-    folders = write_files(
-        tmp_path, {f"{feed}.csv": as_csv(feed) for feed in feeds}
-    ), feeds_with(**feeds)
+    files = {f"{feed}.csv": as_csv(feed) for feed in feeds}
+    folders = write_files(tmp_path, files), feeds_with(**feeds)
     from_csv, from_parquet = (rows_of(all_jobs()[job](spark, folder)) for folder in folders)
     assert from_csv == from_parquet != []

@@ -248,11 +248,6 @@ def test_matching_agrees_with_reviewed_pairs(spark):
     scored = learned_contact_matching(spark, data_dir).toDF("a", "b", "chance").toPandas()
     reviews = reviews.merge(scored, how="left")
     matched = reviews.chance >= 0.5
-    print(
-        "precision, recall",
-        reviews.same_person[matched].mean(),
-        matched[reviews.same_person].mean(),
-    )
     assert reviews.same_person[matched].mean() > 0.9 and matched[reviews.same_person].mean() > 0.8
 
 

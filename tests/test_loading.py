@@ -126,9 +126,8 @@ def test_a_dry_run_counts_and_lists_the_faults_of_each_file(spark, tmp_path):
         (False, 0, 0, 1, 0, 1, 1, 0, 1),
         (True, 0, 0, 0, 0, 0, 0, 0, 0),
     ]
-    assert [
-        [row["name"] for row in json.loads(own[-1])] for own in report[1:]
-    ] == [["A"], [None], []]
+    previewed = [[row["name"] for row in json.loads(own[-1])] for own in report[1:]]
+    assert previewed == [["A"], [None], []]
     faults = [row[2] for row in rows_of(trial.offending_rows())]
     assert faults == ["too_long", "bad_key", "bad_key,bad_reference,missing_value"]
 
