@@ -162,7 +162,7 @@ def test_quarantine_loses_no_row_and_leaves_sound_tables(spark, awkward_dir, war
     for table in TABLES:
         stored = rows_of(warehouse.read(table))
         set_aside = rows_of(quarantine_of(warehouse, table).read().drop("reason"))
-        assert report[table.name] == [len(stored), len(set_aside)]
+        assert report[table.name] == [len(stored), len(set_aside), 0]
         assert Counter(stored + set_aside) == Counter(rows_of(delivery[table]))
     store_if_sound({table: warehouse.read(table) for table in TABLES}, Warehouse(spark))
 
