@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _USUAL_FIELDS = 30
+# Spark's parser takes no more fields than this, however many commas their quotes enclose.
+_PARSER_LIMIT = 20_480
 
 # ``from_csv`` takes this character for a line end, and would carry what follows it over into the
 # next row. A carriage return, which no line contains, stands in for it during parsing.
@@ -30,7 +32,7 @@ def split_fields(line: str, most: int) -> Column:
     plain = F.split(line, ",")
     fields = F.when(~F.col(line).contains('"'), plain)
     for width in sorted({_USUAL_FIELDS, max(most, _USUAL_FIELDS)}):
-        fields = fields.when(F.size(plain) <= width, _parsed(line, width))
+        fields = fields.when(F.size(plain) <= width, _parsed(line, min(width, _PARSER_LIMIT)))
     return fields
 
 

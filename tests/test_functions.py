@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civicroster.functions.contact import is_well_formed_address, normalized_email, normalized_phone
-from civicroster.functions.csv import split_fields
+from civicroster.functions.csv import most_fields, split_fields
 from civicroster.functions.numbers import to_int, to_long, to_number
 from civicroster.functions.text import contains_keyword, empty_if_null, trimmed, words
 from civicroster.functions.times import javascript_instant, shifted, to_instant, utc_day
@@ -67,6 +67,11 @@ def evaluate(spark, function, texts) -> list:
     return values.select(function(F.col("text"))).toArrow().column(0).to_pylist()
 
 
+def parsed_fields(spark, lines: list[str]) -> list:
+    most = frame(spark, "text string", zip(lines)).agg(most_fields(F.col("text"))).first()[0]
+    return evaluate(spark, lambda _: split_fields("text", most), lines)
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("function", EXAMPLES, ids=lambda function: function.__name__)
 def test_examples(spark, function, ansi):
@@ -90,8 +95,21 @@ def test_days_and_durations_ignore_the_session_zone(spark):
 
 def test_a_very_long_quoted_field_is_split(spark):
     line = 'a,"' + 'x\\",' * 50_000 + '",'
-    most = max(line.count(",") + 1 for line in lines)
-    assert evaluate(spark, lambda _: split_fields("text", most), lines) == records
+    assert parsed_fields(spark, [line]) == [["a", 'x",' * 50_000, ""]]
+
+
+_FIELDS = st.text(' a,"\\é#\t\uffff', max_size=5)
+
+
+@few_large_examples
+@given(st.lists(st.lists(_FIELDS, min_size=1, max_size=5), min_size=30))
+def test_written_csv_lines_split_back(spark, records):
+    def written(field: str) -> str:
+        escaped = field.replace("\\", "\\\\").replace('"', '\\"')
+        return f'"{escaped}"' if "," in field or '"' in field else field
+
+    lines = [",".join(map(written, record)) for record in records]
+    assert parsed_fields(spark, lines) == records
 
 
 _ZONES = st.integers(-14 * 60, 14 * 60).map(lambda minutes: timezone(timedelta(minutes=minutes)))
