@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _USUAL_FIELDS = 30
 # Spark's parser takes no more fields than this, however many commas their quotes enclose.
 _PARSER_LIMIT = 20_480
+_QUOTED_FIELD = r'(?s)(?<![^,])"[^"\\]*+(?:\\.[^"\\]*+)*+"(?![^,])'
 
 # ``from_csv`` takes this character for a line end, and would carry what follows it over into the
 # next row. A carriage return, which no line contains, stands in for it during parsing.
@@ -23,19 +24,25 @@ def is_skipped(line: Column) -> Column:
 
 def most_fields(line: Column) -> Column:
     """Aggregate: what :func:`split_fields` must be prepared for to split all these lines."""
-    with_quotes = F.when(line.contains('"'), F.size(F.split(line, ",")))
+    with_quotes = F.when(line.contains('"'), _field_bound(line))
     return F.coalesce(F.max(with_quotes), F.lit(0))
 
 
 def split_fields(line: str, most: int) -> Column:
     """The values in the column ``line``, however many there are, up to :func:`most_fields`."""
-    plain = F.split(line, ",")
-    fields = F.when(~F.col(line).contains('"'), plain)
+    bound = _field_bound(F.col(line))
+    fields = F.when(~F.col(line).contains('"'), F.split(line, ","))
     for width in sorted({_USUAL_FIELDS, max(most, _USUAL_FIELDS)}):
-        fields = fields.when(F.size(plain) <= width, _parsed(line, min(width, _PARSER_LIMIT)))
+        fields = fields.when(bound <= width, _parsed(line, min(width, _PARSER_LIMIT)))
     return fields
 
 
+def _field_bound(line: Column) -> Column:
+    """The most fields that the line can have. Beside a stray quote, any comma may separate."""
+    bare = F.regexp_replace(line, _QUOTED_FIELD, "")
+    return F.size(F.split(F.when(bare.contains('"'), line).otherwise(bare), ","))
+
+
 def _parsed(line: str, width: int) -> Column:
     """Spark's parser pads a short record with nulls, so an empty last field must not be null.
 
