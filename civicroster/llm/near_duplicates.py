@@ -6,8 +6,8 @@ another only if that block has a row of a fitting size with one of its rare colu
 are never formed. A tile sums its overlaps, discards those below the bound that the two sizes set,
 and reports one edge per linked row instead of all pairs.
 
-Copies are multiplied once. A group of n different near copies takes n squared steps, since every
-link is counted, but these are spread over tiles of bounded size.
+Copies are multiplied once. In a very large group of near copies, the rows of the core are proved to
+link by a lower bound on their overlaps, and meet only the rows outside it in tiles.
 """
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroster.llm.block_product import least_connected, overlaps
+from civicroster.llm.crowds import core_links, with_cores
 from civicroster.llm.frames import expose_library, or_empty, settle, with_running_total
 from civicroster.llm.incidence import incidence_matrix
 from civicroster.operators.components import connected_components
@@ -42,7 +43,7 @@ def similarity_groups(
     rows link with each other, rows that only share an id do not, and a null id names no component.
     Other columns are ignored, and no rows give no rows.
     """
-    grouped = _grouped(_keyed(docs.select("doc_id", "text")), width, percent)
+    grouped = _grouped(_keyed(docs.select("doc_id", "text")), width, percent, count_links=True)
     return grouped.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
 
 
@@ -54,7 +55,8 @@ def drop_near_duplicates(
     Of rows without words, one stays for each id and text.
     """
     keyed = _keyed(docs)
-    firsts = _grouped(keyed, width, percent).where("row = first_row").select("row")
+    grouped = _grouped(keyed, width, percent, count_links=False)
+    firsts = grouped.where("row = first_row").select("row")
     kept = keyed.join(settle(firsts, "firsts"), "row", "semi")
     return kept.dropDuplicates(["row"]).select("doc.*")
 
@@ -73,13 +75,15 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return rows.select(row.alias("row"), "doc_id", "text", "doc")
 
 
-def _grouped(keyed: DataFrame, width: int, percent: int) -> DataFrame:
+def _grouped(keyed: DataFrame, width: int, percent: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent between 1 and 100")
     expose_library(keyed.sparkSession)
     census, matrix = incidence_matrix(keyed.drop("doc"), width, percent)
     classes = settle(_twin_classes(matrix, percent), "classes")
-    links = settle(_multiply(matrix, classes.where("row = class"), percent), "links")
+    partnered = _with_partners(matrix, classes.where("row = class"))
+    blocks = _blocks(with_cores(partnered, matrix, percent, all_linked=count_links))
+    links = settle(_multiply(matrix, blocks, percent).union(core_links(blocks)), "links")
 
     components = connected_components(links.select("class", "linked_to")).select(
         F.col("node").alias("class"), "component"
@@ -96,7 +100,8 @@ def _grouped(keyed: DataFrame, width: int, percent: int) -> DataFrame:
     firsts = placed.groupBy("group").agg(
         first["doc_id"].alias("component_id"), first["row"].alias("first_row")
     )
-    return skew_join(placed, firsts, "group", "left")
+    grouped = skew_join(placed, firsts, "group", "left")
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def _twin_classes(matrix: DataFrame, percent: int) -> DataFrame:
@@ -121,9 +126,9 @@ def _twin_classes(matrix: DataFrame, percent: int) -> DataFrame:
     return skew_join(rows.drop("copies"), classes, ["high", "low"]).drop("high", "low")
 
 
-def _multiply(matrix: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _multiply(matrix: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """Per tile and linked ``class``: its ``links`` there, and a class that it is ``linked_to``."""
-    routes = _routes(_blocks(matrix, classes), percent)
+    routes = _routes(blocks, percent)
     operands = skew_join(routes, matrix.select("row", "columns", "weights"), "row")
     tiles = spread(operands, "first", "second").groupBy("first", "second")
     return tiles.applyInArrow(
@@ -131,8 +136,8 @@ def _multiply(matrix: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _blocks(matrix: DataFrame, classes: DataFrame) -> DataFrame:
-    """Gives a ``block`` to each class that shares a rare column, next to its least such partner."""
+def _with_partners(matrix: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes that share a rare column, each with its ``load`` and least such ``partner``."""
     entries = classes.select("row", F.explode("rare").alias("column"))
     holders = entries.groupBy("column").agg(F.min("row").alias("least"), F.count("*").alias("n"))
     partners = skew_join(entries, holders.where("n > 1"), "column").groupBy("row")
@@ -142,42 +147,51 @@ def _blocks(matrix: DataFrame, classes: DataFrame) -> DataFrame:
         .join(classes, "row")
         .join(matrix.select("row", load), "row")
     )
-    order = ["partner", "size", "row"]
-    lined_up = with_running_total(settle(rows, "partners"), order, F.col("load"), "before")
+    return settle(rows, "partners")
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Gives each row a ``block``, next to the other rows of its partner and its core."""
+    order = ["partner", "core", "size", "row"]
+    lined_up = with_running_total(rows, order, F.col("load"), "before")
     return settle(lined_up.withColumn("block", F.expr(f"before DIV {BLOCK_ENTRIES}")), "blocks")
 
 
 def _routes(blocks: DataFrame, percent: int) -> DataFrame:
-    """Each row once for every tile, of blocks ``first`` and ``second``, in which it may link."""
-    holders = (
-        blocks.select("block", "row", "size", F.explode("rare").alias("column"))
-        .groupBy("column", "block")
-        .agg(
-            F.min("size").alias("min"),
-            F.max("size").alias("max"),
-            F.collect_list("row").alias("rows"),
-        )
+    """Each row once for every tile, of blocks ``first`` and ``second``, in which it may link.
+
+    A core is first matched with the blocks outside it, so its own are never paired.
+    """
+    entries = blocks.select("block", "core", "row", "size", F.explode("rare").alias("column"))
+    holders = entries.groupBy("column", "block", "core").agg(
+        F.min("size").alias("min"), F.max("size").alias("max"), F.collect_list("row").alias("rows")
     )
-    others = holders.drop("rows").toDF("column", "other", "other_min", "other_max")
+    others = holders.drop("rows").toDF("column", "other", "other_core", "other_min", "other_max")
+    in_core = F.col("core").isNotNull()
+    cores = entries.where(in_core).select("column", "core").distinct()
+    outside = skew_join(others, cores, "column").where("other_core IS DISTINCT FROM core")
     visits = (
-        skew_join(holders, others, "column")
+        skew_join(holders.where(~in_core), others, "column")
+        .unionByName(skew_join(holders.where(in_core), outside, ["column", "core"]))
         .where(f"100 * max >= {percent} * other_min AND 100 * other_max >= {percent} * min")
         .where("block != other")
         .select(F.explode("rows").alias("row"), "other")
         .distinct()
         .union(blocks.select("row", "block"))
     )
-    return skew_join(visits, blocks.select("row", "block", "size", "copies"), "row").withColumns(
+    own = blocks.select("row", "block", "size", "copies", F.coalesce("core", "row").alias("core"))
+    return skew_join(visits, own, "row").withColumns(
         {"first": F.least("block", "other"), "second": F.greatest("block", "other")}
     )
 
 
 def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
-    names = ("row", "size", "copies", "block", "first", "second")
-    row, size, copies, block, first, second = (tile[name].to_numpy() for name in names)
+    names = ("row", "size", "copies", "core", "block", "first", "second")
+    row, size, copies, core, block, first, second = (tile[name].to_numpy() for name in names)
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
     overlap = overlaps(tile.take(left), tile.take(right))
     linked = (100 + percent) * overlap >= percent * (size[left, None] + size[right])
+    linked &= core[left, None] != core[right]
     i, j = np.nonzero(np.triu(linked, 1) if first[0] == second[0] else linked)
     a, b = left[i], right[j]
     links = np.bincount(a, copies[b], len(row)) + np.bincount(b, copies[a], len(row))

@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from civicroster.llm import incidence, near_duplicates
+from civicroster.llm import crowds, incidence, near_duplicates
 from civicroster.llm.block_product import least_connected, overlaps
-from civicroster.llm.near_duplicates import similarity_groups
+from civicroster.llm.near_duplicates import drop_near_duplicates, similarity_groups
 from tests.compare import in_order, rows_of
 from tests.llm.corpora import documents, edited, lower_ascii, odd_rows, prose, words_of
 from tests.session import AS_IF_LARGE, settings
@@ -29,10 +29,19 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return in_order(result)
 
 
-def test_groups_and_links_equal_all_pairs_across_small_blocks(spark, monkeypatch):
+@pytest.fixture
+def small_blocks(monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_ENTRIES", 400)
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 8)
     monkeypatch.setattr(incidence, "SALTED_FROM_DOCUMENTS", 25)
+
+
+@pytest.fixture
+def small_crowds(small_blocks, monkeypatch):
+    monkeypatch.setattr(crowds, "CROWD_ROWS", 4)
+
+
+def test_groups_and_links_equal_all_pairs_across_small_blocks(spark, small_blocks):
     numbered = [f"w{i}" for i in range(300)]
     texts = [
         *(edited(prose(1, 150), seed % 5, seed) for seed in range(60)),
@@ -48,6 +57,36 @@ def test_groups_and_links_equal_all_pairs_across_small_blocks(spark, monkeypatch
         assert rows_of(similarity_groups(documents(spark, rows))) == brute_force(rows)
 
 
+def test_crowds_lose_and_invent_no_link(spark, small_crowds):
+    numbered = [f"w{i}" for i in range(200)]
+    texts = [
+        *(edited(prose(1, 150), seed % 7, seed % 90) for seed in range(120)),
+        *(" ".join(numbered[start : start + 100]) for start in range(70)),
+        *(f"{prose(3, 100)} {prose(seed, seed % 30)}" for seed in range(100, 140)),
+    ]
+    random.Random(0).shuffle(texts)
+    rows = list(enumerate(texts))
+    docs, expected = documents(spark, rows), brute_force(rows)
+    assert rows_of(similarity_groups(docs)) == expected
+    kept = drop_near_duplicates(docs).select("doc_id")
+    assert rows_of(kept) == in_order({(component,) for _, _, component, _ in expected})
+
+
+def test_a_tight_crowd_needs_no_tile_of_two_blocks(spark, small_crowds, monkeypatch):
+    find_routes, routes = near_duplicates._routes, []
+
+    def recorded(*arguments):
+        routes.append(find_routes(*arguments))
+        return routes[-1]
+
+    monkeypatch.setattr(near_duplicates, "_routes", recorded)
+    rows = [(seed, edited(prose(1, 200), 1, seed)) for seed in range(150)]
+    found = similarity_groups(documents(spark, rows)).select("component_id", "n_links")
+    assert rows_of(found) == [(0, 149)] * 150
+    assert routes[0].select("block").distinct().count() > 10
+    assert routes[0].where("first != second").isEmpty()
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError):
         similarity_groups(documents(spark, []), percent=0)
