@@ -1,12 +1,12 @@
 """Boosted trees that judge candidate spans, fitted with Spark ML and applied as plain SQL."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +16,32 @@ from civicroster.llm.pii.examples import made_up_examples
 
 MAX_CANDIDATES = 50_000
 
+# How many needless redactions are as bad as one missed span of each kind.
+MISS_COSTS = {
+    "email": 1,
+    "ip": 1,
+    "card": 2,
+    "phone": 1,
+    "account": 2,
+    "national_id": 2,
+    "secret": 2,
+}
+
+# Thresholds are multiples of one in so many.
+_THRESHOLD_STEPS = 20
+# So many imagined candidates with exact probabilities keep a few odd ones from moving a threshold.
+_PRIOR_CANDIDATES = 50
+
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The calibrated log-odds that a candidate is personal, as SQL over its feature array ``f``."""
+    """The calibrated log-odds that a candidate is personal, as SQL over its feature array ``f``.
+
+    ``thresholds`` has, for each kind, the probability from which a span is selected.
+    """
 
     log_odds: str
+    thresholds: Mapping[str, float]
 
     def probabilities(self, feature_arrays: str) -> Column:
         """A probability for each element of the named column."""
@@ -29,14 +49,18 @@ class SpanModel:
 
 
 def fit_span_model(
-    labelled: DataFrame, max_candidates: int = MAX_CANDIDATES, trees: int = 16, depth: int = 5
+    labelled: DataFrame,
+    max_candidates: int = MAX_CANDIDATES,
+    trees: int = 16,
+    depth: int = 5,
+    miss_costs: Mapping[str, float] = MISS_COSTS,
 ) -> SpanModel:
     """Learns from rows of ``text`` and all its personal ``spans`` (``kind``, ``start``, ``end``).
 
     At most ``max_candidates`` of the proposals are used, chosen by hash. A proposal is right if it
-    lies in a span of its kind. The trees are fitted on three quarters of the texts, and their
-    scores are turned into probabilities on the rest (Platt, 1999). Both parts need right and wrong
-    proposals.
+    lies in a span of its kind. The trees are fitted on three quarters of the texts, and the rest
+    turn their scores into probabilities (Platt, 1999) and set the thresholds. Both parts need right
+    and wrong proposals.
     """
     proposed = labelled.select(or_empty("text"), "spans").select(
         (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("held_out"),
@@ -50,7 +74,8 @@ def fit_span_model(
 
     sample = proposed.where(own.isNotNull()).orderBy(F.xxhash64(own)).limit(max_candidates)
     label = F.coalesce(F.exists("spans", is_own), F.lit(False)).cast("double").alias("label")
-    sample = settle(sample.select("held_out", label, features(own).alias("f")), "candidates")
+    described = sample.select("held_out", "candidate.kind", label, features(own).alias("f"))
+    sample = settle(described, "candidates")
     if sample.select("held_out", "label").distinct().count() < 4:
         raise ValueError("there are too few right and wrong candidates to learn from")
 
@@ -62,11 +87,38 @@ def fit_span_model(
         f"{weight}D * {_as_sql(iter(tree.toDebugString.splitlines()[1:]))}"
         for tree, weight in zip(fitted.trees, fitted.treeWeights, strict=True)
     )
-    scored = sample.where("held_out").withColumn(
-        "features", array_to_vector(F.array(F.expr(score)))
-    )
+    scored = sample.where("held_out").select("kind", "label", F.expr(score).alias("score"))
+    scored = settle(scored, "scores").withColumn("features", array_to_vector(F.array("score")))
     curve = LogisticRegression(regParam=1e-3, tol=1e-4).fit(scored)
-    return SpanModel(f"{curve.coefficients[0]}D * ({score}) + {curve.intercept}D")
+    judged = curve.transform(scored).withColumn("probability", vector_to_array("probability")[1])
+    log_odds = f"{curve.coefficients[0]}D * ({score}) + {curve.intercept}D"
+    return SpanModel(log_odds, calibrate_thresholds(judged, miss_costs))
+
+
+def calibrate_thresholds(
+    judged: DataFrame, miss_costs: Mapping[str, float] = MISS_COSTS
+) -> dict[str, float]:
+    """For each kind, the threshold at which its misses and needless redactions cost least.
+
+    Candidates have a ``kind``, a ``label`` of 0 or 1 and a ``probability``; those with a null are
+    ignored. A kind without candidates gets the threshold that is best for exact probabilities.
+    """
+    step = F.floor(F.col("probability") * _THRESHOLD_STEPS).alias("step")
+    histogram = judged.groupBy("kind", "label", step).count().dropna().collect()
+
+    def cheapest(kind: str, miss_cost: float) -> float:
+        own = [cell for cell in histogram if cell.kind == kind]
+
+        def cost(cut: int) -> float:
+            missed = sum(cell["count"] for cell in own if cell.label and cell.step < cut)
+            needless = sum(cell["count"] for cell in own if not cell.label and cell.step >= cut)
+            threshold = cut / _THRESHOLD_STEPS
+            expected = (miss_cost * threshold**2 + (1 - threshold) ** 2) / 2
+            return miss_cost * missed + needless + _PRIOR_CANDIDATES * expected
+
+        return min(range(1, _THRESHOLD_STEPS), key=cost) / _THRESHOLD_STEPS
+
+    return {kind: cheapest(kind, miss_cost) for kind, miss_cost in miss_costs.items()}
 
 
 @lru_cache(maxsize=1)

@@ -10,34 +10,25 @@ from civicroster.llm.pii.candidates import LOOSE, STRICT, features, kind_number,
 from civicroster.llm.pii.model import SpanModel, starter_model
 from civicroster.llm.pii.spans import let, replace_spans, running
 
-# The probability from which a span is selected. It is lower where a miss does more harm.
-THRESHOLDS = {
-    "email": 0.5,
-    "ip": 0.5,
-    "card": 0.35,
-    "phone": 0.5,
-    "account": 0.35,
-    "national_id": 0.35,
-    "secret": 0.35,
-}
-
 
 def with_personal_spans(
     docs: DataFrame,
     name: str = "spans",
     model: SpanModel | None = None,
-    thresholds: Mapping[str, float] = THRESHOLDS,
+    thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Adds the array ``name``, or replaces the column of that name: the personal data in ``text``.
 
     A span has ``start``, ``end``, ``kind``, ``strict`` and ``probability``. They are sorted by
     start and kind. All strict spans are there; the model's are left out where another span covers
-    them. Without a ``model``, one is fitted on made-up examples.
+    them. Without a ``model``, one is fitted on made-up examples. ``thresholds`` replace the
+    model's calibrated ones for the kinds that they name.
 
     A null or empty text has no spans. Every row is treated by itself, repeated or not, and keeps
     its other columns. No rows give no rows.
     """
     model, text = model or starter_model(docs.sparkSession), F.col("text")
+    thresholds = {**model.thresholds, **(thresholds or {})}
     needed = F.create_map(*(F.lit(part) for pair in thresholds.items() for part in pair))
     strict = F.transform(proposals(text, STRICT), lambda match: _span(match, True, F.lit(1.0)))
     judged = F.zip_with(

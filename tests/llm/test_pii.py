@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicroster.llm.pii.examples import made_up_examples
-from civicroster.llm.pii.model import fit_span_model
+from civicroster.llm.pii.model import calibrate_thresholds, fit_span_model
 from civicroster.llm.pii.redaction import redact, with_personal_spans
 from civicroster.llm.queries import read_table
+from civicroster.operators.frames import report_frame
 from tests.compare import rows_of
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.session import plan_of, sample_feeds
@@ -96,6 +97,21 @@ def test_on_the_sample_corpus_exactly_the_personal_data_goes(spark):
         assert (row.text != row.before) == has_personal_data(row.before)
 
 
+def test_thresholds_follow_the_held_out_errors_and_their_costs(spark):
+    timid = [("email", 1, 0.22), ("email", 0, 0.17)] * 100
+    bold = [("ip", 1, 0.93), ("ip", 0, 0.88)] * 100
+    few = [("phone", 1, 0.06), ("card", None, 0.9), ("card", 1, None), (None, 0, 0.9)]
+    judged = report_frame(spark, timid + bold + few, "kind string, label int, probability double")
+    found = calibrate_thresholds(judged, {"email": 1, "ip": 1, "phone": 1, "card": 3})
+    assert found == {"email": 0.2, "ip": 0.9, "phone": 0.5, "card": 0.25}
+
+
+def test_a_given_threshold_replaces_only_that_of_its_kind(spark):
+    docs = documents(spark, [(1, "Phone: 202-555-0143 and SSN: 078-05-1120")])
+    found = redact(docs, thresholds={"phone": 1.0}).first().text
+    assert found == "Phone: 202-555-0143 and SSN: [NATIONAL_ID]"
+
+
 def test_a_model_needs_examples(spark):
     with pytest.raises(ValueError, match="too few"):
         fit_span_model(made_up_examples(spark, copies=0))
