@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from civicroster.operators.joins import spread
 from civicroster.sources.folders import literal_path
 from civicroster.sources.scratch import is_local, scratch_path
 
@@ -74,6 +75,14 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def with_copies_restored(rows: DataFrame, key: str, per_run: int = 1000) -> DataFrame:
+    """Each row as often as its column ``copies`` says, in runs that are spread over the tasks."""
+    first, copy, copies = unused_name(rows, "first"), unused_name(rows, "copy"), F.col("copies")
+    runs = rows.withColumn(first, F.explode(F.sequence(F.lit(1), copies, F.lit(per_run))))
+    numbers = F.sequence(first, F.least(F.col(first) + per_run - 1, copies))
+    return spread(runs, key, first).withColumn(copy, F.explode(numbers)).drop(first, copy, "copies")
+
+
 def with_running_total(
     rows: DataFrame, order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:

@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroster.llm.arrays import binaries, flat_bytes, lists, offsets_of, runs
-from civicroster.llm.frames import expose_library, group_count, ids_and_texts
+from civicroster.llm.frames import expose_library, group_count, ids_and_texts, with_copies_restored
 from civicroster.llm.packets import PACKETS, destination_of, gather, scatter
 from civicroster.llm.words import Words
 
 WINDOW_WORDS = 20
 SHARD_BYTES = 4 << 20
+# What a row takes of its shard besides its text.
+_ROW_BYTES = 16
 
 # A block goes by so few bits within its bucket. A chance hit only costs an extension that fails.
 _BLOCK_BITS = 30
@@ -32,7 +34,7 @@ _ANCHOR, _SEVERAL, _FLAG_BITS = 1, 2, 2
 
 _RESULT = """
     doc_id long, text string, n_words long, n_removed long,
-    repeats array<struct<start: long, end: long>>
+    repeats array<struct<start: long, end: long>>, copies long
 """
 
 
@@ -50,7 +52,19 @@ def remove_repeated_passages(
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
     expose_library(spark)
-    groups = group_count(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0], shard_bytes)
+    size = (F.octet_length("text").cast("long") + _ROW_BYTES).alias("size")
+    sizes = texts.groupBy(F.xxhash64("doc_id", "text"), size).count()
+    total, most_repeated = sizes.selectExpr("sum(count * size)", "max((count - 1) * size)").first()
+    groups = group_count(spark, total, shard_bytes)
+    if (most_repeated or 0) <= shard_bytes:
+        singles = texts.withColumn("copies", F.lit(1).cast("long"))
+        return _remove_in_shards(singles, window, groups).drop("copies")
+    # Equal rows share a shard. Where they would overfill it, they go as one at a shuffle's cost.
+    distinct = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return with_copies_restored(_remove_in_shards(distinct, window, groups), "doc_id")
+
+
+def _remove_in_shards(texts: DataFrame, window: int, groups: int) -> DataFrame:
     dealt = texts.withColumn("destination", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
     # All three passes over the shards read this one shuffle.
     shards = dealt.repartition("destination").groupBy("destination")
@@ -128,6 +142,7 @@ class _Shard:
                 "n_words": words.counts,
                 "n_removed": np.bincount(text, end - start, len(self.rows)).astype(np.int64),
                 "repeats": lists(spans, np.bincount(text, minlength=len(self.rows))),
+                "copies": self.rows["copies"],
             }
         )
 

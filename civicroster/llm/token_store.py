@@ -77,8 +77,10 @@ class TokenStore:
                 )
                 offset += len(ids)
 
-        order = (F.col("doc_id").asc_nulls_last(), "tie")
-        rows = ids_and_texts(docs).withColumn("tie", F.xxhash64("text"))
+        # Equal rows are told apart by where they come from, so that no task gets all of them.
+        ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+        order = (F.col("doc_id").asc_nulls_last(), *ties)
+        rows = ids_and_texts(docs).withColumns(ties)
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         segments = ordered.mapInArrow(to_segments, _SEGMENTS)
         segments.write.options(**_SMALL_ROW_GROUPS).parquet(f"{self.path}/segments")

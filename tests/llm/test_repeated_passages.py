@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicroster.llm.repeated_passages import remove_repeated_passages
 from tests.compare import in_order
@@ -52,5 +53,14 @@ def test_repeats_are_maximal_and_the_layout_stays(spark):
     assert "ReusedExchange" in plan_of(result)
 
 
+def test_a_row_that_makes_up_most_of_the_corpus_is_spread(spark):
+    rows = [(1, prose(1, 24)), *[(2, prose(1, 40))] * 12_001, *[(None, None)] * 2000, *odd_rows(9)]
+    result = remove_repeated_passages(documents(spark, rows), shard_bytes=20_000)
+    found = result.withColumn("task", F.spark_partition_id()).collect()
+    summary = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in found]
+    assert in_order(summary) == brute_force(rows, 20)
+    assert len({row.task for row in found if row.doc_id == 2}) > 1
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
