@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,25 @@ def test_the_lattice_sums_every_spelling():
     assert model.expected_uses(pa.array(words), np.array(counts)) == pytest.approx(uses)
 
 
+def test_a_unigram_file_is_weighted_by_its_own_scores(tmp_path):
+    def entry(piece: str, score: float, kind: int = 1) -> bytes:
+        """A piece in the protocol buffer format of SentencePiece. Kind 2 is the unknown piece."""
+        text = piece.replace(" ", "\N{LOWER ONE EIGHTH BLOCK}").encode()
+        fields = bytes([0x0A, len(text)]) + text + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    scores = {" ": -2.5, "a": -1.5, "b": -2.0, " a": -3.25, "ab": -1.75}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 0, kind=2) + b"".join(map(entry, scores, scores.values())))
+    model = PieceModel.from_sentencepiece(str(path))
+
+    nodes = piece_nodes(model)
+    shift = model.log_probs[nodes[b"a"]] - scores["a"]
+    paths = [(" ", "a", "b"), (" a", "b"), (" ", "ab")]
+    expected = np.logaddexp.reduce([sum(scores[piece] + shift for piece in own) for own in paths])
+    assert model.log_likelihoods(pa.array(["ab"])) == pytest.approx([expected])
+
+
 def test_scores_equal_a_forward_pass_over_each_whole_text(spark):
     training = [(i, prose(i, 80)) for i in range(20)] + odd_rows(100)
     rows = [*training, (30, prose(30, 4000)), (31, "qzxj vvkq")]
