@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +90,9 @@ def fit_span_model(
     scored = sample.where("held_out").select("kind", "label", F.expr(score).alias("score"))
     scored = settle(scored, "scores").withColumn("features", array_to_vector(F.array("score")))
     curve = LogisticRegression(regParam=1e-3, tol=1e-4).fit(scored)
-    judged = curve.transform(scored).withColumn("probability", vector_to_array("probability")[1])
-    log_odds = f"{curve.coefficients[0]}D * ({score}) + {curve.intercept}D"
+    slope, intercept = float(curve.coefficients[0]), curve.intercept
+    judged = scored.withColumn("probability", 1 / (1 + F.exp(-slope * F.col("score") - intercept)))
+    log_odds = f"{slope}D * ({score}) + {intercept}D"
     return SpanModel(log_odds, calibrate_thresholds(judged, miss_costs))
 
 
