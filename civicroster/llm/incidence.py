@@ -41,7 +41,9 @@ _FIRST_SALTED_COLUMN = 63 << _HASH_BITS
 _PRIME, _FACTOR = (1 << 31) - 1, 1_103_515_245
 
 _CENSUS = "row long, doc_id long, size long, recurring array<struct<shingle: long, count: long>>"
-_ROWS = "row long, size long, copies long, columns array<long>, weights array<int>, prefix int"
+_ROWS = """
+    row long, size long, copies long, columns array<long>, weights array<int>, reaches array<long>
+"""
 
 
 def incidence_matrix(texts: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -49,7 +51,8 @@ def incidence_matrix(texts: DataFrame, width: int, percent: int) -> tuple[DataFr
 
     Input rows with the same ``row`` must be equal. A matrix row has ``row``, ``size``, its number
     of ``copies`` in the input, its ascending ``columns`` and their ``weights``. Two rows that are
-    ``percent`` alike share one of the first ``prefix`` columns of each.
+    ``percent`` alike share one of the first few columns of each. For each of those, ``reaches`` has
+    the greatest size that the other row can have if that is the first column that they share.
     """
     spark = texts.sparkSession
     census = settle(texts.mapInArrow(partial(_census, width), _CENSUS), "census")
@@ -152,10 +155,12 @@ def _assemble_rows(sizes: pa.Table, packets: pa.Table, percent: int) -> pa.Table
     # share has at least that much weight from itself on.
     counts, passed = np.bincount(own, minlength=len(rows)), offsets_of(weight)
     from_here = passed[offsets_of(counts)[own + 1]] - passed[:-1]
-    prefix = np.bincount(own[100 * from_here >= percent * size[own]], minlength=len(rows))
+    early = np.flatnonzero(100 * from_here >= percent * size[own])
+    reach = (100 + percent) * from_here[early] // percent - size[own[early]]
+    prefix = np.bincount(own[early], minlength=len(rows))
     return (
         sizes.append_column("columns", lists(column, counts))
         .append_column("weights", lists(weight.astype(np.int32), counts))
-        .append_column("prefix", pa.array(prefix, pa.int32()))
+        .append_column("reaches", lists(reach, prefix))
         .filter(prefix > 0)
     )

@@ -6,8 +6,10 @@ another only if that block has a row of a fitting size with one of its rare colu
 are never formed. A tile sums its overlaps, discards those below the bound that the two sizes set,
 and reports one edge per linked row instead of all pairs.
 
-Copies are multiplied once. In a very large group of near copies, the rows of the core are proved to
-link by a lower bound on their overlaps, and meet only the rows outside it in tiles.
+Three things keep very large groups from being multiplied pair by pair. Copies, and pages that fill
+one template with equally much text of their own, are multiplied once. The core of a group of near
+copies is proved to link by a lower bound on its overlaps. Rows that have too little in common with
+others to link with one of their own size are proved not to link by an upper bound.
 """
 
 import numpy as np
@@ -29,6 +31,9 @@ MIN_PERCENT = 80
 BLOCK_ROWS = 1024
 BLOCK_ENTRIES = 1 << 19
 
+# An entry is weak if it can link its row only to a smaller one. Two weak entries never make a link.
+_ALL_WEAK = "bool_and(reach < size)"
+
 
 def similarity_groups(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
@@ -89,10 +94,10 @@ def _grouped(keyed: DataFrame, width: int, percent: int, count_links: bool) -> D
         F.col("node").alias("class"), "component"
     )
     linked = links.groupBy("class").agg(F.sum("links").alias("links")).join(components, "class")
-    members = skew_join(classes, linked, "class", "left").select(
+    members = skew_join(classes, linked, "class", "left").selectExpr(
         "row",
-        F.coalesce("component", "class").alias("group"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        "coalesce(component, IF(twins_link, class, row)) AS group",
+        "coalesce(links, 0) + IF(twins_link, copies, own_copies) - 1 AS n_links",
     )
     placed = skew_join(census, members, "row", "left").fillna({"n_links": 0})
     placed = placed.withColumn("group", F.coalesce("group", "row"))
@@ -105,31 +110,32 @@ def _grouped(keyed: DataFrame, width: int, percent: int, count_links: bool) -> D
 
 
 def _twin_classes(matrix: DataFrame, percent: int) -> DataFrame:
-    """Puts rows that are equal in the matrix, and link, in the ``class`` of the least of them.
+    """Puts rows that are equal in the matrix in the ``class`` of the least of them.
 
-    Such rows overlap alike with any other, so one stands for all ``copies`` of the class.
+    Such twins overlap alike with any other row, so one stands for all ``copies`` of the class. They
+    may differ in shingles that no other row has, so ``twins_link`` says if they link to each other.
     """
     shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
     twins_link = 100 * shared >= percent * (2 * F.col("size") - shared)
-    identity = ("size", "columns", F.when(~twins_link, F.col("row")))
+    rare = F.arrays_zip(F.slice("columns", 1, F.size("reaches")), "reaches")
     rows = matrix.select(
         "row",
         "size",
-        "copies",
-        F.slice("columns", 1, F.col("prefix")).alias("rare"),
-        F.xxhash64(*identity).alias("high"),
-        F.xxhash64(F.lit("low"), *identity).alias("low"),
+        F.col("copies").alias("own_copies"),
+        twins_link.alias("twins_link"),
+        rare.cast("array<struct<column: long, reach: long>>").alias("rare"),
+        F.xxhash64("size", "columns").alias("high"),
+        F.xxhash64(F.lit("low"), "size", "columns").alias("low"),
     )
     classes = rows.groupBy("high", "low").agg(
-        F.min("row").alias("class"), F.sum("copies").alias("copies")
+        F.min("row").alias("class"), F.sum("own_copies").alias("copies")
     )
-    return skew_join(rows.drop("copies"), classes, ["high", "low"]).drop("high", "low")
+    return skew_join(rows, classes, ["high", "low"]).drop("high", "low")
 
 
 def _multiply(matrix: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """Per tile and linked ``class``: its ``links`` there, and a class that it is ``linked_to``."""
-    routes = _routes(blocks, percent)
-    operands = skew_join(routes, matrix.select("row", "columns", "weights"), "row")
+    operands = skew_join(_routes(blocks), matrix.select("row", "columns", "weights"), "row")
     tiles = spread(operands, "first", "second").groupBy("first", "second")
     return tiles.applyInArrow(
         lambda tile: _tile_links(tile, percent), "class long, linked_to long, links long"
@@ -138,9 +144,11 @@ def _multiply(matrix: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
 
 def _with_partners(matrix: DataFrame, classes: DataFrame) -> DataFrame:
     """The classes that share a rare column, each with its ``load`` and least such ``partner``."""
-    entries = classes.select("row", F.explode("rare").alias("column"))
-    holders = entries.groupBy("column").agg(F.min("row").alias("least"), F.count("*").alias("n"))
-    partners = skew_join(entries, holders.where("n > 1"), "column").groupBy("row")
+    entries = classes.select("row", "size", F.inline("rare"))
+    holders = entries.groupBy("column").agg(
+        F.min("row").alias("least"), F.count("*").alias("n"), F.expr(_ALL_WEAK).alias("weak")
+    )
+    partners = skew_join(entries, holders.where("n > 1 AND NOT weak"), "column").groupBy("row")
     load = F.greatest(F.size("columns"), F.lit(BLOCK_ENTRIES // BLOCK_ROWS)).alias("load")
     rows = (
         partners.agg(F.min("least").alias("partner"))
@@ -157,24 +165,32 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return settle(lined_up.withColumn("block", F.expr(f"before DIV {BLOCK_ENTRIES}")), "blocks")
 
 
-def _routes(blocks: DataFrame, percent: int) -> DataFrame:
+def _routes(blocks: DataFrame) -> DataFrame:
     """Each row once for every tile, of blocks ``first`` and ``second``, in which it may link.
 
-    A core is first matched with the blocks outside it, so its own are never paired.
+    A core is first matched with the blocks outside it, so its own are never paired. Nor are two
+    blocks whose entries in a column are all weak, since such a block is not offered to the weak.
     """
-    entries = blocks.select("block", "core", "row", "size", F.explode("rare").alias("column"))
+    entries = blocks.select("block", "core", "row", "size", F.inline("rare"))
     holders = entries.groupBy("column", "block", "core").agg(
-        F.min("size").alias("min"), F.max("size").alias("max"), F.collect_list("row").alias("rows")
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
+        F.expr(_ALL_WEAK).alias("weak"),
+        F.collect_list("row").alias("rows"),
+    )
+    others = holders.selectExpr(
+        "column",
+        "explode(IF(weak, array(false), array(false, true))) AS weak",
+        "block AS other",
+        *(f"{name} AS other_{name}" for name in ("core", "size", "reach")),
     )
-    others = holders.drop("rows").toDF("column", "other", "other_core", "other_min", "other_max")
     in_core = F.col("core").isNotNull()
     cores = entries.where(in_core).select("column", "core").distinct()
     outside = skew_join(others, cores, "column").where("other_core IS DISTINCT FROM core")
     visits = (
-        skew_join(holders.where(~in_core), others, "column")
-        .unionByName(skew_join(holders.where(in_core), outside, ["column", "core"]))
-        .where(f"100 * max >= {percent} * other_min AND 100 * other_max >= {percent} * min")
-        .where("block != other")
+        skew_join(holders.where(~in_core), others, ["column", "weak"])
+        .unionByName(skew_join(holders.where(in_core), outside, ["column", "weak", "core"]))
+        .where("block != other AND other_size <= reach AND size <= other_reach")
         .select(F.explode("rows").alias("row"), "other")
         .distinct()
         .union(blocks.select("row", "block"))

@@ -41,6 +41,19 @@ def small_crowds(small_blocks, monkeypatch):
     monkeypatch.setattr(crowds, "CROWD_ROWS", 4)
 
 
+@pytest.fixture
+def routes(monkeypatch) -> list:
+    """For each join that the test runs, the rows that are sent to each tile."""
+    find_routes, found = near_duplicates._routes, []
+
+    def recorded(*arguments):
+        found.append(find_routes(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(near_duplicates, "_routes", recorded)
+    return found
+
+
 def test_groups_and_links_equal_all_pairs_across_small_blocks(spark, small_blocks):
     numbered = [f"w{i}" for i in range(300)]
     texts = [
@@ -72,14 +85,7 @@ def test_crowds_lose_and_invent_no_link(spark, small_crowds):
     assert rows_of(kept) == in_order({(component,) for _, _, component, _ in expected})
 
 
-def test_a_tight_crowd_needs_no_tile_of_two_blocks(spark, small_crowds, monkeypatch):
-    find_routes, routes = near_duplicates._routes, []
-
-    def recorded(*arguments):
-        routes.append(find_routes(*arguments))
-        return routes[-1]
-
-    monkeypatch.setattr(near_duplicates, "_routes", recorded)
+def test_a_tight_crowd_needs_no_tile_of_two_blocks(spark, small_crowds, routes):
     rows = [(seed, edited(prose(1, 200), 1, seed)) for seed in range(150)]
     found = similarity_groups(documents(spark, rows)).select("component_id", "n_links")
     assert rows_of(found) == [(0, 149)] * 150
@@ -87,6 +93,37 @@ def test_a_tight_crowd_needs_no_tile_of_two_blocks(spark, small_crowds, monkeypa
     assert routes[0].where("first != second").isEmpty()
 
 
+def test_pages_of_one_template_are_multiplied_once_for_each_size(spark, routes):
+    def page(template: int, doc_id: int, own_words: int) -> tuple[int, str]:
+        own = (f"p{doc_id}w{i}" for i in range(own_words))
+        return doc_id, " ".join([prose(template, 104), *own])
+
+    rows = [page(1, doc_id, 8 + doc_id % 12) for doc_id in range(120)]
+    rows += [page(2, doc_id, 20) for doc_id in range(200, 240)]
+    rows += [rows[0], rows[7], rows[11], rows[-1]]
+    docs, expected = documents(spark, rows), brute_force(rows)
+    assert rows_of(similarity_groups(docs)) == expected
+    assert routes[0].count() <= 12 + 4
+    kept = drop_near_duplicates(docs).select("doc_id")
+    assert rows_of(kept) == in_order({(component,) for _, _, component, _ in expected})
+
+
+def test_distant_copies_meet_their_original_but_not_each_other(spark, small_blocks, routes):
+    def copy(doc_id: int) -> str:
+        changed = random.Random(doc_id).sample(range(5, 100, 5), 2)
+        words = [f"c{doc_id}" if place in changed else f"w{place}" for place in range(104)]
+        return " ".join([*words, f"end{doc_id}", "."])
+
+    rows = [(0, " ".join(f"w{place}" for place in range(104)))]
+    rows += [(doc_id, copy(doc_id)) for doc_id in range(1, 150)]
+    expected = brute_force(rows)
+    assert rows_of(similarity_groups(documents(spark, rows))) == expected
+    assert sorted(n_links for *_, n_links in expected) == [1] * 149 + [149]
+    blocks = routes[0].select("block").distinct().count()
+    assert blocks > 10
+    assert routes[0].select("first", "second").distinct().count() < 2 * blocks
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError):
         similarity_groups(documents(spark, []), percent=0)
