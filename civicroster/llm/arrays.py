@@ -47,6 +47,11 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=size)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of 32-bit integers, by the much faster sort of plain values."""
+    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
 def bounded_spans(costs: np.ndarray, budget: int) -> list[tuple[int, int]]:
     """Cuts items into (start, stop) spans that cost at most the budget plus their last item."""
     starts, lengths = runs(offsets_of(costs)[:-1] // budget)

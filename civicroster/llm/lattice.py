@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from civicroster.llm.arrays import bounded_spans, flat_bytes, owners, ranges, runs
+from civicroster.llm.arrays import bounded_spans, flat_bytes, owners, ranges, runs, stable_order
 
 # A vocabulary does not say how long texts are. This is the end's probability until data does.
 _END_PROBABILITY = 1e-3
@@ -95,54 +95,70 @@ def _spans(words: pa.Array) -> list[tuple[int, int]]:
     return bounded_spans(pc.binary_length(words).to_numpy() + 2, _BYTES_PER_LATTICE)
 
 
+def _occurrences(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, ...]:
+    """The start, length and node of every piece in the words, laid end to end with their spaces."""
+    data, bounds = flat_bytes(pc.binary_join_element_wise("", words, "", " "))
+    word = owners(np.diff(bounds))
+
+    # Walk down the trie from every byte at once. The extra byte after a word leads nowhere.
+    data = data.astype(np.int64)
+    data[bounds[1:] - 1] = -256 * len(model.log_probs)
+    position, node, length, found = np.arange(len(data)), np.zeros(len(data), np.int64), 0, []
+    while len(position):
+        node = model.transitions.get_indexer(256 * node + data[position + length]) + 1
+        alive, length = np.flatnonzero(node), length + 1
+        position, node = position[alive], node[alive]
+        whole = np.flatnonzero(model.log_probs[node] > -np.inf)
+        starts = position[whole]
+        found.append((starts - word[starts], np.full(len(whole), length), node[whole]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 class _Lattice:
     """The places between the bytes of some words, joined by an edge wherever a piece fits.
 
-    Places are numbered by their depth in their word, so one step serves all words at a depth.
+    All spellings pass through a place that no piece crosses, so a word's probability is the product
+    of the stretches between such places. Places are numbered by their depth in their stretch, and
+    one step serves all stretches at a depth. Text without spaces thus takes few steps too.
     """
 
     def __init__(self, model: PieceModel, words: pa.Array):
-        data, bounds = flat_bytes(pc.binary_join_element_wise("", words, "", " "))
-        sizes = np.diff(bounds)
-        depth = ranges(0, sizes)
-        position = np.argsort(depth.astype(np.min_scalar_type(sizes.max())), kind="stable")
+        starts, lengths, self.pieces = _occurrences(model, words)
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+        entered = np.bincount(starts + 1, minlength=word_ends[-1] + 1)
+        is_cut = np.cumsum(entered - np.bincount(starts + lengths)) == 0
+        cuts, self.stretch = np.flatnonzero(is_cut), np.cumsum(is_cut)[starts] - 1
+        self.word = np.searchsorted(word_ends, cuts[1:])
+
+        # A cut is two places: the last of one stretch and the first of the next.
+        bounds, starts = cuts + np.arange(len(cuts)), starts + self.stretch
+        depth = ranges(0, np.diff(bounds))
+        position = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
         place = np.empty(len(position), np.int32)
         place[position] = np.arange(len(position))
-        self.model, self.depth, self.word = model, depth[position], owners(sizes)[position]
+        self.model, self.depth = model, depth[position]
         self.firsts, self.lasts = place[bounds[:-1]], place[bounds[1:] - 1]
-
-        # Walk down the trie from every place at once. The byte after a word leads nowhere.
-        data = data.astype(np.int64)
-        data[bounds[1:] - 1] = -256 * len(model.log_probs)
-        node, length, edges = np.zeros(len(position), np.int64), 0, []
-        while len(position):
-            node = model.transitions.get_indexer(256 * node + data[position + length]) + 1
-            alive, length = np.flatnonzero(node), length + 1
-            position, node = position[alive], node[alive]
-            whole = np.flatnonzero(model.log_probs[node] > -np.inf)
-            edges.append((place[position[whole]], place[position[whole] + length], node[whole]))
-        self.sources, self.targets, self.pieces = map(np.concatenate, zip(*edges, strict=True))
+        self.sources, self.targets = place[starts], place[starts + lengths]
 
     def totals(self) -> np.ndarray:
-        return self._forward()[self.lasts]
+        return np.bincount(self.word, self._forward()[self.lasts])
 
     def expected_uses(self, counts: np.ndarray) -> np.ndarray:
         before = self._forward()
-        order = np.argsort(self.sources, kind="stable")[::-1]
+        order = stable_order(self.sources)[::-1]
         after = self._sweep(self.lasts, self.targets[order], self.sources[order], order)
         through = before[self.sources] + self.model.log_probs[self.pieces] + after[self.targets]
-        word = self.word[self.sources]
-        uses = counts[word] * np.exp(through - before[self.lasts][word])
+        uses = counts[self.word[self.stretch]] * np.exp(through - before[self.lasts][self.stretch])
         return np.bincount(self.pieces, uses, len(self.model.log_probs))
 
     def _forward(self) -> np.ndarray:
-        order = np.argsort(self.targets, kind="stable")
+        order = stable_order(self.targets)
         return self._sweep(self.firsts, self.sources[order], self.targets[order], order)
 
     def _sweep(
         self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, order: np.ndarray
     ) -> np.ndarray:
-        """For each place, the log of the summed probability of all paths from its word's origin."""
+        """For each place, the log of the summed probability of all paths from its own origin."""
         total = np.full(len(self.depth), -np.inf)
         total[origins] = 0
         weights = self.model.log_probs[self.pieces[order]]

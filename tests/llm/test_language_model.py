@@ -46,6 +46,18 @@ def test_the_lattice_sums_every_spelling():
     assert model.expected_uses(pa.array(words), np.array(counts)) == pytest.approx(uses)
 
 
+def test_text_without_spaces_equals_the_plain_recursion():
+    model = PieceModel.from_sentencepiece(vocabulary_file(VOCABULARY))
+    word = "".join(words_of(prose(1, 300))) + "中文句子" * 200 + "a" * 300
+    nodes, data, forward = piece_nodes(model), f" {word}".encode(), [0.0]
+    longest = max(map(len, nodes))
+    for end in range(1, len(data) + 1):
+        starts = [start for start in range(max(end - longest, 0), end) if data[start:end] in nodes]
+        paths = [forward[start] + model.log_probs[nodes[data[start:end]]] for start in starts]
+        forward.append(np.logaddexp.reduce(paths))
+    assert model.log_likelihoods(pa.array(["a", word, "b"]))[1] == pytest.approx(forward[-1])
+
+
 def test_a_unigram_file_is_weighted_by_its_own_scores(tmp_path):
     def entry(piece: str, score: float, kind: int = 1) -> bytes:
         """A piece in the protocol buffer format of SentencePiece. Kind 2 is the unknown piece."""
