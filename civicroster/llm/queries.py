@@ -28,9 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table, dealt out anew if it has too few splits to occupy every core with costly work."""
+    """The table, dealt out anew if its splits would leave half the cores idle during costly work.
+
+    A file's splits are empty where no row group falls in them, so those of few files are counted.
+    """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * busy > cores else rows.repartition(cores)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +104,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         own = F.filter("strict", lambda span: span.kind == kind)
         return F.size(own).cast("long").alias(f"n_{kind}")
 
-    found = with_personal_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_for_all_cores(spark, data_dir, "documents")
+    found = with_personal_spans(docs.select("doc_id", "text"))
     return found.withColumn("strict", F.filter("spans", lambda span: span.strict)).select(
         "doc_id",
         *(count(generator.kind) for generator in STRICT),

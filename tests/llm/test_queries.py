@@ -4,11 +4,12 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicroster.expected import expected_sql
 from civicroster.llm import queries
 from tests.compare import assert_matches_sql, rows_of, run_sql
-from tests.session import sample_feeds
+from tests.session import plan_of, sample_feeds, settings
 
 
 @pytest.mark.parametrize(
@@ -45,3 +46,13 @@ def test_page_texts_are_the_articles(spark):
     pages = rows_of(run_sql(data_dir, "SELECT page_id, url, html FROM pages"))
     expected = [(*page, article(markup), len(article(markup))) for *page, markup in pages]
     assert rows_of(queries.page_texts(spark, data_dir).drop("n_template_blocks")) == expected
+
+
+def test_a_table_is_dealt_out_only_if_its_row_groups_are_too_few(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for name, files in (("one", 1), ("many", cores)):
+        spark.range(0, 20_000, 1, files).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        dealt = queries.read_for_all_cores(spark, str(tmp_path), "one")
+        assert dealt.select(F.spark_partition_id()).distinct().count() == cores
+    assert "Exchange" not in plan_of(queries.read_for_all_cores(spark, str(tmp_path), "many"))
