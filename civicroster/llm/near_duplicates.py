@@ -61,9 +61,12 @@ def drop_near_duplicates(
     """
     keyed = _keyed(docs)
     grouped = _grouped(keyed, width, percent, count_links=False)
-    firsts = grouped.where("row = first_row").select("row")
-    kept = keyed.join(settle(firsts, "firsts"), "row", "semi")
-    return kept.dropDuplicates(["row"]).select("doc.*")
+    firsts = settle(grouped.where("row = first_row").groupBy("row").count(), "firsts")
+    kept = skew_join(keyed, firsts, "row", "semi")
+    # Choosing among equal rows shuffles the texts, which is not worth it where there are none.
+    if not firsts.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["row"])
+    return kept.select("doc.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

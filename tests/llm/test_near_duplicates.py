@@ -9,7 +9,7 @@ from civicroster.llm.block_product import least_connected, overlaps
 from civicroster.llm.near_duplicates import drop_near_duplicates, similarity_groups
 from tests.compare import in_order, rows_of
 from tests.llm.corpora import documents, edited, lower_ascii, odd_rows, prose, words_of
-from tests.session import AS_IF_LARGE, settings
+from tests.session import AS_IF_LARGE, plan_of, settings
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -124,6 +124,12 @@ def test_distant_copies_meet_their_original_but_not_each_other(spark, small_bloc
     assert routes[0].select("first", "second").distinct().count() < 2 * blocks
 
 
+def test_texts_are_not_regrouped_where_no_row_is_repeated(spark):
+    kept = drop_near_duplicates(documents(spark, [(i, prose(i % 3, 40)) for i in range(9)]))
+    assert rows_of(kept.select("doc_id")) == [(0,), (1,), (2,)]
+    assert "Aggregate" not in plan_of(kept)
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError):
         similarity_groups(documents(spark, []), percent=0)
