@@ -1,51 +1,150 @@
-"""Candidate pairs for record linkage, in numbers that stay linear however crowded a block is."""
+"""Candidate pairs for record linkage, without pairing all the strangers in a crowded block."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from civicroster.operators.frames import not_null, union_all
-from civicroster.operators.joins import skew_join
-from civicroster.sources.scratch import materialize_counting
+from civicroster.operators.joins import salted_join, skew_join
+from civicroster.sources.scratch import materialize, materialize_counting
 
+# Counted in different names, since one person's many records are no crowd.
 SMALL_BLOCK = 24
 
 
-def block_pairs(members: DataFrame, records: DataFrame, further_keys: Sequence[str]) -> DataFrame:
+def block_pairs(
+    members: DataFrame, records: DataFrame, further_keys: Sequence[str], spelt_keys: Sequence[str]
+) -> DataFrame:
     """The distinct pairs ``left < right`` of the ``record`` values that are worth comparing.
 
-    ``members`` lists each ``record`` of each ``block``. In a small block each meets every other. A
-    crowded one is split by each further key, a column of ``records``, and its parts again by later
-    keys until they are small. Members of a crowded block also meet its first one, which connects
-    those that no key tells apart.
+    ``members`` lists each ``record`` of each ``block`` once, with its ``first`` and ``last`` name.
+    In a small block each meets every other. In a block of any size, two members meet if each name
+    is equal, shortened, one edit apart or missing.
+
+    For the others a crowded block is split by each further key, a column of ``records``, and its
+    parts again by later keys until they are small. Each element of an array is a key, and the
+    ``spelt_keys`` also keep shortened and misspelt values together. So two members stay apart only
+    if a name differs outright and a whole crowd has all the keys that they share.
     """
-    values = F.array(*(F.when(F.isnotnull(key), F.xxhash64(key)) for key in further_keys))
-    keys = records.select("record", values.alias("keys"))
-    members = members.withColumns({"last_key": F.lit(-1), "parent_size": F.lit(0).cast("long")})
-    pairs, crowded = [], F.col("size") > SMALL_BLOCK
-    while True:
-        blocks = (
-            members.groupBy("block", "parent_size")
-            .agg(F.count("*").alias("size"), F.min("record").alias("first"))
-            .where("size > 1 AND size != parent_size")
-        )
-        sized = skew_join(members, blocks, ["block", "parent_size"])
-        sized, any_crowded = materialize_counting(sized, "blocks", crowded)
-        hosts = sized.where(~crowded | (F.col("record") == F.col("first")))
-        pairs.append(
-            skew_join(
-                sized.select("block", F.col("record").alias("right")),
-                hosts.select("block", F.col("record").alias("left")),
-                "block",
-            )
+    whole = members.select("record", "block", F.xxhash64("first", "last").alias("name"))
+    whole = whole.withColumns({"last_key": F.lit(-1), "parent_size": F.lit(0).cast("long")})
+    small, crowded = _by_crowding(whole)
+    settled, pairs = [small], []
+    if crowded is not None:
+        crowds = materialize(skew_join(crowded, records, "record"), "crowds")
+        pairs.append(_namesakes(crowds))
+        keys = union_all(
+            _keys(crowds, key, key in spelt_keys).withColumn("pos", F.lit(pos))
+            for pos, key in enumerate(further_keys)
         )
-        if not any_crowded:
-            return union_all(pairs).where(F.col("left") < F.col("right")).drop("block").distinct()
-        split = skew_join(sized.where(crowded), keys, "record").select("*", F.posexplode("keys"))
-        members = not_null(split.where("pos > last_key"), "col").select(
-            "record",
-            F.xxhash64("block", "pos", "col").alias("block"),
-            F.col("pos").alias("last_key"),
-            F.col("size").alias("parent_size"),
+        keys = materialize(keys.distinct(), "keys")
+        while crowded is not None:
+            small, crowded = _by_crowding(_parts(crowded, keys))
+            settled.append(small)
+    small = union_all(settled)
+    return union_all([*pairs, _meetings(small, small, ["block"])]).distinct()
+
+
+def _by_crowding(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the small blocks, and those of the crowded ones if there are any."""
+    blocks = (
+        members.groupBy("block", "last_key", "parent_size")
+        .agg(
+            F.count("*").alias("size"),
+            F.count_distinct("name").alias("names"),
+            F.bit_xor(F.xxhash64("record")).alias("membership"),
         )
+        .where("size > 1 AND size != parent_size")
+        # Of the blocks with the same members, the one with the most keys left stands for all.
+        .groupBy("membership", "size", "names")
+        .agg(F.min(F.struct("last_key", "block"))["block"].alias("block"))
+        .drop("membership")
+    )
+    crowded = F.col("names") > SMALL_BLOCK
+    sized = skew_join(members, blocks, "block")
+    sized, any_crowded = materialize_counting(sized, "blocks", crowded)
+    return sized.where(~crowded), sized.where(crowded) if any_crowded else None
+
+
+def _parts(crowded: DataFrame, keys: DataFrame) -> DataFrame:
+    later = skew_join(crowded, keys, "record").where("pos > last_key")
+    return later.select(
+        "record",
+        F.xxhash64("block", "pos", "key").alias("block"),
+        "name",
+        F.col("pos").alias("last_key"),
+        F.col("size").alias("parent_size"),
+    )
+
+
+def _keys(records: DataFrame, column: str, is_spelt: bool) -> DataFrame:
+    """Rows of ``record`` and ``key``, such that records which agree in the column share a key."""
+    is_list = isinstance(records.schema[column].dataType, ArrayType)
+    each = F.explode(column) if is_list else F.col(column)
+    values, value = not_null(records.select("record", each.alias("value"))), F.col("value")
+    exact = values.select("record", F.xxhash64(value).alias("key"))
+    if not is_spelt:
+        return exact
+    misspelt = values.select("record", F.explode(_variants(value)).alias("key"))
+    starts = values.select("record", F.explode(_starts(value)).alias("key"))
+    shortened = skew_join(starts, exact.select("key").distinct(), "key", "left_semi")
+    return union_all(
+        keys.select("record", F.xxhash64(F.lit(kind), "key").alias("key"))
+        for kind, keys in enumerate((exact, misspelt, shortened))
+    )
+
+
+def _namesakes(members: DataFrame) -> DataFrame:
+    """All pairs within a block in which neither name differs outright.
+
+    One side takes on each first name that is like its own and the other each such last name, so
+    they meet by equality. A missing name is the empty one, with which every other starts.
+    """
+    named = members.select("block", "record", "first", "last").fillna("", ["first", "last"])
+
+    def respelt(name: str) -> DataFrame:
+        own = named.withColumnRenamed(name, "spelling")
+        alike = materialize(_alike(own.select("block", "spelling").distinct()), "spellings")
+        others = salted_join(own, alike, ["block", "spelling"]).drop("spelling")
+        return materialize(others.withColumnRenamed("other", name), "respelt")
+
+    return _meetings(respelt("first"), respelt("last"), ["block", "first", "last"])
+
+
+def _alike(spellings: DataFrame) -> DataFrame:
+    """For each ``spelling`` of a block, each ``other`` that equals, shortens or misspells it."""
+    own, other = F.col("spelling"), F.col("other")
+    sought = spellings.withColumn("key", F.explode(F.array_union(_variants(own), _starts(own))))
+    offered = spellings.select("block", own.alias("other"), F.explode(_variants(own)).alias("key"))
+    found = skew_join(sought, offered, ["block", "key"]).where(
+        own.startswith(other) | (F.levenshtein(own, other, 1) == 1)
+    )
+    both_ways = (
+        F.struct(a.alias("spelling"), b.alias("other")) for a, b in ((own, other), (other, own))
+    )
+    return found.select("block", F.inline(F.array(*both_ways))).distinct()
+
+
+def _variants(text: Column) -> Column:
+    """Hashes of the text with at most one letter dropped. Texts one edit apart share one."""
+    return F.transform(
+        F.sequence(F.lit(0), F.length(text)),
+        lambda cut: F.xxhash64(F.concat(F.left(text, cut), F.substr(text, cut + 2))),
+    )
+
+
+def _starts(text: Column) -> Column:
+    """Hashes of all that the text starts with, from the empty text to itself."""
+    cuts = F.sequence(F.lit(0), F.length(text))
+    return F.transform(cuts, lambda cut: F.xxhash64(F.left(text, cut)))
+
+
+def _meetings(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    met = salted_join(
+        left.select(*on, F.col("record").alias("left")),
+        right.select(*on, F.col("record").alias("right")),
+        on,
+    )
+    return met.where(F.col("left") < F.col("right")).select("left", "right")

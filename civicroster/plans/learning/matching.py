@@ -32,15 +32,17 @@ BLOCKS = (
 )
 # What a crowded block is split by.
 FURTHER_KEYS = ("last_start", "last_end", "first", "title", "phone", "place_id", "last", "emails")
+# The keys whose values also agree if they are shortened or misspelt.
+SPELT_KEYS = ("first", "last", "title")
 _COUNTED = ("first", "initial", "last", "title", "phone", "place_id")
 
 
 def match_probabilities(contacts: DataFrame, updates: DataFrame) -> DataFrame:
     """Candidate pairs ``contact_id_a < contact_id_b`` with the probability of being one person.
 
-    Records are compared within blocks, and crowded blocks are split, so the number of pairs is
-    linear in the number of records. Take the connected components of the probable pairs to get
-    whole persons.
+    Records are compared within blocks. A pair of a block is left out only if a name differs
+    outright and all that the two share is shared by a crowd of other names. Take the connected
+    components of the probable pairs to get whole persons.
     """
     versions = not_null(contacts.unionByName(updates), "contact_id")
     records, record_count = materialize_counting(_profiles(versions), "profiles")
@@ -102,8 +104,9 @@ def _block_pairs(records: DataFrame) -> DataFrame:
 
     blocks = F.array(*(block(number, columns) for number, columns in enumerate(BLOCKS)))
     mailboxes = F.transform("emails", lambda address: F.xxhash64(address, "initial"))
-    members = records.select("record", F.explode(F.concat(blocks, mailboxes)).alias("block"))
-    return block_pairs(not_null(members), records, FURTHER_KEYS)
+    each = F.explode(F.concat(blocks, mailboxes)).alias("block")
+    members = not_null(records.select("record", "first", "last", each), "block")
+    return block_pairs(members, records, FURTHER_KEYS, SPELT_KEYS)
 
 
 def _with_bearers(records: DataFrame, wanted: DataFrame) -> DataFrame:

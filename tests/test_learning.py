@@ -1,6 +1,7 @@
 """The models must beat simple baselines on held-out rows, and must not learn from those rows."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -238,6 +239,75 @@ def test_matching_reads_whole_values_and_looks_into_crowds(spark, feeds_with):
     assert len(scored) < 10 * len(crowd)
 
 
+def scored_pairs(spark, data_dir: str) -> set[tuple[str, str]]:
+    return {(a, b) for a, b, _ in rows_of(learned_contact_matching(spark, data_dir))}
+
+
+@pytest.mark.parametrize("size", [24, 25, 5000])
+def test_matching_scores_the_same_true_pairs_in_a_block_of_any_size(spark, feeds_with, size):
+    # These people and their addresses are made up for the test.
+    known = {
+        "misspelt1": ("Smith", "Clerk", "a@a.example"),
+        "misspelt2": ("Smyth", None, "b@a.example"),
+        "short1": ("Kowalski", "Mayor", None),
+        "short2": ("K.", "Judge", None),
+        "address1": ("Garcia", "Nurse", "c@a.example; d@a.example"),
+        "address2": ("Nguyen", "Coach", "d@a.example; e@a.example"),
+        "title1": ("Ivanova", "Archivist", None),
+        "title2": ("Dubois", "Archivst", None),
+        "rank1": ("Tanaka", "Harbour Master", None),
+        "rank2": ("Okafor", "Harbour Master II", None),
+        "nameless": (None, None, None),
+    }
+    staff = MadeUpStaff(3)
+    rows = known | {f"z{n}": (staff.word(), staff.word(), None) for n in range(size - len(known))}
+    jo = {"first_name": "Jo", "phone": "5551234"}
+    contacts = [
+        {**jo, "contact_id": key, "last_name": last, "title": title, "emails": emails}
+        for key, (last, title, emails) in rows.items()
+    ]
+
+    scored = scored_pairs(spark, feeds_with(contacts=contacts))
+    kinds = ("misspelt", "short", "address", "title", "rank")
+    assert {(f"{kind}1", f"{kind}2") for kind in kinds} <= scored
+    assert sum("nameless" in pair for pair in scored) == size - 1
+    assert len(scored) < 12 * size
+
+
+def test_matching_scores_all_namesakes_on_a_shared_mailbox(spark, feeds_with):
+    # The names and the mailbox are made up for the test.
+    staff = MadeUpStaff(4)
+    lasts = ["smith"] * 30 + ["smyth", "mith", "sm", None] + [staff.word() for _ in range(30)]
+    names = [(first, last) for first in ("j", "jon", "jan", "jonas", "judith") for last in lasts]
+    contacts = [
+        {"contact_id": f"a{n}", "first_name": first, "last_name": last, "emails": "all@a.example"}
+        for n, (first, last) in enumerate(names)
+    ]
+    data_dir = feeds_with(contacts=contacts)
+    alike = " AND ".join(
+        f"""coalesce(starts_with(a.{name}, b.{name}) OR starts_with(b.{name}, a.{name})
+        OR levenshtein(a.{name}, b.{name}) = 1, true)"""
+        for name in ("first_name", "last_name")
+    )
+    namesakes = exact(
+        data_dir,
+        f"""SELECT a.contact_id AS a, b.contact_id AS b FROM contacts a, contacts b
+        WHERE a.contact_id < b.contact_id AND {alike}""",
+    )
+    assert len(namesakes) > 1000
+    assert set(zip(namesakes.a, namesakes.b, strict=True)) <= scored_pairs(spark, data_dir)
+
+
+def test_many_records_of_one_renamed_person_are_no_crowd(spark, feeds_with):
+    person = MadeUpStaff(5).person("a")
+    ids = [f"a{n:02}" for n in range(60)]
+    contacts = [
+        {**person, "contact_id": key, "last_name": ("Smith", "Miller")[n % 2]}
+        for n, key in enumerate(ids)
+    ]
+    assert scored_pairs(spark, feeds_with(contacts=contacts)) == set(combinations(ids, 2))
+
+
 def test_matching_agrees_with_reviewed_pairs(spark):
     data_dir = sample_feeds("sf0.01")
     reviews = exact(
