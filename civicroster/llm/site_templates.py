@@ -29,8 +29,8 @@ class Recurrence(NamedTuple):
         return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("host_pages"))
 
 
-# A site may have a menu for each section, or rotate its adverts, so a small share is enough.
-AROUND_ARTICLES = Recurrence(pages=3, share=0.01)
+# A site may have any number of section menus or rotating adverts, so none needs a share of it.
+AROUND_ARTICLES = Recurrence(pages=3, share=0.0)
 # Articles may quote one another, so within one a subtree must be on most pages to be template.
 WITHIN_ARTICLES = Recurrence(pages=5, share=0.6)
 
@@ -55,37 +55,44 @@ def main_texts(
 
     read = F.arrow_udf(outlines, schema)(or_empty("html")).alias("outline")
     host = F.nullif(host_of(or_empty("url")), F.lit("")).alias("host")
-    outlined = pages.select("page_id", "url", host, read).select(
-        "page_id", "url", "host", "outline.*"
+    page = F.xxhash64(host, or_empty("html")).alias("page")
+    outlined = pages.select("page_id", "url", host, page, read).select(
+        "page_id", "url", "host", "page", "outline.*"
+    )
+    # Pages are parsed twice, so that their texts lie on disk only once, in the last join.
+    hashed = settle(outlined.select("host", "page", "content_hash", "subtrees"), "outlines")
+    templates = settle(_templates(hashed, around, within), "templates")
+    deletions = settle(_deletions(hashed, templates), "deletions")
+
+    texts = F.transform(
+        "content", lambda own: F.struct(own.alias("block"), F.col("blocks")[own].alias("text"))
+    )
+    contents = outlined.select("page_id", "url", "page", texts.alias("content"))
+    deleted = F.coalesce("deleted", F.array().cast("array<int>"))
+    kept = F.filter("content", lambda own: ~F.array_contains(deleted, own["block"]))
+    return skew_join(contents, deletions, "page", "left").select(
+        "page_id",
+        "url",
+        F.array_join(kept["text"], " ").alias("text"),
+        F.size(deleted).cast("long").alias("n_template_blocks"),
     )
-    outlined = settle(outlined, "outlines")
 
-    def is_template(subtree: Column) -> Column:
-        known = F.when(subtree["in_article"], F.col("within")).otherwise(F.col("around"))
-        return F.array_contains(known, subtree["hash"])
 
-    recurring = F.filter("subtrees", is_template)
-    deleted = F.flatten(F.transform(recurring, lambda own: F.sequence(own["first"], own["last"])))
-    kept = F.transform(F.array_except("content", "deleted"), lambda block: F.col("blocks")[block])
+def _deletions(outlined: DataFrame, templates: DataFrame) -> DataFrame:
+    """For each ``page`` that has some of its host's template, the blocks to be ``deleted``."""
+    subtrees = outlined.select("page", "host", F.inline("subtrees"))
+    is_template = F.when(F.col("in_article"), F.col("within")).otherwise(F.col("around"))
     return (
-        skew_join(
-            outlined, settle(_templates(outlined, around, within), "templates"), "host", "left"
-        )
-        .withColumn("deleted", F.array_distinct(deleted))
-        .select(
-            "page_id",
-            "url",
-            F.array_join(kept, " ").alias("text"),
-            F.size("deleted").cast("long").alias("n_template_blocks"),
-        )
+        skew_join(subtrees, templates, ["host", "hash"])
+        .where(is_template)
+        .select("page", F.explode(F.sequence("first", "last")).alias("block"))
+        .groupBy("page")
+        .agg(F.collect_set("block").alias("deleted"))
     )
 
 
 def _templates(outlined: DataFrame, around: Recurrence, within: Recurrence) -> DataFrame:
-    """Per ``host``, the hashes that recur enough to be deleted ``around`` and ``within`` articles.
-
-    A hash needs a fixed share of the host's pages, so a list does not grow with their number.
-    """
+    """Each ``host`` and ``hash`` that recurs enough to go ``around`` or ``within`` articles."""
     sited = outlined.where("host IS NOT NULL")
     # Of the pages with the same content, the one with the least hashes speaks for all.
     distinct = sited.groupBy("host", "content_hash").agg(
@@ -98,9 +105,7 @@ def _templates(outlined: DataFrame, around: Recurrence, within: Recurrence) -> D
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min(around.pages, within.pages))
     )
-    lists = (
-        F.collect_list(F.when(rule.is_reached(), F.col("hash"))).alias(name)
-        for name, rule in (("around", around), ("within", within))
+    judged = skew_join(counts, sizes, "host").select(
+        "host", "hash", around.is_reached().alias("around"), within.is_reached().alias("within")
     )
-    recurring = skew_join(counts, sizes, "host").where(around.is_reached() | within.is_reached())
-    return recurring.groupBy("host").agg(*lists)
+    return judged.where(F.col("around") | F.col("within"))

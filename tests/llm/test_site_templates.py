@@ -72,5 +72,16 @@ def test_what_a_host_repeats_goes_even_if_markup_does_not_tell(spark):
     assert rows_of(found) == in_order((page_id, url, text) for page_id, url, _, text in rows)
 
 
+def test_rotating_adverts_go_however_small_their_share_of_a_host(spark):
+    rows = [(i, f"http://a.example/{i}", f"<p>Advert {i % 250}<p>Story {i}") for i in range(1000)]
+    quote = "A sentence that a few of the site's articles quote."
+    quoting = range(1000, 1004)
+    rows += [(i, f"http://a.example/{i}", f"<article><p>{quote}<p>{i}</article>") for i in quoting]
+    found = main_texts(pages(spark, rows)).select("page_id", "text", "n_template_blocks")
+    assert rows_of(found) == in_order(
+        [(i, f"Story {i}", 1) for i in range(1000)] + [(i, f"{quote} {i}", 0) for i in quoting]
+    )
+
+
 def test_no_pages(spark):
     assert main_texts(pages(spark, [])).isEmpty()
