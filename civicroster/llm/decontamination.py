@@ -2,7 +2,8 @@
 
 Items are indexed by sampled CGK embeddings, repeated until a target recall is reached. Windows of
 each item length are embedded the same way and looked up, and every collision is verified by exact
-edit distance. Documents are not shuffled: the index goes to them, one bounded part at a time.
+edit distance. The executors build the index in bounded parts and store it. Documents are not
+shuffled: the finished parts go to them, one at a time.
 
 An edit spoils at most two pairs of adjacent words. A window with too few of the benchmark's pairs
 therefore cannot match, and is passed over without being embedded.
@@ -11,6 +12,7 @@ The embedding blurs as edits add up, so a long item is indexed as consecutive se
 matches, at least one section has no more than its share of the edits. The whole item is verified.
 """
 
+import pickle
 import string
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,8 +28,8 @@ from civicroster.llm.arrays import owners, ranges, runs
 from civicroster.llm.frames import expose_library, ids_and_texts, or_empty, settle
 from civicroster.llm.random_walks import PADDING, least_edit_distance, sampling_for
 from civicroster.llm.words import WHITE_SPACE, Words, text_slices
-from civicroster.operators.frames import union_all
-from civicroster.operators.joins import skew_join
+from civicroster.operators.frames import report_frame, union_all
+from civicroster.operators.joins import skew_join, spread
 
 MAX_EDIT_PERCENT = 20
 RECALL = 0.99
@@ -38,6 +40,8 @@ PART_BYTES = 8 << 20
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _SECTION_WORDS = 63
 _WALKS_PER_STEP = 1 << 15
+_CHUNK_BYTES = 1 << 14
+_CHUNKS = "part long, start long, chunk binary"
 _MATCHES = "doc_id long, text_hash long, item_id long, item_words long, edit_distance long"
 
 
@@ -66,10 +70,23 @@ def benchmark_matches(
     items = benchmark.select(F.col("item_id").cast("long"), or_empty("text")).where("text != ''")
     items = items.distinct()
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+
+    def index_chunks(own: pa.Table) -> pa.Table:
+        data = pickle.dumps(_Index(own, max_edit_percent, recall))
+        starts = np.arange(0, len(data), _CHUNK_BYTES)
+        chunks = [data[start : start + _CHUNK_BYTES] for start in starts]
+        part = pa.repeat(own["part"][0], len(starts))
+        return pa.table({"part": part, "start": starts, "chunk": chunks})
+
+    indexes = spread(items, "part").groupBy("part").applyInArrow(index_chunks, _CHUNKS)
+    indexes = settle(indexes, "indexes")
 
     def matches_of(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        index = spark.sparkContext.broadcast(_Index(own, max_edit_percent, recall))
+        chunks = indexes.where(F.col("part") == part).toLocalIterator()
+        if not (data := b"".join(row.chunk for row in sorted(chunks))):
+            return report_frame(spark, [], _MATCHES)
+        index = spark.sparkContext.broadcast(_Pickled(data))
         matches = settle(texts.mapInArrow(partial(_search, index), _MATCHES), "matches")
         index.destroy()
         return matches
@@ -104,6 +121,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFram
     return skew_join(hashed, settle(found, "leaks"), "text_hash", "anti").select("doc.*")
 
 
+class _Pickled:
+    """A pickled object that is sent on unopened, and arrives as the object itself."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.data,)
+
+
 class _Table:
     """The signatures of the sections that have one length, each known by its first word."""
 

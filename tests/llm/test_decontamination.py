@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from civicroster.llm.decontamination import benchmark_matches, contamination, decontaminate
-from civicroster.llm.random_walks import least_edit_distance
+from civicroster.llm.random_walks import Sampling, least_edit_distance
 from civicroster.operators.frames import report_frame
 from tests.compare import in_order, rows_of
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashes, words_of
@@ -80,5 +80,13 @@ def test_a_very_long_item_is_matched_as_a_whole(spark):
     assert rows_of(found) == [(1, 7, 5000, 500)]
 
 
+def test_only_executors_compute_signatures(spark, monkeypatch):
+    # The executors' workers import the library anew, so only this process loses the method.
+    monkeypatch.delattr(Sampling, "signatures")
+    rows = [(i, prose(i, 30)) for i in range(6)]
+    found = benchmark_matches(documents(spark, rows), items(spark, rows), part_bytes=500)
+    assert rows_of(found.select("doc_id", "item_id")) == [(i, i) for i in range(6)]
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert benchmark_matches(documents(spark, odd_rows(0)), items(spark, [])).isEmpty()
