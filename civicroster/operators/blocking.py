@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from civicroster.operators.frames import not_null, union_all
 from civicroster.operators.joins import salted_join, skew_join
+from civicroster.operators.sieve import possible_matches, repeated_values
 from civicroster.sources.scratch import materialize, materialize_counting
 
 # Counted in different names, since one person's many records are no crowd.
@@ -28,22 +29,27 @@ def block_pairs(
     ``spelt_keys`` also keep shortened and misspelt values together. So two members stay apart only
     if a name differs outright and a whole crowd has all the keys that they share.
     """
-    whole = members.select("record", "block", F.xxhash64("first", "last").alias("name"))
+    # Most blocks have one member. Of those only the hash is shuffled.
+    shared = possible_matches(members, repeated_values(members, "block"))
+    name = F.xxhash64("first", "last").alias("name")
+    whole = materialize(shared.select("record", "block", name), "members")
     whole = whole.withColumns({"last_key": F.lit(-1), "parent_size": F.lit(0).cast("long")})
     small, crowded = _by_crowding(whole)
     settled, pairs = [small], []
     if crowded is not None:
-        crowds = materialize(skew_join(crowded, records, "record"), "crowds")
+        in_crowds = possible_matches(records, crowded.select("record"))
+        crowds = materialize(skew_join(crowded, in_crowds, "record"), "crowds")
         pairs.append(_namesakes(crowds))
         keys = union_all(
             _keys(crowds, key, key in spelt_keys).withColumn("pos", F.lit(pos))
             for pos, key in enumerate(further_keys)
         )
-        keys = materialize(keys.distinct(), "keys")
+        keys = materialize(_dividing(materialize(keys.distinct(), "keys")), "dividing")
+        crowded = crowded.withColumn("crowd", F.col("block"))
         while crowded is not None:
             small, crowded = _by_crowding(_parts(crowded, keys))
             settled.append(small)
-    small = union_all(settled)
+    small = union_all(part.select("block", "record") for part in settled)
     return union_all([*pairs, _meetings(small, small, ["block"])]).distinct()
 
 
@@ -68,9 +74,26 @@ def _by_crowding(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return sized.where(~crowded), sized.where(crowded) if any_crowded else None
 
 
+def _dividing(keys: DataFrame) -> DataFrame:
+    """The keys that can split a ``crowd`` or any part of it in a way of their own.
+
+    A key that one member has, or all, splits nothing off. Of a column's keys that the same members
+    have, such as the variants of one rare name, one stands for all.
+    """
+    dividing = (
+        keys.groupBy("crowd", "size", "pos", "key")
+        .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("record")).alias("membership"))
+        .where("holders > 1 AND holders < size")
+        .groupBy("crowd", "pos", "holders", "membership")
+        .agg(F.min("key").alias("key"))
+    )
+    return skew_join(keys.drop("size"), dividing, ["crowd", "pos", "key"], "left_semi")
+
+
 def _parts(crowded: DataFrame, keys: DataFrame) -> DataFrame:
-    later = skew_join(crowded, keys, "record").where("pos > last_key")
+    later = skew_join(crowded, keys, ["crowd", "record"]).where("pos > last_key")
     return later.select(
+        "crowd",
         "record",
         F.xxhash64("block", "pos", "key").alias("block"),
         "name",
@@ -79,19 +102,20 @@ def _parts(crowded: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def _keys(records: DataFrame, column: str, is_spelt: bool) -> DataFrame:
-    """Rows of ``record`` and ``key``, such that records which agree in the column share a key."""
-    is_list = isinstance(records.schema[column].dataType, ArrayType)
+def _keys(members: DataFrame, column: str, is_spelt: bool) -> DataFrame:
+    """Each member of a ``crowd`` with each ``key``. Those that agree in the column share a key."""
+    is_list = isinstance(members.schema[column].dataType, ArrayType)
     each = F.explode(column) if is_list else F.col(column)
-    values, value = not_null(records.select("record", each.alias("value"))), F.col("value")
-    exact = values.select("record", F.xxhash64(value).alias("key"))
+    member, members = ("crowd", "size", "record"), members.withColumnRenamed("block", "crowd")
+    values, value = not_null(members.select(*member, each.alias("value"))), F.col("value")
+    exact = values.select(*member, F.xxhash64(value).alias("key"))
     if not is_spelt:
         return exact
-    misspelt = values.select("record", F.explode(_variants(value)).alias("key"))
-    starts = values.select("record", F.explode(_starts(value)).alias("key"))
+    misspelt = values.select(*member, F.explode(_variants(value)).alias("key"))
+    starts = values.select(*member, F.explode(_starts(value)).alias("key"))
     shortened = skew_join(starts, exact.select("key").distinct(), "key", "left_semi")
     return union_all(
-        keys.select("record", F.xxhash64(F.lit(kind), "key").alias("key"))
+        keys.select(*member, F.xxhash64(F.lit(kind), "key").alias("key"))
         for kind, keys in enumerate((exact, misspelt, shortened))
     )
 

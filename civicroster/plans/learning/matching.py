@@ -13,10 +13,11 @@ from civicroster.functions.text import letters_and_digits, null_if_empty
 from civicroster.operators.blocking import block_pairs
 from civicroster.operators.frames import count_rows, not_null
 from civicroster.operators.joins import skew_join
+from civicroster.operators.sieve import possible_matches, repeated_values, with_possible_match
 from civicroster.plans.identity.clusters import MIN_PHONE_LENGTH
 from civicroster.plans.learning.linkage import DIFFERENT, match_probability
 from civicroster.sources.feeds import Feeds
-from civicroster.sources.scratch import materialize, materialize_counting
+from civicroster.sources.scratch import materialize
 
 # Records are compared if they agree in all the columns of one of these blocks. Each block survives
 # another kind of change. A record is also in one block for each of its addresses and its initial.
@@ -45,7 +46,8 @@ def match_probabilities(contacts: DataFrame, updates: DataFrame) -> DataFrame:
     components of the probable pairs to get whole persons.
     """
     versions = not_null(contacts.unionByName(updates), "contact_id")
-    records, record_count = materialize_counting(_profiles(versions), "profiles")
+    records = _distinct(materialize(_profiles(versions), "profiles"))
+    record_count = records.count()
     pairs = materialize(_block_pairs(records), "pairs")
     paired = pairs.select(F.explode(F.array("left", "right")).alias("record")).distinct()
     described = materialize(_with_bearers(records, paired), "paired")
@@ -72,7 +74,7 @@ def match_probabilities(contacts: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _profiles(contacts: DataFrame) -> DataFrame:
-    """The distinct records in comparable form, with null for whatever is missing."""
+    """The records in comparable form, with null for whatever is missing."""
     listed = F.transform(
         F.split(F.coalesce("emails", F.lit("")), "[;,]"), lambda text: F.trim(text)
     )
@@ -87,7 +89,7 @@ def _profiles(contacts: DataFrame) -> DataFrame:
         null_if_empty(letters_and_digits(F.col("title"))).alias("title"),
         addresses.alias("emails"),
         null_if_empty(F.regexp_extract("phone", number, 2)).alias("phone"),
-    ).distinct()
+    )
     return profiles.withColumns(
         {
             "record": F.xxhash64(*profiles.columns, *map(F.isnull, profiles.columns)),
@@ -98,6 +100,13 @@ def _profiles(contacts: DataFrame) -> DataFrame:
     )
 
 
+def _distinct(profiles: DataFrame) -> DataFrame:
+    """Each record once. Only those that may be repeated are shuffled."""
+    flagged = with_possible_match(profiles, repeated_values(profiles, "record"), "repeated")
+    merged = materialize(flagged.where("repeated").distinct(), "repeated")
+    return flagged.where("NOT repeated").unionByName(merged).drop("repeated")
+
+
 def _block_pairs(records: DataFrame) -> DataFrame:
     def block(number: int, columns: tuple[str, ...]) -> Column:
         return F.when(F.concat(*columns).isNotNull(), F.xxhash64(F.lit(number), *columns))
@@ -110,7 +119,7 @@ def _block_pairs(records: DataFrame) -> DataFrame:
 
 
 def _with_bearers(records: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted records with ``bearers``: for each of their values, how many records have it."""
+    """At least the wanted records, with ``bearers``: how many records have each value."""
 
     def cells(rows: DataFrame) -> DataFrame:
         listed = F.concat(F.array(*_COUNTED), "emails")
@@ -118,7 +127,7 @@ def _with_bearers(records: DataFrame, wanted: DataFrame) -> DataFrame:
         values = values.withColumn("column", F.least("place", F.lit(len(_COUNTED))))
         return not_null(values).withColumn("value", F.xxhash64("column", "value"))
 
-    own = skew_join(records, wanted, "record", "left_semi")
+    own = possible_matches(records, wanted)
     repeated = count_rows(cells(records), ["value"], "count").where(F.col("count") > 1)
     per_column = (
         F.max(F.when(F.col("column") == index, F.col("count"))).alias(name)
@@ -129,7 +138,8 @@ def _with_bearers(records: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     bearers = F.struct(*per_column, of_addresses.alias("emails")).alias("bearers")
     counted = skew_join(cells(own), repeated, "value", "left").fillna({"count": 1})
-    return own.join(counted.groupBy("record").agg(bearers), "record")
+    compared = own.select("record", "contact_id", "first", "last", "title", "phone", "place_id")
+    return compared.join(counted.groupBy("record").agg(bearers), "record")
 
 
 def _comparisons(a: Column, b: Column) -> dict[str, Column]:

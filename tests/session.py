@@ -1,8 +1,8 @@
 """The Spark session that the tests share, and ways to vary and inspect it."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout, suppress
 from io import StringIO
 from pathlib import Path
 
@@ -61,3 +61,19 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def rows_and_shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list, int]:
+    """Runs the job, and returns its rows and the size of the shuffle files that it leaves."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, size = files(), 0
+    result = job()
+    rows = [tuple(row) for row in result.collect()]
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            size += file.stat().st_size
+    return rows, size
