@@ -9,15 +9,19 @@ share as much with it, the size decides. * By further MinHashes, as in an LSH fo
 and Ganesan, 2005). The bucket is sorted by them, and a set meets its neighbours, with which it
 agrees longest.
 
+A set is alone in most of its buckets. Of those only the hash is shuffled.
+
 Every reported similarity is exact.
 """
 
 from math import ceil, log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicroster.operators.frames import computed_once
 from civicroster.operators.joins import skew_join, spread
+from civicroster.operators.sieve import possible_matches, with_possible_match
 from civicroster.sources.scratch import materialize, materialize_counting
 
 # The chance that two sets which only just reach the minimum similarity share no bucket.
@@ -42,13 +46,14 @@ def most_similar(sets: DataFrame, min_similarity: float) -> DataFrame:
     )
 
     buckets = _buckets(distinct, count, min_similarity)
-    candidates = _one_of_each_size(buckets, min_similarity).union(_neighbours(buckets))
-    best = _best(candidates.where("id != partner"), distinct.where(~has_twin), distinct)
-    return twins.union(best.where(F.col("similarity") >= min_similarity))
+    candidates = _one_of_each_size(buckets).unionByName(_neighbours(buckets))
+    ratio = F.least("size", "partner_size") / F.greatest("size", "partner_size")
+    pairs = candidates.where(ratio >= min_similarity).where("id != partner").select("id", "partner")
+    return twins.union(_best(pairs, distinct.where(~has_twin), distinct, min_similarity))
 
 
 def _buckets(sets: DataFrame, set_count: int, min_similarity: float) -> DataFrame:
-    """Each set's ``id`` and ``size`` with each ``bucket`` that it is in, and its ``path`` there.
+    """Each set's ``id`` and ``size`` with each ``bucket`` that it shares, and its ``path`` there.
 
     Buckets take enough hashes that a set meets less than one unrelated set, and are numerous enough
     to keep the miss rate. Paths are long enough to divide all sets, were they just similar enough.
@@ -57,48 +62,53 @@ def _buckets(sets: DataFrame, set_count: int, min_similarity: float) -> DataFram
     depth = max(2 * width, ceil(log(set_count + 1) / -log(min(min_similarity, 0.9))))
     hit_rate = min(min_similarity**width, 1 - MISS_RATE)
     count = ceil(log(MISS_RATE) / log(1 - hit_rate))
-    least = [F.min(F.hash("item", "number", F.lit(row))) for row in range(depth)]
-    buckets = (
-        spread(sets, "id")
-        .select("id", F.explode("items").alias("item"))
-        .select("id", F.xxhash64("item").alias("item"))
+
+    def least(row: int) -> Column:
+        return F.array_min(F.transform("hashes", lambda item: F.hash(item, "number", F.lit(row))))
+
+    entries = (
+        spread(sets.where(F.size("items") > 0), "id")
+        .select("id", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
         .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
-        .groupBy("id", "number")
-        .agg(
-            F.count("*").alias("size"),
-            F.xxhash64(*least[:width]).alias("bucket"),
-            F.array(least[width:]).alias("path"),
-        )
+        .withColumn("bucket", computed_once(F.xxhash64(*map(least, range(width)))))
     )
-    return materialize(buckets.drop("number"), "buckets")
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1"), "shared")
+    members = possible_matches(entries, shared.select("bucket"))
+    # The two members of a bucket are neighbours in any order, so they need no path.
+    members = with_possible_match(members, shared.where("count > 2").select("bucket"), "divided")
+    path = F.when(F.col("divided"), F.array(*map(least, range(width, depth))))
+    buckets = members.select("id", F.size("hashes").alias("size"), "bucket", path.alias("path"))
+    return materialize(buckets, "buckets")
 
 
-def _one_of_each_size(buckets: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs each set with a member of each fitting size, drawn anew for every bucket."""
+def _one_of_each_size(buckets: DataFrame) -> DataFrame:
+    """Pairs each set with a member of each size, drawn anew for every bucket."""
     drawn = F.min_by("id", F.xxhash64("bucket", "id")).alias("partner")
     members = buckets.groupBy("bucket", F.col("size").alias("partner_size")).agg(drawn)
-    ratio = F.least("size", "partner_size") / F.greatest("size", "partner_size")
-    met = skew_join(buckets, members, "bucket")
-    return met.where(ratio >= min_similarity).select("id", "partner")
+    return skew_join(buckets, members, "bucket").select("id", "size", "partner", "partner_size")
 
 
 def _neighbours(buckets: DataFrame) -> DataFrame:
     """Pairs each set with those next to it by path. A large bucket is sorted in several ranges."""
-    ranged = buckets.repartitionByRange("bucket", "path", "id")
-    in_order = Window.partitionBy("range", "bucket").orderBy("path", "id")
-    beside = F.array(F.lag("id").over(in_order), F.lead("id").over(in_order)).alias("beside")
+    order = ("bucket", "path", "id")
+    ranged = buckets.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = {"range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    in_order = Window.partitionBy("range", "bucket").orderBy("position")
+    partner = F.struct(F.col("id").alias("partner"), F.col("size").alias("partner_size"))
+    beside = F.array(F.lag(partner).over(in_order), F.lead(partner).over(in_order))
     return (
-        ranged.withColumn("range", F.spark_partition_id())
-        .select("id", beside)
-        .select("id", F.explode("beside").alias("partner"))
+        materialize(ranged.withColumns(place).drop("path"), "ranges")
+        .select("id", "size", beside.alias("beside"))
+        .select("id", "size", F.inline("beside"))
     )
 
 
-def _best(pairs: DataFrame, owners: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each of the ``owners``, the most similar of its candidate partners."""
+def _best(pairs: DataFrame, owners: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """For each of the ``owners``, the most similar of its candidates, if that is similar enough."""
     partners = sets.select(F.col("id").alias("partner"), F.col("items").alias("partner_items"))
     compared = skew_join(skew_join(pairs.distinct(), owners, "id"), partners, "partner")
     shared = F.size(F.array_intersect("items", "partner_items"))
     similarity = shared / (F.size("items") + F.size("partner_items") - shared)
     best = F.max(F.struct(similarity.alias("similarity"), "partner")).alias("best")
-    return compared.groupBy("id").agg(best).select("id", "best.partner", "best.similarity")
+    close = compared.where(similarity >= min_similarity)
+    return close.groupBy("id").agg(best).select("id", "best.partner", "best.similarity")

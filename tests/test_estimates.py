@@ -12,7 +12,7 @@ from civicroster.plans.market.coverage import approx_frequent_titles
 from civicroster.plans.market.technologies import approx_population_quantiles, lookalike_tech_stacks
 from tests.builders import write_feeds
 from tests.compare import rows_of, run_sql
-from tests.session import sample_feeds
+from tests.session import AS_IF_LARGE, rows_and_shuffled_bytes, sample_feeds, settings
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +132,16 @@ def test_a_crowd_hides_neither_its_core_nor_close_pairs(spark, feeds_with):
     found = lookalike_tech_stacks(spark, feeds_with(techstacks=uses)).collect()
     assert sum(row.lookalike_id == "core" for row in found) >= 0.99 * 2000
     assert sum(row.similarity == 23 / 25 for row in found) >= 0.99 * 2000
+
+
+def test_stacks_that_resemble_no_other_cost_little_shuffle(spark, feeds_with):
+    stacks = {f"U{n}": [f"{n}-{own}" for own in range(5)] for n in range(2000)}
+    stacks |= {"nine": range(9), "ten": range(10)}
+    uses = [{"place_id": place, "name": str(n)} for place, names in stacks.items() for n in names]
+    data_dir = feeds_with(techstacks=uses)
+    with settings(spark, AS_IF_LARGE):
+        found, shuffled = rows_and_shuffled_bytes(
+            spark, lambda: lookalike_tech_stacks(spark, data_dir)
+        )
+    assert sorted(found) == [("nine", "ten", 0.9), ("ten", "nine", 0.9)]
+    assert shuffled < 2000 * len(stacks)
