@@ -1,17 +1,18 @@
 """Distance joins on a grid of cubes laid over the globe, so that they become equi-joins."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicroster.functions.geo import cartesian_km, haversine_km
-from civicroster.operators.frames import union_all
+from civicroster.operators.frames import count_rows, union_all
 from civicroster.operators.joins import salted_join, skew_join
 from civicroster.sources.scratch import materialize, materialize_counting
 
 AXES = ("x", "y", "z")
+_POINT = ("id", "lat", "long")
 # Distances are compared at six decimals, so anything this close to the best may still tie with it.
 TIE_KM = 1e-5
 SITES_PER_CELL = 64
@@ -76,26 +77,22 @@ def nearest_site(
     dense. Instead, a cell with many sites is cut into smaller ones, and a point follows only the
     cells that could hold a site closer than one it knows of. The result is exact.
     """
-    distinct_sites = sites.groupBy("lat", "long").agg(F.min("id").alias("id"))
-    sites = materialize(_with_position(distinct_sites), "sites")
-    point = ["id", "lat", "long", *AXES]
-
+    sites = sites.groupBy("lat", "long").agg(F.min("id").alias("id"))
     edge_km = 2 * (radius_km + TIE_KM)
-    probes = _with_position(points).select(*point, _cells_around(edge_km).alias("cell"))
+    probes = _with_position(points).select(*_POINT, _cells_around(edge_km).alias("cell"))
     probes = probes.withColumn("bound", F.lit(radius_km))
-    visits = skew_join(probes, _extents(sites, edge_km), "cell")
-    compared = []
+    compared, is_cell = [], F.col("cell").isNotNull()
     while True:
+        placed = _with_position(sites).select(*_POINT, _cell(edge_km).alias("cell"))
+        sized = skew_join(placed, count_rows(placed, ["cell"], "sites"), "cell")
         crowded = (F.col("sites") > sites_per_cell) & F.lit(edge_km > TIE_KM)
-        promising = _promising(visits).select(*point, "bound", "cell", "sites")
-        promising, to_cut = materialize_counting(promising, "cells", crowded)
-        in_cell = sites.select(_as_other(_cell(edge_km).alias("cell")))
-        compared.append(skew_join(promising.where(~crowded), in_cell, "cell"))
+        sites = materialize(sized.withColumn("crowded", crowded), "sites")
+        visits = skew_join(probes, _contents(sites, edge_km, sites_per_cell), "cell")
+        promising, to_cut = materialize_counting(_promising(visits), "cells", is_cell)
+        compared.append(promising.where(~is_cell).select(*_POINT, "site.*"))
         if not to_cut:
             break
-        outer = promising.where(crowded).select(*point, "bound", F.col("cell").alias("outer"))
-        inner = _extents(sites, edge_km / CELLS_PER_EDGE, _cell(edge_km).alias("outer"))
-        visits = skew_join(outer, inner, "outer")
+        probes, sites = promising.where(is_cell).drop("site"), sites.where("crowded")
         edge_km /= CELLS_PER_EDGE
 
     nearest = F.min(F.struct(F.round("distance_km", 6), "other_id", "distance_km"))
@@ -109,26 +106,60 @@ def nearest_site(
     )
 
 
-def _extents(sites: DataFrame, edge_km: float, *also_by: Column) -> DataFrame:
-    """Per occupied cell, the number of its ``sites`` and their bounding box."""
+def _contents(sites: DataFrame, edge_km: float, sites_per_row: int) -> DataFrame:
+    """Each occupied ``cell`` with its ``parts``: its sites, or if it is crowded its inner cells.
+
+    A part has a bounding box and the position of one of its sites. A cell that is too small to be
+    cut takes as many rows as its sites need.
+    """
+    crowded = F.col("crowded")
+    row = F.pmod(F.hash("id"), F.ceil(F.col("sites") / sites_per_row))
     box = (
         extreme(axis).alias(f"{name}_{axis}")
         for axis in AXES
         for name, extreme in (("low", F.min), ("high", F.max))
     )
-    cells = sites.groupBy(_cell(edge_km).alias("cell"), *also_by)
-    return cells.agg(F.count("*").alias("sites"), *box)
+    parts = (
+        _with_position(sites)
+        .groupBy(
+            "cell",
+            F.when(~crowded, row).alias("row"),
+            F.when(~crowded, F.struct(*_as_other())).alias("site"),
+            F.when(crowded, _cell(edge_km / CELLS_PER_EDGE)).alias("inner"),
+        )
+        .agg(F.min(F.struct(*AXES)).alias("known"), *box)
+    )
+    part = F.struct(*parts.drop("cell", "row").columns)
+    return parts.groupBy("cell", "row").agg(F.collect_list(part).alias("parts")).drop("row")
 
 
 def _promising(visits: DataFrame) -> DataFrame:
-    """Drops the cells whose nearest side is further from the point than another cell's far corner.
+    """Each point with every ``site`` and inner ``cell`` that is no further than a site it knows of.
 
-    These are straight-line distances, which put sites in the same order as those on the surface.
+    The parts of one cell are weighed within their row, so only its few best are shuffled to meet
+    those of the point's other cells. These are straight-line distances, which put sites in the same
+    order as those on the surface.
     """
-    nearest, furthest = F.lit(0.0), F.lit(0.0)
-    for axis in AXES:
-        below, above = F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")
-        nearest += F.pow(F.greatest(below, above, F.lit(0.0)), 2)
-        furthest += F.pow(F.least(below, above), 2)
-    bound = F.least("bound", F.min(F.sqrt(furthest)).over(Window.partitionBy("id")))
-    return visits.withColumn("bound", bound).where(F.sqrt(nearest) <= F.col("bound") + TIE_KM)
+
+    def to_known(part: Column) -> Column:
+        return _length(part["known"][axis] - F.col(axis) for axis in AXES)
+
+    gap = _length(
+        F.greatest(F.col(f"low_{axis}") - at, at - F.col(f"high_{axis}"), F.lit(0.0))
+        for axis, at in zip(AXES, map(F.col, AXES), strict=True)
+    )
+    in_reach = F.col("gap") <= F.col("bound") + TIE_KM
+    return (
+        _with_position(visits)
+        .withColumn("bound", F.least("bound", F.array_min(F.transform("parts", to_known))))
+        .select(*_POINT, *AXES, "bound", F.inline("parts"))
+        .select(*_POINT, "bound", "site", F.col("inner").alias("cell"), gap.alias("gap"))
+        .where(in_reach)
+        .withColumn("bound", F.min("bound").over(Window.partitionBy("id")))
+        .where(in_reach)
+        .drop("gap")
+    )
+
+
+def _length(steps: Iterable[Column]) -> Column:
+    return F.sqrt(sum(F.pow(step, 2) for step in steps))

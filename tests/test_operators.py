@@ -18,7 +18,7 @@ from civicroster.operators.joins import salted_join, skew_join, star_links
 from civicroster.operators.spatial import nearest_site, pairs_within
 from tests.builders import frame
 from tests.compare import in_order, rows_of
-from tests.session import AS_IF_LARGE, plan_of, settings
+from tests.session import AS_IF_LARGE, plan_of, rows_and_shuffled_bytes, settings
 
 ANY_SKEW_COUNTS = {
     **AS_IF_LARGE,
@@ -177,3 +177,18 @@ def test_nearest_sites_where_cells_must_be_cut(spark):
     )
     assert rows_of(found.select("id", "other_id")) == in_order(expected)
     assert len(points) / 2 < len(expected) < len(points)
+
+
+def test_dense_sites_cost_a_point_little_shuffle(spark):
+    random = Random(7)
+    city = [(str(n), random.uniform(40, 40.3), random.uniform(-75.3, -75)) for n in range(7000)]
+    points, sites = city[:6000], city[6000:]
+    with settings(spark, AS_IF_LARGE):
+        found, shuffled = rows_and_shuffled_bytes(
+            spark,
+            lambda: nearest_site(frame(spark, POINTS, points), frame(spark, POINTS, sites), 50),
+        )
+    expected = {(p[0], min(sites, key=lambda s: km_between(p, s))[0]) for p in points[:200]}
+    assert len(found) == len(points)
+    assert expected <= {row[:2] for row in found}
+    assert shuffled < 1200 * len(points)
