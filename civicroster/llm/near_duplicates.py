@@ -23,6 +23,7 @@ from civicroster.llm.frames import expose_library, or_empty, settle, with_runnin
 from civicroster.llm.incidence import incidence_matrix
 from civicroster.operators.components import connected_components
 from civicroster.operators.joins import skew_join, spread
+from civicroster.operators.sieve import with_possible_match
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -61,12 +62,15 @@ def drop_near_duplicates(
     """
     keyed = _keyed(docs)
     grouped = _grouped(keyed, width, percent, count_links=False)
-    firsts = settle(grouped.where("row = first_row").groupBy("row").count(), "firsts")
-    kept = skew_join(keyed, firsts, "row", "semi")
+    firsts = grouped.groupBy("row").agg(F.expr("count_if(row = first_row)").alias("count"))
+    firsts = settle(firsts, "firsts")
+    # Only the texts that may have to go are shuffled. The others stay where they are.
+    flagged = with_possible_match(keyed, firsts.where("count != 1").select("row"), "in_doubt")
+    kept = skew_join(flagged.where("in_doubt"), firsts.where("count > 0").select("row"), "row")
     # Choosing among equal rows shuffles the texts, which is not worth it where there are none.
     if not firsts.where("count > 1").isEmpty():
         kept = kept.dropDuplicates(["row"])
-    return kept.select("doc.*")
+    return flagged.where("NOT in_doubt").unionByName(kept).select("doc.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ import pytest
 
 from civicroster.llm import crowds, incidence, near_duplicates
 from civicroster.llm.block_product import least_connected, overlaps
+from civicroster.llm.frames import settle
 from civicroster.llm.near_duplicates import drop_near_duplicates, similarity_groups
 from tests.compare import in_order, rows_of
 from tests.llm.corpora import documents, edited, lower_ascii, odd_rows, prose, words_of
-from tests.session import AS_IF_LARGE, plan_of, settings
+from tests.session import AS_IF_LARGE, plan_of, rows_and_shuffled_bytes, settings
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -130,6 +131,16 @@ def test_texts_are_not_regrouped_where_no_row_is_repeated(spark):
     assert "Aggregate" not in plan_of(kept)
 
 
+def test_texts_that_surely_stay_are_not_shuffled(spark):
+    rows = [(i, prose(i, 300)) for i in range(200)]
+    docs = settle(documents(spark, [*rows, (200, rows[0][1]), (201, rows[1][1])]), "documents")
+    with settings(spark, AS_IF_LARGE):
+        kept = drop_near_duplicates(docs)
+        found, shuffled = rows_and_shuffled_bytes(spark, lambda: kept.select("doc_id", "text"))
+    assert sorted(found) == rows
+    assert shuffled < sum(len(text) for _, text in rows) / 10
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError):
         similarity_groups(documents(spark, []), percent=0)
