@@ -191,4 +191,4 @@ def test_dense_sites_cost_a_point_little_shuffle(spark):
     expected = {(p[0], min(sites, key=lambda s: km_between(p, s))[0]) for p in points[:200]}
     assert len(found) == len(points)
     assert expected <= {row[:2] for row in found}
-    assert shuffled < 1200 * len(points)
+    assert shuffled < 150 * len(points)
