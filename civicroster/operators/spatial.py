@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from itertools import product
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicroster.functions.geo import cartesian_km, haversine_km
+from civicroster.functions.geo import EARTH_RADIUS_KM, cartesian_km, haversine_km
 from civicroster.operators.frames import count_rows, union_all
 from civicroster.operators.joins import salted_join, skew_join
 from civicroster.sources.scratch import materialize, materialize_counting
@@ -17,13 +18,15 @@ _POINT = ("id", "lat", "long")
 TIE_KM = 1e-5
 SITES_PER_CELL = 64
 CELLS_PER_EDGE = 4
+# A cell's surroundings cover four times its area, which may hold three times the mean of sites.
+MEAN_CELLS_PER_LIST = 12
 
 
 def _with_position(points: DataFrame) -> DataFrame:
     return points.withColumns(cartesian_km(F.col("lat"), F.col("long")))
 
 
-def _cell(edge_km: float) -> Column:
+def _cell(edge_km: float | Column) -> Column:
     return F.struct(*(F.floor(F.col(axis) / edge_km).alias(axis) for axis in AXES))
 
 
@@ -37,6 +40,13 @@ def _cells_around(edge_km: float) -> Column:
     return F.explode(F.array(*cells))
 
 
+def _on_surface(edge_km: float) -> Column:
+    """Whether the globe's surface crosses the ``cell``. No other cell can hold a point."""
+    middle = [F.abs(F.col("cell")[axis] + 0.5) for axis in AXES]
+    lowest, highest = (_length((at + step) * edge_km for at in middle) for step in (-0.5, 0.5))
+    return F.lit(EARTH_RADIUS_KM).between(lowest, highest)
+
+
 def _distance() -> Column:
     return haversine_km(F.col("lat"), F.col("long"), F.col("other_lat"), F.col("other_long"))
 
@@ -73,18 +83,90 @@ def nearest_site(
 
     Both inputs have one row per ``id`` with ``lat`` and ``long``. Ties go to the least site.
 
+    One join, on a grid that suits the sites' density, settles the points with a site close by.
+    Only the others are searched for cell by cell, which takes several shuffles. Both are exact.
+    """
+    sites = materialize(sites.groupBy("lat", "long").agg(F.min("id").alias("id")), "sites")
+    edge_km = _edge_holding(sites, sites_per_cell / MEAN_CELLS_PER_LIST, 2 * (radius_km + TIE_KM))
+    is_open = F.col("nearest").isNull()
+    looked_up = _with_close_site(points, sites, radius_km, edge_km, sites_per_cell)
+    looked_up, to_search = materialize_counting(looked_up, "points", is_open)
+    found = [looked_up.where(~is_open).select("id", "nearest")]
+    if to_search:
+        found.append(_search_cells(looked_up.where(is_open), sites, radius_km, sites_per_cell))
+    return union_all(found).select("id", "nearest.other_id", "nearest.distance_km")
+
+
+def _ranked(other_id: Column, distance_km: Column) -> Column:
+    """A site as a value of which the nearest is the least."""
+    rounded = F.round(distance_km, 6).alias("rounded")
+    return F.struct(rounded, other_id.alias("other_id"), distance_km.alias("distance_km"))
+
+
+def _edge_holding(sites: DataFrame, mean_sites: float, longest_km: float) -> float:
+    """About the longest edge at which occupied cells hold at most ``mean_sites`` on average."""
+    edges = [longest_km / 2 ** (step / 2) for step in range(ceil(2 * log2(longest_km / TIE_KM)))]
+    fitting = (
+        _with_position(sites)
+        .withColumn("edge", F.explode(F.lit(edges)))
+        .groupBy("edge")
+        .agg(F.count("*").alias("sites"), F.approx_count_distinct(_cell(F.col("edge"))).alias("n"))
+        .where(F.col("sites") <= mean_sites * F.col("n"))
+    )
+    return max((row.edge for row in fitting.collect()), default=edges[-1])
+
+
+def _with_close_site(
+    points: DataFrame, sites: DataFrame, radius_km: float, edge_km: float, sites_per_cell: int
+) -> DataFrame:
+    """Each point with its ``nearest`` site, or null if the sites around its cell do not prove one.
+
+    A cell lists all sites within half an edge of it, so no other can beat or tie with one that is
+    closer than that. A cell with too many such sites has no list.
+    """
+    in_cell = Window.partitionBy("cell").orderBy("lat", "long")
+    lists = (
+        _with_position(sites)
+        .select(*_POINT, _cells_around(edge_km).alias("cell"))
+        .where(_on_surface(edge_km))
+        .withColumn("number", F.row_number().over(in_cell))
+        .where(F.col("number") <= sites_per_cell + 1)
+        .groupBy("cell")
+        .agg(F.collect_list(F.struct(*_POINT)).alias("around"))
+        .where(F.size("around") <= sites_per_cell)
+    )
+
+    def ranked(site: Column) -> Column:
+        distance_km = haversine_km(F.col("lat"), F.col("long"), site["lat"], site["long"])
+        return _ranked(site["id"], distance_km)
+
+    placed = _with_position(points).select(*_POINT, _cell(edge_km).alias("cell"))
+    proven = F.col("nearest.distance_km") + TIE_KM <= min(edge_km / 2, radius_km)
+    return (
+        skew_join(placed, lists, "cell", "left")
+        .select(*_POINT, F.array_min(F.transform("around", ranked)).alias("nearest"))
+        .withColumn("nearest", F.when(proven, F.col("nearest")))
+    )
+
+
+def _search_cells(
+    points: DataFrame, sites: DataFrame, radius_km: float, sites_per_cell: int
+) -> DataFrame:
+    """The ``id`` and ``nearest`` site of each point that has one within the radius.
+
     A fixed grid would compare a point with all sites nearby, which is quadratic where sites are
     dense. Instead, a cell with many sites is cut into smaller ones, and a point follows only the
-    cells that could hold a site closer than one it knows of. The result is exact.
+    cells that could hold a site closer than one it knows of.
     """
-    sites = sites.groupBy("lat", "long").agg(F.min("id").alias("id"))
     edge_km = 2 * (radius_km + TIE_KM)
     probes = _with_position(points).select(*_POINT, _cells_around(edge_km).alias("cell"))
     probes = probes.withColumn("bound", F.lit(radius_km))
     compared, is_cell = [], F.col("cell").isNotNull()
     while True:
         placed = _with_position(sites).select(*_POINT, _cell(edge_km).alias("cell"))
-        sized = skew_join(placed, count_rows(placed, ["cell"], "sites"), "cell")
+        visited = probes.select("cell").distinct()
+        sizes = count_rows(placed, ["cell"], "sites").join(visited, "cell", "semi")
+        sized = skew_join(placed, sizes, "cell")
         crowded = (F.col("sites") > sites_per_cell) & F.lit(edge_km > TIE_KM)
         sites = materialize(sized.withColumn("crowded", crowded), "sites")
         visits = skew_join(probes, _contents(sites, edge_km, sites_per_cell), "cell")
@@ -95,14 +177,13 @@ def nearest_site(
         probes, sites = promising.where(is_cell).drop("site"), sites.where("crowded")
         edge_km /= CELLS_PER_EDGE
 
-    nearest = F.min(F.struct(F.round("distance_km", 6), "other_id", "distance_km"))
+    nearest = F.min(_ranked(F.col("other_id"), F.col("distance_km")))
     return (
         union_all(compared)
         .withColumn("distance_km", _distance())
         .where(F.col("distance_km") <= radius_km)
         .groupBy("id")
         .agg(nearest.alias("nearest"))
-        .select("id", "nearest.other_id", "nearest.distance_km")
     )
 
 

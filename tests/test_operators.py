@@ -179,6 +179,22 @@ def test_nearest_sites_where_cells_must_be_cut(spark):
     assert len(points) / 2 < len(expected) < len(points)
 
 
+@pytest.mark.parametrize("radius_km", [0, 0.1, 20])
+def test_nearest_sites_of_uneven_density(spark, radius_km):
+    """Some points lie on a site, some in a crowd of sites and some far from any."""
+    sites = scattered(8, 600)
+    sites += [(f"0-tied-with-{name}", lat + 1e-12, long) for name, lat, long in sites[:10]]
+    points = scattered(9, 300) + sites[:20]
+    nearest = {
+        p[0]: min((round(km, 6), s[0]) for s in sites if (km := km_between(p, s)) <= radius_km)
+        for p in points
+        if any(km_between(p, s) <= radius_km for s in sites)
+    }
+    found = nearest_site(frame(spark, POINTS, points), frame(spark, POINTS, sites), radius_km)
+    expected = [(name, site) for name, (_, site) in nearest.items()]
+    assert rows_of(found.select("id", "other_id")) == in_order(expected)
+
+
 def test_dense_sites_cost_a_point_little_shuffle(spark):
     random = Random(7)
     city = [(str(n), random.uniform(40, 40.3), random.uniform(-75.3, -75)) for n in range(7000)]
